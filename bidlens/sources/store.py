@@ -99,25 +99,26 @@ class TableStore:
         """The Parquet folders of a table. After ``replace`` or ``compact`` any tool can read them."""
         return [f"{self.path}/{layer.folder}/{table}" for layer in self._require_head().layers]
 
-    def replace(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
+    def replace(self, tables: Mapping[str, DataFrame], label: str | None = None) -> Commit:
         """Replace the whole content of the store."""
         head = self.head()
         number = head.number + 1 if head else 1
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        self._publish(Commit(number, label, schemas, [Layer(self._write(number, tables))]))
+        return self._publish(Commit(number, label, schemas, [Layer(self._write(number, tables))]))
 
-    def merge(self, tables: Mapping[str, DataFrame], keys: DataFrame, label: str | None = None) -> None:
+    def merge(self, tables: Mapping[str, DataFrame], keys: DataFrame) -> None:
         """Replace every row under one of ``keys`` by the given rows; a key without new rows is deleted."""
         self._require_head()
-        self._patch(tables, label, key=keys.columns, replaces=REPLACED_KEYS, keys=keys)
+        self._patch(tables, key=keys.columns, replaces=REPLACED_KEYS, keys=keys)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
-        """In a store of one table, add rows in place of any stored under the same key."""
-        self._patch({table: rows}, label, key=key, replaces=table)
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """In a store of one table, add rows in place of any under the same key. Returns them as written."""
+        commit = self._patch({table: rows}, key=key, replaces=table)
+        return self._read_layer(commit.layers[-1], table, commit.schema(table))
 
-    def append(self, table: str, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, table: str, rows: DataFrame) -> None:
         """In a store of one table, add rows."""
-        self._patch({table: rows}, label)
+        self._patch({table: rows})
 
     def compact(self) -> None:
         """Rewrite the tables with their patches applied."""
@@ -127,15 +128,13 @@ class TableStore:
     def _patch(
         self,
         tables: Mapping[str, DataFrame],
-        label: str | None,
         key: Sequence[str] = (),
         replaces: str | None = None,
         keys: DataFrame | None = None,
-    ) -> None:
+    ) -> Commit:
         head = self.head()
         if head is None:
-            self.replace(tables, label)
-            return
+            return self.replace(tables)
         if set(tables) != set(head.schemas):
             raise ValueError(f"a patch of {self.path} must cover exactly the tables {sorted(head.schemas)}")
         if key and head.key and list(key) != head.key:
@@ -144,9 +143,10 @@ class TableStore:
         if keys is not None:
             content[REPLACED_KEYS] = keys
         layers = [*head.layers, Layer(self._write(head.number + 1, content), replaces)]
-        self._publish(Commit(head.number + 1, label, head.schemas, layers, list(key) or head.key))
+        commit = self._publish(Commit(head.number + 1, head.label, head.schemas, layers, list(key) or head.key))
         if len(layers) > self._max_layers:
             self.compact()
+        return commit
 
     def _write(self, number: int, tables: Mapping[str, DataFrame]) -> str:
         folder = f"data/{number:08d}-{uuid.uuid4().hex}"
@@ -158,18 +158,20 @@ class TableStore:
         run_together(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
         return folder
 
+    def _read_layer(self, layer: Layer, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{layer.folder}/{table}")
+
     def _read_layers(self, commit: Commit, schema: StructType, tables: Sequence[str | None]) -> DataFrame:
         """Read one table from each layer that has one, numbering the layers in ``_layer``."""
         return stack(
-            self.spark.read.schema(schema)
-            .parquet(f"{self.path}/{layer.folder}/{table}")
-            .withColumn("_layer", F.lit(position))
+            self._read_layer(layer, table, schema).withColumn("_layer", F.lit(position))
             for position, (layer, table) in enumerate(zip(commit.layers, tables, strict=True))
             if table
         )
 
-    def _publish(self, commit: Commit) -> None:
+    def _publish(self, commit: Commit) -> Commit:
         self._files.publish_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
+        return commit
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:08d}.json"

@@ -9,7 +9,7 @@ from bidlens.operators.catalog import group_list_revenue, modelled_groups
 from bidlens.quality.completeness import count_rows
 from bidlens.sources.schemas import BID
 from bidlens.sources.store import TableStore
-from bidlens.streaming.jobs import UpsertJob, evaluated_once
+from bidlens.streaming.jobs import UpsertJob
 
 
 class ProductRevenue(UpsertJob):
@@ -50,10 +50,8 @@ class BidReadiness(UpsertJob):
         """The bids handed on for pricing. Each was appended once, by the batch that completed it."""
         return self._ready.read(self.TABLE)
 
-    def _apply(self, batch: DataFrame) -> None:
-        with evaluated_once(batch) as status:
-            super()._apply(status)
-            ready = status.where("is_ready").select(BID)
-            if self._ready.head() is not None:
-                ready = ready.join(self.ready_list(), BID, "left_anti")
-            self._ready.append(self.TABLE, ready)
+    def _on_change(self, changed: DataFrame) -> None:
+        ready = changed.where("is_ready").select(BID)
+        if self._ready.head() is not None:
+            ready = ready.join(self.ready_list(), BID, "left_anti")
+        self._ready.append(self.TABLE, ready)

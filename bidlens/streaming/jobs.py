@@ -1,8 +1,7 @@
 """What the stream jobs share: one folder for checkpoint and results, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,16 +19,6 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def evaluated_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch in full. Its state is saved as it is computed, so no part may be skipped or repeated."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 class StreamJob(ABC):
     """A stream with its sink. A job made again on the same folder carries on where the last one stopped."""
 
@@ -85,7 +74,10 @@ class UpsertJob(StreamJob):
         return self.store.read(self.TABLE)
 
     def _writer(self) -> DataStreamWriter:
-        return self._stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._apply(batch))
+        def apply(batch: DataFrame, _: int) -> None:
+            self._on_change(self.store.upsert(self.TABLE, batch, self._key))
+
+        return self._stream.writeStream.outputMode("update").foreachBatch(apply)
 
-    def _apply(self, batch: DataFrame) -> None:
-        self.store.upsert(self.TABLE, batch, self._key)
+    def _on_change(self, changed: DataFrame) -> None:
+        """Act on the rows that a batch has just stored. After a stop, the same rows may come again."""

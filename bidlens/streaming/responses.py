@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bidlens.operators import recommendations as recs
 from bidlens.operators.limits import group_ceilings
+from bidlens.plans.publish import CELLS
 from bidlens.rules import ROLLOUT_DIGITS
 from bidlens.sources.schemas import BID, GROUP_KEY
 from bidlens.sources.scratch import materialize
-from bidlens.streaming.jobs import StreamJob, UpsertJob, evaluated_once
+from bidlens.sources.store import TableStore
+from bidlens.streaming.jobs import StreamJob, UpsertJob
 
 
 def _once_each(responses: DataFrame) -> DataFrame:
@@ -32,20 +34,25 @@ class CellPublisher(UpsertJob):
         folder: str,
         digits: tuple[int, ...] = ROLLOUT_DIGITS,
     ):
-        super().__init__(recs.latest_answers(recs.rollout_gate(responses, digits)), folder, recs.CELL_KEY)
-        self._cells = cells
+        super().__init__(recs.latest_answers(recs.rollout_gate(responses, digits)), folder, GROUP_KEY)
+        self.cell_store = TableStore(self._spark, f"{folder}/cells")
+        self._seed = cells
         self._accessorials = recs.rollout_gate(accessorials, digits)
         self._digits = digits
 
+    def result(self) -> DataFrame:
+        """The stored cell table."""
+        return self.cell_store.read(CELLS)
+
     def _writer(self) -> DataStreamWriter:
-        if self.store.head() is None:
-            self.store.replace({self.TABLE: self._cells})
+        if self.cell_store.head() is None:
+            self.cell_store.replace({CELLS: self._seed})
         return super()._writer()
 
-    def _apply(self, batch: DataFrame) -> None:
-        with evaluated_once(batch) as answers:
-            recommended = recs.exclude_accessorial_groups(answers, self._accessorials)
-            super()._apply(recs.changed_cells(recs.rollout_gate(self.result(), self._digits), recommended))
+    def _on_change(self, changed: DataFrame) -> None:
+        recommended = recs.exclude_accessorial_groups(changed, self._accessorials)
+        switched_on = recs.rollout_gate(self.result(), self._digits)
+        self.cell_store.upsert(CELLS, recs.changed_cells(switched_on, recommended), recs.CELL_KEY)
 
 
 class DailyMonitor(UpsertJob):

@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def discount(net: ColumnOrName, gross: ColumnOrName) -> Column:
     """``1 - net / gross``; null if an operand is null or ``gross`` is 0."""
     return 1 - F.try_divide(net, gross)

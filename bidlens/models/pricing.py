@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.numbers import TOLERANCE, clamp, holds
 from bidlens.models import training, winning
 from bidlens.operators.limits import CAP, incentive_cap
-from bidlens.operators.products import FREIGHT_REVENUE, LIST_REVENUE
+from bidlens.operators.totals import FREIGHT_REVENUE, LIST_REVENUE
 from bidlens.operators.zones import WEIGHT_BANDS
 from bidlens.sources.schemas import PRODUCT_KEY
 from bidlens.sources.scratch import materialize

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.numbers import comparable_amount
+from bidlens.functions.numbers import comparable_amount, present
 from bidlens.scaling.joins import repeat_rows
 from bidlens.scaling.ordering import sum_before, top_rows, with_position, with_running
 from bidlens.sources.schemas import ACCOUNT, BID
@@ -16,7 +16,7 @@ LeadRule = Literal["number", "revenue"]
 def account_revenue(shipper_services: DataFrame) -> DataFrame:
     """Weekly ``list_rev`` per bid and account. Rows without an account are left out."""
     return (
-        shipper_services.dropna(subset=ACCOUNT)
+        shipper_services.where(present(ACCOUNT))
         .groupBy(BID, ACCOUNT)
         .agg(F.expr("sum(shr_pjt_wvl_qy * shr_pjt_grs_rpp_a) AS list_rev"))
     )
@@ -70,7 +70,7 @@ def lead_candidates(revenue: DataFrame) -> DataFrame:
 def lead_account(shipper_services: DataFrame, by: LeadRule = "number") -> DataFrame:
     """Each bid's ``leadaccount``: its smallest account number, or the account with the most revenue."""
     if by == "number":
-        return shipper_services.dropna(subset=ACCOUNT).groupBy(BID).agg(F.min(ACCOUNT).alias("leadaccount"))
+        return shipper_services.where(present(ACCOUNT)).groupBy(BID).agg(F.min(ACCOUNT).alias("leadaccount"))
     if by == "revenue":
         leads = lead_candidates(account_revenue(shipper_services))
         return leads.select(BID, F.col("lead_by_revenue").alias("leadaccount"))

@@ -1,31 +1,15 @@
-"""Features per bid, rolled up from its product features. All but the key are named ``bid_<feature>``."""
+"""Features per bid, worked out row by row from the sums in ``totals``. All are named ``bid_<feature>``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.labels import first_match
-from bidlens.functions.numbers import above, below, flag, holds, sum_where
-from bidlens.operators.products import (
-    LIST_REVENUE,
-    MEASURES,
-    competitor_flags,
-    mark_leading_competitor,
-    measure_ratios,
-)
-from bidlens.rules import DEFAULT_RULES, MODES, RESIDENTIAL_PRODUCTS, Rules
+from bidlens.functions.numbers import above, below, flag, holds
+from bidlens.operators.products import competitor_share, measure_ratios
+from bidlens.operators.totals import BID_PREFIX, MEASURES, PRODUCT_SETS, bid_sums, major_competitor
+from bidlens.rules import DEFAULT_RULES, Rules
 from bidlens.sources.schemas import BID_NUMBER
 
-PREFIX = "bid_"
-
-# The revenue shares of a bid's mix, each with the products that it covers.
-MIX_SHARES = {
-    "dom_gnd_pct_rev": MODES["GND"],
-    "dom_air_pct_rev": MODES["AIR"],
-    "dom_gnd_resi_usps_pct_rev": RESIDENTIAL_PRODUCTS,
-    "imp_exp_pct_rev": MODES["IE"],
-    "air_cwt_pct_rev": MODES["AIR_CWT"],
-    "gnd_cwt_pct_rev": MODES["GND_CWT"],
-}
 TOTAL_FEATURES = (
     *MEASURES,
     "prior_incentive",
@@ -36,7 +20,7 @@ TOTAL_FEATURES = (
     "list_rev_wkly_lessthan200",
 )
 MIX_FEATURES = (
-    *MIX_SHARES,
+    *[f"{name}_pct_rev" for name in PRODUCT_SETS],
     "product_concentration",
     "dom_gnd_centric_flag",
     "dom_air_centric_flag",
@@ -52,90 +36,73 @@ COMPETITOR_FEATURES = (
     "comp_rev_keyed_higher_flag",
     "comp_rev_keyed_lower_flag",
 )
-_ROLLUP_COLUMNS = [PREFIX + name for name in (*TOTAL_FEATURES, *MIX_FEATURES, *COMPETITOR_FEATURES)]
-
-
-def _aggregates() -> dict[str, Column]:
-    """What is summed over a bid's products, for use either in a grouping or over a window."""
-    product, share = F.col("product"), F.col("pct_product_rev")
-    aggregates = {
-        **{name: F.expr(f"sum({name})") for name in MEASURES},
-        **{name: sum_where(product.isin(*members), share) for name, members in MIX_SHARES.items()},
-        "product_concentration": F.sum(share * share),
-        "main_competitor_rev": F.expr(f"sum(pct_fedex * {LIST_REVENUE})"),
-        # Each product's whole revenue is credited to its own major competitor.
-        "major_competitor": F.min("leader"),
-    }
-    return {PREFIX + name: aggregate for name, aggregate in aggregates.items()}
+BID_COLUMNS = tuple(BID_PREFIX + name for name in (*TOTAL_FEATURES, *MIX_FEATURES, *COMPETITOR_FEATURES))
 
 
-def _size_and_growth_classes(rules: Rules) -> dict[str, Column]:
-    new_volume = F.col("bid_pct_new_vol")
+def size_and_growth(sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the bid's ratios, its class by the share of new volume, and the flag for small bids."""
+    ratios = measure_ratios(BID_PREFIX)
     growth = {
-        "CONVERSION_Prod": above(new_volume, rules.conversion_new_volume),
-        "RETENTION_Prod": ~above(new_volume, rules.retention_new_volume),
-    }
-    return {
-        "bid_product_reqreason_desc": first_match(growth, "PENETRATION_Prod"),
-        "bid_list_rev_wkly_lessthan200": flag(below("bid_list_rev_wkly", rules.small_bid_revenue)),
+        "CONVERSION_Prod": above("bid_pct_new_vol", rules.conversion_new_volume),
+        "RETENTION_Prod": ~above("bid_pct_new_vol", rules.retention_new_volume),
     }
+    return sums.withColumns(ratios).withColumns(
+        {
+            "bid_product_reqreason_desc": first_match(growth, "PENETRATION_Prod"),
+            "bid_list_rev_wkly_lessthan200": flag(below("bid_list_rev_wkly", rules.small_bid_revenue)),
+        }
+    )
+
 
+def _revenue_share(product_set: str) -> Column:
+    """Without a usable total, a product outside the set still contributes a share of 0."""
+    return F.expr(f"nvl(try_divide(bid_{product_set}_rev, bid_list_rev_wkly), if(bid_only_{product_set}, NULL, 0))")
 
-def _mode_centric_flags(rules: Rules) -> dict[str, Column]:
-    limits = {
+
+def mode_mix(sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the bid's revenue shares by kind of service, their Herfindahl index, and the centric flags."""
+    centric_shares = {
         "dom_gnd": rules.ground_centric_share,
         "dom_air": rules.air_centric_share,
         "dom_gnd_resi_usps": rules.residential_centric_share,
         "imp_exp": rules.international_centric_share,
     }
-    return {f"bid_{kind}_centric_flag": flag(above(f"bid_{kind}_pct_rev", limit)) for kind, limit in limits.items()}
-
-
-def _keyed_revenue_flags(rules: Rules) -> dict[str, Column]:
+    shares = {name: _revenue_share(name) for name in PRODUCT_SETS}
+    return sums.withColumns(
+        {
+            **{f"bid_{name}_pct_rev": share for name, share in shares.items()},
+            **{f"bid_{name}_centric_flag": flag(above(shares[name], limit)) for name, limit in centric_shares.items()},
+            "bid_product_concentration": F.expr("try_divide(bid_squared_rev, bid_list_rev_wkly * bid_list_rev_wkly)"),
+        }
+    )
+
+
+def competitor_profile(sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add who the bid competes with, and flags for keyed prices that are missing or stray from the estimate."""
     keyed, estimate = F.col("bid_comp_keyed_rev_wkly"), F.col("bid_comp_est_rev_wkly")
     left_blank = ~above(F.abs(keyed), 0.0) & above(estimate, 1.0)
-    return {
-        "bid_comp_rev_keyed_flag": flag(keyed.isNotNull() & ~holds(left_blank)),
-        "bid_comp_rev_keyed_higher_flag": flag(above(keyed, estimate * rules.keyed_higher_factor)),
-        "bid_comp_rev_keyed_lower_flag": flag(below(keyed, estimate * rules.keyed_lower_factor)),
-    }
-
-
-def _derive(sums: DataFrame, rules: Rules) -> DataFrame:
-    ratios = {
-        **measure_ratios(PREFIX),
-        "bid_pct_fedex": F.try_divide("bid_main_competitor_rev", "bid_list_rev_wkly"),
-    }
-    classes = {
-        **_size_and_growth_classes(rules),
-        **_mode_centric_flags(rules),
-        **competitor_flags(rules, PREFIX),
-        **_keyed_revenue_flags(rules),
-    }
-    return sums.withColumns(ratios).withColumns(classes)
-
-
-def bid_rollup(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per bid with its totals, mode mix and competitor profile."""
-    credited = mark_leading_competitor(products, [BID_NUMBER], "major_competitor")
-    sums = credited.groupBy(BID_NUMBER).agg(*[value.alias(name) for name, value in _aggregates().items()])
-    return _derive(sums, rules).selectExpr(BID_NUMBER, *_ROLLUP_COLUMNS)
+    return sums.withColumns(
+        {
+            **competitor_share(rules, BID_PREFIX),
+            "bid_major_competitor": major_competitor("bid_rev_led_by_main", "bid_rev_led_by_other"),
+            "bid_comp_rev_keyed_flag": flag(keyed.isNotNull() & ~holds(left_blank)),
+            "bid_comp_rev_keyed_higher_flag": flag(above(keyed, estimate * rules.keyed_higher_factor)),
+            "bid_comp_rev_keyed_lower_flag": flag(below(keyed, estimate * rules.keyed_lower_factor)),
+        }
+    )
 
 
-def with_bid_rollup(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Put the columns of ``bid_rollup`` on each of the bid's product rows, without a second pass."""
-    bid = Window.partitionBy(BID_NUMBER)
-    credited = mark_leading_competitor(products, [BID_NUMBER], "major_competitor")
-    sums = credited.withColumns({name: value.over(bid) for name, value in _aggregates().items()})
-    return _derive(sums, rules).selectExpr(*[f"`{name}`" for name in products.columns], *_ROLLUP_COLUMNS)
+def describe_bids(sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add all of ``BID_COLUMNS`` to rows from ``bid_sums`` or ``with_bid_sums``."""
+    return sums.transform(size_and_growth, rules).transform(mode_mix, rules).transform(competitor_profile, rules)
 
 
 def with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the prepared header under the prefix. A bid without one keeps its rows, with nulls there."""
-    prefixed = headers.toDF(*[name if name.lower() == BID_NUMBER else PREFIX + name for name in headers.columns])
-    return rows.join(prefixed, BID_NUMBER, "left")
+    names = [name if name.lower() == BID_NUMBER else BID_PREFIX + name for name in headers.columns]
+    return rows.join(headers.toDF(*names), BID_NUMBER, "left")
 
 
-def bid_features(products: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The key and all 53 bid-level columns, for every bid that has a product."""
-    return with_header(bid_rollup(products, rules), headers)
+def bid_features(totals: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The key and all 53 bid-level columns, from product totals and prepared headers."""
+    return with_header(describe_bids(bid_sums(totals), rules).selectExpr(BID_NUMBER, *BID_COLUMNS), headers)

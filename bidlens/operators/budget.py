@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.numbers import clamp, sum_where
 from bidlens.operators.limits import CAP
-from bidlens.operators.products import FREIGHT_REVENUE
+from bidlens.operators.totals import FREIGHT_REVENUE
 from bidlens.sources.schemas import PRODUCT_KEY
 from bidlens.sources.scratch import materialize
 

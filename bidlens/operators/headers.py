@@ -1,7 +1,6 @@
 """The bid header: one row per bid with its status, dates, territory and outcome."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +9,9 @@ from bidlens.functions.dates import date_text, elapsed_days, parse_date
 from bidlens.functions.labels import category_label, is_open, request_reason_label, win_flag
 from bidlens.functions.numbers import flag
 from bidlens.operators.accounts import LeadRule, lead_account, sales_territory
-from bidlens.rules import DEFAULT_RULES, REJECTED, Rules
+from bidlens.rules import DEFAULT_RULES, REJECTED, Rules, Scope, check_scope
 from bidlens.sources.schemas import BID, BID_NUMBER, STATUS, require_columns
 
-Scope = Literal["bid", "portfolio"]
-
 # The header's names for the columns that it takes from the bid table.
 HEADER_NAMES = {
     BID: BID_NUMBER,
@@ -81,12 +78,10 @@ def proposal_lag(headers: DataFrame, scope: Scope = "bid") -> DataFrame:
 
     With ``scope="portfolio"`` every bid is aged to the table's latest status date, added as ``as_of``.
     """
-    if scope == "bid":
+    if check_scope(scope) == "bid":
         return headers.withColumn("proposed_lag", elapsed_days("proposeddate", "statusdate"))
-    if scope == "portfolio":
-        dated = headers.withColumn("as_of", headers.agg(F.max("statusdate")).scalar())
-        return dated.withColumn("proposed_lag", elapsed_days("proposeddate", "as_of"))
-    raise ValueError(f"scope is 'bid' or 'portfolio', not {scope!r}")
+    dated = headers.withColumn("as_of", headers.agg(F.max("statusdate")).scalar())
+    return dated.withColumn("proposed_lag", elapsed_days("proposeddate", "as_of"))
 
 
 def expire_stale_proposals(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

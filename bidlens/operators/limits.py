@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.numbers import below, comparable_amount, holds, sum_where
+from bidlens.functions.numbers import below, comparable_amount, holds, present
+from bidlens.operators.bids import mode_mix
 from bidlens.operators.catalog import GROUP_CODES, mapped_groups
-from bidlens.operators.products import LIST_REVENUE, MODE_REVENUES
 from bidlens.operators.recommendations import CELL_VALUES
-from bidlens.rules import RESIDENTIAL_PRODUCTS, SURCHARGE_BREAKS
+from bidlens.operators.totals import LIST_REVENUE, bid_sums
+from bidlens.rules import SURCHARGE_BREAKS
 from bidlens.scaling.joins import attach, broadcast_if_small
 from bidlens.sources.schemas import BID, BID_NUMBER, GROUP_KEY
 
@@ -28,7 +29,7 @@ def ceiling_incentives(cells: DataFrame, ceilings: DataFrame, groups: DataFrame)
 
 def group_ceilings(cells: DataFrame, ceilings: DataFrame) -> DataFrame:
     """Each limited group's ``ceiling_incentive``: the greatest maximum among its cells of any type."""
-    greatest = cells.dropna(subset="ncv_max_qy").groupBy(GROUP_KEY).agg(F.max("ncv_max_qy").alias("ceiling_incentive"))
+    greatest = cells.where(present("ncv_max_qy")).groupBy(GROUP_KEY).agg(F.max("ncv_max_qy").alias("ceiling_incentive"))
     return greatest.join(ceilings.select(GROUP_KEY).distinct(), GROUP_KEY, "left_semi")
 
 
@@ -71,16 +72,11 @@ def cap_recommendations(recommended: DataFrame, products: DataFrame, product_cap
     )
 
 
-def surcharge_metrics(shares: DataFrame) -> DataFrame:
-    """The usual ``metric`` per bid and surcharge type: residential share for RES, ground revenue for GDL.
-
-    ``shares`` comes from ``mode_shares``.
-    """
-    residential = sum_where(F.col("product").isin(*RESIDENTIAL_PRODUCTS), "pct_product_rev")
-    return (
-        shares.groupBy(F.col(BID_NUMBER).alias(BID))
-        .agg(residential.alias("RES"), F.max(MODE_REVENUES["GND"]).alias("GDL"))
-        .unpivot(BID, ["RES", "GDL"], SURCHARGE_TYPE, "metric")
+def surcharge_metrics(totals: DataFrame) -> DataFrame:
+    """From product totals, each bid's usual ``metric``: residential share for RES, ground revenue for GDL."""
+    return mode_mix(bid_sums(totals)).selectExpr(
+        f"{BID_NUMBER} AS {BID}",
+        f"stack(2, 'RES', bid_dom_gnd_resi_usps_pct_rev, 'GDL', bid_dom_gnd_rev) AS ({SURCHARGE_TYPE}, metric)",
     )
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.operators.headers import Scope
+from bidlens.functions.numbers import present
+from bidlens.rules import Scope, check_scope
 from bidlens.scaling.joins import attach
 from bidlens.sources.schemas import BID, GROUP_KEY
 
@@ -24,12 +25,10 @@ def top_price_factor(prices: DataFrame, scope: Scope = "bid") -> DataFrame:
 
     A group that was left out of the latest issue keeps no row.
     """
-    issued = prices.dropna(subset=FACTOR)
-    if scope == "bid":
+    issued = prices.where(present(FACTOR))
+    if check_scope(scope) == "bid":
         return attach(issued, _top_factor_per_bid(issued, FACTOR), [BID, FACTOR], "left_semi")
-    if scope == "portfolio":
-        return issued.where(F.col(FACTOR) == issued.agg(F.max(FACTOR)).scalar())
-    raise ValueError(f"scope is 'bid' or 'portfolio', not {scope!r}")
+    return issued.where(F.col(FACTOR) == issued.agg(F.max(FACTOR)).scalar())
 
 
 def collapse_target_prices(prices: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def prices_in_force(prices: DataFrame) -> DataFrame:
 def latest_group_prices(prices: DataFrame) -> DataFrame:
     """Each group's guidance at its own highest factor, so that no group with guidance loses it."""
     at_top = [F.max(F.struct(FACTOR, name))[name].alias(name) for name in PRICES]
-    return prices.dropna(subset=FACTOR).groupBy(GROUP_KEY).agg(F.max(FACTOR).alias(FACTOR), *at_top)
+    return prices.where(present(FACTOR)).groupBy(GROUP_KEY).agg(F.max(FACTOR).alias(FACTOR), *at_top)
 
 
 def compare_factor_scopes(prices: DataFrame) -> DataFrame:

@@ -1,40 +1,21 @@
-"""Features per bid and product.
+"""Features per bid and product, worked out row by row from the sums in ``totals``."""
 
-Lines are summed before anything is grouped by bid alone. The windows here therefore see a handful of
-rows per bid, one per product, competitor and tier, however many lines the bid has.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.labels import product_mode
-from bidlens.functions.numbers import above, below, clamp, discount, flag, sum_where
-from bidlens.operators.catalog import drop_unmapped_products
-from bidlens.operators.headers import Scope
-from bidlens.operators.lines import most_frequent_tier
-from bidlens.rules import DEFAULT_RULES, MAIN_COMPETITOR, Rules
-from bidlens.sources.schemas import BID_NUMBER, PRODUCT_KEY
-
-LIST_REVENUE = "list_rev_wkly"
-FREIGHT_REVENUE = "list_rev_freight_wkly"
-
-# The weekly measures of a line, which add up over products and bids.
-MEASURES = {
-    LIST_REVENUE: "volume * list_rev_pp",
-    FREIGHT_REVENUE: "volume * list_rev_pp_freight",
-    "marginal_cost_wkly": "volume * marginal_cost_pp",
-    "total_volume_wkly": "volume",
-    "total_prior_volume_wkly": "prior_volume",
-    "comp_net_rev_wkly": "volume * comp_net_rev_pp",
-    "target_high_rev_wkly": "volume * target_high_rev_pp",
-    "target_low_rev_wkly": "volume * target_low_rev_pp",
-    "priornetrevenue_wkly": "priornetrevenue",
-    "priorgrossrevenue_wkly": "priorgrossrevenue",
-    "comp_keyed_rev_wkly": "volume * comp_keyed_rev_pp",
-    "comp_est_rev_wkly": "volume * comp_est_rev_pp",
-}
+from bidlens.functions.numbers import above, below, clamp, discount, flag
+from bidlens.operators.totals import (
+    FREIGHT_REVENUE,
+    LIST_REVENUE,
+    MEASURES,
+    major_competitor,
+    product_totals_with_tier,
+    with_bid_sums,
+)
+from bidlens.rules import DEFAULT_RULES, Rules, Scope, check_scope
+from bidlens.sources.schemas import PRODUCT_KEY
+
 RATIO_COLUMNS = (
     "targethigh_inc",
     "targetlow_inc",
@@ -55,73 +36,18 @@ COMPETITOR_COLUMNS = (
     "major_competitor",
 )
 DENSITY_COLUMNS = ("density_sum", "true_density", "billing_tier")
-MODE_REVENUES = {"GND": "mode_gnd_listrev", "AIR": "mode_air_listrev", "IE": "mode_imp_exp_listrev"}
-MODE_COLUMNS = (*MODE_REVENUES.values(), "pct_product_rev", "mode_weight", "product_mode", "bidnumberproduct")
+MODE_COLUMNS = (
+    "mode_gnd_listrev",
+    "mode_air_listrev",
+    "mode_imp_exp_listrev",
+    "pct_product_rev",
+    "mode_weight",
+    "product_mode",
+    "bidnumberproduct",
+)
 PRODUCT_COLUMNS = (*PRODUCT_KEY, *MEASURES, *RATIO_COLUMNS, *COMPETITOR_COLUMNS, *DENSITY_COLUMNS, *MODE_COLUMNS)
 
 
-def weekly_measures(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The weekly measures and ``density_sum`` of each classified line, multiplied by its ``copies``.
-
-    Lines without that column count once. Revenue of exactly 0 is replaced before anything is weighted by it.
-    """
-    copies = "copies" if "copies" in lines.columns else "1L"
-    per_line = dict(MEASURES)
-    for name in (LIST_REVENUE, FREIGHT_REVENUE):
-        per_line[name] = f"if({MEASURES[name]} = 0, double({float(rules.zero_revenue)}), {MEASURES[name]})"
-    per_line["density_sum"] = f"true_density * {per_line[LIST_REVENUE]}"
-    return drop_unmapped_products(lines).selectExpr(
-        *PRODUCT_KEY,
-        "competitor",
-        "billing_tier",
-        f"{copies} AS copies",
-        *[f"({amount}) * {copies} AS {name}" for name, amount in per_line.items()],
-    )
-
-
-def _measure_sums() -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in (*MEASURES, "density_sum")]
-
-
-def product_totals(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Sum the weekly measures per bid and product. A sum without any value is null, not 0."""
-    return weekly_measures(lines, rules).groupBy(PRODUCT_KEY).agg(*_measure_sums())
-
-
-def mark_leading_competitor(rows: DataFrame, keys: Sequence[str], competitor: str) -> DataFrame:
-    """Add ``leader``: a row's competitor if no other has more list revenue under the keys, else null.
-
-    The smallest leader is the major competitor, which settles ties alphabetically.
-    """
-    name = F.col(competitor)
-    revenue = F.when(name.isNotNull(), F.sum(LIST_REVENUE).over(Window.partitionBy(*keys, competitor)))
-    most = F.max("_credited").over(Window.partitionBy(*keys))
-    credited = rows.withColumn("_credited", revenue)
-    return credited.withColumn("leader", F.when(~below("_credited", most), name)).drop("_credited")
-
-
-def product_summary(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``product_totals`` plus what else needs the lines: competitor share and leader, density and tier."""
-    sums = _measure_sums()
-    parts = (
-        weekly_measures(lines, rules)
-        .groupBy(*PRODUCT_KEY, "competitor", "billing_tier")
-        .agg(*sums, F.expr("sum(copies) AS copies"))
-        # Every later grouping, window and join starts with the bid, so this is their only shuffle.
-        .repartition(BID_NUMBER)
-        .withColumn("tier_lines", F.sum("copies").over(Window.partitionBy(*PRODUCT_KEY, "billing_tier")))
-        .transform(mark_leading_competitor, PRODUCT_KEY, "competitor")
-    )
-    revenue = F.sum(LIST_REVENUE)
-    return parts.groupBy(PRODUCT_KEY).agg(
-        *sums,
-        F.try_divide(sum_where(F.col("competitor") == MAIN_COMPETITOR, LIST_REVENUE), revenue).alias("pct_fedex"),
-        F.min("leader").alias("major_competitor"),
-        F.try_divide(F.sum("density_sum"), revenue).alias("true_density"),
-        most_frequent_tier("tier_lines"),
-    )
-
-
 def new_volume_share(volume: str, prior_volume: str) -> Column:
     """The share of the volume that is new, at least 0. Volume that has fallen to nothing has none."""
     vanished = (F.col(volume) == 0) & (F.col(prior_volume) > 0)
@@ -139,10 +65,11 @@ def measure_ratios(prefix: str = "") -> dict[str, Column]:
     return {prefix + name: ratio for name, ratio in ratios.items()}
 
 
-def competitor_flags(rules: Rules, prefix: str = "") -> dict[str, Column]:
-    """Flags for revenue that stands almost wholly, or hardly at all, against the main competitor."""
-    share = F.col(f"{prefix}pct_fedex")
+def competitor_share(rules: Rules, prefix: str = "") -> dict[str, Column]:
+    """The share of revenue that stands against the main competitor, and flags for nearly all or little."""
+    share = F.try_divide(F.zeroifnull(f"{prefix}main_competitor_rev"), prefix + LIST_REVENUE)
     return {
+        f"{prefix}pct_fedex": share,
         f"{prefix}comp_fedex": flag(above(share, rules.main_competitor_share)),
         f"{prefix}comp_3rdparty": flag(below(share, rules.third_party_share)),
     }
@@ -162,60 +89,70 @@ def incentive_ratios(totals: DataFrame) -> DataFrame:
     )
 
 
-def center_freight_share(products: DataFrame, scope: Scope = "bid") -> DataFrame:
-    """Add the freight share less its unweighted mean over the bid's products, or over the portfolio's."""
-    if scope == "bid":
-        mean = F.avg("pct_rev_freight").over(Window.partitionBy(BID_NUMBER))
-    elif scope == "portfolio":
-        mean = products.agg(F.avg("pct_rev_freight")).scalar()
-    else:
-        raise ValueError(f"scope is 'bid' or 'portfolio', not {scope!r}")
-    return products.withColumn("pct_rev_freight_centered", F.col("pct_rev_freight") - mean)
-
-
-def competitor_features(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the competitor flags and the discount that competitors give, overall and by keyed prices."""
+def competitor_features(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add who the product competes with, and the discount that they give, overall and by keyed prices."""
     is_keyed = above("comp_keyed_rev_wkly", 0.0)
     keyed_incentive = clamp(discount("comp_keyed_rev_wkly", FREIGHT_REVENUE), low=0.0)
-    return summary.withColumns(
+    return totals.withColumns(
         {
-            **competitor_flags(rules),
+            **competitor_share(rules),
             "comp_incentive": clamp(discount("comp_net_rev_wkly", FREIGHT_REVENUE), low=0.0),
             "comp_ae_keyed_flag": flag(is_keyed),
             "comp_ae_keyed_incentive": F.when(is_keyed, keyed_incentive),
+            "major_competitor": major_competitor("main_competitor_rev", "other_competitor_rev"),
         }
     )
 
 
-def mode_shares(totals: DataFrame) -> DataFrame:
-    """Add each product's mode, its bid's revenue per mode, and its share of the bid and of the mode."""
-    bid, mode = Window.partitionBy(BID_NUMBER), F.col("product_mode")
-    revenues = {name: sum_where(mode == code, LIST_REVENUE).over(bid) for code, name in MODE_REVENUES.items()}
+def weighted_density(totals: DataFrame) -> DataFrame:
+    """Add the mean package density, weighted by list revenue. A line of unknown density still weighs."""
+    return totals.withColumn("true_density", F.try_divide("density_sum", LIST_REVENUE))
+
+
+def center_freight_share(ratios: DataFrame, scope: Scope = "bid") -> DataFrame:
+    """Add the freight share less its unweighted mean over the portfolio's products, or over the bid's.
+
+    The bid's mean comes from ``with_bid_sums``.
+    """
+    if check_scope(scope) == "bid":
+        mean = F.col("bid_mean_freight_share")
+    else:
+        mean = ratios.agg(F.avg("pct_rev_freight")).scalar()
+    return ratios.withColumn("pct_rev_freight_centered", F.col("pct_rev_freight") - mean)
+
+
+def mode_shares(summed: DataFrame) -> DataFrame:
+    """To rows from ``with_bid_sums``, add the mode, the bid's revenue per mode, and the product's shares."""
+    mode = product_mode("product")
+    ground, air, abroad = (F.col(f"bid_{name}_rev") for name in ("dom_gnd", "dom_air", "imp_exp"))
     # The model weighs the hundredweight modes against import and export, so their weight can exceed 1.
-    mode_revenue = (
-        F.when(mode == "GND", F.col(MODE_REVENUES["GND"]))
-        .when(mode == "AIR", F.col(MODE_REVENUES["AIR"]))
-        .otherwise(F.col(MODE_REVENUES["IE"]))
-    )
-    return (
-        totals.withColumn("product_mode", product_mode("product"))
-        .withColumns({**revenues, "pct_product_rev": F.try_divide(LIST_REVENUE, F.sum(LIST_REVENUE).over(bid))})
-        .withColumns(
-            {
-                "mode_weight": F.try_divide(LIST_REVENUE, mode_revenue),
-                "bidnumberproduct": F.concat_ws("_", *PRODUCT_KEY),
-            }
-        )
+    mode_revenue = F.when(mode == "GND", ground).when(mode == "AIR", air).otherwise(abroad)
+    return summed.withColumns(
+        {
+            "mode_gnd_listrev": ground,
+            "mode_air_listrev": air,
+            "mode_imp_exp_listrev": abroad,
+            "pct_product_rev": F.try_divide(LIST_REVENUE, "bid_list_rev_wkly"),
+            "mode_weight": F.try_divide(LIST_REVENUE, mode_revenue),
+            "product_mode": mode,
+            "bidnumberproduct": F.concat_ws("_", *PRODUCT_KEY),
+        }
     )
 
 
-def product_features(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All 39 product-level columns, from classified lines in full or counted form."""
+def describe_products(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The product features together with the sums that they and the bid features are worked out from."""
     return (
-        product_summary(lines, rules)
+        product_totals_with_tier(lines, rules)
+        .transform(with_bid_sums)
         .transform(incentive_ratios)
-        .transform(competitor_features, rules)
         .transform(center_freight_share)
+        .transform(competitor_features, rules)
+        .transform(weighted_density)
         .transform(mode_shares)
-        .selectExpr(*PRODUCT_COLUMNS)
     )
+
+
+def product_features(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All 39 product-level columns, from classified lines in full or counted form."""
+    return describe_products(lines, rules).selectExpr(*PRODUCT_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.labels import ends_in
-from bidlens.functions.numbers import holds, stored_incentive
+from bidlens.functions.numbers import holds, present, stored_incentive
 from bidlens.rules import PROPOSED_CELL, ROLLOUT_DIGITS, SURCHARGE_MODE
 from bidlens.scaling.joins import attach
 from bidlens.scaling.ordering import max_before, next_value, scan_slices, slice_groups, sum_before
@@ -44,7 +44,7 @@ def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _complete_answers(responses: DataFrame) -> DataFrame:
     _, products = split_responses(responses)
-    return products.where(" AND ".join(f"{name} IS NOT NULL" for name in (GROUP, *CELL_VALUES)))
+    return products.where(present(GROUP, *CELL_VALUES))
 
 
 def exclude_accessorial_groups(rows: DataFrame, accessorials: DataFrame) -> DataFrame:

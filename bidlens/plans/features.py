@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from bidlens.operators import bids, headers, lines, master, products, zones
+from bidlens.operators import bids, headers, lines, master, products, totals, zones
 from bidlens.plans.extract import freeze_bid_list
 from bidlens.plans.transform import build_headers
 from bidlens.rules import DEFAULT_RULES, Rules
@@ -29,7 +29,7 @@ def product_lines(
 
 def build_product_totals(tables: BidTables, rules: Rules = DEFAULT_RULES, *, guidance: bool = True) -> DataFrame:
     """The summed measures per bid and product; without ``guidance`` the target and estimate sums are null."""
-    return products.product_totals(product_lines(tables, rules, guidance=guidance, tiers=False), rules)
+    return totals.product_totals(product_lines(tables, rules, guidance=guidance, tiers=False), rules)
 
 
 def build_product_features(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -38,9 +38,8 @@ def build_product_features(tables: BidTables, rules: Rules = DEFAULT_RULES) -> D
 
 
 def build_bid_features(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All bid-level features. None of them depends on billing tiers."""
-    features = products.product_features(product_lines(tables, rules, tiers=False), rules)
-    return bids.bid_features(features, prepared_headers(tables, rules), rules)
+    """All bid-level features."""
+    return bids.bid_features(build_product_totals(tables, rules), prepared_headers(tables, rules), rules)
 
 
 def build_master(tables: BidTables, rules: Rules = DEFAULT_RULES, *, with_zones: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.operators.products import LIST_REVENUE, weekly_measures
+from bidlens.operators.totals import LIST_REVENUE, weekly_measures
 from bidlens.rules import DEFAULT_RULES, Rules
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.functions.numbers import present
 from bidlens.quality.completeness import count_rows
 from bidlens.scaling.joins import stack
 from bidlens.sources.schemas import ACCOUNT, BID, GROUP_KEY
@@ -39,7 +40,7 @@ GRAINS = {
 
 def _orphans_of(tables: BidTables, parent: str, key: Sequence[str], children: Sequence[str]) -> DataFrame:
     """Check all children of one parent in a single shuffle of pre-counted keys, with no join."""
-    keyed = {name: tables[name].select(*key).dropna() for name in (parent, *children)}
+    keyed = {name: tables[name].where(present(*key)) for name in (parent, *children)}
     per_bid = (
         count_rows(keyed, key)
         .groupBy(BID)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlens.operators import bids, master, products, zones
+from bidlens.operators import bids, master, products, totals, zones
 from bidlens.plans import features
 from bidlens.sources.schemas import BID_NUMBER, PRODUCT_KEY
 from bidlens.sources.scratch import scratch_folder
@@ -103,38 +103,43 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_product_features(parquet_tables(spark, data_dir))
 
 
+def _totals(spark: SparkSession, data_dir: str, *, guidance: bool = True) -> DataFrame:
+    return features.build_product_totals(parquet_tables(spark, data_dir), guidance=guidance)
+
+
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue, cost, volume, target and competitor amounts per bid and product."""
-    return features.build_product_totals(parquet_tables(spark, data_dir)).select(*PRODUCT_KEY, *products.MEASURES)
+    return _totals(spark, data_dir).select(*PRODUCT_KEY, *totals.MEASURES)
 
 
 def product_incentive_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target and prior incentives, new-volume share, and cost and freight ratios per bid and product."""
-    ratios = products.incentive_ratios(features.build_product_totals(parquet_tables(spark, data_dir)))
+    ratios = products.incentive_ratios(totals.with_bid_sums(_totals(spark, data_dir)))
     return products.center_freight_share(ratios).select(*PRODUCT_KEY, *products.RATIO_COLUMNS)
 
 
 def product_competitor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid product's major competitor, the main competitor's share, and the discount competitors give."""
-    summary = products.product_summary(features.product_lines(parquet_tables(spark, data_dir), tiers=False))
-    return products.competitor_features(summary).select(*PRODUCT_KEY, *products.COMPETITOR_COLUMNS)
+    profile = products.competitor_features(_totals(spark, data_dir))
+    return profile.select(*PRODUCT_KEY, *products.COMPETITOR_COLUMNS)
 
 
 def product_density_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid product's revenue-weighted package density and most frequent billing tier."""
-    summary = products.product_summary(features.product_lines(parquet_tables(spark, data_dir), guidance=False))
-    return summary.select(*PRODUCT_KEY, *products.DENSITY_COLUMNS)
+    lines = features.product_lines(parquet_tables(spark, data_dir), guidance=False)
+    described = products.weighted_density(totals.product_totals_with_tier(lines))
+    return described.select(*PRODUCT_KEY, *products.DENSITY_COLUMNS)
 
 
 def product_mode_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's mode, its bid's revenue per mode, and its share of the bid and of the mode."""
-    totals = features.build_product_totals(parquet_tables(spark, data_dir), guidance=False)
-    return products.mode_shares(totals).select(*PRODUCT_KEY, *products.MODE_COLUMNS)
+    summed = totals.with_bid_sums(_totals(spark, data_dir, guidance=False))
+    return products.mode_shares(summed).select(*PRODUCT_KEY, *products.MODE_COLUMNS)
 
 
 def portfolio_freight_centering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid product's freight share, centred on the portfolio's mean instead of its own bid's."""
-    ratios = products.incentive_ratios(features.build_product_totals(parquet_tables(spark, data_dir), guidance=False))
+    ratios = products.incentive_ratios(_totals(spark, data_dir, guidance=False))
     return products.center_freight_share(ratios.select(*PRODUCT_KEY, "pct_rev_freight"), scope="portfolio")
 
 
@@ -157,25 +162,26 @@ def bid_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_bid_features(parquet_tables(spark, data_dir))
 
 
-def _bid_family(spark: SparkSession, data_dir: str, names: Sequence[str], *, guidance: bool = True) -> DataFrame:
-    lines = features.product_lines(parquet_tables(spark, data_dir), guidance=guidance, tiers=False)
-    rollup = bids.bid_rollup(products.product_features(lines))
-    return rollup.selectExpr(BID_NUMBER, *[f"{bids.PREFIX}{name} AS {name}" for name in names])
+def _unprefixed(described: DataFrame, names: Sequence[str]) -> DataFrame:
+    return described.selectExpr(BID_NUMBER, *[f"{totals.BID_PREFIX}{name} AS {name}" for name in names])
 
 
 def bid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid's summed amounts and ratios, and its class by new volume and by size."""
-    return _bid_family(spark, data_dir, bids.TOTAL_FEATURES)
+    sums = totals.bid_sums(_totals(spark, data_dir))
+    return _unprefixed(bids.size_and_growth(sums), bids.TOTAL_FEATURES)
 
 
 def bid_mode_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid's revenue mix over modes, its concentration, and whether it is centred on one mode."""
-    return _bid_family(spark, data_dir, bids.MIX_FEATURES, guidance=False)
+    sums = totals.bid_sums(_totals(spark, data_dir, guidance=False))
+    return _unprefixed(bids.mode_mix(sums), bids.MIX_FEATURES)
 
 
 def bid_competitor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid's major competitor, and flags for keyed competitor prices that stray from the estimate."""
-    return _bid_family(spark, data_dir, bids.COMPETITOR_FEATURES)
+    sums = totals.bid_sums(_totals(spark, data_dir))
+    return _unprefixed(bids.competitor_profile(sums), bids.COMPETITOR_FEATURES)
 
 
 def impute_bid_prior_incentive(spark: SparkSession, data_dir: str) -> DataFrame:

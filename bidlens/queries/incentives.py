@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.operators import limits, products
 from bidlens.operators import recommendations as recs
 from bidlens.operators.budget import allocate_discount_budget
+from bidlens.operators.totals import LIST_REVENUE
 from bidlens.plans import publish
 from bidlens.plans.features import build_product_totals
 from bidlens.sources.schemas import PRODUCT_KEY
@@ -41,7 +42,7 @@ def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_incentive_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest allowed incentive of each bid product, by its weekly revenue band."""
     tables = parquet_tables(spark, data_dir)
-    revenue = build_product_totals(tables, guidance=False).select(*PRODUCT_KEY, products.LIST_REVENUE)
+    revenue = build_product_totals(tables, guidance=False).select(*PRODUCT_KEY, LIST_REVENUE)
     return limits.incentive_cap(revenue, tables.incentive_caps)
 
 
@@ -58,8 +59,8 @@ def capped_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def accessorial_incentive_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each residential or ground surcharge with the incentive of the highest break that its bid reaches."""
     tables = parquet_tables(spark, data_dir)
-    shares = products.mode_shares(build_product_totals(tables, guidance=False))
-    return limits.accessorial_tier(tables.accessorials, limits.surcharge_metrics(shares))
+    metrics = limits.surcharge_metrics(build_product_totals(tables, guidance=False))
+    return limits.accessorial_tier(tables.accessorials, metrics)
 
 
 def discount_budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.dates import elapsed_days, parse_date
 from bidlens.functions.labels import ends_in, is_decided, is_lost, is_won
-from bidlens.functions.numbers import below, flag
+from bidlens.functions.numbers import below, flag, present
 from bidlens.rules import ROLLOUT_DIGITS
 from bidlens.scaling.graph import connected_components, nearest_sources
 from bidlens.scaling.joins import attach, stack
@@ -61,7 +61,7 @@ def frequent_accounts(shippers: DataFrame, min_share: float = 0.001) -> DataFram
     A one-pass summary names at most ``1 / min_share`` candidates and misses no such account. Only the
     candidates are then counted, so the counts are exact and the accounts are never shuffled.
     """
-    accounts = shippers.select(ACCOUNT).dropna()
+    accounts = shippers.where(present(ACCOUNT)).select(ACCOUNT)
     candidates = accounts
     if min_share >= MIN_SUMMARY_SHARE:
         summary = accounts.freqItems([ACCOUNT], min_share)
@@ -76,12 +76,12 @@ def frequent_accounts(shippers: DataFrame, min_share: float = 0.001) -> DataFram
 
 
 def _account_links(shippers: DataFrame) -> DataFrame:
-    return shippers.select(BID, ACCOUNT).dropna().distinct()
+    return shippers.where(present(ACCOUNT)).select(BID, ACCOUNT).distinct()
 
 
 def customer_families(shippers: DataFrame) -> DataFrame:
     """Group bids that reach each other through shared accounts; the smallest bid number names the family."""
-    links = shippers.select(BID, ACCOUNT).dropna()
+    links = shippers.where(present(ACCOUNT)).select(BID, ACCOUNT)
     anchors = materialize(links.groupBy(ACCOUNT).agg(F.min(BID).alias("anchor")), "account-anchors")
     # Tying each bid to its account's first bid connects the same bids as all pairs would.
     ties = attach(links, anchors, [ACCOUNT], "inner").select(BID, "anchor")

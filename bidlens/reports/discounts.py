@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.labels import ends_in, is_won
-from bidlens.functions.numbers import above, below, clamp
+from bidlens.functions.numbers import above, below, clamp, present
 from bidlens.operators.catalog import classify_groups
 from bidlens.operators.limits import BAND_START, CAP, incentive_cap
 from bidlens.operators.prices import LOW, NOMINAL, latest_group_prices
-from bidlens.operators.products import LIST_REVENUE
 from bidlens.operators.recommendations import CELL_TYPE
+from bidlens.operators.totals import LIST_REVENUE
 from bidlens.rules import PROPOSED_CELL, ROLLOUT_DIGITS
 from bidlens.scaling.joins import attach, broadcast_if_small
 from bidlens.scaling.quantiles import interpolated_quantiles
@@ -25,8 +25,8 @@ DEEPEST = "targetlow_inc"
 def margin_at_target(groups: DataFrame, prices: DataFrame) -> DataFrame:
     """Each bid's weekly revenue and costs at its nominal targets, and its lines whose low target is a loss."""
     volume = F.col("bid_own_pjt_wvl_qy")
-    costed = groups.where(volume > 0).where("bid_mrg_cpp_a IS NOT NULL AND bid_fa_cpp_a IS NOT NULL")
-    guidance = latest_group_prices(prices).where(F.col(NOMINAL).isNotNull())
+    costed = groups.where(volume > 0).where(present("bid_mrg_cpp_a", "bid_fa_cpp_a"))
+    guidance = latest_group_prices(prices).where(present(NOMINAL))
     revenue, full_cost = F.sum(volume * F.col(NOMINAL)), F.sum(volume * F.col("bid_fa_cpp_a"))
     return (
         attach(costed, guidance, GROUP_KEY, "inner")
@@ -50,7 +50,7 @@ def publishing_impact(
     digits: Iterable[int] = ROLLOUT_DIGITS,
 ) -> DataFrame:
     """How the recommendations would move weekly net freight revenue, per product, in and out of the rollout."""
-    proposed = cells.where(F.col(CELL_TYPE) == PROPOSED_CELL).where("rcm_ncv_qy IS NOT NULL")
+    proposed = cells.where(F.col(CELL_TYPE) == PROPOSED_CELL).where(present("rcm_ncv_qy"))
     stored = proposed.groupBy(GROUP_KEY).agg(F.max("rcm_ncv_qy").alias("stored"))
     freight = F.col("bid_own_pjt_wvl_qy") * F.col("own_prj_grs_rpp_a")
     priced = classify_groups(groups.where(freight.isNotNull()), lookup)
@@ -76,7 +76,7 @@ def peer_benchmark(ratios: DataFrame, bids: DataFrame) -> DataFrame:
     """
     peer_key = ["product", "category_code"]
     categories = bids.selectExpr(f"{BID} AS {BID_NUMBER}", "nvp_bid_cgy_typ_cd AS category_code")
-    offers = ratios.where(F.col(DEEPEST).isNotNull()).join(categories, BID_NUMBER, "left")
+    offers = ratios.where(present(DEEPEST)).join(categories, BID_NUMBER, "left")
     offers = materialize(offers.select(*PRODUCT_KEY, "category_code", DEEPEST), "offers")
     peers = interpolated_quantiles(offers, peer_key, DEEPEST, {"peer_median": 0.5, "peer_p90": 0.9})
     peers = materialize(peers.withColumnRenamed("value_count", "peer_count"), "peers")
@@ -92,7 +92,7 @@ def review_caps(ratios: DataFrame, bids: DataFrame, caps: DataFrame) -> DataFram
     band_key = ["product", BAND_START]
     won = bids.where(is_won(STATUS)).select(F.col(BID).alias(BID_NUMBER))
     banded = incentive_cap(ratios.join(won, BID_NUMBER, "left_semi"), caps)
-    observed = materialize(banded.select(*band_key, CAP, DEEPEST), "won-discounts").dropna()
+    observed = materialize(banded.where(present(DEEPEST)).select(*band_key, CAP, DEEPEST), "won-discounts")
     quartiles = interpolated_quantiles(observed, band_key, DEEPEST, {"observed_p75": 0.75})
     excesses = observed.groupBy(band_key).agg(F.count_if(above(DEEPEST, F.col(CAP))).alias("over_cap"))
     return caps.join(quartiles.join(excesses, band_key), band_key, "left").select(

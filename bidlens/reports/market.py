@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.dates import parse_date
 from bidlens.functions.labels import competitor_label, is_won
-from bidlens.functions.numbers import discount, sum_where
+from bidlens.functions.numbers import discount, present, sum_where
 from bidlens.operators.accounts import sales_territory
 from bidlens.operators.catalog import group_list_revenue, mapped_groups
 from bidlens.operators.zones import zone_rows
@@ -92,7 +92,7 @@ def accounts_per_product(
     products = mapped_groups(groups, lookup).select(*GROUP_KEY, "product").distinct()
     offers = attach(products, years, [BID], "inner")
     return (
-        attach(shipper_services.dropna(subset=ACCOUNT), offers, GROUP_KEY, "inner")
+        attach(shipper_services.where(present(ACCOUNT)), offers, GROUP_KEY, "inner")
         .groupBy("product", "bid_year")
         # The sketch would skip empty text, which is an account like any other; its hash is not skipped.
         .agg(F.hll_sketch_agg(F.xxhash64(ACCOUNT), SKETCH_BITS).alias("accounts"))

@@ -1,6 +1,7 @@
 """The business codes and thresholds that the features are defined by."""
 
 from dataclasses import dataclass
+from typing import Literal, get_args
 
 # Bid statuses. Accepted, cancelled and expired bids were all signed, so all three count as won.
 WON_STATUSES = ("A", "C", "O")
@@ -79,3 +80,13 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+
+# What a "latest" or a "mean" is taken over. Only "bid" keeps a bid's result independent of the others.
+Scope = Literal["bid", "portfolio"]
+
+
+def check_scope(scope: Scope) -> Scope:
+    """Return a scope, or fail if it is not one."""
+    if scope not in get_args(Scope):
+        raise ValueError(f"scope is 'bid' or 'portfolio', not {scope!r}")
+    return scope

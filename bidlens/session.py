@@ -15,9 +15,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column triples the time to build the wide feature plans.
+    # Where every partition of one side turns out to be small, join by hash and skip both sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The feature plans are wide. Fused into one method they take the JVM many seconds to compile, and
+    # they have more generated classes than the default cache holds.
+    "spark.sql.codegen.hugeMethodLimit": "2500",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column triples the time to build those plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from bidlens.scaling.joins import attach, stack
 from bidlens.session import run_together
 from bidlens.sources.files import Files
+from bidlens.sources.parquet import write_parquet
 
 REPLACED_KEYS = "replaced_keys"
 
@@ -153,7 +154,7 @@ class TableStore:
 
         def write(name: str, rows: DataFrame) -> None:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-            ordered.write.parquet(f"{self.path}/{folder}/{name}", compression="zstd")
+            write_parquet(ordered, f"{self.path}/{folder}/{name}")
 
         run_together(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
         return folder

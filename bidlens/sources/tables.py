@@ -5,10 +5,9 @@ from collections.abc import Callable, Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bidlens.scaling.joins import attach
-from bidlens.sources.files import Files
+from bidlens.sources.parquet import read_parquet
 from bidlens.sources.schemas import BID, SCHEMAS, require_columns
 
 # A table with a bid number column, several bid numbers, or one.
@@ -92,18 +91,6 @@ def _bid_filter(spark: SparkSession, bids: BidList) -> Callable[[DataFrame], Dat
     return lambda rows: attach(rows, listed, [BID], "left_semi")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, failing at once on a missing path or column.
-
-    Spark would fill a missing column with nulls, so the declared names are checked against a footer.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    files = rows.inputFiles()
-    if files:
-        require_columns(Files(spark, path).parquet_columns(files[0]), schema.names, path)
-    return rows
-
-
 def parquet_tables(spark: SparkSession, folder: str) -> BidTables:
     """The source tables in a folder that holds each as a file or folder named ``<table>.parquet``."""
     return BidTables(spark, lambda name: read_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name]))

@@ -67,10 +67,11 @@ def learn_incentives(groups: DataFrame, prices: DataFrame, recommended: DataFram
     """Learn from the recommendations in force, save the model, and predict for every group from the saved copy."""
     labels = recommended.selectExpr(*GROUP_KEY, "incentive_freight AS label")
     examples = training.with_split(price_features(groups, prices).join(labels, GROUP_KEY, "left"), BID)
+    examples = materialize(examples, "incentive-examples")
     # The outside model now and then answers below 0 or above 1; the fit need not chase that.
-    examples = materialize(examples.withColumn("target", clamp("label", 0.0, 1.0)), "incentive-examples")
-    estimator = LinearRegression(labelCol="target", solver="normal", regParam=1e-4)
-    training.fit_and_save(examples, list(FEATURE_PRICES), estimator, model_dir)
+    targets = examples.withColumns({"target": clamp("label", 0.0, 1.0), "weight": F.lit(1.0)})
+    estimator = LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=1e-4)
+    training.fit_and_save(targets, list(FEATURE_PRICES), estimator, model_dir)
     predicted = predict(examples, model_dir)
     training.save_quality(groups.sparkSession, model_dir, _quality(predicted))
     return predicted.select(*GROUP_KEY, "label", "split", "predicted_incentive")

@@ -5,6 +5,7 @@ a function of the gap to the competitor's price; the master table gives the seco
 a single peak, which is found by binary search over the incentives that a cell can store.
 """
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 from operator import add
@@ -20,6 +21,8 @@ from bidlens.operators.zones import WEIGHT_BANDS
 from bidlens.sources.schemas import PRODUCT_KEY
 from bidlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Cells store incentives in thousandths.
 STEPS = 1000
 
@@ -71,6 +74,9 @@ def demand_curves(master: DataFrame, model_dir: str) -> DataFrame:
     winning.train(examples, list(features), model_dir)
     regression = training.load_model(model_dir).stages[-1]
     sensitivity = float(regression.coefficients[list(features).index(winning.PRICE_GAP)])
+    if sensitivity >= 0:
+        log.warning("the decided bids do not show that lower prices win more often; nothing will be priced")
+    sensitivity = F.lit(sensitivity if sensitivity < 0 else None).cast("double")
     at_parity = winning.score(examples.withColumn(winning.PRICE_GAP, F.lit(0.0)), model_dir)
     rival_price = F.col("rival_price")
     return at_parity.select(

@@ -24,16 +24,24 @@ def with_split(examples: DataFrame, bid_column: str) -> DataFrame:
     return examples.withColumn("split", first_match(splits, "train"))
 
 
+def _no_evidence(spark: SparkSession, features: Sequence[str]) -> DataFrame:
+    """One row at either end of the scale, from which any model learns to answer one half."""
+    unknown = [f"double(NULL) AS {name}" for name in features]
+    return spark.range(2).selectExpr("double(id) AS target", "1D AS weight", *unknown)
+
+
 def fit_and_save(examples: DataFrame, features: Sequence[str], estimator: Estimator, model_dir: str) -> None:
     """Fit on the train rows only and save the model in a folder that does not hold one yet.
 
-    A missing feature is filled with its mean over the train rows, or with 0 if it never has a value
-    there. The means are saved as part of the model.
+    The estimator reads the columns ``target``, from 0 to 1, and ``weight``. A missing feature is filled
+    with its mean over the train rows, or with 0 if it never has a value there. The means are saved as
+    part of the model.
     """
-    train = examples.where("split = 'train'")
+    train = examples.where("split = 'train' AND weight > 0")
     rows, *means = train.selectExpr("count(*)", *[f"zeroifnull(avg({name}))" for name in features]).first()
     if not rows:
-        raise ValueError("there are no labelled rows to train on")
+        log.warning("there are no labelled rows to train on, so the model in %s knows nothing", model_dir)
+        train = _no_evidence(examples.sparkSession, features)
     inputs = [f"{name}_filled" for name in features]
     filled = [
         f"nvl({name}, double('{mean!r}')) AS {column}" for name, mean, column in zip(features, means, inputs, strict=True)

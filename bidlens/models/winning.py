@@ -52,7 +52,8 @@ def score(examples: DataFrame, model_dir: str) -> DataFrame:
 
 def train(examples: DataFrame, features: Sequence[str], model_dir: str) -> DataFrame:
     """Fit and save the model on rows with a ``weight``, report its quality, and return the rows scored."""
-    training.fit_and_save(examples, features, LogisticRegression(regParam=0.005, weightCol="weight"), model_dir)
+    estimator = LogisticRegression(labelCol="target", weightCol="weight", regParam=0.005)
+    training.fit_and_save(examples.withColumnRenamed("label", "target"), features, estimator, model_dir)
     scored = score(examples, model_dir)
     training.save_quality(examples.sparkSession, model_dir, _quality(scored))
     return scored

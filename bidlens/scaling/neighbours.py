@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,12 +69,12 @@ def _reached_cells(
                 pending.append((side, rows[reached], side_gaps[reached]))
 
 
-def _route(rows: DataFrame, space: Broadcast) -> DataFrame:
+def _route(rows: DataFrame, space: _Cut | int) -> DataFrame:
     """Repeat each row for every ``cell`` that its ``vector`` and ``radius`` reach."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cells, members = zip(*_reached_cells(space.value, np.stack(batch.vector), batch.radius.values), strict=True)
+            cells, members = zip(*_reached_cells(space, np.stack(batch.vector), batch.radius.values), strict=True)
             yield batch.iloc[np.concatenate(members)].assign(cell=np.repeat(cells, list(map(len, members))))
 
     return rows.mapInPandas(route, f"{rows.schema.toDDL()}, cell int")
@@ -125,7 +125,7 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int, cell_s
     cells = min(max(math.ceil(size / cell_size), 1), MAX_CELLS)
     sample = points.sample(min(cells * SAMPLES_PER_CELL / max(size, 1), 1.0), seed=0).select("vector")
     sample = np.array([row.vector for row in sample.take(2 * MAX_CELLS * SAMPLES_PER_CELL)])
-    space = points.sparkSession.sparkContext.broadcast(_cut_space(sample, range(cells)))
+    space = _cut_space(sample, range(cells))
 
     points = materialize(_route(points.withColumn("radius", F.lit(0.0)), space), "points")
     at_home = materialize(_route(queries.withColumn("radius", F.lit(0.0)), space), "queries")

@@ -117,9 +117,12 @@ class TableStore:
         commit = self._patch({table: rows}, key=key, replaces=table)
         return self._read_layer(commit.layers[-1], table, commit.schema(table))
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """In a store of one table, add rows."""
-        self._patch({table: rows})
+    def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """In a store of one table, add one row for each key that it does not hold yet."""
+        unseen = rows.dropDuplicates(list(key))
+        if self.head() is not None:
+            unseen = attach(unseen, self.read(table).select(*key), key, "left_anti")
+        self._patch({table: unseen})
 
     def compact(self) -> None:
         """Rewrite the tables with their patches applied."""

@@ -1,7 +1,9 @@
 """Feeds: folders into which the rows of a source table keep arriving as Parquet files."""
 
 import math
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.sources.files import Files
@@ -22,3 +24,18 @@ def replay(tables: BidTables, table: str, batches: int = 3) -> DataFrame:
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = len(Files(spark, folder).names(folder))
     return read_feed(spark, folder, table, files_per_batch=max(files // batches, 1))
+
+
+def once_each(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Let each row through once, however often and late it is resent. ``key`` identifies a row.
+
+    Deduplicating a stream has no map-side step, so a sender stuck in a retry loop would flood one task.
+    Copies are therefore folded where they are read, before the shuffle.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(fold, stream.schema).dropDuplicates(list(key or stream.columns))

@@ -9,6 +9,7 @@ from bidlens.operators.catalog import group_list_revenue, modelled_groups
 from bidlens.quality.completeness import count_rows
 from bidlens.sources.schemas import BID
 from bidlens.sources.store import TableStore
+from bidlens.streaming.feeds import once_each
 from bidlens.streaming.jobs import UpsertJob
 
 
@@ -20,8 +21,7 @@ class ProductRevenue(UpsertJob):
         # The state compares rows by their bytes; adding 0 makes the two zeros of floating point one.
         numbers = {name: F.col(name) + 0.0 for name, kind in groups.dtypes if kind == "double"}
         totals = (
-            modelled_groups(groups.withColumns(numbers), lookup)
-            .dropDuplicates()
+            once_each(modelled_groups(groups.withColumns(numbers), lookup))
             .groupBy(key)
             .agg(
                 F.count("*").alias("line_count"),
@@ -51,7 +51,4 @@ class BidReadiness(UpsertJob):
         return self._ready.read(self.TABLE)
 
     def _on_change(self, changed: DataFrame) -> None:
-        ready = changed.where("is_ready").select(BID)
-        if self._ready.head() is not None:
-            ready = ready.join(self.ready_list(), BID, "left_anti")
-        self._ready.append(self.TABLE, ready)
+        self._ready.append_new(self.TABLE, changed.where("is_ready").select(BID), [BID])

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from bidlens.session import temporary_settings
 from bidlens.sources.store import TableStore
@@ -20,12 +20,15 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stream with its sink. A job made again on the same folder carries on where the last one stopped."""
+    """A stream that feeds a stored table. A job made again on the same folder carries on where it stopped."""
+
+    TABLE = "current"
 
     def __init__(self, stream: DataFrame, folder: str):
         self._spark = stream.sparkSession
         self._stream = stream
-        self._folder = folder
+        self._checkpoint = f"{folder}/checkpoint"
+        self.store = TableStore(self._spark, f"{folder}/table")
 
     def start(self, interval: str | None = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
         """Run a batch at every ``interval``; with None, work off what has arrived and stop.
@@ -34,7 +37,12 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        writer = self._writer().option("checkpointLocation", f"{self._folder}/checkpoint").trigger(**trigger)
+        writer = (
+            self._stream.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: self._apply(batch))
+            .option("checkpointLocation", self._checkpoint)
+            .trigger(**trigger)
+        )
         with temporary_settings(self._spark, {**STATE_SETTINGS, **partitions}):
             return writer.start()
 
@@ -47,37 +55,24 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's result as of its last finished batch."""
+        """The stored table as of the last finished batch."""
+        return self.store.read(self.TABLE)
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The stream's sink."""
+    def _apply(self, batch: DataFrame) -> None:
+        """Store one batch. After a stop it may come again, and must then change nothing."""
 
 
 class UpsertJob(StreamJob):
-    """Keeps a streaming aggregate in a store. Each batch writes only the keys that it changed.
-
-    A batch carries whole totals rather than increments, so writing it again after a stop does no harm.
-    """
-
-    TABLE = "current"
+    """Keeps a streaming aggregate in the store. A batch writes whole totals, for the keys that it changed."""
 
     def __init__(self, aggregate: DataFrame, folder: str, key: Sequence[str]):
         super().__init__(aggregate, folder)
         self._key = key
-        self.store = TableStore(self._spark, f"{folder}/table")
-
-    def result(self) -> DataFrame:
-        """The stored table."""
-        return self.store.read(self.TABLE)
-
-    def _writer(self) -> DataStreamWriter:
-        def apply(batch: DataFrame, _: int) -> None:
-            self._on_change(self.store.upsert(self.TABLE, batch, self._key))
 
-        return self._stream.writeStream.outputMode("update").foreachBatch(apply)
+    def _apply(self, batch: DataFrame) -> None:
+        self._on_change(self.store.upsert(self.TABLE, batch, self._key))
 
     def _on_change(self, changed: DataFrame) -> None:
-        """Act on the rows that a batch has just stored. After a stop, the same rows may come again."""
+        """Act on the rows that a batch has just stored."""

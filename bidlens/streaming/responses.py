@@ -4,24 +4,24 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bidlens.operators import recommendations as recs
 from bidlens.operators.limits import group_ceilings
 from bidlens.plans.publish import CELLS
 from bidlens.rules import ROLLOUT_DIGITS
+from bidlens.scaling.joins import attach
 from bidlens.sources.schemas import BID, GROUP_KEY
 from bidlens.sources.scratch import materialize
 from bidlens.sources.store import TableStore
+from bidlens.streaming.feeds import once_each
 from bidlens.streaming.jobs import StreamJob, UpsertJob
 
-
-def _once_each(responses: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(["response_id"])
+# A resent answer repeats its whole row.
+ANSWER_KEY = ["response_id"]
 
 
 class CellPublisher(UpsertJob):
-    """Keeps a stored copy of the cell table current. ``cells`` seeds it at the first start.
+    """Keeps a stored copy of the cell table current. ``cells`` seeds it if the folder is new.
 
     The state holds each group's last scored answer, so an older one that arrives late changes nothing.
     """
@@ -36,7 +36,8 @@ class CellPublisher(UpsertJob):
     ):
         super().__init__(recs.latest_answers(recs.rollout_gate(responses, digits)), folder, GROUP_KEY)
         self.cell_store = TableStore(self._spark, f"{folder}/cells")
-        self._seed = cells
+        if self.cell_store.head() is None:
+            self.cell_store.replace({CELLS: cells})
         self._accessorials = recs.rollout_gate(accessorials, digits)
         self._digits = digits
 
@@ -44,11 +45,6 @@ class CellPublisher(UpsertJob):
         """The stored cell table."""
         return self.cell_store.read(CELLS)
 
-    def _writer(self) -> DataStreamWriter:
-        if self.cell_store.head() is None:
-            self.cell_store.replace({CELLS: self._seed})
-        return super()._writer()
-
     def _on_change(self, changed: DataFrame) -> None:
         recommended = recs.exclude_accessorial_groups(changed, self._accessorials)
         switched_on = recs.rollout_gate(self.result(), self._digits)
@@ -62,7 +58,7 @@ class DailyMonitor(UpsertJob):
         key = ["scored_on", "product_mode"]
         is_incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in recs.CELL_VALUES))
         figures = (
-            _once_each(responses.select("response_id", "scored_at", "product_mode", *recs.CELL_VALUES))
+            once_each(responses.select(*ANSWER_KEY, "scored_at", "product_mode", *recs.CELL_VALUES), ANSWER_KEY)
             .withColumn("scored_on", F.col("scored_at").cast("date"))
             .groupBy(key)
             .agg(
@@ -79,25 +75,18 @@ class DailyMonitor(UpsertJob):
 class CeilingAlerts(StreamJob):
     """Appends one alert for each product answer that recommends more than its group's ceiling.
 
-    The ceilings are read once, when the job is made. Resent answers are removed after the test, so the
-    state holds the alerts only.
+    The ceilings are read once, when the job is made. The stored alerts are its only memory: an answer
+    that is resent, or a batch that is run again, finds its alert already there.
     """
 
     def __init__(self, responses: DataFrame, cells: DataFrame, ceilings: DataFrame, folder: str):
         _, answers = recs.split_responses(responses)
-        alerts = (
-            answers.join(materialize(group_ceilings(cells, ceilings), "ceilings"), GROUP_KEY)
-            .where("incentive_freight > ceiling_incentive")
-            .select("response_id", *GROUP_KEY, "scored_at", "incentive_freight", "ceiling_incentive")
-        )
-        super().__init__(_once_each(alerts), folder)
-
-    def result(self) -> DataFrame:
-        """All alerts so far."""
-        return self._spark.read.schema(self._stream.schema).parquet(f"{self._folder}/alerts")
+        super().__init__(answers.select(*ANSWER_KEY, *GROUP_KEY, "scored_at", "incentive_freight"), folder)
+        self._ceilings = materialize(group_ceilings(cells, ceilings), "ceilings")
 
-    def _writer(self) -> DataStreamWriter:
-        return self._stream.writeStream.format("parquet").option("path", f"{self._folder}/alerts")
+    def _apply(self, batch: DataFrame) -> None:
+        alerts = attach(batch, self._ceilings, GROUP_KEY, "inner").where("incentive_freight > ceiling_incentive")
+        self.store.append_new(self.TABLE, alerts, ANSWER_KEY)
 
 
 class PricingSessions(UpsertJob):
@@ -112,7 +101,7 @@ class PricingSessions(UpsertJob):
         self._gap = gap
         slot = F.window("scored_at", f"{gap // timedelta(microseconds=1)} microseconds")
         slots = (
-            _once_each(responses.select("response_id", BID, "scored_at", "incentive_freight"))
+            once_each(responses.select(*ANSWER_KEY, BID, "scored_at", "incentive_freight"), ANSWER_KEY)
             .groupBy(BID, slot["start"].alias("slot"))
             .agg(
                 F.min("scored_at").alias("first_at"),

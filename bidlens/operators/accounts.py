@@ -1,17 +1,14 @@
 """The accounts on a bid: their revenue and order, the lead account, and the bid's sales territory."""
 
-from typing import Literal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.numbers import comparable_amount, present
+from bidlens.rules import LeadRule, one_of
 from bidlens.scaling.joins import repeat_rows
 from bidlens.scaling.ordering import sum_before, top_rows, with_position, with_running
 from bidlens.sources.schemas import ACCOUNT, BID
 
-LeadRule = Literal["number", "revenue"]
-
 
 def account_revenue(shipper_services: DataFrame) -> DataFrame:
     """Weekly ``list_rev`` per bid and account. Rows without an account are left out."""
@@ -69,12 +66,10 @@ def lead_candidates(revenue: DataFrame) -> DataFrame:
 
 def lead_account(shipper_services: DataFrame, by: LeadRule = "number") -> DataFrame:
     """Each bid's ``leadaccount``: its smallest account number, or the account with the most revenue."""
-    if by == "number":
+    if one_of(LeadRule, by) == "number":
         return shipper_services.where(present(ACCOUNT)).groupBy(BID).agg(F.min(ACCOUNT).alias("leadaccount"))
-    if by == "revenue":
-        leads = lead_candidates(account_revenue(shipper_services))
-        return leads.select(BID, F.col("lead_by_revenue").alias("leadaccount"))
-    raise ValueError(f"the lead account is chosen by 'number' or 'revenue', not {by!r}")
+    leads = lead_candidates(account_revenue(shipper_services))
+    return leads.select(BID, F.col("lead_by_revenue").alias("leadaccount"))
 
 
 def sales_territory(shippers: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bidlens.functions.dates import date_text, elapsed_days, parse_date
 from bidlens.functions.labels import category_label, is_open, request_reason_label, win_flag
 from bidlens.functions.numbers import flag
-from bidlens.operators.accounts import LeadRule, lead_account, sales_territory
-from bidlens.rules import DEFAULT_RULES, REJECTED, Rules, Scope, check_scope
+from bidlens.operators.accounts import lead_account, sales_territory
+from bidlens.rules import DEFAULT_RULES, REJECTED, Rules, Scope, one_of
 from bidlens.sources.schemas import BID, BID_NUMBER, STATUS, require_columns
 
 # The header's names for the columns that it takes from the bid table.
@@ -42,10 +42,10 @@ def project_header(profiled: DataFrame) -> DataFrame:
 
 
 def bid_headers(
-    bids: DataFrame, shippers: DataFrame, shipper_services: DataFrame, lead_by: LeadRule = "number"
+    bids: DataFrame, shippers: DataFrame, shipper_services: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Build the header table, with its dates still as text."""
-    leads = lead_account(shipper_services, lead_by)
+    leads = lead_account(shipper_services, rules.lead_account_by)
     return project_header(attach_shipper_profile(bids, leads, sales_territory(shippers)))
 
 
@@ -78,7 +78,7 @@ def proposal_lag(headers: DataFrame, scope: Scope = "bid") -> DataFrame:
 
     With ``scope="portfolio"`` every bid is aged to the table's latest status date, added as ``as_of``.
     """
-    if check_scope(scope) == "bid":
+    if one_of(Scope, scope) == "bid":
         return headers.withColumn("proposed_lag", elapsed_days("proposeddate", "statusdate"))
     dated = headers.withColumn("as_of", headers.agg(F.max("statusdate")).scalar())
     return dated.withColumn("proposed_lag", elapsed_days("proposeddate", "as_of"))
@@ -120,7 +120,8 @@ def prepare_headers(
     return (
         conform_header(headers)
         .transform(parse_bid_dates, date_formats)
-        .transform(proposal_lag)
+        .transform(proposal_lag, rules.scope)
+        .drop("as_of")
         .transform(expire_stale_proposals, rules)
         .transform(outcome_flags)
         .withColumn("request_reason_descr", request_reason_label("requestreason"))

@@ -49,14 +49,14 @@ _PRIOR_REVENUE = ("prior_gross", "prior_net")
 
 def _account_sums() -> list[Column]:
     return [
-        F.expr("count(*) AS copies"),
+        F.expr("count(*) AS account_rows"),
         F.expr("sum(shr_pjt_wvl_qy * shr_prr_grs_rvn_a) AS prior_gross"),
         F.expr("sum(shr_pjt_wvl_qy * shr_prr_net_rvn_a) AS prior_net"),
     ]
 
 
 def prior_revenue(shipper_services: DataFrame) -> DataFrame:
-    """Per group, the gross and net revenue of the prior period, and its account rows as ``copies``."""
+    """Per group, the number of account rows and their gross and net revenue in the prior period."""
     return shipper_services.groupBy(GROUP_KEY).agg(*_account_sums())
 
 
@@ -76,20 +76,18 @@ def competitor_net_price() -> Column:
     return F.when(keyed == 0, F.col(ESTIMATE)).otherwise(keyed)
 
 
-def _build_lines(
-    groups: DataFrame, accounts: DataFrame, target_prices: DataFrame | None, rules: Rules
-) -> DataFrame:
-    if target_prices is None:
-        facts = accounts.withColumns(dict.fromkeys(PRICES, F.lit(None).cast("double")))
+def _account_facts(shipper_services: DataFrame, rules: Rules, tiers: bool) -> DataFrame:
+    """One row for each counted line that a group has: its tier, its copies, and the group's prior revenue."""
+    if not tiers:
+        facts = prior_revenue(shipper_services).withColumn("billing_tier", F.lit(None).cast("string"))
+    elif rules.line_per_account:
+        whole_group = {name: F.sum(name).over(Window.partitionBy(GROUP_KEY)) for name in _PRIOR_REVENUE}
+        facts = _prior_revenue_per_tier(shipper_services).withColumns(whole_group)
     else:
-        facts = accounts.join(prices_in_force(target_prices), GROUP_KEY, "full")
-    derived = {
-        "competitor": competitor_label("cpe_crr_nr", rules.main_competitor_codes),
-        "competitor_price": competitor_net_price(),
-        **{f"weekly_{name}": F.col(name) / rules.prior_period_weeks for name in _PRIOR_REVENUE},
-    }
-    named = [f"{source} AS {name}" for name, source in LINE_COLUMNS.items()]
-    return attach(groups, facts, GROUP_KEY).withColumns(derived).selectExpr(*named, "nvl(copies, 1) AS copies")
+        sums = [F.sum(name).alias(name) for name in _PRIOR_REVENUE]
+        per_tier = _prior_revenue_per_tier(shipper_services)
+        facts = per_tier.groupBy(GROUP_KEY).agg(most_frequent_tier("account_rows"), *sums)
+    return facts.withColumn("copies", F.expr("account_rows" if rules.line_per_account else "1L"))
 
 
 def counted_lines(
@@ -105,36 +103,34 @@ def counted_lines(
     Work that needs no guidance or no tiers saves their shuffles with ``target_prices=None`` or
     ``tiers=False``; those columns are then null.
     """
-    if tiers:
-        group = Window.partitionBy(GROUP_KEY)
-        accounts = _prior_revenue_per_tier(shipper_services).withColumns(
-            {name: F.sum(name).over(group) for name in _PRIOR_REVENUE}
-        )
+    facts = _account_facts(shipper_services, rules, tiers)
+    if target_prices is None:
+        facts = facts.withColumns(dict.fromkeys(PRICES, F.lit(None).cast("double")))
     else:
-        accounts = prior_revenue(shipper_services).withColumn("billing_tier", F.lit(None).cast("string"))
-    return _build_lines(groups, accounts, target_prices, rules)
+        facts = facts.join(prices_in_force(target_prices, rules.scope), GROUP_KEY, "full")
+    derived = {
+        "competitor": competitor_label("cpe_crr_nr", rules.main_competitor_codes),
+        "competitor_price": competitor_net_price(),
+        **{f"weekly_{name}": F.col(name) / rules.prior_period_weeks for name in _PRIOR_REVENUE},
+    }
+    named = [f"{source} AS {name}" for name, source in LINE_COLUMNS.items()]
+    lines = attach(groups, facts, GROUP_KEY).withColumns(derived)
+    return lines.selectExpr(*named, "nvl(copies, 1) AS copies")
 
 
 def service_lines(
     groups: DataFrame, shipper_services: DataFrame, target_prices: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The line table in full: one row per pair of a service group and an account row of it."""
+    """The line table in full: one row per pair of a service group and an account row of it.
+
+    Without ``rules.line_per_account`` a group has a single row, at its most frequent tier.
+    """
     counted = counted_lines(groups, shipper_services, target_prices, rules)
+    if not rules.line_per_account:
+        return counted.drop("copies")
     return repeat_rows(counted, spread_by=[BID_NUMBER, GROUP]).drop("copy")
 
 
-def single_tier_lines(
-    groups: DataFrame, shipper_services: DataFrame, target_prices: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The line table with one row per service group, at its most frequent tier. Volumes then add up truly."""
-    accounts = (
-        _prior_revenue_per_tier(shipper_services)
-        .groupBy(GROUP_KEY)
-        .agg(most_frequent_tier("copies"), *[F.sum(name).alias(name) for name in ("copies", *_PRIOR_REVENUE)])
-    )
-    return _build_lines(groups, accounts, target_prices, rules).drop("copies")
-
-
 def prepare_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Classify lines into products and drop the unreliable ones. Classified input passes through."""
     if "product" in map(str.lower, lines.columns):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.numbers import present
-from bidlens.rules import Scope, check_scope
+from bidlens.rules import Scope, one_of
 from bidlens.scaling.joins import attach
 from bidlens.sources.schemas import BID, GROUP_KEY
 
@@ -26,7 +26,7 @@ def top_price_factor(prices: DataFrame, scope: Scope = "bid") -> DataFrame:
     A group that was left out of the latest issue keeps no row.
     """
     issued = prices.where(present(FACTOR))
-    if check_scope(scope) == "bid":
+    if one_of(Scope, scope) == "bid":
         return attach(issued, _top_factor_per_bid(issued, FACTOR), [BID, FACTOR], "left_semi")
     return issued.where(F.col(FACTOR) == issued.agg(F.max(FACTOR)).scalar())
 
@@ -36,9 +36,9 @@ def collapse_target_prices(prices: DataFrame) -> DataFrame:
     return prices.groupBy(GROUP_KEY).agg(*[F.max(name).alias(name) for name in PRICES])
 
 
-def prices_in_force(prices: DataFrame) -> DataFrame:
-    """Each group's guidance in its bid's latest issue. These are the prices that the features use."""
-    return collapse_target_prices(top_price_factor(prices))
+def prices_in_force(prices: DataFrame, scope: Scope = "bid") -> DataFrame:
+    """Each group's guidance in the latest issue. These are the prices that the features use."""
+    return collapse_target_prices(top_price_factor(prices, scope))
 
 
 def latest_group_prices(prices: DataFrame) -> DataFrame:

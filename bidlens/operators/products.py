@@ -13,7 +13,7 @@ from bidlens.operators.totals import (
     product_totals_with_tier,
     with_bid_sums,
 )
-from bidlens.rules import DEFAULT_RULES, Rules, Scope, check_scope
+from bidlens.rules import DEFAULT_RULES, Rules, Scope, one_of
 from bidlens.sources.schemas import PRODUCT_KEY
 
 RATIO_COLUMNS = (
@@ -114,7 +114,7 @@ def center_freight_share(ratios: DataFrame, scope: Scope = "bid") -> DataFrame:
 
     The bid's mean comes from ``with_bid_sums``.
     """
-    if check_scope(scope) == "bid":
+    if one_of(Scope, scope) == "bid":
         mean = F.col("bid_mean_freight_share")
     else:
         mean = ratios.agg(F.avg("pct_rev_freight")).scalar()
@@ -146,7 +146,7 @@ def describe_products(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         product_totals_with_tier(lines, rules)
         .transform(with_bid_sums)
         .transform(incentive_ratios)
-        .transform(center_freight_share)
+        .transform(center_freight_share, rules.scope)
         .transform(competitor_features, rules)
         .transform(weighted_density)
         .transform(mode_shares)

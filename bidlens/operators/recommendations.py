@@ -47,9 +47,14 @@ def _complete_answers(responses: DataFrame) -> DataFrame:
     return products.where(present(GROUP, *CELL_VALUES))
 
 
+def surcharge_groups(accessorials: DataFrame) -> DataFrame:
+    """The distinct groups that are surcharges. Product answers for them are never published."""
+    return accessorials.select(GROUP_KEY).distinct()
+
+
 def exclude_accessorial_groups(rows: DataFrame, accessorials: DataFrame) -> DataFrame:
-    """Leave out the rows whose group is a surcharge of the same bid."""
-    return rows.join(accessorials.select(GROUP_KEY).distinct(), GROUP_KEY, "left_anti")
+    """From one row per group, leave out the groups that are surcharges of the same bid."""
+    return rows.join(surcharge_groups(accessorials), GROUP_KEY, "left_anti")
 
 
 def _latest_answer() -> Column:
@@ -137,7 +142,7 @@ def match_accessorials(
 def recommendation_versions(responses: DataFrame, accessorials: DataFrame) -> DataFrame:
     """Each group's recommendations over time: one version per change, with the span it was in force."""
     answers = _complete_answers(responses).select(*GROUP_KEY, *SCORING_ORDER, *CELL_VALUES).distinct()
-    usable = attach(answers, accessorials.select(GROUP_KEY).distinct(), GROUP_KEY, "left_anti")
+    usable = attach(answers, surcharge_groups(accessorials), GROUP_KEY, "left_anti")
     values = F.struct(*CELL_VALUES)
 
     sliced = slice_groups(usable, GROUP_KEY, SCORING_ORDER)

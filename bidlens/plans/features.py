@@ -1,5 +1,7 @@
 """Features: build the model's input straight from the source tables, and keep a stored copy current."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from bidlens.operators import bids, headers, lines, master, products, totals, zones
@@ -15,7 +17,7 @@ MASTER = "master"
 
 def prepared_headers(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The header table with its dates parsed and its outcomes labelled."""
-    return headers.prepare_headers(build_headers(tables), rules)
+    return headers.prepare_headers(build_headers(tables, rules), rules)
 
 
 def product_lines(
@@ -42,29 +44,35 @@ def build_bid_features(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataF
     return bids.bid_features(build_product_totals(tables, rules), prepared_headers(tables, rules), rules)
 
 
-def build_master(tables: BidTables, rules: Rules = DEFAULT_RULES, *, with_zones: bool = False) -> DataFrame:
-    """The master table; ``with_zones`` fills the weight and zone shares from the zone table."""
-    profile = None
-    if with_zones:
-        profile = zones.zone_weight_profile(tables.zone_weights, tables.service_groups, tables.service_products)
-    return master.master_table(
-        build_headers(tables), product_lines(tables, rules), tables.service_products, profile, rules
-    )
-
-
-def upsert_master(
+def build_master(
     tables: BidTables,
-    store: TableStore,
-    changed: BidList,
     rules: Rules = DEFAULT_RULES,
     *,
     with_zones: bool = False,
+    feature_types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The master table, with real weight and zone shares and in the model's ``feature_types`` if asked."""
+    lookup = tables.service_products
+    profile = zones.zone_weight_profile(tables.zone_weights, tables.service_groups, lookup) if with_zones else None
+    rows = master.master_table(build_headers(tables, rules), product_lines(tables, rules), lookup, profile, rules)
+    return master.apply_feature_types(rows, feature_types) if feature_types else rows
+
+
+def write_master(tables: BidTables, store: TableStore, rules: Rules = DEFAULT_RULES, **options) -> DataFrame:
+    """Store the master table in place of an earlier one. The options are those of ``build_master``."""
+    return store.save(MASTER, build_master(tables, rules, **options))
+
+
+def upsert_master(
+    tables: BidTables, store: TableStore, changed: BidList, rules: Rules = DEFAULT_RULES, **options
 ) -> None:
     """Recompute only the changed bids and put their rows in place of the stored ones.
 
-    A bid's features depend on no other bid, so the result equals a full rebuild. Products that a
-    changed bid no longer has are deleted.
+    A bid's features depend on no other bid, so with the same rules and options the result equals a
+    full rebuild. Products that a changed bid no longer has are deleted.
     """
+    if rules.scope != "bid":
+        raise ValueError("features with portfolio scope depend on every bid and need a full rebuild")
     changed = freeze_bid_list(tables.spark, changed)
-    fresh = build_master(tables.for_bids(changed), rules, with_zones=with_zones)
+    fresh = build_master(tables.for_bids(changed), rules, **options)
     store.merge({MASTER: fresh}, keys=bid_table(tables.spark, changed).toDF(BID_NUMBER))

@@ -14,9 +14,9 @@ LINES = "lines"
 TRANSFORM_INPUTS = ("bids", "shippers", "service_groups", "shipper_services", "target_prices")
 
 
-def build_headers(tables: BidTables) -> DataFrame:
+def build_headers(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The header table of all bids in ``tables``."""
-    return headers.bid_headers(tables.bids, tables.shippers, tables.shipper_services)
+    return headers.bid_headers(tables.bids, tables.shippers, tables.shipper_services, rules)
 
 
 def build_lines(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -28,4 +28,4 @@ def write_transformed(
     tables: BidTables, store: TableStore, rules: Rules = DEFAULT_RULES, label: str | None = None
 ) -> None:
     """Write both tables in one commit, so that the feature stage never sees one without the other."""
-    store.replace({HEADERS: build_headers(tables), LINES: build_lines(tables, rules)}, label)
+    store.replace({HEADERS: build_headers(tables, rules), LINES: build_lines(tables, rules)}, label)

@@ -16,6 +16,11 @@ def account_list_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.rank_accounts(_account_revenue(spark, data_dir))
 
 
+def first_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five rows of the account list, which runs by bid and from the largest account down."""
+    return accounts.first_accounts(_account_revenue(spark, data_dir))
+
+
 def top_accounts_per_bid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest accounts of each bid, with their share of its list revenue."""
     return accounts.top_accounts(_account_revenue(spark, data_dir))
@@ -26,6 +31,11 @@ def lead_account_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.lead_candidates(_account_revenue(spark, data_dir))
 
 
+def sales_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main sales region and district of every bid with shippers, also of those without a header."""
+    return accounts.sales_territory(parquet_tables(spark, data_dir).shippers)
+
+
 def shipper_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shippers, ordered by bid ascending and account descending."""
     return accounts.sort_shippers(parquet_tables(spark, data_dir).shippers)

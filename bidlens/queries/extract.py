@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.functions.labels import is_open
 from bidlens.operators import limits, lines, prices, zones
 from bidlens.plans import features, transform
-from bidlens.plans.etl import EtlRun
+from bidlens.plans.etl import run_etl
 from bidlens.plans.extract import Snapshot
+from bidlens.rules import Rules
 from bidlens.sources.schemas import STATUS
-from bidlens.sources.scratch import materialize, scratch_folder
+from bidlens.sources.scratch import scratch_folder
+from bidlens.sources.store import scratch_store
 from bidlens.sources.tables import parquet_tables
 
 
 def run_bid_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all bids up to the transform, resume through features and write-back, and count each output."""
-    source, output_dir = parquet_tables(spark, data_dir), scratch_folder(spark, "etl")
-    EtlRun(source, output_dir, "all bids").run(stop_after="transform")
-    resumed = EtlRun(source, output_dir, "all bids")
-    resumed.run()
-    return resumed.summary()
+    output_dir = scratch_folder(spark, "etl")
+    run_etl(spark, data_dir, output_dir, stop_after="transform")
+    return run_etl(spark, data_dir, output_dir).summary()
 
 
 def extract_bid_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,20 +53,36 @@ def latest_target_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.compare_factor_scopes(parquet_tables(spark, data_dir).target_prices)
 
 
+def top_price_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guidance rows of each bid's latest issue, before they are collapsed."""
+    return prices.top_price_factor(parquet_tables(spark, data_dir).target_prices)
+
+
+def collapse_target_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one set of guidance prices per group that goes into the features."""
+    return prices.prices_in_force(parquet_tables(spark, data_dir).target_prices)
+
+
+def prior_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's account rows, and its gross and net revenue over the whole prior period."""
+    return lines.prior_revenue(parquet_tables(spark, data_dir).shipper_services)
+
+
 def transform_bid_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the header table: status, dates, category, main region and district, and lead account."""
-    return materialize(transform.build_headers(parquet_tables(spark, data_dir)), transform.HEADERS)
+    headers = transform.build_headers(parquet_tables(spark, data_dir))
+    return scratch_store(spark, "transformed").save(transform.HEADERS, headers)
 
 
 def transform_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the line table: volumes, prices, guidance, prior revenue, competitor and billing tier."""
-    return materialize(transform.build_lines(parquet_tables(spark, data_dir)), transform.LINES)
+    built = transform.build_lines(parquet_tables(spark, data_dir))
+    return scratch_store(spark, "transformed").save(transform.LINES, built)
 
 
 def service_lines_single_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line table with one row per service group, so that a group with many accounts counts once."""
-    tables = parquet_tables(spark, data_dir)
-    return lines.single_tier_lines(tables.service_groups, tables.shipper_services, tables.target_prices)
+    return transform.build_lines(parquet_tables(spark, data_dir), Rules(line_per_account=False))
 
 
 def prepare_bid_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import bids, master, products, totals, zones
 from bidlens.plans import features
+from bidlens.rules import Rules
 from bidlens.sources.schemas import BID_NUMBER, PRODUCT_KEY
-from bidlens.sources.scratch import scratch_folder
-from bidlens.sources.store import TableStore
+from bidlens.sources.store import scratch_store
 from bidlens.sources.tables import parquet_tables
 
 _BID_OVERVIEW = (
@@ -61,12 +61,6 @@ _EXPORT_OVERVIEW = (
 )
 
 
-def _stored_master(rows: DataFrame) -> DataFrame:
-    store = TableStore(rows.sparkSession, scratch_folder(rows.sparkSession, features.MASTER))
-    store.replace({features.MASTER: rows})
-    return store.read(features.MASTER)
-
-
 def master_overview(stored: DataFrame) -> DataFrame:
     """The columns of a master table that an analyst reads first: the product's, and a few of its bid's."""
     return stored.select(
@@ -81,21 +75,30 @@ def master_overview(stored: DataFrame) -> DataFrame:
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model's 126-column input, one row per bid and product, and return its main columns."""
-    return master_overview(_stored_master(features.build_master(parquet_tables(spark, data_dir))))
+    tables, store = parquet_tables(spark, data_dir), scratch_store(spark, "master")
+    return master_overview(features.write_master(tables, store))
 
 
 def master_table_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model's input with real weight and zone shares, and return those with a few others."""
-    stored = _stored_master(features.build_master(parquet_tables(spark, data_dir), with_zones=True))
-    return stored.select(
+    tables, store = parquet_tables(spark, data_dir), scratch_store(spark, "master")
+    return features.write_master(tables, store, with_zones=True).select(
         *PRODUCT_KEY, "list_rev_wkly", "total_volume_wkly", "prior_incentive", *zones.SHARE_COLUMNS, *_BID_OVERVIEW
     )
 
 
 def export_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the master table in the model's declared types, and return the columns where the two differ."""
-    built = features.build_master(parquet_tables(spark, data_dir))
-    return _stored_master(master.apply_feature_types(built, master.MODEL_FEATURE_TYPES)).select(*_EXPORT_OVERVIEW)
+    tables, store = parquet_tables(spark, data_dir), scratch_store(spark, "model-input")
+    exported = features.write_master(tables, store, feature_types=master.MODEL_FEATURE_TYPES)
+    return exported.select(*_EXPORT_OVERVIEW)
+
+
+def master_table_single_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the model's input with every group counted once, so that its amounts are the bid's real ones."""
+    tables, store = parquet_tables(spark, data_dir), scratch_store(spark, "master")
+    rules = Rules(line_per_account=False, lead_account_by="revenue")
+    return master_overview(features.write_master(tables, store, rules))
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:

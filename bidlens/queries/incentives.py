@@ -8,17 +8,33 @@ from bidlens.operators.budget import allocate_discount_budget
 from bidlens.operators.totals import LIST_REVENUE
 from bidlens.plans import publish
 from bidlens.plans.features import build_product_totals
+from bidlens.quality import writeback
 from bidlens.sources.schemas import PRODUCT_KEY
-from bidlens.sources.scratch import materialize, scratch_folder
-from bidlens.sources.store import TableStore
+from bidlens.sources.store import scratch_store
 from bidlens.sources.tables import parquet_tables
 
 
 def publish_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cell table with the recommended incentives in the proposed cells of switched-on bids."""
-    store = TableStore(spark, scratch_folder(spark, "cells"))
-    publish.publish_to_store(parquet_tables(spark, data_dir), store)
-    return store.read(publish.CELLS)
+    return publish.publish_to_store(parquet_tables(spark, data_dir), scratch_store(spark, "cells"))
+
+
+def publish_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that publishing would alter, with its values before and after."""
+    tables = parquet_tables(spark, data_dir)
+    return writeback.cell_changes(tables.incentive_cells, tables.model_responses, tables.accessorials)
+
+
+def answer_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the write-back does with each of the model's answers, and why."""
+    tables = parquet_tables(spark, data_dir)
+    return writeback.answer_dispositions(tables.model_responses, tables.accessorials, tables.incentive_cells)
+
+
+def distinct_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different unrounded values that the model gave each group, and when it last gave them."""
+    tables = parquet_tables(spark, data_dir)
+    return writeback.competing_answers(tables.model_responses, tables.accessorials)
 
 
 def final_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +51,7 @@ def match_accessorial_responses(spark: SparkSession, data_dir: str) -> DataFrame
 
 def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit trail of each group's recommendation: one version per change."""
-    tables = parquet_tables(spark, data_dir)
-    return materialize(recs.recommendation_versions(tables.model_responses, tables.accessorials), "history")
+    return publish.write_history(parquet_tables(spark, data_dir), scratch_store(spark, "history"))
 
 
 def product_incentive_caps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from bidlens.plans.features import build_bid_features, build_master
 from bidlens.plans.publish import CELLS
 from bidlens.plans.reprice import reprice_and_publish
 from bidlens.sources.scratch import scratch_folder
-from bidlens.sources.store import TableStore
+from bidlens.sources.store import scratch_store
 from bidlens.sources.tables import parquet_tables
 
 
@@ -35,7 +35,7 @@ def similar_won_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 def bid_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bids clustered into eight segments by their product mix."""
     tables = parquet_tables(spark, data_dir)
-    store = TableStore(spark, scratch_folder(spark, "segments"))
+    store = scratch_store(spark, "segments")
     return similarity.segment_bids(tables.service_groups, tables.service_products, store)
 
 

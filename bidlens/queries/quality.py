@@ -6,8 +6,7 @@ from bidlens.plans.extract import extracted_tables
 from bidlens.plans.features import build_product_features, product_lines
 from bidlens.plans.transform import TRANSFORM_INPUTS
 from bidlens.quality import completeness, features, keys, prices
-from bidlens.sources.scratch import scratch_folder
-from bidlens.sources.store import TableStore
+from bidlens.sources.store import scratch_store
 from bidlens.sources.tables import parquet_tables
 
 
@@ -45,7 +44,7 @@ def repeated_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_target_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and quarantined price guidance, and return the quarantined rows with their reasons."""
-    store = TableStore(spark, scratch_folder(spark, "guidance"))
+    store = scratch_store(spark, "guidance")
     prices.quarantine(parquet_tables(spark, data_dir).target_prices, store)
     return store.read(prices.REJECTED)
 

@@ -43,10 +43,28 @@ SURCHARGE_BREAKS = {
     "GDL": {2000.0: 0.0, 5000.0: 0.0, 7000.0: 0.25, 10000.0: 0.25},
 }
 
+Scope = Literal["bid", "portfolio"]
+LeadRule = Literal["number", "revenue"]
+
+
+def one_of(choices: object, value: str) -> str:
+    """Return a value, or fail if it is not among the choices of a ``Literal`` type."""
+    if value not in get_args(choices):
+        raise ValueError(f"{value!r} is not one of {get_args(choices)}")
+    return value
+
 
 @dataclass(frozen=True)
 class Rules:
-    """The tunable numbers of the feature build. Change one with ``dataclasses.replace``."""
+    """The choices and numbers of the feature build. The defaults are those the pricing model was trained on."""
+
+    # What the latest price factor, the latest status date and the mean freight share are taken over.
+    # Only "bid" keeps a bid's features independent of the other bids in the run.
+    scope: Scope = "bid"
+    # Whether the lead account is the one with the smallest number or with the most revenue.
+    lead_account_by: LeadRule = "number"
+    # Whether a service group counts once per account row, which overstates its amounts, or just once.
+    line_per_account: bool = True
 
     # Carrier codes of the main competitor.
     main_competitor_codes: tuple[int, ...] = (15, 16, 60, 83)
@@ -78,15 +96,9 @@ class Rules:
     # Weekly list revenue below which a bid is small.
     small_bid_revenue: float = 200.0
 
+    def __post_init__(self) -> None:
+        one_of(Scope, self.scope)
+        one_of(LeadRule, self.lead_account_by)
 
-DEFAULT_RULES = Rules()
-
-# What a "latest" or a "mean" is taken over. Only "bid" keeps a bid's result independent of the others.
-Scope = Literal["bid", "portfolio"]
 
-
-def check_scope(scope: Scope) -> Scope:
-    """Return a scope, or fail if it is not one."""
-    if scope not in get_args(Scope):
-        raise ValueError(f"scope is 'bid' or 'portfolio', not {scope!r}")
-    return scope
+DEFAULT_RULES = Rules()

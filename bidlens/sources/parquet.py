@@ -16,7 +16,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     files = rows.inputFiles()
     if files:
         require_columns(Files(spark, path).parquet_columns(files[0]), schema.names, path)
-    return rows
+    # Spark moves partition columns to the end.
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:

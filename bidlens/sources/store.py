@@ -24,6 +24,7 @@ from bidlens.scaling.joins import attach, stack
 from bidlens.session import run_together
 from bidlens.sources.files import Files
 from bidlens.sources.parquet import write_parquet
+from bidlens.sources.scratch import scratch_folder
 
 REPLACED_KEYS = "replaced_keys"
 
@@ -107,6 +108,11 @@ class TableStore:
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         return self._publish(Commit(number, label, schemas, [Layer(self._write(number, tables))]))
 
+    def save(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make one table the whole content of the store, and return it as written."""
+        self.replace({table: rows}, label)
+        return self.read(table)
+
     def merge(self, tables: Mapping[str, DataFrame], keys: DataFrame) -> None:
         """Replace every row under one of ``keys`` by the given rows; a key without new rows is deleted."""
         self._require_head()
@@ -196,6 +202,11 @@ def _in_stored_shape(rows: DataFrame, stored: StructType, table: str) -> DataFra
     return rows if rows.columns == stored.names else rows.select(*stored.names)
 
 
+def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
+    """A new, empty store in the shared scratch folder."""
+    return TableStore(spark, scratch_folder(spark, purpose))
+
+
 class Warehouse:
     """A folder of independent tables, each in a store of its own."""
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
@@ -41,6 +42,25 @@ def bundle(spark: SparkSession, **tables: Iterable[dict | Sequence]) -> BidTable
     return BidTables(spark, lambda name: table(spark, name, tables.get(name, [])))
 
 
+def answer(number: int, incentive: float | None, bid: str = "B1", group: str | None = "001", minute: int = 0) -> dict:
+    """An answer of the pricing model, scored so many minutes into the year 2024."""
+    return {
+        "response_id": number,
+        "nvp_bid_nr": bid,
+        "svc_grp_nr": group,
+        "incentive_freight": incentive,
+        "target_low": 0.0,
+        "target_high": 1.0,
+        "scored_at": datetime(2024, 1, 1) + timedelta(minutes=minute),
+    }
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
+
+
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view on each source table in a folder."""
     session = duckdb.connect()

@@ -10,16 +10,19 @@ from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.numbers import TOLERANCE, clamp, holds
 from bidlens.models import training, winning
+from bidlens.operators.catalog import modelled_groups
 from bidlens.operators.limits import CAP, incentive_cap
+from bidlens.operators.prices import comparable_revenue
 from bidlens.operators.totals import FREIGHT_REVENUE, LIST_REVENUE
 from bidlens.operators.zones import WEIGHT_BANDS
-from bidlens.sources.schemas import PRODUCT_KEY
+from bidlens.sources.schemas import BID, BID_NUMBER, PRODUCT_KEY
 from bidlens.sources.scratch import materialize
+from bidlens.sources.tables import BidTables
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +32,7 @@ STEPS = 1000
 HEAVY_POUNDS = 30
 LONG_HAUL_ZONES = ("6_pct", "7_pct", "8_pct", "44_pct", "45_pct", "46_pct")
 
-# A competitor's price outside these multiples of the freight list price is a gap or a fault in the data.
+# A competitor's price outside these multiples of the freight list price is a fault in the data.
 PLAUSIBLE_PRICE_RATIOS = (0.2, 1.5)
 
 
@@ -41,15 +44,19 @@ def _parcel_features() -> dict[str, Column]:
     }
 
 
+def _bid_ratio(numerator: str, denominator: str) -> Column:
+    products_of_bid = Window.partitionBy(BID_NUMBER)
+    return F.try_divide(F.sum(numerator).over(products_of_bid), F.sum(denominator).over(products_of_bid))
+
+
 def _economics() -> dict[str, Column]:
     """The competitor's price and the break-even incentive, both as fractions of freight list revenue.
 
-    Where the product lacks a figure, its own target or its bid's figure stands in.
+    Where the product lacks a figure, its bid's figure or the price keyed by the seller stands in.
     """
     price_ratios = [
-        F.try_divide("comp_est_rev_wkly", FREIGHT_REVENUE),
-        F.expr("1 - (targetlow_inc + targethigh_inc) / 2"),
-        F.try_divide("bid_comp_est_rev_wkly", "bid_list_rev_freight_wkly"),
+        F.try_divide("rival_rev", "freight_rev"),
+        _bid_ratio("rival_rev", "freight_rev"),
         1 - F.col("comp_ae_keyed_incentive"),
     ]
     margin = F.col(LIST_REVENUE) * (1 - F.coalesce("gross_or_ratio", "bid_gross_or_ratio"))
@@ -59,15 +66,17 @@ def _economics() -> dict[str, Column]:
     }
 
 
-def demand_curves(master: DataFrame, model_dir: str) -> DataFrame:
+def demand_curves(master: DataFrame, tables: BidTables, model_dir: str) -> DataFrame:
     """Train the win model on the master table and give each product its line of log-odds by incentive.
 
     The line is ``odds_at_list + odds_slope * incentive``. Products are weighted by their share of the
-    bid, so every decided bid counts once.
+    bid, so every decided bid counts once. ``tables`` supplies the prices behind the master table.
     """
-    features = {**winning.win_features(), **_parcel_features()}
+    groups = modelled_groups(tables.service_groups.where("own_prj_grs_rpp_a > 0"), tables.service_products)
+    compared = comparable_revenue(groups, tables.target_prices, [BID, "product"]).withColumnRenamed(BID, BID_NUMBER)
+    features = {**winning.win_features(_bid_ratio("target_rev", "rival_rev")), **_parcel_features()}
     extras = {"weight": F.zeroifnull(clamp("pct_product_rev", 0.0, 1.0)), **_economics()}
-    examples = winning.labelled(master).withColumns({**features, **extras})
+    examples = winning.labelled(master.join(compared, PRODUCT_KEY, "left")).withColumns({**features, **extras})
     examples = examples.select(*PRODUCT_KEY, LIST_REVENUE, FREIGHT_REVENUE, "label", "split", *features, *extras)
     examples = materialize(examples, "pricing-examples")
 

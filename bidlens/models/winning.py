@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.numbers import clamp, flag
 from bidlens.models import training
-from bidlens.sources.schemas import BID_NUMBER
+from bidlens.operators.prices import comparable_revenue
+from bidlens.sources.schemas import BID, BID_NUMBER
 from bidlens.sources.scratch import materialize
 
 # How far the offer lies above the competitor's estimated price, as a fraction of that price.
 PRICE_GAP = "price_gap"
 
 
-def win_features() -> dict[str, Column]:
-    """The model's inputs, from the bid-level features. None derives from the status or its date.
+def win_features(price_ratio: Column) -> dict[str, Column]:
+    """The model's inputs, from a bid's features and the ratio of its target to its rival's revenue.
 
-    Each is held to a sensible range, so that a mistyped price cannot dominate the fit.
+    None derives from the status or its date. Each is held to a sensible range, so that a mistyped price
+    cannot dominate the fit.
     """
-    offer = F.expr("(bid_target_low_rev_wkly + bid_target_high_rev_wkly) / 2")
     reason = F.col("bid_request_reason_descr")
     return {
-        PRICE_GAP: clamp(F.try_divide(offer, "bid_comp_est_rev_wkly") - 1, -0.5, 0.5),
+        PRICE_GAP: clamp(price_ratio - 1, -0.5, 0.5),
         "is_retention": flag(reason == "RETENTION"),
         "is_conversion": flag(reason == "CONVERSION"),
         "new_volume": clamp("bid_pct_new_vol", 0.0, 1.0),
@@ -78,9 +79,10 @@ def _quality(scored: DataFrame) -> dict[str, float | None]:
     return {**figures.asDict(), "area_under_roc": evaluator.evaluate(test) if has_both_outcomes else None}
 
 
-def learn_win_probability(bid_features: DataFrame, model_dir: str) -> DataFrame:
+def learn_win_probability(bid_features: DataFrame, groups: DataFrame, prices: DataFrame, model_dir: str) -> DataFrame:
     """Learn from the decided bids, save the model, and score every bid from the saved copy."""
-    features = win_features()
-    examples = labelled(bid_features).withColumns({**features, "weight": F.lit(1.0)})
+    compared = comparable_revenue(groups, prices, [BID]).withColumnRenamed(BID, BID_NUMBER)
+    features = win_features(F.try_divide("target_rev", "rival_rev"))
+    examples = labelled(bid_features.join(compared, BID_NUMBER, "left")).withColumns({**features, "weight": F.lit(1.0)})
     examples = materialize(examples.select(BID_NUMBER, "label", "split", "weight", *features), "win-examples")
     return train(examples, list(features), model_dir).select(BID_NUMBER, "label", "split", "win_probability")

@@ -1,5 +1,7 @@
 """Price guidance. It is reissued under rising price factors, and only the latest issue is in force."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,18 @@ def compare_factor_scopes(prices: DataFrame) -> DataFrame:
             "at_portfolio_top": F.col(FACTOR) == prices.agg(F.max(FACTOR)).scalar(),
         }
     ).drop("bid_top")
+
+
+def comparable_revenue(groups: DataFrame, prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the weekly revenue at the nominal target, at the competitor's price and at the freight list price.
+
+    Only groups with a volume, a target and an estimate count, so the sums cover the same pieces. The
+    features' sums skip gaps each on their own, which makes a ratio of two of them noisy.
+    """
+    guidance = latest_group_prices(prices).where(f"{NOMINAL} > 0 AND {ESTIMATE} > 0")
+    per_piece = {"target_rev": NOMINAL, "rival_rev": ESTIMATE, "freight_rev": "own_prj_grs_rpp_a"}
+    return (
+        attach(groups.where("bid_own_pjt_wvl_qy > 0"), guidance, GROUP_KEY, "inner")
+        .groupBy(*keys)
+        .agg(*[F.expr(f"sum(bid_own_pjt_wvl_qy * {price}) AS {name}") for name, price in per_piece.items()])
+    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from bidlens.functions.numbers import present
 from bidlens.models.pricing import best_incentives, demand_curves
 from bidlens.operators import recommendations as recs
 from bidlens.operators.limits import group_products
@@ -20,10 +21,11 @@ from bidlens.sources.tables import BidTables
 PRICES = "prices"
 
 
-def group_recommendations(prices: DataFrame, groups: DataFrame, accessorials: DataFrame, lookup: DataFrame) -> DataFrame:
+def group_recommendations(prices: DataFrame, tables: BidTables) -> DataFrame:
     """Hand each priced product's incentives to its service groups, except those that are surcharges."""
-    priced = prices.where("incentive_freight IS NOT NULL").selectExpr(f"{BID_NUMBER} AS {BID}", "product", *recs.CELL_VALUES)
-    services = recs.exclude_accessorial_groups(group_products(groups, lookup), accessorials)
+    priced = prices.where(present(*recs.CELL_VALUES)).withColumnRenamed(BID_NUMBER, BID)
+    products = group_products(tables.service_groups, tables.service_products)
+    services = recs.exclude_accessorial_groups(products, tables.accessorials)
     return attach(services, priced, [BID, "product"], "inner")
 
 
@@ -42,17 +44,16 @@ def reprice_and_publish(
     """
     etl = EtlRun(source, output_dir, name, rules=rules, rollout_digits=rollout_digits, with_zones=True)
     etl.run(stop_after="features")
-    features, extracted = etl.stores["features"], etl.snapshot.restore()
+    features = etl.stores["features"]
+    extracted = etl.snapshot.restore().using(service_products=source.service_products)
 
     prices, label = TableStore(source.spark, f"{output_dir}/price"), f"from features {features.head().number}"
     if not prices.has_label(label):
-        curves = demand_curves(features.read(MASTER), f"{output_dir}/models/{uuid.uuid4().hex}")
+        curves = demand_curves(features.read(MASTER), extracted, f"{output_dir}/models/{uuid.uuid4().hex}")
         prices.replace({PRICES: best_incentives(curves, source.incentive_caps)}, label)
 
     cells, label = etl.stores["publish"], f"from price {prices.head().number}"
     if not cells.has_label(label):
-        recommended = group_recommendations(
-            prices.read(PRICES), extracted.service_groups, extracted.accessorials, source.service_products
-        )
+        recommended = group_recommendations(prices.read(PRICES), extracted)
         cells.replace({CELLS: recs.update_incentive_cells(source.incentive_cells, recommended, rollout_digits)}, label)
     return cells

@@ -14,8 +14,9 @@ from bidlens.sources.tables import parquet_tables
 
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from decided bids how likely a bid is to be won, and score every bid."""
-    bid_features = build_bid_features(parquet_tables(spark, data_dir))
-    return winning.learn_win_probability(bid_features, scratch_folder(spark, "win-model"))
+    tables, model_dir = parquet_tables(spark, data_dir), scratch_folder(spark, "win-model")
+    bids = build_bid_features(tables)
+    return winning.learn_win_probability(bids, tables.service_groups, tables.target_prices, model_dir)
 
 
 def incentive_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def bid_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optimal_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bid product, the incentive and target range that maximise expected profit within its cap."""
-    tables = parquet_tables(spark, data_dir)
-    curves = pricing.demand_curves(build_master(tables, with_zones=True), scratch_folder(spark, "pricing-model"))
+    tables, model_dir = parquet_tables(spark, data_dir), scratch_folder(spark, "pricing-model")
+    curves = pricing.demand_curves(build_master(tables, with_zones=True), tables, model_dir)
     return pricing.best_incentives(curves, tables.incentive_caps)
 
 

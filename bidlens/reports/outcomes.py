@@ -18,11 +18,10 @@ from bidlens.functions.labels import (
 from bidlens.functions.numbers import TOLERANCE, clamp, comparable_amount
 from bidlens.operators import headers as header_steps
 from bidlens.operators.catalog import group_list_revenue
-from bidlens.operators.prices import ESTIMATE, NOMINAL, latest_group_prices
+from bidlens.operators.prices import comparable_revenue
 from bidlens.rules import DEFAULT_RULES, ROLLOUT_DIGITS, Rules
-from bidlens.scaling.joins import attach
 from bidlens.scaling.ordering import top_rows
-from bidlens.sources.schemas import BID, BID_NUMBER, GROUP_KEY, STATUS
+from bidlens.sources.schemas import BID, BID_NUMBER, STATUS
 
 # The price index is reported in bands of this width; the two outer bands are open-ended.
 INDEX_BAND_WIDTH = 5
@@ -65,13 +64,7 @@ def win_rates(headers: DataFrame) -> DataFrame:
 
 def win_rate_by_price_index(bids: DataFrame, groups: DataFrame, prices: DataFrame) -> DataFrame:
     """The win rate per band of the price index: target revenue as a percentage of the competitor's."""
-    volume = F.col("bid_own_pjt_wvl_qy")
-    guidance = latest_group_prices(prices).where((F.col(NOMINAL) > 0) & (F.col(ESTIMATE) > 0))
-    indexes = (
-        attach(groups.where(volume > 0), guidance, GROUP_KEY, "inner")
-        .groupBy(BID)
-        .agg((100 * F.sum(volume * F.col(NOMINAL)) / F.sum(volume * F.col(ESTIMATE))).alias("price_index"))
-    )
+    indexes = comparable_revenue(groups, prices, [BID]).selectExpr(BID, "100 * target_rev / rival_rev AS price_index")
     limited = clamp(F.col("price_index") + TOLERANCE, LOWEST_INDEX_BAND, HIGHEST_INDEX_BAND)
     band = (F.floor(limited / INDEX_BAND_WIDTH) * INDEX_BAND_WIDTH).cast("int")
     won = F.count_if(is_won(STATUS))

@@ -153,6 +153,10 @@ def require_columns(present: Iterable[str], needed: Iterable[str], table: str) -
 def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     """Keep exactly the declared columns, under their declared names and types."""
     require_columns(rows.columns, schema.names, table)
-    return rows.selectExpr(
-        *[f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    )
+    found = {name.lower(): kind for name, kind in rows.dtypes}
+
+    def declared(name: str, kind: str) -> str:
+        # A needless cast would keep filters on the column from reaching a database.
+        return f"`{name}` AS `{name}`" if found[name] == kind else f"CAST(`{name}` AS {kind}) AS `{name}`"
+
+    return rows.selectExpr(*[declared(field.name, field.dataType.simpleString()) for field in schema])

@@ -34,8 +34,9 @@ def revenue_by_product(data_dir):
 
 
 def test_win_model_ranks_held_out_bids_and_never_sees_their_labels(spark, medium_dir, tmp_path):
-    bids = materialize(build_bid_features(parquet_tables(spark, medium_dir)), "bids")
-    scored = winning.learn_win_probability(bids, str(tmp_path / "a")).toPandas().set_index("bidnumber")
+    tables = parquet_tables(spark, medium_dir)
+    bids, prices = materialize(build_bid_features(tables), "bids"), (tables.service_groups, tables.target_prices)
+    scored = winning.learn_win_probability(bids, *prices, str(tmp_path / "a")).toPandas().set_index("bidnumber")
 
     assert scored.win_probability.between(0, 1).all() and len(scored) == bids.count()
     test, train = (scored[scored.split == name] for name in ("test", "train"))
@@ -46,7 +47,7 @@ def test_win_model_ranks_held_out_bids_and_never_sees_their_labels(spark, medium
     assert training.load_quality(spark, str(tmp_path / "a"))["area_under_roc"] == pytest.approx(ranked_right, abs=0.01)
 
     relabelled = F.when(ends_in("bidnumber", training.TEST_DIGITS), "0").otherwise(F.col("bid_win_flag"))
-    again = winning.learn_win_probability(bids.withColumn("bid_win_flag", relabelled), str(tmp_path / "b"))
+    again = winning.learn_win_probability(bids.withColumn("bid_win_flag", relabelled), *prices, str(tmp_path / "b"))
     assert_rows(again.select("bidnumber", "win_probability"), scored.win_probability.items())
 
 

@@ -1,5 +1,7 @@
 """Which bids are alike, judged by their revenue mix over products."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from bidlens.operators.catalog import drop_unreliable_products, group_list_reven
 from bidlens.scaling.neighbours import nearest_neighbours
 from bidlens.session import run_together
 from bidlens.sources.schemas import BID, STATUS
-from bidlens.sources.scratch import materialize, materialize_counted
+from bidlens.sources.scratch import materialize
 from bidlens.sources.store import TableStore
 
 CENTRES = "centres"
@@ -52,27 +54,29 @@ def comparable_wins(bids: DataFrame, groups: DataFrame, lookup: DataFrame, count
 
 def _assign_segments(mixes: DataFrame, segments: int, restarts: int) -> DataFrame:
     """K-means can settle on a poor division, so it runs from several starts and the tightest one is kept."""
+    if mixes.isEmpty():
+        return mixes.withColumn("segment", F.lit(0))
     points = mixes.withColumn("features", array_to_vector(F.col("shares")))
     starts = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment") for seed in range(restarts)]
-    models = run_together(mixes.sparkSession, [lambda start=start: start.fit(points) for start in starts])
+    models = run_together(mixes.sparkSession, [partial(start.fit, points) for start in starts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
 
 
 def segment_bids(
-    groups: DataFrame, lookup: DataFrame, store: TableStore, segments: int = 8, restarts: int = 4
+    groups: DataFrame, lookup: DataFrame, store: TableStore, segments: int = 8, restarts: int = 3
 ) -> DataFrame:
     """Cluster bids by product mix, store the segments' centres, and give each bid its distance to its own."""
     products = modelled_products(lookup)
-    mixes, size = materialize_counted(product_mix(groups, lookup, products), "product-mix")
-    assigned = _assign_segments(mixes, segments, restarts) if size else mixes.withColumn("segment", F.lit(0))
+    mixes = materialize(product_mix(groups, lookup, products), "product-mix")
+    assigned = _assign_segments(mixes, segments, restarts)
+    means = [F.expr(f"avg(shares[{axis}])") for axis in range(len(products))]
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("bid_count"),
         F.lit(products).cast("array<string>").alias("products"),
-        F.array(*[F.expr(f"avg(shares[{axis}])") for axis in range(len(products))]).cast("array<double>").alias("centre"),
+        F.array(*means).cast("array<double>").alias("centre"),
     )
-    store.replace({CENTRES: centres})
+    centres = F.broadcast(store.save(CENTRES, centres))  # one row per segment
     squares = F.zip_with("shares", "centre", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    centres = F.broadcast(store.read(CENTRES))  # one row per segment
     return assigned.join(centres, "segment").select(BID, "segment", distance.alias("distance"))

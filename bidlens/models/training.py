@@ -43,9 +43,7 @@ def fit_and_save(examples: DataFrame, features: Sequence[str], estimator: Estima
         log.warning("there are no labelled rows to train on, so the model in %s knows nothing", model_dir)
         train = _no_evidence(examples.sparkSession, features)
     inputs = [f"{name}_filled" for name in features]
-    filled = [
-        f"nvl({name}, double('{mean!r}')) AS {column}" for name, mean, column in zip(features, means, inputs, strict=True)
-    ]
+    filled = [f"nvl({name}, double('{mean!r}')) AS {name}_filled" for name, mean in zip(features, means, strict=True)]
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
         VectorAssembler(inputCols=inputs, outputCol="features"),

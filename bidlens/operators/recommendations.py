@@ -11,6 +11,7 @@ from bidlens.rules import PROPOSED_CELL, ROLLOUT_DIGITS, SURCHARGE_MODE
 from bidlens.scaling.joins import attach
 from bidlens.scaling.ordering import max_before, next_value, scan_slices, slice_groups, sum_before
 from bidlens.sources.schemas import BID, GROUP, GROUP_KEY
+from bidlens.sources.scratch import materialize
 
 # The three values of an answer, each with the cell column that stores it.
 CELL_VALUES = {"incentive_freight": "rcm_ncv_qy", "target_low": "ncv_min_qy", "target_high": "ncv_max_qy"}
@@ -148,7 +149,7 @@ def recommendation_versions(responses: DataFrame, accessorials: DataFrame) -> Da
     sliced = slice_groups(usable, GROUP_KEY, SCORING_ORDER)
     previous = max_before(F.struct(*SCORING_ORDER, values.alias("values")))
     compared = scan_slices(sliced, GROUP_KEY, SCORING_ORDER, previous=previous)
-    changes = compared.where(~values.eqNullSafe(F.col("previous.values")))
+    changes = materialize(compared.where(~values.eqNullSafe(F.col("previous.values"))).drop("previous"), "changes")
     versions = scan_slices(
         changes, GROUP_KEY, SCORING_ORDER, earlier=sum_before(F.lit(1)), valid_to=next_value("scored_at")
     )

@@ -22,39 +22,38 @@ def _backfill(spark: SparkSession, job: StreamJob) -> DataFrame:
 def stream_publish_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incentive cells, kept current as the model's answers arrive."""
     tables = parquet_tables(spark, data_dir)
-    responses, folder = replay(tables, "model_responses"), scratch_folder(spark, "cell-publisher")
+    responses, folder = replay(spark, data_dir, "model_responses"), scratch_folder(spark, "cell-publisher")
     return _backfill(spark, CellPublisher(responses, tables.incentive_cells, tables.accessorials, folder))
 
 
 def stream_daily_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers, gaps and incentive levels per day and mode, with resent answers counted once."""
-    responses = replay(parquet_tables(spark, data_dir), "model_responses")
+    responses = replay(spark, data_dir, "model_responses")
     return _backfill(spark, DailyMonitor(responses, scratch_folder(spark, "daily-monitor")))
 
 
 def stream_ceiling_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each answer that recommends more than its group's ceiling allows."""
     tables = parquet_tables(spark, data_dir)
-    responses, folder = replay(tables, "model_responses"), scratch_folder(spark, "ceiling-alerts")
+    responses, folder = replay(spark, data_dir, "model_responses"), scratch_folder(spark, "ceiling-alerts")
     return _backfill(spark, CeilingAlerts(responses, tables.incentive_cells, tables.ceiling_services, folder))
 
 
 def stream_pricing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid's scoring calls grouped into sessions, showing how often and how long it was repriced."""
-    responses = replay(parquet_tables(spark, data_dir), "model_responses")
+    responses = replay(spark, data_dir, "model_responses")
     return _backfill(spark, PricingSessions(responses, scratch_folder(spark, "pricing-sessions")))
 
 
 def stream_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly volume and list revenue per bid and product, kept current as service groups arrive."""
     tables = parquet_tables(spark, data_dir)
-    groups, folder = replay(tables, "service_groups"), scratch_folder(spark, "product-revenue")
+    groups, folder = replay(spark, data_dir, "service_groups"), scratch_folder(spark, "product-revenue")
     return _backfill(spark, ProductRevenue(groups, tables.service_products, folder))
 
 
 def stream_bid_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every input of the transform has arrived for each bid, and which are still missing."""
-    tables = parquet_tables(spark, data_dir)
-    streams = run_together(spark, [partial(replay, tables, name) for name in TRANSFORM_INPUTS])
+    streams = run_together(spark, [partial(replay, spark, data_dir, name) for name in TRANSFORM_INPUTS])
     feeds = dict(zip(TRANSFORM_INPUTS, streams, strict=True))
     return _backfill(spark, BidReadiness(feeds, scratch_folder(spark, "bid-readiness")))

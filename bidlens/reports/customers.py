@@ -88,9 +88,9 @@ def customer_families(shippers: DataFrame) -> DataFrame:
     components = connected_components(ties).toDF(BID, "component")
 
     # An account is counted once, at its anchor.
-    tallies = stack([shippers.selectExpr(BID, "0 AS accounts"), anchors.selectExpr(f"anchor AS {BID}", "1 AS accounts")])
+    anchored = anchors.selectExpr(f"anchor AS {BID}", "1 AS accounts")
     members = (
-        stack([tallies, components])
+        stack([shippers.selectExpr(BID, "0 AS accounts"), anchored, components])
         .groupBy(BID)
         .agg(F.coalesce(F.max("component"), F.col(BID)).alias("component"), F.sum("accounts").alias("accounts"))
     )

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.scaling.joins import attach, stack
-from bidlens.sources.scratch import materialize, materialize_counted
+from bidlens.sources.scratch import materialize
 
 
-def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store the edges between ``a`` and ``b`` without loops or repeats, and count them."""
+def _simple_edges(edges: DataFrame) -> DataFrame:
+    """Store the edges between ``a`` and ``b`` without loops or repeats."""
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_counted(undirected.distinct(), "edges")
+    return materialize(undirected.distinct(), "edges")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -44,12 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of vertices. The graph is contracted until no edge is left, which takes a
     logarithmic number of passes over ever smaller tables, and the merges are then followed back.
     """
-    edges, remaining = _simple_edges(edges.toDF("a", "b"))
+    edges = _simple_edges(edges.toDF("a", "b"))
     passes = []
-    while remaining:
+    while not edges.isEmpty():
         merges = materialize(_merge_targets(edges, seed=len(passes)), "merges")
         passes.append(merges)
-        edges, remaining = _simple_edges(_relabel(_relabel(edges, "a", merges), "b", merges))
+        edges = _simple_edges(_relabel(_relabel(edges, "a", merges), "b", merges))
 
     components = passes.pop() if passes else edges.toDF("vertex", "component")
     for merges in reversed(passes):
@@ -74,9 +74,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         hubs = attach(links, frontier, ["vertex"], "inner").groupBy("hub").agg(nearest)
         neighbours = attach(links, hubs, ["hub"], "inner").groupBy("vertex").agg(F.lit(hops).alias("hops"), nearest)
         # A neighbour of the frontier that was seen before can only be on the last two levels.
-        unseen = neighbours.join(stack(levels[-2:]), "vertex", "left_anti")
-        frontier, found = materialize_counted(unseen, "level")
-        if not found:
+        frontier = materialize(neighbours.join(stack(levels[-2:]), "vertex", "left_anti"), "level")
+        if frontier.isEmpty():
             break
         levels.append(frontier)
     return stack(levels)

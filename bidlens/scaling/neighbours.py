@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.scaling.ordering import top_rows
-from bidlens.sources.scratch import materialize, materialize_counted
+from bidlens.sources.scratch import materialize
 
 # The cuts are chosen on a sample, whose size these two bound.
 MAX_CELLS = 2**14
@@ -121,7 +121,8 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int, cell_s
     chosen either way.
     """
     # No query can use more than ``count`` points with one and the same vector, and no cut could part them.
-    points, size = materialize_counted(top_rows(points, ["vector"], ["id"], count).drop("position"), "points")
+    points = materialize(top_rows(points, ["vector"], ["id"], count).drop("position"), "points")
+    size = points.count()
     cells = min(max(math.ceil(size / cell_size), 1), MAX_CELLS)
     sample = points.sample(min(cells * SAMPLES_PER_CELL / max(size, 1), 1.0), seed=0).select("vector")
     sample = np.array([row.vector for row in sample.take(2 * MAX_CELLS * SAMPLES_PER_CELL)])

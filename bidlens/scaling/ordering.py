@@ -81,30 +81,30 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     return materialize(sliced, "slices")
 
 
-def scan_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **columns: Running
-) -> DataFrame:
-    """Add running columns to sliced rows. The slices stay valid for a filter and a further scan."""
-    summaries = sliced.groupBy(*keys, SLICE).agg(
-        *[column.summarise(column.value).alias(name) for name, column in columns.items()]
-    )
-    group = Window.partitionBy(*keys)
-    carried = {name: f"_carried_{name}" for name in columns}
-    carries = summaries.select(
-        *keys,
-        SLICE,
-        F.count("*").over(group).alias("_slices"),
-        *[column.scan(F.col(name), group.orderBy(SLICE)).alias(carried[name]) for name, column in columns.items()],
+def _carries(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    """For each slice of a group that was cut, the columns' values over the group's other slices.
+
+    Only a group that opens a slice can have been cut. That leaves one group per slice to summarise
+    and at most two rows per slice in the result, so both tables are safe to broadcast.
+    """
+    opening = sliced.groupBy(SLICE).agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
+    summaries = (
+        attach(sliced, F.broadcast(opening), keys, "left_semi")
+        .groupBy(*keys, SLICE)
+        .agg(*[column.summarise(column.value).alias(name) for name, column in columns.items()])
     )
-    # Each cut goes through at most one group, so at most two rows per slice are left to broadcast.
-    carries = F.broadcast(carries.where("_slices > 1").drop("_slices"))
+    across = Window.partitionBy(*keys).orderBy(SLICE)
+    scans = {name: column.scan(F.col(name), across) for name, column in columns.items()}
+    return F.broadcast(summaries.withColumns(scans))
+
 
+def scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **columns: Running) -> DataFrame:
+    """Add running columns to sliced rows. The slices stay valid for a filter and a further scan."""
+    carried = {f"_carried_{name}": column for name, column in columns.items()}
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    results = {
-        name: column.combine(column.scan(column.value, inside), F.col(carried[name]))
-        for name, column in columns.items()
-    }
-    return attach(sliced, carries, [*keys, SLICE]).withColumns(results).drop(*carried.values())
+    scanned = sliced.withColumns({name: column.scan(column.value, inside) for name, column in columns.items()})
+    combined = {name: column.combine(F.col(name), F.col(f"_carried_{name}")) for name, column in columns.items()}
+    return attach(scanned, _carries(sliced, keys, carried), [*keys, SLICE]).withColumns(combined).drop(*carried)
 
 
 def with_running(

@@ -5,6 +5,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidlens.session import run_together
@@ -13,13 +14,11 @@ from bidlens.sources.files import Files
 from bidlens.sources.tables import BidTables
 
 # RFC 4180: quotes are doubled, backslashes are plain text, and a quoted value may span lines.
-# A file with such values cannot be split, so a large export should be a folder of part files.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -34,8 +33,20 @@ class TableSink(Protocol):
         """Create the table, or replace it if it exists."""
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether the files are large enough to be divided among tasks, and have no value that spans lines.
+
+    A file with such values must be read by one task, so a large export of free text belongs in a
+    folder of part files.
+    """
+    lines = spark.read.text(path)
+    is_large = lines.rdd.getNumPartitions() > len(lines.inputFiles())
+    return is_large and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _read(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    return spark.read.options(**CSV_DIALECT, mode="FAILFAST", inferSchema=infer_types).csv(path)
+    options = {**CSV_DIALECT, "multiLine": not _should_split(spark, path), "inferSchema": infer_types}
+    return spark.read.options(**options, mode="FAILFAST").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

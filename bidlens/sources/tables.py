@@ -91,6 +91,11 @@ def _bid_filter(spark: SparkSession, bids: BidList) -> Callable[[DataFrame], Dat
     return lambda rows: attach(rows, listed, [BID], "left_semi")
 
 
+def table_path(folder: str, table: str) -> str:
+    """Where a folder of source tables keeps one of them, as a file or as a folder of files."""
+    return f"{folder}/{table}.parquet"
+
+
 def parquet_tables(spark: SparkSession, folder: str) -> BidTables:
-    """The source tables in a folder that holds each as a file or folder named ``<table>.parquet``."""
-    return BidTables(spark, lambda name: read_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name]))
+    """The source tables in a folder of Parquet tables."""
+    return BidTables(spark, lambda name: read_parquet(spark, table_path(folder, name), SCHEMAS[name]))

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.sources.files import Files
+from bidlens.sources.parquet import read_parquet
 from bidlens.sources.schemas import SCHEMAS
 from bidlens.sources.scratch import scratch_folder
-from bidlens.sources.tables import BidTables
+from bidlens.sources.tables import table_path
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -17,13 +18,19 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(tables: BidTables, table: str, batches: int = 3) -> DataFrame:
-    """Stream the unchanged rows of a stored table in about so many batches, to backfill a job from history."""
-    spark, rows = tables.spark, tables[table]
-    folder = scratch_folder(spark, f"replay-{table}")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = len(Files(spark, folder).names(folder))
-    return read_feed(spark, folder, table, files_per_batch=max(files // batches, 1))
+def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+    """Stream the unchanged rows of a stored table in about so many batches, to backfill a job from history.
+
+    A stream takes whole files, so a table in too few of them is first divided into more.
+    """
+    folder = table_path(data_dir, table)
+    rows = read_parquet(spark, folder, SCHEMAS[table])
+    files = len(rows.inputFiles())
+    if files < max(batches, 2):
+        folder = scratch_folder(spark, f"replay-{table}")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        files = len(Files(spark, folder).names(folder))
+    return read_feed(spark, folder, table, files_per_batch=max(round(files / batches), 1))
 
 
 def once_each(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ def test_master_takes_a_bid_rules_and_feature_types(spark, tables, small_dir, tm
     options = ["--bid", bid, "--rules", f"{tmp_path}/rules.toml", "--feature-types", f"{tmp_path}/types.csv"]
     main(["master", small_dir, f"{tmp_path}/master", *options])
     stored = TableStore(spark, f"{tmp_path}/master").read(MASTER)
-    assert_rows(stored.select("bidnumber", "bid_list_rev_wkly_lessthan200", "bid_comp_fedex").distinct(), [(bid, 1, "0")])
+    flags = stored.select("bidnumber", "bid_list_rev_wkly_lessthan200", "bid_comp_fedex")
+    assert_rows(flags.distinct(), [(bid, 1, "0")])
 
 
 def test_etl_stops_where_asked_and_extract_updates_its_snapshot(spark, tables, small_dir, tmp_path):

@@ -10,7 +10,7 @@ from bidlens.operators.catalog import modelled_groups
 from bidlens.operators.lines import LINE_COLUMNS
 from bidlens.plans import features, transform
 from bidlens.queries.features import master_table_single_tier
-from bidlens.rules import Rules
+from bidlens.rules import DEFAULT_RULES, Rules
 from bidlens.sources.schemas import BID, GROUP
 from tests.support import assert_rows, frame, table
 
@@ -84,7 +84,7 @@ def classified(spark, rows):
     return frame(spark, LINE, [defaults | row for row in rows])
 
 
-def described_bids(spark, rows, *columns, rules=Rules()):
+def described_bids(spark, rows, *columns, rules=DEFAULT_RULES):
     sums = totals.bid_sums(totals.product_totals(classified(spark, rows), rules))
     return bids.describe_bids(sums, rules).select(*columns)
 
@@ -118,7 +118,7 @@ def test_the_bids_major_competitor_is_credited_with_whole_products(spark):
 
 
 def test_volume_that_fell_to_nothing_is_a_retention(spark):
-    rows = [{"bidnumber": "gone", "volume": 0, "prior_volume": 5}, {"bidnumber": "none", "volume": 0, "prior_volume": 0}]
+    rows = [{"bidnumber": bid, "volume": 0, "prior_volume": prior} for bid, prior in (("gone", 5), ("none", 0))]
     described = described_bids(spark, rows, "bidnumber", "bid_pct_new_vol", "bid_product_reqreason_desc")
     assert_rows(described, [("gone", 0.0, "RETENTION_Prod"), ("none", None, "PENETRATION_Prod")])
 
@@ -137,7 +137,8 @@ def test_thresholds_come_from_the_rules(spark):
     rows = [{"list_rev_pp": 150}, {"product": "GND_Com", "list_rev_pp": 100}]
     flags = ("bid_dom_air_centric_flag", "bid_list_rev_wkly_lessthan200")
     assert_rows(described_bids(spark, rows, *flags), [(0, 0)])
-    assert_rows(described_bids(spark, rows, *flags, rules=Rules(air_centric_share=0.5, small_bid_revenue=300)), [(1, 1)])
+    changed = Rules(air_centric_share=0.5, small_bid_revenue=300)
+    assert_rows(described_bids(spark, rows, *flags, rules=changed), [(1, 1)])
 
 
 def test_freight_share_can_be_centred_on_the_portfolio(spark):

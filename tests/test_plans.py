@@ -7,7 +7,7 @@ import pytest
 from bidlens.operators import recommendations as recs
 from bidlens.plans import features
 from bidlens.queries import extract, quality
-from bidlens.queries import features as feature_queries
+from bidlens.queries.features import impute_zone_weight_shares, portfolio_freight_centering
 from tests.support import executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -24,7 +24,8 @@ def test_the_master_plan_stays_in_the_jvm_and_never_spells_out_the_lines(tables)
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "Not(EqualTo(del_zn_nr,ALL))" in executed_plan(extract.extract_zone_weights(spark, small_dir))
     plan = executed_plan(quality.validate_extract(spark, small_dir))
-    assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {"nvp_bid_nr:string", "nvp_bid_nr:string,del_zn_nr:string"}
+    read = set(re.findall("ReadSchema: struct<(.*)>", plan))
+    assert read == {"nvp_bid_nr:string", "nvp_bid_nr:string,del_zn_nr:string"}
     assert plan.count("Exchange") == 1
 
 
@@ -36,8 +37,9 @@ def test_publishing_shuffles_only_the_rollouts_rows(tables):
     assert all("substring(nvp_bid_nr" in condition for condition in filters)
 
 
-@pytest.mark.parametrize("query", [feature_queries.portfolio_freight_centering, feature_queries.impute_zone_weight_shares])
+@pytest.mark.parametrize("query", [portfolio_freight_centering, impute_zone_weight_shares])
 def test_a_portfolio_mean_reuses_the_shuffle_of_the_rows(spark, small_dir, query):
     rows = query(spark, small_dir)
     rows.collect()
-    assert re.search(r"ReusedExchange .*hashpartitioning\(bidnumber", rows._jdf.queryExecution().executedPlan().toString())
+    plan_with_subquery = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(bidnumber", plan_with_subquery)

@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from bidlens.quality.completeness import column_fill
+from bidlens.session import temporary_settings
 from bidlens.sources import csv_files
 from bidlens.sources.schemas import BID, GROUP, SchemaError
 from bidlens.sources.scratch import scratch_folder
@@ -83,6 +85,16 @@ def test_a_csv_folder_is_loaded_whole_and_replaces_older_tables(spark, tmp_path)
         csv_files.ingest_csv_dir(spark, str(folder), warehouse)
 
 
+@pytest.mark.parametrize(("last_note", "is_split"), [('a "quoted", note', True), ("two\nlines", False)])
+def test_a_large_csv_is_split_unless_a_value_spans_lines(spark, tmp_path, last_note, is_split):
+    rows = [(f"B{number}", "plain") for number in range(500)] + [("B500", last_note)]
+    write_csv(tmp_path / "ceiling_services.csv", (BID, GROUP), *rows)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        read = csv_files.csv_tables(spark, str(tmp_path)).ceiling_services
+        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_rows(read, rows)
+
+
 def test_exports_read_with_declared_schemas_keep_leading_zeros(spark, tmp_path):
     write_csv(tmp_path / "ceiling_services.csv", (GROUP.upper(), "extra", BID), ("007", "x", "B1"))
     source = csv_files.csv_tables(spark, str(tmp_path))

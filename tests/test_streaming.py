@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidlens.sources.schemas import BID, GROUP
-from bidlens.streaming.feeds import read_feed
+from bidlens.streaming.feeds import read_feed, replay
 from bidlens.streaming.intake import BidReadiness, ProductRevenue
 from bidlens.streaming.responses import CeilingAlerts, CellPublisher, DailyMonitor, PricingSessions
 from tests.support import answer, assert_rows, table
@@ -75,6 +75,14 @@ def test_daily_figures_count_a_resent_answer_once(responses, folder):
     )
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path, folder):
+    rows = table(spark, "model_responses", [answer(number % 10, 0.5) for number in range(30)])
+    rows.repartition(6).write.parquet(str(tmp_path / "model_responses.parquet"))
+    job = DailyMonitor(replay(spark, str(tmp_path), "model_responses", batches=2), folder)
+    assert_rows(run(job).select("answers"), [(10,)])
+    assert job.store.head().number == 2
+
+
 def test_an_alert_is_raised_once(spark, responses, folder):
     cells = table(spark, "incentive_cells", [("B1", "001", "H", None, None, 0.3)])
 

@@ -128,7 +128,7 @@ def test_the_roster_is_delivered_in_order(spark, as_if_large):
     listed = [("B2", "A"), ("B1", None), ("B1", "A"), ("B1", "b"), ("B1", "b"), ("B1", "C")]
     roster = accounts.sort_shippers(table(spark, "shippers", [(*row, 1, 1) for row in listed]))
     delivered = [(row[BID], row[ACCOUNT], row.position) for row in roster.collect()]
-    assert delivered == [("B1", "b", 1), ("B1", "b", 1), ("B1", "C", 3), ("B1", "A", 4), ("B1", None, 5), ("B2", "A", 1)]
+    assert delivered == [("B1", "b", 1)] * 2 + [("B1", "C", 3), ("B1", "A", 4), ("B1", None, 5), ("B2", "A", 1)]
 
 
 def test_accounts_are_listed_from_the_largest_down(spark):

@@ -1,12 +1,20 @@
 """Transform: turn the extracted tables into the header table and the line table."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from bidlens.operators import headers, lines
+from bidlens.quality.completeness import validate_extract
 from bidlens.rules import DEFAULT_RULES, Rules
+from bidlens.sources.schemas import BID
 from bidlens.sources.store import TableStore
 from bidlens.sources.tables import BidTables
 
+log = logging.getLogger(__name__)
+
+VALIDATION = "validation"
 HEADERS = "headers"
 LINES = "lines"
 
@@ -14,6 +22,15 @@ LINES = "lines"
 TRANSFORM_INPUTS = ("bids", "shippers", "service_groups", "shipper_services", "target_prices")
 
 
+def write_validation(extracted: Mapping[str, DataFrame], store: TableStore, label: str | None = None) -> DataFrame:
+    """Store each bid's row counts and warn of the bids that lack an input. They are reported, not removed."""
+    report = store.save(VALIDATION, validate_extract(extracted, TRANSFORM_INPUTS), label)
+    invalid, example = report.where("NOT is_valid").selectExpr("count(*)", f"min({BID})").first()
+    if invalid:
+        log.warning("%d bids, such as %s, lack an input of the transform; see %s", invalid, example, store.path)
+    return report
+
+
 def build_headers(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The header table of all bids in ``tables``."""
     return headers.bid_headers(tables.bids, tables.shippers, tables.shipper_services, rules)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.plans.extract import extracted_tables
 from bidlens.plans.features import build_product_features, product_lines
-from bidlens.plans.transform import TRANSFORM_INPUTS
+from bidlens.plans.transform import write_validation
 from bidlens.quality import completeness, features, keys, prices
 from bidlens.sources.store import scratch_store
 from bidlens.sources.tables import parquet_tables
 
 
 def validate_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bid's extracted rows per table, and whether it has every input of the transform."""
-    return completeness.validate_extract(extracted_tables(parquet_tables(spark, data_dir)), TRANSFORM_INPUTS)
+    """Write each bid's extracted rows per table, and report the bids that lack an input of the transform."""
+    return write_validation(extracted_tables(parquet_tables(spark, data_dir)), scratch_store(spark, "validation"))
 
 
 def bid_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

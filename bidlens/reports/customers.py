@@ -9,7 +9,7 @@ from bidlens.functions.dates import elapsed_days, parse_date
 from bidlens.functions.labels import ends_in, is_decided, is_lost, is_won
 from bidlens.functions.numbers import below, flag, present
 from bidlens.rules import ROLLOUT_DIGITS
-from bidlens.scaling.graph import connected_components, nearest_sources
+from bidlens.scaling.graph import hub_anchors, hub_components, nearest_sources
 from bidlens.scaling.joins import attach, stack
 from bidlens.scaling.ordering import max_before, sum_before, with_running
 from bidlens.sources.schemas import ACCOUNT, BID, STATUS
@@ -82,13 +82,9 @@ def _account_links(shippers: DataFrame) -> DataFrame:
 def customer_families(shippers: DataFrame) -> DataFrame:
     """Group bids that reach each other through shared accounts; the smallest bid number names the family."""
     links = shippers.where(present(ACCOUNT)).select(BID, ACCOUNT)
-    anchors = materialize(links.groupBy(ACCOUNT).agg(F.min(BID).alias("anchor")), "account-anchors")
-    # Tying each bid to its account's first bid connects the same bids as all pairs would.
-    ties = attach(links, anchors, [ACCOUNT], "inner").select(BID, "anchor")
-    components = connected_components(ties).toDF(BID, "component")
-
-    # An account is counted once, at its anchor.
-    anchored = anchors.selectExpr(f"anchor AS {BID}", "1 AS accounts")
+    components = hub_components(links).withColumnRenamed("vertex", BID)
+    # An account is counted once, at its first bid.
+    anchored = hub_anchors(links).selectExpr(f"anchor AS {BID}", "1 AS accounts")
     members = (
         stack([shippers.selectExpr(BID, "0 AS accounts"), anchored, components])
         .groupBy(BID)

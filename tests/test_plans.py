@@ -6,7 +6,8 @@ import pytest
 
 from bidlens.operators import recommendations as recs
 from bidlens.plans import features
-from bidlens.queries import extract, quality
+from bidlens.plans.extract import extracted_tables
+from bidlens.quality.completeness import validate_extract
 from bidlens.queries.features import impute_zone_weight_shares, portfolio_freight_centering
 from tests.support import executed_plan
 
@@ -21,9 +22,9 @@ def test_the_master_plan_stays_in_the_jvm_and_never_spells_out_the_lines(tables)
     assert all("mvm_drc_cd" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
-def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    assert "Not(EqualTo(del_zn_nr,ALL))" in executed_plan(extract.extract_zone_weights(spark, small_dir))
-    plan = executed_plan(quality.validate_extract(spark, small_dir))
+def test_filters_and_columns_reach_the_scan(tables):
+    plan = executed_plan(validate_extract(extracted_tables(tables), ["bids"]))
+    assert "Not(EqualTo(del_zn_nr,ALL))" in plan
     read = set(re.findall("ReadSchema: struct<(.*)>", plan))
     assert read == {"nvp_bid_nr:string", "nvp_bid_nr:string,del_zn_nr:string"}
     assert plan.count("Exchange") == 1

@@ -111,13 +111,16 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(map(sorted, members.values())) == expected
 
 
-def test_the_nearest_source_wins_and_then_the_smallest(spark):
-    path = ["s2", "a", "b", "c", "d", "e", "s1"]
-    links = [(vertex, f"hub{index + side}") for index, vertex in enumerate(path) for side in (0, 1)]
+@pytest.mark.parametrize(("reach", "max_links"), [(3, 0), (100, 1000)])
+def test_the_nearest_source_wins_and_then_the_smallest(spark, monkeypatch, reach, max_links):
+    monkeypatch.setattr(graph, "HOPS_PER_CHECK", 2)
+    monkeypatch.setattr(graph, "MAX_LINKS_PER_TASK", max_links)
+    path = ["s2", *(f"v{step}" for step in range(1, 2 * reach)), "s1"]
+    links = [(vertex, f"hub{step + side}") for step, vertex in enumerate(path) for side in (0, 1)]
     links = frame(spark, "vertex string, hub string", [*links, ("x", "apart"), ("y", "apart")])
     reached = graph.nearest_sources(links, frame(spark, "vertex string", [("s1",), ("s2",), ("s3",)]))
-    sources = [(name, 0, name) for name in ("s1", "s2", "s3")]
-    assert_rows(reached, [*sources, ("a", 1, "s2"), ("b", 2, "s2"), ("c", 3, "s1"), ("d", 2, "s1"), ("e", 1, "s1")])
+    expected = [(vertex, *min((step, "s2"), (2 * reach - step, "s1"))) for step, vertex in enumerate(path)]
+    assert_rows(reached, [*expected, ("s3", 0, "s3")])
 
 
 @pytest.mark.parametrize("point_count", [3, 600])

@@ -1,5 +1,6 @@
 """A stand-in for the outside pricing model: its recommended incentive, learned from each group's prices."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ def price_features(groups: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def predict(features: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_incentive``, between 0 and 1, by the saved model."""
-    predicted = training.load_model(model_dir).transform(features)
+def predict(features: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``predicted_incentive``, between 0 and 1."""
+    predicted = model.transform(features)
     return predicted.select(*features.columns, clamp("prediction", 0.0, 1.0).alias("predicted_incentive"))
 
 
@@ -71,7 +72,6 @@ def learn_incentives(groups: DataFrame, prices: DataFrame, recommended: DataFram
     # The outside model now and then answers below 0 or above 1; the fit need not chase that.
     targets = examples.withColumns({"target": clamp("label", 0.0, 1.0), "weight": F.lit(1.0)})
     estimator = LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=1e-4)
-    training.fit_and_save(targets, list(FEATURE_PRICES), estimator, model_dir)
-    predicted = predict(examples, model_dir)
+    predicted = predict(examples, training.fit_and_save(targets, list(FEATURE_PRICES), estimator, model_dir))
     training.save_quality(groups.sparkSession, model_dir, _quality(predicted))
     return predicted.select(*GROUP_KEY, "label", "split", "predicted_incentive")

@@ -10,11 +10,12 @@ from collections.abc import Callable
 from functools import reduce
 from operator import add
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.numbers import TOLERANCE, clamp, holds
-from bidlens.models import training, winning
+from bidlens.models import winning
 from bidlens.operators.catalog import modelled_groups
 from bidlens.operators.limits import CAP, incentive_cap
 from bidlens.operators.prices import comparable_revenue
@@ -66,6 +67,15 @@ def _economics() -> dict[str, Column]:
     }
 
 
+def _price_sensitivity(model: PipelineModel, features: list[str]) -> float | None:
+    """The change in log-odds per unit of price gap, or None if the model gives no ground for pricing."""
+    sensitivity = float(model.stages[-1].coefficients[features.index(winning.PRICE_GAP)])
+    if sensitivity < 0:
+        return sensitivity
+    log.warning("the decided bids do not show that lower prices win more often; nothing will be priced")
+    return None
+
+
 def demand_curves(master: DataFrame, tables: BidTables, model_dir: str) -> DataFrame:
     """Train the win model on the master table and give each product its line of log-odds by incentive.
 
@@ -76,19 +86,17 @@ def demand_curves(master: DataFrame, tables: BidTables, model_dir: str) -> DataF
     compared = comparable_revenue(groups, tables.target_prices, [BID, "product"]).withColumnRenamed(BID, BID_NUMBER)
     features = {**winning.win_features(_bid_ratio("target_rev", "rival_rev")), **_parcel_features()}
     extras = {"weight": F.zeroifnull(clamp("pct_product_rev", 0.0, 1.0)), **_economics()}
-    examples = winning.labelled(master.join(compared, PRODUCT_KEY, "left")).withColumns({**features, **extras})
-    examples = examples.select(*PRODUCT_KEY, LIST_REVENUE, FREIGHT_REVENUE, "label", "split", *features, *extras)
-    examples = materialize(examples, "pricing-examples")
-
-    winning.train(examples, list(features), model_dir)
-    regression = training.load_model(model_dir).stages[-1]
-    sensitivity = float(regression.coefficients[list(features).index(winning.PRICE_GAP)])
-    if sensitivity >= 0:
-        log.warning("the decided bids do not show that lower prices win more often; nothing will be priced")
-    sensitivity = F.lit(sensitivity if sensitivity < 0 else None).cast("double")
-    at_parity = winning.score(examples.withColumn(winning.PRICE_GAP, F.lit(0.0)), model_dir)
-    rival_price = F.col("rival_price")
-    return at_parity.select(
+    examples = materialize(
+        winning.labelled(master.join(compared, PRODUCT_KEY, "left"))
+        .withColumns({**features, **extras})
+        .select(*PRODUCT_KEY, LIST_REVENUE, FREIGHT_REVENUE, "label", "split", *features, *extras),
+        "pricing-examples",
+    )
+
+    model = winning.train(examples, list(features), model_dir)
+    sensitivity, rival_price = F.lit(_price_sensitivity(model, list(features))).cast("double"), F.col("rival_price")
+    at_rivals_price = winning.score(examples.withColumn(winning.PRICE_GAP, F.lit(0.0)), model)
+    return at_rivals_price.select(
         *PRODUCT_KEY,
         LIST_REVENUE,
         FREIGHT_REVENUE,

@@ -30,8 +30,8 @@ def _no_evidence(spark: SparkSession, features: Sequence[str]) -> DataFrame:
     return spark.range(2).selectExpr("double(id) AS target", "1D AS weight", *unknown)
 
 
-def fit_and_save(examples: DataFrame, features: Sequence[str], estimator: Estimator, model_dir: str) -> None:
-    """Fit on the train rows only and save the model in a folder that does not hold one yet.
+def fit_and_save(examples: DataFrame, features: Sequence[str], estimator: Estimator, model_dir: str) -> PipelineModel:
+    """Fit on the train rows only, save the model in a folder that holds none yet, and return the saved copy.
 
     The estimator reads the columns ``target``, from 0 to 1, and ``weight``. A missing feature is filled
     with its mean over the train rows, or with 0 if it never has a value there. The means are saved as
@@ -50,6 +50,7 @@ def fit_and_save(examples: DataFrame, features: Sequence[str], estimator: Estima
         estimator,
     ]
     Pipeline(stages=stages).fit(train).save(f"{model_dir}/pipeline")
+    return load_model(model_dir)
 
 
 def load_model(model_dir: str) -> PipelineModel:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -41,9 +42,9 @@ def labelled(rows: DataFrame) -> DataFrame:
     return training.with_split(rows.withColumn("label", F.col("bid_win_flag").try_cast("int")), BID_NUMBER)
 
 
-def score(examples: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``win_probability`` and ``log_odds`` by the saved model."""
-    scored = training.load_model(model_dir).transform(examples)
+def score(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``win_probability`` and ``log_odds``."""
+    scored = model.transform(examples)
     return scored.select(
         *examples.columns,
         vector_to_array(F.col("probability"))[1].alias("win_probability"),
@@ -51,13 +52,12 @@ def score(examples: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, features: Sequence[str], model_dir: str) -> DataFrame:
-    """Fit and save the model on rows with a ``weight``, report its quality, and return the rows scored."""
+def train(examples: DataFrame, features: Sequence[str], model_dir: str) -> PipelineModel:
+    """Fit the model on labelled rows with a ``weight``, and save it with its quality on the test rows."""
     estimator = LogisticRegression(labelCol="target", weightCol="weight", regParam=0.005)
-    training.fit_and_save(examples.withColumnRenamed("label", "target"), features, estimator, model_dir)
-    scored = score(examples, model_dir)
-    training.save_quality(examples.sparkSession, model_dir, _quality(scored))
-    return scored
+    model = training.fit_and_save(examples.withColumnRenamed("label", "target"), features, estimator, model_dir)
+    training.save_quality(examples.sparkSession, model_dir, _quality(score(examples, model)))
+    return model
 
 
 def _quality(scored: DataFrame) -> dict[str, float | None]:
@@ -85,4 +85,5 @@ def learn_win_probability(bid_features: DataFrame, groups: DataFrame, prices: Da
     features = win_features(F.try_divide("target_rev", "rival_rev"))
     examples = labelled(bid_features.join(compared, BID_NUMBER, "left")).withColumns({**features, "weight": F.lit(1.0)})
     examples = materialize(examples.select(BID_NUMBER, "label", "split", "weight", *features), "win-examples")
-    return train(examples, list(features), model_dir).select(BID_NUMBER, "label", "split", "win_probability")
+    model = train(examples, list(features), model_dir)
+    return score(examples, model).select(BID_NUMBER, "label", "split", "win_probability")

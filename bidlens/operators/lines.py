@@ -81,6 +81,7 @@ def _account_facts(shipper_services: DataFrame, rules: Rules, tiers: bool) -> Da
     if not tiers:
         facts = prior_revenue(shipper_services).withColumn("billing_tier", F.lit(None).cast("string"))
     elif rules.line_per_account:
+        # This window sees one row per tier, however many accounts share the group.
         whole_group = {name: F.sum(name).over(Window.partitionBy(GROUP_KEY)) for name in _PRIOR_REVENUE}
         facts = _prior_revenue_per_tier(shipper_services).withColumns(whole_group)
     else:

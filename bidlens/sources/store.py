@@ -101,6 +101,14 @@ class TableStore:
         """The Parquet folders of a table. After ``replace`` or ``compact`` any tool can read them."""
         return [f"{self.path}/{layer.folder}/{table}" for layer in self._require_head().layers]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and abandoned writes. They can be removed once no job reads an old commit."""
+        head = self._require_head()
+        in_use = {layer.folder for layer in head.layers}
+        # A write that is still going on has a number beyond the latest commit's.
+        past = [name for name in self._files.names(f"{self.path}/data") if int(name.split("-")[0]) <= head.number]
+        return [f"{self.path}/data/{name}" for name in past if f"data/{name}" not in in_use]
+
     def replace(self, tables: Mapping[str, DataFrame], label: str | None = None) -> Commit:
         """Replace the whole content of the store."""
         head = self.head()

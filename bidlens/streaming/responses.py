@@ -11,7 +11,6 @@ from bidlens.plans.publish import CELLS
 from bidlens.rules import ROLLOUT_DIGITS
 from bidlens.scaling.joins import attach
 from bidlens.sources.schemas import BID, GROUP_KEY
-from bidlens.sources.scratch import materialize
 from bidlens.sources.store import TableStore
 from bidlens.streaming.feeds import once_each
 from bidlens.streaming.jobs import StreamJob, UpsertJob
@@ -82,7 +81,7 @@ class CeilingAlerts(StreamJob):
     def __init__(self, responses: DataFrame, cells: DataFrame, ceilings: DataFrame, folder: str):
         _, answers = recs.split_responses(responses)
         super().__init__(answers.select(*ANSWER_KEY, *GROUP_KEY, "scored_at", "incentive_freight"), folder)
-        self._ceilings = materialize(group_ceilings(cells, ceilings), "ceilings")
+        self._ceilings = TableStore(self._spark, f"{folder}/ceilings").save(self.TABLE, group_ceilings(cells, ceilings))
 
     def _apply(self, batch: DataFrame) -> None:
         alerts = attach(batch, self._ceilings, GROUP_KEY, "inner").where("incentive_freight > ceiling_incentive")

@@ -53,7 +53,8 @@ def test_win_model_ranks_held_out_bids_and_never_sees_their_labels(spark, medium
 
 def test_a_model_without_labels_answers_one_half(spark, tmp_path):
     examples = frame(spark, "label int, split string, weight double, size double", [(None, "unlabelled", 1.0, 3.0)])
-    assert_rows(winning.train(examples, ["size"], str(tmp_path)).select("win_probability"), [(0.5,)])
+    model = winning.train(examples, ["size"], str(tmp_path))
+    assert_rows(winning.score(examples, model).select("win_probability"), [(0.5,)])
 
 
 def test_incentive_model_halves_the_error_and_never_sees_test_labels(spark, medium_dir, tmp_path):

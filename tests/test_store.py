@@ -54,6 +54,8 @@ def test_many_upserts_are_compacted_into_plain_parquet(spark, store, rows):
         assert_rows(store.upsert("t", rows(*batch), ["key"]), batch)
     (folder,) = store.folders("t")
     assert_rows(spark.read.parquet(folder), [(None, 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)])
+    unused = store.unused_folders()
+    assert len(unused) == 4 and not any(map(folder.startswith, unused))
 
 
 def test_a_key_is_appended_once(spark, store, rows):

@@ -21,6 +21,7 @@ from bidlens.operators.limits import CAP, incentive_cap
 from bidlens.operators.prices import comparable_revenue
 from bidlens.operators.totals import FREIGHT_REVENUE, LIST_REVENUE
 from bidlens.operators.zones import WEIGHT_BANDS
+from bidlens.scaling.joins import attach, broadcast_if_small
 from bidlens.sources.schemas import BID, BID_NUMBER, PRODUCT_KEY
 from bidlens.sources.scratch import materialize
 from bidlens.sources.tables import BidTables
@@ -94,9 +95,13 @@ def demand_curves(master: DataFrame, tables: BidTables, model_dir: str) -> DataF
     )
 
     model = winning.train(examples, list(features), model_dir)
-    sensitivity, rival_price = F.lit(_price_sensitivity(model, list(features))).cast("double"), F.col("rival_price")
+    sensitivity = F.lit(_price_sensitivity(model, list(features))).cast("double")
     at_rivals_price = winning.score(examples.withColumn(winning.PRICE_GAP, F.lit(0.0)), model)
-    return at_rivals_price.select(
+
+    # Where nothing on the bid tells the competitor's price, the product's usual one stands in.
+    usual_prices = materialize(examples.groupBy("product").agg(F.avg("rival_price").alias("usual")), "rival-prices")
+    rival_price = F.coalesce("rival_price", "usual")
+    return attach(at_rivals_price, broadcast_if_small(usual_prices), ["product"]).select(
         *PRODUCT_KEY,
         LIST_REVENUE,
         FREIGHT_REVENUE,
@@ -129,7 +134,7 @@ def best_incentives(curves: DataFrame, caps: DataFrame, profit_share: float = 0.
     """Choose each product's incentive within its cap and short of break-even.
 
     ``target_low`` to ``target_high`` is the seller's room: the incentives that keep ``profit_share`` of
-    the best expected profit. A product without freight revenue, costs or any price to compete with
+    the best expected profit. A product without freight revenue or costs has no profit to maximise and
     gets nulls, which the write-back skips.
     """
     best, most = F.col("best"), F.col("most")

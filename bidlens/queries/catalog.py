@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,16 @@ from bidlens.queries import customers, extract, features, incentives, models, qu
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def _is_query(function: Callable, module: ModuleType) -> bool:
+    is_own_and_public = function.__module__ == module.__name__ and not function.__name__.startswith("_")
+    return is_own_and_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+
+
 def all_queries() -> dict[str, Query]:
     """Every public function of a session and a data folder in the query modules."""
     return {
         name: function
         for module in (extract, features, incentives, customers, quality, reports, models, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if _is_query(function, module)
     }

@@ -8,6 +8,7 @@ from bidlens.plans import features, transform
 from bidlens.plans.etl import run_etl
 from bidlens.plans.extract import Snapshot
 from bidlens.rules import Rules
+from bidlens.sources.csv_files import read_product_lookup
 from bidlens.sources.schemas import STATUS
 from bidlens.sources.scratch import scratch_folder
 from bidlens.sources.store import scratch_store
@@ -90,7 +91,8 @@ def prepare_bid_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.prepared_headers(parquet_tables(spark, data_dir))
 
 
-def prepare_service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines classified into products, without those of the unreliable products."""
+def prepare_service_lines(spark: SparkSession, data_dir: str, *, lookup_csv: str | None = None) -> DataFrame:
+    """The lines classified by the folder's product lookup or a CSV one, without the unreliable products."""
     tables = parquet_tables(spark, data_dir)
-    return lines.prepare_lines(transform.build_lines(tables), tables.service_products)
+    lookup = read_product_lookup(spark, lookup_csv) if lookup_csv else tables.service_products
+    return lines.prepare_lines(transform.build_lines(tables), lookup)

@@ -9,14 +9,17 @@ from bidlens.operators.totals import LIST_REVENUE
 from bidlens.plans import publish
 from bidlens.plans.features import build_product_totals
 from bidlens.quality import writeback
+from bidlens.rules import ROLLOUT_DIGITS
+from bidlens.sources.csv_files import read_rollout_digits
 from bidlens.sources.schemas import PRODUCT_KEY
 from bidlens.sources.store import scratch_store
 from bidlens.sources.tables import parquet_tables
 
 
-def publish_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_incentives(spark: SparkSession, data_dir: str, *, rollout_csv: str | None = None) -> DataFrame:
     """Write the cell table with the recommended incentives in the proposed cells of switched-on bids."""
-    return publish.publish_to_store(parquet_tables(spark, data_dir), scratch_store(spark, "cells"))
+    digits = read_rollout_digits(spark, rollout_csv) if rollout_csv else ROLLOUT_DIGITS
+    return publish.publish_to_store(parquet_tables(spark, data_dir), scratch_store(spark, "cells"), digits)
 
 
 def publish_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:

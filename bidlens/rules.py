@@ -56,7 +56,7 @@ def one_of(choices: object, value: str) -> str:
 
 @dataclass(frozen=True)
 class Rules:
-    """The choices and numbers of the feature build. The defaults are those the pricing model was trained on."""
+    """The choices and numbers of the feature build. The defaults are those that the pricing model expects."""
 
     # What the latest price factor, the latest status date and the mean freight share are taken over.
     # Only "bid" keeps a bid's features independent of the other bids in the run.

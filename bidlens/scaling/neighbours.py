@@ -114,7 +114,7 @@ def _search(visits: DataFrame, points: DataFrame, count: int) -> DataFrame:
     return visits.cogroup(points).applyInPandas(search, "id string, neighbour string, distance double")
 
 
-def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int, cell_size: int = 1000) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int, cell_size: int = 500) -> DataFrame:
     """For each query, its ``count`` nearest points as ``id``, ``neighbour``, ``distance`` and ``position``.
 
     Both tables have a unique text ``id`` and a ``vector`` of doubles. Equally near points may be

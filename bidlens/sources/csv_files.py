@@ -23,6 +23,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+LARGE_FILE_BYTES = 128 * 1024 * 1024
 MAX_LOOKUP_ROWS = 100_000
 
 
@@ -34,13 +35,13 @@ class TableSink(Protocol):
 
 
 def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large enough to be divided among tasks, and have no value that spans lines.
+    """Whether a file is large enough to be divided among tasks, and no value spans lines.
 
     A file with such values must be read by one task, so a large export of free text belongs in a
     folder of part files.
     """
     lines = spark.read.text(path)
-    is_large = lines.rdd.getNumPartitions() > len(lines.inputFiles())
+    is_large = not lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
     return is_large and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 

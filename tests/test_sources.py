@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bidlens.quality.completeness import column_fill
+from bidlens.queries.extract import prepare_service_lines
+from bidlens.queries.incentives import publish_incentives
 from bidlens.session import temporary_settings
 from bidlens.sources import csv_files
 from bidlens.sources.schemas import BID, GROUP, SchemaError
@@ -86,7 +88,8 @@ def test_a_csv_folder_is_loaded_whole_and_replaces_older_tables(spark, tmp_path)
 
 
 @pytest.mark.parametrize(("last_note", "is_split"), [('a "quoted", note', True), ("two\nlines", False)])
-def test_a_large_csv_is_split_unless_a_value_spans_lines(spark, tmp_path, last_note, is_split):
+def test_a_large_csv_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, last_note, is_split):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1024)
     rows = [(f"B{number}", "plain") for number in range(500)] + [("B500", last_note)]
     write_csv(tmp_path / "ceiling_services.csv", (BID, GROUP), *rows)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
@@ -114,6 +117,15 @@ def test_the_product_lookup_is_checked_as_it_is_read(spark, tmp_path):
         csv_files.read_product_lookup(spark, str(tmp_path / "absent.csv"))
 
 
+def test_queries_take_their_lookups_from_csv(spark, tables, small_dir, tmp_path):
+    known = tables.service_products.where("product = 'GND_Com'")
+    lookup = write_csv(tmp_path / "lookup.csv", known.columns, *known.collect())
+    lines = prepare_service_lines(spark, small_dir, lookup_csv=lookup)
+    assert_rows(lines.select("product").distinct(), [("GND_Com",), (None,)])
+    rollout = write_csv(tmp_path / "rollout.csv", ("Digit", "On"), (1, "FALSE"))
+    assert_rows(publish_incentives(spark, small_dir, rollout_csv=rollout), tables.incentive_cells)
+
+
 def test_settings_files(spark, tmp_path):
     rollout = write_csv(tmp_path / "rollout.csv", ("Digit", "On"), (0, "FALSE"), (7, "TRUE"), (3, "true"))
     assert csv_files.read_rollout_digits(spark, rollout) == (3, 7)

@@ -10,17 +10,19 @@ from bidlens.rules import DEFAULT_RULES, Rules
 def profile_features(features: DataFrame, by: str = "product") -> DataFrame:
     """Per value of ``by`` and floating-point feature, the number of rows and nulls, the range and the spread."""
     numeric = [name for name, kind in features.dtypes if kind == "double"]
+    statistics = {
+        "row_count": F.count("*"),
+        "null_count": F.count_if(F.isnull("value")),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "mean_value": F.avg("value"),
+        "stddev_value": F.stddev_pop("value"),
+    }
     return (
-        features.unpivot(by, numeric, "feature", "value")
-        .groupBy(by, "feature")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("value")).alias("null_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_pop("value").alias("stddev_value"),
-        )
+        features.select(by, F.posexplode(F.array(*numeric)).alias("index", "value"))
+        .groupBy(by, "index")
+        .agg(*[statistic.alias(name) for name, statistic in statistics.items()])
+        .select(by, F.get(F.lit(numeric), "index").alias("feature"), *statistics)
     )
 
 

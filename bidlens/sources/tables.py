@@ -73,21 +73,25 @@ def _bid_numbers(bids: Iterable[str] | str) -> list[str]:
     return [bids] if isinstance(bids, str) else sorted(set(bids))
 
 
-def bid_table(spark: SparkSession, bids: BidList) -> DataFrame:
-    """A bid list as a table of distinct bid numbers."""
+def _listed(spark: SparkSession, bids: BidList) -> DataFrame:
     if isinstance(bids, DataFrame):
         require_columns(bids.columns, [BID], "the bid list")
-        return bids.select(BID).dropna().distinct()
+        return bids.select(BID).dropna()
     return spark.createDataFrame(pa.table({BID: pa.array(_bid_numbers(bids), pa.string())}))
 
 
+def bid_table(spark: SparkSession, bids: BidList) -> DataFrame:
+    """A bid list as a table of distinct bid numbers."""
+    return _listed(spark, bids).distinct()
+
+
 def _bid_filter(spark: SparkSession, bids: BidList) -> Callable[[DataFrame], DataFrame]:
     if not isinstance(bids, DataFrame):
         bids = _bid_numbers(bids)
         if len(bids) <= MAX_PUSHED_BIDS:
             is_listed = F.col(BID).isin(bids)
             return lambda rows: rows.where(is_listed)
-    listed = bid_table(spark, bids)
+    listed = _listed(spark, bids)
     return lambda rows: attach(rows, listed, [BID], "left_semi")
 
 

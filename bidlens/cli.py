@@ -1,11 +1,12 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import hashlib
 import inspect
 import logging
 import os
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,12 @@ def _digits(spark: SparkSession, args: argparse.Namespace) -> Sequence[int]:
     return csv_files.read_rollout_digits(spark, args.rollout) if args.rollout else ROLLOUT_DIGITS
 
 
+def _run_name(args: argparse.Namespace) -> str:
+    """The given name and a digest of the inputs, so that a run over other inputs is not taken as done."""
+    inputs = repr((args.source, args.table, args.product_lookup, args.caps, args.nan_as_null))
+    return f"{args.name} {hashlib.sha256(inputs.encode()).hexdigest()[:8]}"
+
+
 def _rules(path: str) -> Rules:
     try:
         with open(path, "rb") as file:
@@ -73,7 +80,7 @@ def _rules(path: str) -> Rules:
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, validate, transform, build features and write back; a stopped run resumes."""
     options = {"rules": args.rules, "rollout_digits": _digits(spark, args), "with_zones": args.with_zones}
-    EtlRun(_source(spark, args), args.output, args.name, _bids(spark, args), **options).run(args.stop_after)
+    EtlRun(_source(spark, args), args.output, _run_name(args), _bids(spark, args), **options).run(args.stop_after)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,7 +111,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _reprice(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole loop with the library's own pricing model."""
     digits = _digits(spark, args)
-    reprice_and_publish(_source(spark, args), args.output, args.name, rules=args.rules, rollout_digits=digits)
+    reprice_and_publish(_source(spark, args), args.output, _run_name(args), rules=args.rules, rollout_digits=digits)
 
 
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("-q", "--quiet", action="store_true", help="log warnings only")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=job.__doc__, description=job.__doc__)
         subparser.set_defaults(job=job)
         return subparser

@@ -10,21 +10,24 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
-    # Joins rely on adaptive execution to split the partitions of very large bids.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that are fixed once a session has started.
+STARTUP_SETTINGS = {
+    # The wide feature plans have more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column doubles the calls into the JVM that building them takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that give way to any value from the cluster or the caller.
+SQL_DEFAULTS = {
+    # Split the partitions of a very large bid even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of one side turns out to be small, join by hash and skip both sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The feature plans are wide. Fused into one method they take the JVM many seconds to compile, and
-    # they have more generated classes than the default cache holds.
+    # Fused into one method, a wide stage takes the JVM many seconds to compile and runs slowly until then.
     "spark.sql.codegen.hugeMethodLimit": "2500",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column triples the time to build those plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
@@ -34,9 +37,16 @@ MAX_CONCURRENT_ACTIONS = 8
 def build_session(
     app_name: str = "bidlens", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's settings; ``master`` is normally left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session tuned for the library; ``master`` is normally left to ``spark-submit``.
+
+    Any other session gives the same results. It should keep adaptive execution on, as it is by default.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -3,16 +3,15 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from bidlens.operators import bids, master, products, totals, zones
-from bidlens.operators.catalog import modelled_groups
 from bidlens.operators.lines import LINE_COLUMNS
 from bidlens.plans import features, transform
 from bidlens.queries.features import master_table_single_tier
+from bidlens.queries.statements import statement
 from bidlens.rules import DEFAULT_RULES, Rules
 from bidlens.sources.schemas import BID, GROUP
-from tests.support import assert_rows, frame, table
+from tests.support import assert_matches_sql, assert_rows, frame, table
 
 TEXT_COLUMNS = ("bidnumber", "product", "competitor", "billing_tier")
 LINE = ", ".join(f"{name} {'string' if name in TEXT_COLUMNS else 'double'}" for name in (*LINE_COLUMNS, "product"))
@@ -186,7 +185,9 @@ def test_a_bid_gets_the_same_row_alone_in_a_batch_and_from_full_lines(tables):
     assert_rows(features.build_master(tables.for_bids(largest)), [row for row in batch if row.bidnumber == largest])
 
 
-def test_counting_groups_once_keeps_the_true_volume(spark, tables, small_dir):
-    built = master_table_single_tier(spark, small_dir).select("bidnumber", "product", "total_volume_wkly")
-    groups = modelled_groups(tables.service_groups, tables.service_products)
-    assert_rows(built, groups.groupBy(BID, "product").agg(F.sum("bid_own_pjt_wvl_qy")))
+def test_counting_groups_once_keeps_the_true_amounts(spark, awkward_dir):
+    built = master_table_single_tier(spark, awkward_dir)
+    once = f"""SELECT nvp_bid_nr AS bidnumber, product, sum(bid_own_pjt_wvl_qy) AS total_volume_wkly,
+                      sum(if(revenue = 0, 0.01, revenue)) AS list_rev_wkly
+               FROM ({statement("classified_groups")}) WHERE is_modelled GROUP BY ALL"""
+    assert_matches_sql(built.select("bidnumber", "product", "total_volume_wkly", "list_rev_wkly"), once, awkward_dir)

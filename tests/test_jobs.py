@@ -1,13 +1,14 @@
 """The batch jobs: what they store, and how they resume and update."""
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from bidlens.plans import features
 from bidlens.plans.etl import STAGES, EtlRun
 from bidlens.plans.extract import Snapshot, extracted_tables
 from bidlens.plans.publish import CELLS
+from bidlens.quality.prices import ACCEPTED, REJECTED, quarantine
 from bidlens.queries.features import master_overview
 from bidlens.queries.statements import statement
 from bidlens.rules import Rules
@@ -65,6 +66,17 @@ def test_a_snapshot_restores_every_value_and_finds_a_bid_by_filter(spark, tables
     assert "EqualTo(nvp_bid_nr,Q1)" in executed_plan(snapshot.restore("Q1").zone_weights)
 
 
+def test_a_broken_zone_table_fails_the_build_instead_of_emptying_the_shares(tables):
+    with pytest.raises(AnalysisException, match="pkgbol"):
+        features.build_master(tables.using(zone_weights=tables.zone_weights.drop("pkgbol")), with_zones=True)
+
+
+def test_quarantined_and_accepted_guidance_are_together_the_input(spark, tables, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    quarantine(tables.target_prices, store)
+    assert_rows(store.read(ACCEPTED).union(store.read(REJECTED).drop("reason")), tables.target_prices)
+
+
 def test_an_upsert_equals_a_rebuild(spark, tables, tmp_path):
     changed = [row[BID] for row in tables.bids.where("nvp_bid_sts_cd = 'P'").collect()]
     codes = tables.service_products.where("product = 'Import'").first()

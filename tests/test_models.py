@@ -18,6 +18,7 @@ from bidlens.sources.schemas import BID
 from bidlens.sources.scratch import materialize
 from bidlens.sources.store import TableStore
 from bidlens.sources.tables import parquet_tables
+from tests.awkward import write_awkward_tables
 from tests.support import assert_rows, frame, sql_over, table
 
 
@@ -33,6 +34,34 @@ def revenue_by_product(data_dir):
     return groups.pivot_table("revenue", BID, "product", aggfunc="sum", fill_value=0.0)
 
 
+@pytest.fixture(scope="module")
+def price_driven_dir(tmp_path_factory):
+    """Awkward tables in which a decided bid was won exactly if its targets did not exceed the competitor's prices."""
+    folder = str(tmp_path_factory.mktemp("price-driven"))
+    write_awkward_tables(folder, seed=2, bid_count=400)
+    dearer = f"""SELECT nvp_bid_nr FROM service_groups
+                 JOIN ({statement("latest_target_prices")}) USING (nvp_bid_nr, svc_grp_nr)
+                 WHERE bid_own_pjt_wvl_qy > 0 AND svc_grp_trg_pse_a > 0 AND cpe_etm_rpp_a > 0
+                 GROUP BY ALL HAVING sum(bid_own_pjt_wvl_qy * (svc_grp_trg_pse_a - cpe_etm_rpp_a)) > 0"""
+    outcome = f"if(nvp_bid_sts_cd IN ('A', 'C', 'O', 'R'), if(nvp_bid_nr IN ({dearer}), 'R', 'A'), nvp_bid_sts_cd)"
+    with sql_over(folder) as session:
+        session.sql(f"CREATE TABLE decided AS SELECT * REPLACE ({outcome} AS nvp_bid_sts_cd) FROM bids")
+        session.table("decided").write_parquet(f"{folder}/bids.parquet")
+    return folder
+
+
+def test_win_model_finds_a_planted_rule_among_odd_rows(spark, price_driven_dir):
+    scored = models.win_probability_model(spark, price_driven_dir)
+    splits = f"""SELECT bidnumber, TRY_CAST(bid_win_flag AS INTEGER) AS outcome,
+                        if(outcome IS NULL, 'unlabelled', if(right(bidnumber, 1) IN ('8', '9'), 'test', 'train'))
+                 FROM ({statement("bid_features")})"""
+    assert_rows(scored.drop("win_probability"), sql_rows(price_driven_dir, splits))
+    rows = scored.toPandas()
+    test = rows[rows.split == "test"]
+    assert rows.win_probability.between(0, 1).all()
+    assert (test.win_probability.round() == test.label).mean() >= 0.85
+
+
 def test_win_model_ranks_held_out_bids_and_never_sees_their_labels(spark, medium_dir, tmp_path):
     tables = parquet_tables(spark, medium_dir)
     bids, prices = materialize(build_bid_features(tables), "bids"), (tables.service_groups, tables.target_prices)
@@ -57,15 +86,20 @@ def test_a_model_without_labels_answers_one_half(spark, tmp_path):
     assert_rows(winning.score(examples, model).select("win_probability"), [(0.5,)])
 
 
+def test_every_odd_group_gets_an_incentive(spark, awkward_dir):
+    predicted = models.incentive_model(spark, awkward_dir)
+    labels = f"""SELECT DISTINCT nvp_bid_nr, svc_grp_nr, incentive_freight FROM service_groups
+                 LEFT JOIN ({statement("final_recommendations")}) USING (nvp_bid_nr, svc_grp_nr)"""
+    assert_rows(predicted.drop("split", "predicted_incentive"), sql_rows(awkward_dir, labels))
+    assert predicted.toPandas().predicted_incentive.between(0, 1).all()
+
+
 def test_incentive_model_halves_the_error_and_never_sees_test_labels(spark, medium_dir, tmp_path):
     predicted = models.incentive_model(spark, medium_dir)
     rows = predicted.toPandas()
     test, train = (rows[rows.split == name] for name in ("test", "train"))
     assert len(test) >= 500 and rows.predicted_incentive.between(0, 1).all()
     assert (test.label - test.predicted_incentive).abs().mean() <= (test.label - train.label.mean()).abs().mean() / 2
-    labels = f"""SELECT DISTINCT nvp_bid_nr, svc_grp_nr, incentive_freight FROM service_groups
-                 LEFT JOIN ({statement("final_recommendations")}) USING (nvp_bid_nr, svc_grp_nr)"""
-    assert_rows(predicted.drop("split", "predicted_incentive"), sql_rows(medium_dir, labels))
 
     tables = parquet_tables(spark, medium_dir)
     train_only = recommendations(tables.model_responses, tables.accessorials).where(~ends_in(BID, training.TEST_DIGITS))
@@ -73,24 +107,30 @@ def test_incentive_model_halves_the_error_and_never_sees_test_labels(spark, medi
     assert_rows(again.drop("label", "split"), predicted.drop("label", "split"))
 
 
-def test_similar_bids_are_the_truly_nearest(spark, small_dir):
-    revenue = revenue_by_product(small_dir)
+@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
+def test_similar_bids_are_the_truly_nearest(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    revenue = revenue_by_product(data_dir)
     total = revenue.sum(axis=1)
     vectors = revenue.div(total, axis=0).assign(size=np.log10(total) / 4)
-    status = vectors.index.map(dict(sql_rows(small_dir, "SELECT nvp_bid_nr, nvp_bid_sts_cd FROM bids")))
-    wins = vectors[status.isin(["A", "C", "O"])]
+    status = vectors.index.map(dict(sql_rows(data_dir, "SELECT nvp_bid_nr, nvp_bid_sts_cd FROM bids")))
+    proposals, wins = vectors[status == "P"], vectors[status.isin(["A", "C", "O"])]
+    distances = np.linalg.norm(proposals.to_numpy()[:, None] - wins.to_numpy(), axis=2)
 
-    expected = []
-    for bid, vector in vectors[status == "P"].iterrows():
-        nearest = sorted(zip(np.linalg.norm(wins - vector, axis=1).tolist(), wins.index, strict=True))[:5]
-        expected += [(bid, position, won, distance) for position, (distance, won) in enumerate(nearest, 1)]
-    assert_rows(models.similar_won_bids(spark, small_dir), expected)
+    found = models.similar_won_bids(spark, data_dir).collect()
+    assert len({(row[BID], row.won_bid_nr) for row in found}) == len(found) == 5 * len(proposals)
+    for bid, position, won_bid, distance in found:
+        to_wins = distances[proposals.index.get_loc(bid)]
+        assert distance == pytest.approx(to_wins[wins.index.get_loc(won_bid)])
+        assert distance == pytest.approx(np.sort(to_wins)[position - 1], abs=1e-7)
 
 
-def test_segments_are_tight_and_measured_from_their_means(spark, medium_dir, tmp_path):
-    tables, store = parquet_tables(spark, medium_dir), TableStore(spark, str(tmp_path))
+@pytest.mark.parametrize(("folder", "most_spread_left"), [("awkward_dir", 0.5), ("medium_dir", 0.35)])
+def test_segments_are_tight_and_measured_from_their_means(spark, request, tmp_path, folder, most_spread_left):
+    data_dir = request.getfixturevalue(folder)
+    tables, store = parquet_tables(spark, data_dir), TableStore(spark, str(tmp_path))
     found = similarity.segment_bids(tables.service_groups, tables.service_products, store).toPandas().set_index(BID)
-    revenue = revenue_by_product(medium_dir)
+    revenue = revenue_by_product(data_dir)
     mixes = revenue.div(revenue.sum(axis=1), axis=0).loc[found.index]
     centres = mixes.groupby(found.segment).mean()
     distances = np.linalg.norm(mixes.to_numpy()[:, None] - centres.to_numpy(), axis=2)
@@ -98,11 +138,21 @@ def test_segments_are_tight_and_measured_from_their_means(spark, medium_dir, tmp
     assert len(found) == len(revenue) and list(centres.index) == list(range(8))
     assert found.distance.to_numpy() == pytest.approx(distances[np.arange(len(found)), found.segment])
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.95
-    assert (found.distance**2).sum() <= 0.35 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
+    assert (found.distance**2).sum() <= most_spread_left * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
     stored = store.read(similarity.CENTRES).orderBy("segment").collect()
     assert np.array([row.centre for row in stored]) == pytest.approx(centres.to_numpy())
 
 
+def test_odd_products_are_priced_within_their_caps(spark, price_driven_dir):
+    prices = models.optimal_incentives(spark, price_driven_dir)
+    caps = f"SELECT bidnumber, product, off_inc_cap FROM ({statement('product_incentive_caps')})"
+    assert_rows(prices.select("bidnumber", "product", "off_inc_cap"), sql_rows(price_driven_dir, caps))
+    priced = prices.toPandas().dropna(subset="incentive_freight")
+    assert (priced.incentive_freight > 0).any() and priced.win_probability.between(0, 1).all()
+    assert priced.incentive_freight.between(priced.target_low, priced.target_high).all()
+    assert priced.target_high.between(0, priced.off_inc_cap.fillna(1)).all()
+
+
 def test_the_best_incentive_beats_every_other_storable_one(spark):
     curves = {
         "interior": (0.6, -2.0, 9.0, 0.9),

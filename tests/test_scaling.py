@@ -126,6 +126,7 @@ def test_the_nearest_source_wins_and_then_the_smallest(spark, monkeypatch, reach
 @pytest.mark.parametrize("point_count", [3, 600])
 def test_nearest_neighbours_are_exact(spark, monkeypatch, point_count):
     monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 20)
+    monkeypatch.setattr(neighbours, "DISTANCES_PER_BLOCK", 64)
     chance = np.random.default_rng(0)
 
     def cloud(size):

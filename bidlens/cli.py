@@ -42,7 +42,7 @@ def _database(spark: SparkSession, url: str) -> Database:
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> BidTables:
     if _is_database(args.source):
-        tables = _database(spark, args.source).tables(dict(args.table))
+        tables = _database(spark, args.source).tables(dict(args.table), getattr(args, "bid", None))
     elif args.csv:
         tables = csv_files.csv_tables(spark, args.source)
     else:

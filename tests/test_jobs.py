@@ -32,14 +32,14 @@ def test_a_run_resumes_after_a_failure_without_redoing_finished_stages(tables, s
     assert_matches_sql(run.stores["publish"].read(CELLS), statement("publish_incentives"), small_dir)
 
 
-def test_a_run_over_some_bids_leaves_other_cells_alone_and_is_not_taken_for_another(spark, tmp_path):
+def test_a_run_over_some_bids_writes_only_those_and_is_not_taken_for_another(spark, tmp_path):
     cells = [(bid, "001", "P", 0.9, 0.9, 0.9) for bid in ("A1", "B1")]
     responses = [answer(1, 0.1, bid="A1"), answer(2, 0.2, bid="B1")]
     source = bundle(spark, bids=[{BID: "A1"}, {BID: "B1"}], incentive_cells=cells, model_responses=responses)
 
     run = EtlRun(source, str(tmp_path), "monday", ["B1"])
     assert run.run() == list(STAGES)
-    assert_rows(run.stores["publish"].read(CELLS), [cells[0], ("B1", "001", "P", 0.2, 0.0, 1.0)])
+    assert_rows(run.stores["publish"].read(CELLS), [("B1", "001", "P", 0.2, 0.0, 1.0)])
     assert EtlRun(source, str(tmp_path), "monday", ["A1"]).run("extract") == ["extract"]
     assert run.run("validate") == ["extract", "validate"]
 

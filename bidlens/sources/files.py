@@ -19,6 +19,10 @@ class Files:
     def _class(self, name: str):
         return getattr(self._jvm, name)
 
+    def uri(self, path: str) -> str:
+        """The full URI of a path, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))

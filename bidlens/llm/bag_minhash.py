@@ -1,52 +1,17 @@
-"""Bags of word shingles, their BagMinHash signatures (Ertl, 2018) and their exact overlap.
+"""BagMinHash signatures (Ertl, 2018) of bags of shingles, and the exact overlap that they estimate.
 
 The weighted Jaccard similarity of two bags is the sum of each shingle's smaller count over the sum of
 its larger count. Two signatures agree in any one slot with exactly that probability.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 
 from bidlens.llm.arrays import GOLDEN, bounds_of, equal_runs, mix, ranges
-from bidlens.llm.words import split_words
-
-# Shingles are compared by a hash of this many bits. The rest of a 64-bit sort key numbers the texts.
-_SHINGLE_BITS = 48
+from bidlens.llm.shingles import SHINGLE_BITS, Bags
 
 _COLUMNS_PER_PRODUCT = 4096
 
 
-@dataclass(frozen=True)
-class Bags:
-    """The ``sizes`` of several bags, and for each distinct shingle of each its bag, hash and count."""
-
-    sizes: np.ndarray
-    bag_index: np.ndarray
-    shingles: np.ndarray
-    weights: np.ndarray
-
-
-def shingle_bags(texts: list[str], width: int) -> Bags:
-    """Count the runs of ``width`` words in each text. Fewer words make one shingle, and no words none."""
-    words = split_words(texts)
-    counts = np.bincount(words.text_index, minlength=len(texts))
-    sizes = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
-
-    # Zeros after each text complete the shingle of a short one.
-    bounds = bounds_of(counts + width - 1)
-    padded = np.zeros(bounds[-1] + width, np.uint64)
-    padded[ranges(bounds[:-1], counts)] = words.hashes()
-    rolled = np.zeros(bounds[-1], np.uint64)
-    for offset in range(width):
-        rolled = rolled * GOLDEN + padded[offset : offset + bounds[-1]]
-
-    hashes = mix(rolled[ranges(bounds[:-1], sizes)]) >> (64 - _SHINGLE_BITS)
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint64), sizes)
-    keys, weights = equal_runs(np.sort(owners << _SHINGLE_BITS | hashes))
-    return Bags(sizes, (keys >> _SHINGLE_BITS).astype(np.int64), keys & (2**_SHINGLE_BITS - 1), weights)
-
-
 def signatures(bags: Bags, length: int) -> np.ndarray:
     """A row of ``length`` values per bag: the time of the earliest point that falls in each slot.
 
@@ -62,7 +27,7 @@ def signatures(bags: Bags, length: int) -> np.ndarray:
     tier = ranges(0, tiers).astype(np.uint64)
     below = np.uint64(1) << tier >> 1
     span, owned = np.maximum(below, 1), np.repeat(bags.weights, tiers).astype(np.uint64) - below
-    seed = mix(np.repeat(bags.shingles, tiers) | tier << _SHINGLE_BITS)
+    seed = mix(np.repeat(bags.shingles, tiers) | tier << SHINGLE_BITS)
     bag, clock = np.repeat(bags.bag_index, tiers), np.zeros(len(seed))
 
     earliest = np.full((len(bags.sizes), length), np.inf)

@@ -103,8 +103,8 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return let(F.split(text, "\n"), join_others)
 
 
-def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun()) -> DataFrame:
-    """Delete from each ``text`` the lines of every long run that occurred before, and add ``n_lines_removed``.
+def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun(), count_as: str = "n_lines_removed") -> DataFrame:
+    """Delete from each ``text`` the lines of every long run that occurred before, and count them in a new column.
 
     "Before" means under a smaller ``doc_id`` or higher up in the same text, so the first copy of every
     line stays. Lines are compared without their padding. Blank lines neither break a run nor are deleted.
@@ -115,4 +115,4 @@ def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun()) -> DataFr
     numbers = found["line_numbers"]
     text = F.when(numbers.isNull(), F.col("text")).otherwise(_without_lines(text_of(), numbers))
     removed = F.zeroifnull(F.array_size(numbers)).cast("long")
-    return joined.withColumns({"text": text, "n_lines_removed": removed}).drop(found)
+    return joined.withColumns({"text": text, count_as: removed}).drop(found)

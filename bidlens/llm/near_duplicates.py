@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.llm.arrays import bounds_of, hash_runs
-from bidlens.llm.bag_minhash import shingle_bags, signatures, similarities
+from bidlens.llm.bag_minhash import signatures, similarities
 from bidlens.llm.batches import list_array, struct_array, text_function
+from bidlens.llm.shingles import shingle_bags
 from bidlens.llm.tables import join_findings, stored, text_of, unused_name
 from bidlens.scaling.graph import connected_components
 from bidlens.scaling.joins import attach, broadcast_if_small

@@ -1,14 +1,21 @@
 """The operators with their production settings, as functions of a session and a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.llm.decontamination import find_contamination
 from bidlens.llm.line_dedup import drop_repeated_runs
+from bidlens.llm.main_text import extract_main_text
 from bidlens.llm.merge_dropout import encode_pieces
 from bidlens.llm.near_duplicates import duplicate_classes
+from bidlens.llm.personal_data import find_personal_data
+from bidlens.llm.span_kinds import KINDS
 from bidlens.llm.token_counts import count_tokens
+from bidlens.llm.toxicity import ToxicityModel, score_toxicity
+from bidlens.llm.toxicity_training import fit_toxicity_model, with_labels
 from bidlens.llm.vocabulary import load_vocabulary
+from bidlens.llm.warc import WebArchive
+from bidlens.sources.scratch import scratch_folder
 from bidlens.sources.tables import table_path
 
 
@@ -42,3 +49,57 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the long runs of lines that occurred before."""
     return drop_repeated_runs(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines_removed")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the checkpoint folder, and describe each record as it is read back."""
+    archive = WebArchive(spark, scratch_folder(spark, "archive"))
+    archive.write(read_table(spark, data_dir, "pages"))
+    records = archive.read_records(archive.index())
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each page, and its length."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the number of certain spans by kind, a digest of those spans, and all spans as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[count(kind.name) for kind in KINDS if kind.certain],
+        F.sha2(listed(F.filter("spans", lambda span: span.is_certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model fitted on the labelled documents, but for the fifth of them that is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity_model(with_labels(read_table(spark, data_dir, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and predicted label, and whether its own label was held out."""
+    return score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_matches",
+        "n_misspelled",
+        "n_quoted",
+    )

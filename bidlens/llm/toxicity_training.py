@@ -1,8 +1,8 @@
 """Learn a toxicity lexicon and its scoring weights from labelled texts.
 
 1. Spark counts every word and stem over all labelled texts and ranks them by their tie to the toxic ones.
-2. Greedy covering picks from the best the few that explain the toxic texts. That leaves out words which
-   merely occur in one much-copied toxic text.
+2. Greedy covering picks from the best the few that explain the toxic texts. Near copies count once, which
+   leaves out words that merely occur in one much-copied toxic text.
 3. Words of clean texts that the automaton would take for misspellings join the lexicon as harmless.
 4. A logistic regression fits the weights of the evidence.
 
@@ -93,7 +93,7 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
 
 
 def _occurrences(sample: DataFrame, candidates: list[Term]) -> pa.Table:
-    """For each sampled text its label, its ``n_words`` and how often it has each candidate that it has."""
+    """For each sampled text its label, ``n_words``, counts of candidates and a ``family`` that near copies share."""
     numbers = {(term.spelling, term.is_stem): number for number, term in enumerate(candidates)}
 
     def count(texts: list[str]) -> pa.Array:
@@ -108,8 +108,11 @@ def _occurrences(sample: DataFrame, candidates: list[Term]) -> pa.Table:
         return pa.array(rows, pa.struct({"n_words": pa.int32(), "term": integers, "times": integers}))
 
     counter = text_function(count, "n_words int, term array<int>, times array<int>")
-    counted = sample.select("toxic", counter(F.array_join(words_in(F.col("text")), " ")).alias("found"))
-    return counted.select("toxic", "found.*").toArrow()
+    least_hashes = F.slice(F.sort_array(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))), 1, 3)
+    counted = sample.select("toxic", words_in(F.col("text")).alias("words")).select(
+        "toxic", F.xxhash64(least_hashes).alias("family"), counter(F.array_join("words", " ")).alias("found")
+    )
+    return counted.select("toxic", "family", "found.*").toArrow()
 
 
 def _cover(occurrences: pa.Table, candidates: list[Term]) -> list[Term]:
@@ -118,12 +121,14 @@ def _cover(occurrences: pa.Table, candidates: list[Term]) -> list[Term]:
     text, term = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
     enough = np.maximum(ENOUGH_MATCHES, ENOUGH_PER_WORD * occurrences["n_words"].to_numpy())
     share, is_toxic = 1 - np.exp(-times.flatten().to_numpy() / enough[text]), occurrences["toxic"].to_numpy()
-    least_gain = max(MIN_GAIN, MIN_GAIN_SHARE * is_toxic.sum())
+    _, family, copies = np.unique(occurrences["family"].to_numpy(), return_inverse=True, return_counts=True)
+    worth = np.where(is_toxic, 1, -1) / copies[family]
+    least_gain = max(MIN_GAIN, MIN_GAIN_SHARE * worth[is_toxic].sum())
 
     chosen, is_open, unexplained = [], np.ones(len(candidates), bool), np.ones(len(enough))
     while is_open.any():
         explained = share * unexplained[text]
-        gains = np.bincount(term, np.where(is_toxic[text], explained, -explained), len(candidates)).round(6) * is_open
+        gains = np.bincount(term, explained * worth[text], len(candidates)).round(6) * is_open
         best = int(gains.argmax())
         if gains[best] <= least_gain:
             break

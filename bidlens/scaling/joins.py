@@ -12,10 +12,14 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 COPIES_PER_RUN = 10_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size. For a stored table that is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a table for broadcast if its files are small; a larger one is left to a shuffle join."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= max_bytes else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= max_bytes else lookup
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,11 +47,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def repeat_rows(counted: DataFrame, spread_by: Sequence[str], run_length: int = COPIES_PER_RUN) -> DataFrame:
     """Repeat each row ``copies`` times, replacing that column by ``copy``, which counts from 1.
 
-    The copies are dealt out to tasks in runs, so a row with millions of them is not expanded in one place.
+    A row with more than ``run_length`` copies is dealt out to tasks in runs, so that millions of copies are
+    not made in one place. Other rows are not shuffled.
     """
-    runs = counted.selectExpr("*", f"explode(sequence(1L, copies, {run_length})) AS _first")
+    few = counted.where(f"copies <= {run_length}").withColumn("_first", F.lit(1).cast("long"))
+    many = counted.where(f"copies > {run_length}")
+    runs = many.selectExpr("*", f"explode(sequence(1L, copies, {run_length})) AS _first")
     return (
-        runs.hint("rebalance", *spread_by, "_first")
+        few.union(runs.hint("rebalance", *spread_by, "_first"))
         .selectExpr("*", f"explode(sequence(_first, least(_first + {run_length - 1}, copies))) AS copy")
         .drop("_first", "copies")
     )

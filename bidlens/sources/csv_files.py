@@ -5,15 +5,15 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidlens.session import run_together
 from bidlens.sources import schemas
+from bidlens.sources.csv_records import read_csv_records
 from bidlens.sources.files import Files
 from bidlens.sources.tables import BidTables
 
-# RFC 4180: quotes are doubled, backslashes are plain text, and a quoted value may span lines.
+# The options with which Spark writes RFC 4180: quotes are doubled, and backslashes and spaces are plain text.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -23,8 +23,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-MAX_LOOKUP_ROWS = 100_000
+# Settings files are read into memory. This is the default for the most rows that one may have.
+MAX_SETTINGS_ROWS = 100_000
 
 
 class TableSink(Protocol):
@@ -34,25 +34,9 @@ class TableSink(Protocol):
         """Create the table, or replace it if it exists."""
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large enough to be divided among tasks, and no value spans lines.
-
-    A file with such values must be read by one task, so a large export of free text belongs in a
-    folder of part files.
-    """
-    lines = spark.read.text(path)
-    is_large = not lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
-    return is_large and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def _read(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    options = {**CSV_DIALECT, "multiLine": not _should_split(spark, path), "inferSchema": infer_types}
-    return spark.read.options(**options, mode="FAILFAST").csv(path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns of a CSV by their header names, in any order and any case."""
-    return schemas.conform(_read(spark, path), schema, path)
+    return schemas.conform(read_csv_records(spark, path), schema, path)
 
 
 def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -70,12 +54,11 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
 def ingest_csv_dir(spark: SparkSession, folder: str, sink: TableSink) -> list[str]:
     """Load every CSV export in a folder into a table of its own, and return the tables' names.
 
-    Types are inferred from the content, which reads a code such as "007" as the number 7. To feed
-    exports to the jobs with their codes intact, use ``csv_tables``.
+    Types are inferred from the content. To feed exports to the jobs in their declared types, use ``csv_tables``.
     """
 
     def load(table: str, path: str) -> None:
-        sink.replace_table(table, _read(spark, path, infer_types=True))
+        sink.replace_table(table, read_csv_records(spark, path, infer_types=True))
 
     exports = find_exports(spark, folder)
     run_together(spark, [partial(load, table, path) for table, path in exports.items()])
@@ -110,29 +93,31 @@ def read_incentive_caps(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, StructType(bands))
 
 
-def _settings_rows(spark: SparkSession, path: str, schema: StructType) -> list[Row]:
-    rows = read_csv(spark, path, schema).take(MAX_LOOKUP_ROWS + 1)
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{path} has more than {MAX_LOOKUP_ROWS} rows, too many for a settings file")
+def _settings_rows(spark: SparkSession, path: str, schema: StructType, max_rows: int) -> list[Row]:
+    rows = read_csv(spark, path, schema).take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise ValueError(f"{path} has more than {max_rows} rows; if it is a settings file, raise max_rows")
     if any(value is None for row in rows for value in row):
         raise ValueError(f"{path} has an empty value")
     return rows
 
 
-def read_rollout_digits(spark: SparkSession, path: str) -> tuple[int, ...]:
-    """The switched-on digits in a file with the columns ``digit`` and ``on``."""
-    rows = _settings_rows(spark, path, schemas.ROLLOUT_SCHEMA)
+def read_rollout_digits(spark: SparkSession, path: str, max_rows: int = MAX_SETTINGS_ROWS) -> tuple[int, ...]:
+    """The switched-on digits in a file of up to ``max_rows`` with the columns ``digit`` and ``on``."""
+    rows = _settings_rows(spark, path, schemas.ROLLOUT_SCHEMA, max_rows)
     return tuple(sorted({row.digit for row in rows if row.on}))
 
 
-def read_surcharge_breaks(spark: SparkSession, path: str) -> dict[str, dict[float, float]]:
-    """Each surcharge type's incentive per break, from a file with ``type``, ``breaks`` and ``incentive``."""
+def read_surcharge_breaks(
+    spark: SparkSession, path: str, max_rows: int = MAX_SETTINGS_ROWS
+) -> dict[str, dict[float, float]]:
+    """Each surcharge type's incentive per break, from up to ``max_rows`` of ``type``, ``breaks`` and ``incentive``."""
     breaks = defaultdict(dict)
-    for row in _settings_rows(spark, path, schemas.SURCHARGE_BREAKS_SCHEMA):
+    for row in _settings_rows(spark, path, schemas.SURCHARGE_BREAKS_SCHEMA, max_rows):
         breaks[row.type][row.breaks] = row.incentive
     return dict(breaks)
 
 
-def read_feature_types(spark: SparkSession, path: str) -> dict[str, str]:
-    """The type that the model declares for each feature, from a file with ``feature`` and ``type``."""
-    return {row.feature: row.type for row in _settings_rows(spark, path, schemas.FEATURE_TYPES_SCHEMA)}
+def read_feature_types(spark: SparkSession, path: str, max_rows: int = MAX_SETTINGS_ROWS) -> dict[str, str]:
+    """The type that the model declares for each feature, from up to ``max_rows`` of ``feature`` and ``type``."""
+    return {row.feature: row.type for row in _settings_rows(spark, path, schemas.FEATURE_TYPES_SCHEMA, max_rows)}

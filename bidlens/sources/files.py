@@ -27,6 +27,14 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether a single file is there."""
+        return self._system.isFile(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
@@ -38,11 +46,15 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, path: str, text: str) -> None:
+        """``publish`` a small UTF-8 file."""
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. An existing file is an error."""
         target = self._path(path)
         draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{path} was written by another job")
 

@@ -1,29 +1,65 @@
 """How the library reads and writes Parquet."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from bidlens.scaling.joins import stack
 from bidlens.sources.files import Files
-from bidlens.sources.schemas import require_columns
+from bidlens.sources.schemas import present_schema, require_columns
+
+# Per type, a value beyond any real one, as SQL.
+_OUT_OF_RANGE = {
+    "string": "'\U0010ffff'",
+    "int": f"{2**31 - 1}",
+    "bigint": f"{2**63 - 1}L",
+    "double": "1.7E308D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999998'",
+}
+
+
+def _suspect_files(spark: SparkSession, folder: str, schema: StructType) -> Iterator[str]:
+    """The files of a folder that may lack a declared column, found on the executors.
+
+    A column that a file lacks is read as its default, and here that is a value out of range. The search
+    for such values ends at the footer of a sound file, whose statistics rule them out. Spark has no such
+    shortcut for zone-less times, so those columns are searched on their own.
+    """
+    in_paths = spark.read.schema("_ int").parquet(folder).columns
+    fields = [field for field in schema if field.name not in in_paths]
+    marks = {field.name: _OUT_OF_RANGE[field.dataType.simpleString()] for field in fields}
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": marks[field.name]}) for field in fields]
+    rows = spark.read.schema(StructType(marked)).parquet(folder)
+
+    times = [name for name, kind in rows.dtypes if name in marks and kind == "timestamp_ntz"]
+    searches = filter(None, [[name for name in marks if name not in times], times])
+    found = (rows.where(" OR ".join(f"`{name}` = {marks[name]}" for name in names)) for names in searches)
+    paths = stack(part.select("_metadata.file_path") for part in found).distinct()
+    return (row.file_path for row in paths.toLocalIterator())
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, failing at once on a missing path or column.
+    """Read Parquet with a declared schema, failing at once on a missing path, or a column missing from any file.
 
-    Spark would fill a missing column with nulls, so the declared names are checked against a footer.
+    Spark would fill such a column with nulls. An optional column that no file has is left out.
     """
+    files = Files(spark, path)
+    if files.is_file(path):
+        schema = present_schema(files.parquet_columns(files.uri(path)), schema, path)
+    else:
+        schema = present_schema(spark.read.parquet(path, mergeSchema=True).columns, schema, path)
+        for file in _suspect_files(spark, path, schema):
+            require_columns(files.parquet_columns(file), schema.names, file)
     rows = spark.read.schema(schema).parquet(path)
-    files = rows.inputFiles()
-    if files:
-        require_columns(Files(spark, path).parquet_columns(files[0]), schema.names, path)
     # Spark moves partition columns to the end.
     return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write compressed Parquet to a path that must not exist yet.
 
     Amounts and ratios rarely repeat. A dictionary of them doubles the time to write and saves no space.
     """
     plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
-    rows.write.options(**plain).parquet(path, compression="zstd")
+    rows.write.options(**plain).parquet(path, partitionBy=partition_by, compression="zstd")

@@ -136,6 +136,9 @@ SCHEMAS = {
     ),
 }
 
+# Columns of the bid table that a source may lack altogether.
+OPTIONAL_COLUMNS = ("requestreason", "bid_note")
+
 # Small settings files that the pricing team maintains as CSV.
 ROLLOUT_SCHEMA = _schema(digit=_INT, on=T.BooleanType())
 SURCHARGE_BREAKS_SCHEMA = _schema(type=_TEXT, breaks=_NUMBER, incentive=_NUMBER)
@@ -150,9 +153,16 @@ def require_columns(present: Iterable[str], needed: Iterable[str], table: str) -
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")
 
 
+def present_schema(present: Iterable[str], schema: T.StructType, table: str) -> T.StructType:
+    """A declared schema without the optional columns that are absent. Any other absent column is an error."""
+    known = {name.lower() for name in present}
+    require_columns(known, [name for name in schema.names if name not in OPTIONAL_COLUMNS], table)
+    return T.StructType([field for field in schema if field.name in known])
+
+
 def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
-    """Keep exactly the declared columns, under their declared names and types."""
-    require_columns(rows.columns, schema.names, table)
+    """Keep exactly the columns of the ``present_schema``, under their declared names and types."""
+    schema = present_schema(rows.columns, schema, table)
     found = {name.lower(): kind for name, kind in rows.dtypes}
 
     def declared(name: str, kind: str) -> str:

@@ -1,6 +1,6 @@
 """The source tables as one bundle, whatever they are read from."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bidlens.scaling.joins import attach
 from bidlens.sources.parquet import read_parquet
 from bidlens.sources.schemas import BID, SCHEMAS, require_columns
+from bidlens.sources.scratch import materialize
 
 # A table with a bid number column, several bid numbers, or one.
 BidList = DataFrame | Iterable[str] | str
@@ -52,12 +53,12 @@ class BidTables:
         """The same bundle with some tables taken from elsewhere, such as a lookup from a CSV file."""
         return BidTables(self.spark, lambda name: tables[name] if name in tables else self[name])
 
-    def for_bids(self, bids: BidList | None) -> "BidTables":
+    def for_bids(self, bids: BidList | None, column: str = BID) -> "BidTables":
         """The same bundle with only the rows of the listed bids. None keeps all; lookups stay whole."""
         if bids is None:
             return self
-        keep = _bid_filter(self.spark, bids)
-        return BidTables(self.spark, lambda name: keep(self[name]) if BID in self[name].columns else self[name])
+        keep = _bid_filter(self.spark, bids, column)
+        return BidTables(self.spark, lambda name: keep(self[name]) if column in self[name].columns else self[name])
 
     def without_nan(self) -> "BidTables":
         """The same bundle with NaN read as null, for sources that write a missing number as NaN."""
@@ -85,14 +86,28 @@ def bid_table(spark: SparkSession, bids: BidList) -> DataFrame:
     return _listed(spark, bids).distinct()
 
 
-def _bid_filter(spark: SparkSession, bids: BidList) -> Callable[[DataFrame], DataFrame]:
+def each_bid(spark: SparkSession, bids: BidList) -> Iterator[str]:
+    """The distinct numbers of a bid list in order. Those of a table are fetched a partition at a time."""
+    if isinstance(bids, DataFrame):
+        return (row[BID] for row in bid_table(spark, bids).orderBy(BID).toLocalIterator())
+    return iter(_bid_numbers(bids))
+
+
+def freeze_bid_list(spark: SparkSession, bids: BidList) -> BidList:
+    """Evaluate a bid list once, so that every table is cut by the same list even if its source moves on."""
+    if isinstance(bids, DataFrame):
+        return materialize(bid_table(spark, bids), "bid-list")
+    return _bid_numbers(bids)
+
+
+def _bid_filter(spark: SparkSession, bids: BidList, column: str) -> Callable[[DataFrame], DataFrame]:
     if not isinstance(bids, DataFrame):
         bids = _bid_numbers(bids)
         if len(bids) <= MAX_PUSHED_BIDS:
-            is_listed = F.col(BID).isin(bids)
+            is_listed = F.col(column).isin(bids)
             return lambda rows: rows.where(is_listed)
-    listed = _listed(spark, bids)
-    return lambda rows: attach(rows, listed, [BID], "left_semi")
+    listed = _listed(spark, bids).toDF(column)
+    return lambda rows: attach(rows, listed, [column], "left_semi")
 
 
 def table_path(folder: str, table: str) -> str:

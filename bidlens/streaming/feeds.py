@@ -25,7 +25,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     """
     folder = table_path(data_dir, table)
     rows = read_parquet(spark, folder, SCHEMAS[table])
-    files = len(rows.inputFiles())
+    files = len(rows._jdf.inputFiles())
     if files < max(batches, 2):
         folder = scratch_folder(spark, f"replay-{table}")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)

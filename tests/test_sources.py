@@ -1,21 +1,28 @@
 import csv
 import math
+import random
+from datetime import date, datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from bidlens.plans.etl import run_etl
+from bidlens.plans.features import MASTER
 from bidlens.quality.completeness import column_fill
-from bidlens.queries.extract import prepare_service_lines
+from bidlens.queries.extract import prepare_bid_headers, prepare_service_lines
+from bidlens.queries.features import master_table, master_table_with_zones
 from bidlens.queries.incentives import publish_incentives
 from bidlens.session import temporary_settings
 from bidlens.sources import csv_files
-from bidlens.sources.schemas import BID, GROUP, SchemaError
+from bidlens.sources.csv_records import read_csv_records
+from bidlens.sources.schemas import BID, GROUP, SCHEMAS, SchemaError
 from bidlens.sources.scratch import scratch_folder
 from bidlens.sources.store import Warehouse
 from bidlens.sources.tables import MAX_PUSHED_BIDS, parquet_tables
-from tests.support import assert_rows, bundle, frame, table
+from tests.support import answer, assert_rows, bundle, frame, table
 
 
 def write_csv(path, *rows):
@@ -34,6 +41,46 @@ def test_a_missing_table_or_column_fails_at_once(spark, tmp_path):
         source["bids"]
 
 
+def linked_copy(data_dir, folder, without):
+    """A source folder with all the tables of another but one."""
+    for name in set(SCHEMAS) - {without}:
+        (folder / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("broken", [0, 1, 2])
+def test_a_column_missing_from_any_part_file_fails(spark, tables, small_dir, tmp_path, broken):
+    folder, rows = tmp_path / "zone_weights.parquet", tables.zone_weights.toArrow()
+    folder.mkdir()
+    for part in range(3):
+        pq.write_table(rows.drop_columns(["pkgbol"] * (part == broken)), folder / f"part-{part}.parquet")
+    with pytest.raises(SchemaError, match=f"part-{broken}.parquet lacks the columns pkgbol"):
+        master_table_with_zones(spark, linked_copy(small_dir, tmp_path, "zone_weights"))
+
+
+@pytest.mark.parametrize("missing", ["response_id", "svc_grp_nr", "scored_at"])
+def test_the_file_check_knows_every_type_and_trusts_extreme_values(spark, tmp_path, missing):
+    rows = table(spark, "model_responses", [answer(2**63 - 1, 1.7e308, group="\U0010ffff"), answer(1, 0.5)])
+    rows.write.parquet(f"{tmp_path}/model_responses.parquet")
+    assert_rows(parquet_tables(spark, str(tmp_path)).model_responses, rows)
+    rows.where("response_id = 1").drop(missing).write.parquet(f"{tmp_path}/model_responses.parquet", mode="append")
+    with pytest.raises(SchemaError, match=missing):
+        parquet_tables(spark, str(tmp_path))["model_responses"]
+
+
+def test_bids_without_reason_and_note_are_retention_bids(spark, tables, small_dir, tmp_path):
+    tables.bids.drop("requestreason", "bid_note").write.parquet(f"{tmp_path}/bids.parquet")
+    folder = linked_copy(small_dir, tmp_path, "bids")
+    stored = run_etl(spark, folder, f"{tmp_path}/out", stop_after="features").stores["features"].read(MASTER)
+    assert_rows(prepare_bid_headers(spark, folder).select("request_reason_descr").distinct(), [("RETENTION",)])
+    for master in (master_table(spark, folder), stored):
+        assert_rows(master.select("bid_request_reason_descr").dropna().distinct(), [("RETENTION",)])
+
+    required = SCHEMAS["bids"].names[:-2]
+    write_csv(tmp_path / "bids.csv", required, ("B1", "P", "", "", "", 1))
+    assert csv_files.csv_tables(spark, folder).bids.columns == required
+
+
 def test_a_table_may_be_a_partitioned_folder(spark, tmp_path):
     rows = table(spark, "shippers", [("B1", "A", 1, 10), ("B2", "B", 2, 20)])
     rows.write.partitionBy("reg_nr").parquet(str(tmp_path / "shippers.parquet"))
@@ -87,15 +134,42 @@ def test_a_csv_folder_is_loaded_whole_and_replaces_older_tables(spark, tmp_path)
         csv_files.ingest_csv_dir(spark, str(folder), warehouse)
 
 
-@pytest.mark.parametrize(("last_note", "is_split"), [('a "quoted", note', True), ("two\nlines", False)])
-def test_a_large_csv_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, last_note, is_split):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1024)
-    rows = [(f"B{number}", "plain") for number in range(500)] + [("B500", last_note)]
-    write_csv(tmp_path / "ceiling_services.csv", (BID, GROUP), *rows)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        read = csv_files.csv_tables(spark, str(tmp_path)).ceiling_services
-        assert (read.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_rows(read, rows)
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_one_file_with_line_breaks_in_values_gives_the_same_rows_however_it_is_split(spark, tmp_path, split_bytes):
+    draw = random.Random(1)
+    notes = ["".join(draw.choices('"",\n\r é\\', k=draw.randint(1, 12))) for _ in range(200)]
+    rows = list(enumerate([*notes, "a long value\n" * 100, *["plain"] * 100, "id,note"]))
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = read_csv_records(spark, str(tmp_path / "notes.csv"), infer_types=True)
+        assert (read.select(F.spark_partition_id()).distinct().count() > 2) == (split_bytes == "300")
+    assert_rows(read, rows)
+
+
+@pytest.mark.parametrize("split_bytes", ["4", "128m"])
+def test_values_of_spaces_and_mixed_line_endings(spark, tmp_path, split_bytes):
+    (tmp_path / "odd.csv").write_bytes(b'name\r\na\n  \nb\r\n \r\n\n""\nname')
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = read_csv_records(spark, str(tmp_path / "odd.csv"))
+    assert_rows(read, [("a",), ("  ",), ("b",), (" ",), ("",), ("name",)])
+
+
+def test_types_are_inferred_without_losing_codes(spark, tmp_path):
+    first = (1, 2**40, 1, "true", "2024-01-02", "2024-01-02", "007", "")
+    second = ("", 1, "1.0E-4", "FALSE", "", "2024-01-02 03:04:05", 7, "")
+    path = write_csv(tmp_path / "t.csv", "abcdefgh", first, second)
+    read = read_csv_records(spark, path, infer_types=True)
+    assert [kind for _, kind in read.dtypes] == "int bigint double boolean date timestamp_ntz string string".split()
+    assert read.where("a = 1").first() == (1, 2**40, 1.0, True, date(2024, 1, 2), datetime(2024, 1, 2), "007", None)
+
+
+@pytest.mark.parametrize("record", ["1", "1,2,3", '1,"open', '1,5" disk\n2,3" disk'])
+def test_a_malformed_record_fails(spark, tmp_path, record):
+    # The broken records are made up for the test.
+    (tmp_path / "t.csv").write_text(f"a,b\n{record}\n")
+    with pytest.raises(Exception, match="malformed record"):
+        read_csv_records(spark, str(tmp_path / "t.csv")).collect()
 
 
 def test_exports_read_with_declared_schemas_keep_leading_zeros(spark, tmp_path):

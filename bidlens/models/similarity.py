@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.labels import is_open, is_won
 from bidlens.functions.numbers import sum_where
 from bidlens.operators.catalog import drop_unreliable_products, group_list_revenue, modelled_groups
-from bidlens.scaling.neighbours import nearest_neighbours
+from bidlens.scaling.neighbours import Slack, nearest_neighbours
 from bidlens.session import run_together
 from bidlens.sources.schemas import BID, STATUS
 from bidlens.sources.scratch import materialize
@@ -18,18 +18,21 @@ from bidlens.sources.store import TableStore
 
 CENTRES = "centres"
 
-# Each product is an axis of the mix, so their number must stay modest.
+# Each product is an axis of the mix. This is the default for the most that a lookup may have.
 MAX_PRODUCTS = 200
 
 # A tenfold difference in revenue counts as much as a quarter of the revenue in one product.
 SIZE_WEIGHT = 0.25
 
+# A comparator need not be the very nearest, and allowing this much saves most of the search.
+COMPARATOR_SLACK = Slack(factor=1.2, margin=0.01)
 
-def modelled_products(lookup: DataFrame) -> list[str]:
-    """The names of the products that the pricing model covers, in alphabetical order."""
-    rows = drop_unreliable_products(lookup).select("product").dropna().distinct().take(MAX_PRODUCTS + 1)
-    if len(rows) > MAX_PRODUCTS:
-        raise ValueError(f"the lookup has more than {MAX_PRODUCTS} products")
+
+def modelled_products(lookup: DataFrame, max_products: int = MAX_PRODUCTS) -> list[str]:
+    """The names of the up to ``max_products`` products that the pricing model covers, in alphabetical order."""
+    rows = drop_unreliable_products(lookup).select("product").dropna().distinct().take(max_products + 1)
+    if len(rows) > max_products:
+        raise ValueError(f"the lookup has more than {max_products} products; if that is right, raise max_products")
     return sorted(row.product for row in rows)
 
 
@@ -41,14 +44,21 @@ def product_mix(groups: DataFrame, lookup: DataFrame, products: list[str]) -> Da
     return earning.groupBy(BID).agg(revenue.alias("revenue"), F.array(*shares).cast("array<double>").alias("shares"))
 
 
-def comparable_wins(bids: DataFrame, groups: DataFrame, lookup: DataFrame, count: int = 5) -> DataFrame:
+def comparable_wins(
+    bids: DataFrame,
+    groups: DataFrame,
+    lookup: DataFrame,
+    count: int = 5,
+    slack: Slack = COMPARATOR_SLACK,
+    max_products: int = MAX_PRODUCTS,
+) -> DataFrame:
     """For each open proposal, the won bids nearest to it in product mix and size, as price comparators."""
     vector = F.array_append("shares", SIZE_WEIGHT * F.log10("revenue"))
     relevant = bids.where(is_open(STATUS) | is_won(STATUS))
-    described = product_mix(groups, lookup, modelled_products(lookup)).join(relevant, BID)
+    described = product_mix(groups, lookup, modelled_products(lookup, max_products)).join(relevant, BID)
     described = materialize(described.select(F.col(BID).alias("id"), vector.alias("vector"), STATUS), "bid-vectors")
     proposals, wins = (described.where(test(STATUS)).drop(STATUS) for test in (is_open, is_won))
-    nearest = nearest_neighbours(proposals, wins, count)
+    nearest = nearest_neighbours(proposals, wins, count, slack=slack)
     return nearest.selectExpr(f"id AS {BID}", "position", "neighbour AS won_bid_nr", "distance")
 
 
@@ -64,10 +74,15 @@ def _assign_segments(mixes: DataFrame, segments: int, restarts: int) -> DataFram
 
 
 def segment_bids(
-    groups: DataFrame, lookup: DataFrame, store: TableStore, segments: int = 8, restarts: int = 3
+    groups: DataFrame,
+    lookup: DataFrame,
+    store: TableStore,
+    segments: int = 8,
+    restarts: int = 3,
+    max_products: int = MAX_PRODUCTS,
 ) -> DataFrame:
     """Cluster bids by product mix, store the segments' centres, and give each bid its distance to its own."""
-    products = modelled_products(lookup)
+    products = modelled_products(lookup, max_products)
     mixes = materialize(product_mix(groups, lookup, products), "product-mix")
     assigned = _assign_segments(mixes, segments, restarts)
     means = [F.expr(f"avg(shares[{axis}])") for axis in range(len(products))]

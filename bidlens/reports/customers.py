@@ -9,9 +9,10 @@ from bidlens.functions.dates import elapsed_days, parse_date
 from bidlens.functions.labels import ends_in, is_decided, is_lost, is_won
 from bidlens.functions.numbers import below, flag, present
 from bidlens.rules import ROLLOUT_DIGITS
-from bidlens.scaling.graph import hub_anchors, hub_components, nearest_sources
+from bidlens.scaling.graph import hub_anchors, hub_components
 from bidlens.scaling.joins import attach, stack
 from bidlens.scaling.ordering import max_before, sum_before, with_running
+from bidlens.scaling.paths import nearest_sources
 from bidlens.sources.schemas import ACCOUNT, BID, STATUS
 from bidlens.sources.scratch import materialize
 

@@ -1,20 +1,11 @@
-"""Graph searches as repeated joins. Each pass is written to scratch, so no lineage grows with the passes."""
+"""Connected components as repeated joins. Each pass is written to scratch, so no lineage grows with the passes."""
 
-from collections import defaultdict
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.scaling.joins import attach, stack
+from bidlens.scaling.joins import attach
 from bidlens.sources.scratch import materialize
 
-# A search takes one pass per hop. After so many, it checks whether only thin, long parts are left.
-HOPS_PER_CHECK = 10
-# The most links of a part that one task may search by itself.
-MAX_LINKS_PER_TASK = 100_000
-
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Store the edges between ``a`` and ``b`` without loops or repeats."""
@@ -76,67 +67,3 @@ def hub_components(links: DataFrame) -> DataFrame:
     """
     ties = attach(links.toDF("vertex", "hub"), hub_anchors(links), ["hub"], "inner")
     return connected_components(ties.select("vertex", "anchor"))
-
-
-def _next_level(links: DataFrame, levels: list[DataFrame], hops: int) -> DataFrame:
-    """The vertices one hop beyond the last level. The search goes through the hubs and forms no pairs."""
-    nearest = F.min("source").alias("source")
-    hubs = attach(links, levels[-1], ["vertex"], "inner").groupBy("hub").agg(nearest)
-    neighbours = attach(links, hubs, ["hub"], "inner").groupBy("vertex").agg(F.lit(hops).alias("hops"), nearest)
-    # A neighbour of the last level that was seen before can only be on the last two.
-    return neighbours.join(stack(levels[-2:]), "vertex", "left_anti")
-
-
-def _unexplored_parts(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The links that the search has yet to reach, by ``component``, with the ``source`` of those on the last level."""
-    ahead = materialize(attach(links, stack(levels[:-1]), ["vertex"], "left_anti"), "links")
-    places = hub_components(ahead).join(levels[-1].drop("hops"), "vertex", "left")
-    placed = materialize(attach(ahead, places, ["vertex"], "inner"), "parts")
-    sizes = placed.groupBy("component").agg(F.count("*").alias("links"), F.count("source").alias("entries"))
-    return attach(placed, sizes.where("entries > 0"), ["component"], "inner")
-
-
-def _search_in_tasks(parts: DataFrame, hops_so_far: int) -> DataFrame:
-    """Carry the search to its end within each of the given parts, one part per call."""
-
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, members = defaultdict(list), defaultdict(list)
-        for vertex, hub in zip(part.vertex, part.hub, strict=True):
-            hubs_of[vertex].append(hub)
-            members[hub].append(vertex)
-        # The queue stays ordered by hops and then by source, so the first to arrive anywhere is the best.
-        entries = part.dropna(subset="source").drop_duplicates("vertex").sort_values("source")
-        queue = [(entry.vertex, hops_so_far, entry.source) for entry in entries.itertuples()]
-        seen = set(entries.vertex)
-        for vertex, hops, source in queue:
-            unseen = {other for hub in hubs_of[vertex] for other in members.pop(hub, ())} - seen
-            seen |= unseen
-            queue.extend((other, hops + 1, source) for other in unseen)
-        return pd.DataFrame(queue[len(entries) :], columns=["vertex", "hops", "source"])
-
-    return parts.groupBy("component").applyInPandas(search, "vertex string, hops int, source string")
-
-
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``vertex`` that can reach a source, the fewest ``hops`` and the smallest ``source`` that near.
-
-    ``links`` pairs text vertices with hubs, and two vertices are one hop apart if they share a hub.
-    Well-connected vertices are reached in a few passes. What is left then is mostly long, thin chains,
-    which are finished within tasks; parts too large for that carry on pass by pass.
-    """
-    links = links.toDF("vertex", "hub")
-    shared = links.groupBy("hub").count().where("count > 1")
-    links = materialize(attach(links, shared, ["hub"], "left_semi"), "links")
-
-    start = sources.toDF("vertex").selectExpr("vertex", "0 AS hops", "vertex AS source")
-    levels, settled = [materialize(start, "level")], []
-    for hops in count(1):
-        levels.append(materialize(_next_level(links, levels, hops), "level"))
-        if levels[-1].isEmpty():
-            break
-        if hops % HOPS_PER_CHECK == 0:
-            parts, is_small = _unexplored_parts(links, levels), F.col("links") <= MAX_LINKS_PER_TASK
-            finished = _search_in_tasks(parts.where(is_small), hops)
-            settled.append(materialize(stack([*levels[:-1], finished]), "levels"))
-            links, levels = materialize(parts.where(~is_small).select("vertex", "hub"), "links"), levels[-1:]
-    return stack([*settled, *levels])

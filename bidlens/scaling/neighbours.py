@@ -1,14 +1,15 @@
-"""Exact nearest neighbours between two tables of vectors, without comparing all pairs.
+"""Nearest neighbours between two tables of vectors, without comparing all pairs.
 
-Space is cut into cells that hold equally many points, so a dense region gets small cells. A query
-searches its own cell first. The distance found there bounds its search, and it then visits only the
-other cells that reach within that distance.
+Space is cut into cells, and every cell that holds too many points is cut again, so a dense region gets
+small cells and none grows with the data. The cuts of each level are a table. A query searches its own
+cell first. The distance found there bounds its search, and it then visits only the other cells that reach
+within that distance.
 """
 
-import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,17 +17,29 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.scaling.joins import attach
 from bidlens.scaling.ordering import top_rows
 from bidlens.sources.scratch import materialize
 
-# The cuts are chosen on a sample, whose size these two bound.
-MAX_CELLS = 2**14
+# A cell is cut into at most so many at a time, on a sample of so many points for each.
+CELLS_PER_CUTTING = 1024
 SAMPLES_PER_CELL = 32
 
 QUERIES_PER_TASK = 50_000
 DISTANCES_PER_BLOCK = 2**21
 
 
+@dataclass(frozen=True)
+class Slack:
+    """A neighbour may be ``factor`` times as far as the true one at its position, plus ``margin``."""
+
+    factor: float = 1.0
+    margin: float = 0.0
+
+
+EXACT = Slack()
+
+
 @dataclass(frozen=True)
 class _Cut:
     """A division of space at a threshold on one axis. Each side is a further cut or a cell's number."""
@@ -37,17 +50,20 @@ class _Cut:
     above: "_Cut | int"
 
 
-def _cut_space(sample: np.ndarray, cells: range) -> _Cut | int:
-    """Share out the cell numbers by halving the sample along its widest axis, as evenly as ties allow."""
-    if len(cells) < 2 or len(sample) < 2 or not np.ptp(sample, axis=0).any():
-        return cells[0]
-    axis = int(np.argmax((sample - sample[0]).std(axis=0)))
-    values, rows_below = np.unique(np.sort(sample[:, axis]), return_index=True)
-    middle = 1 + int(np.argmin(np.abs(rows_below[1:] - len(sample) / 2)))
-    is_below = sample[:, axis] < values[middle]
-    split = min(max(round(len(cells) * is_below.mean()), 1), len(cells) - 1)
-    sides = _cut_space(sample[is_below], cells[:split]), _cut_space(sample[~is_below], cells[split:])
-    return _Cut(axis, float(values[middle]), *sides)
+def _cut_space(sample: np.ndarray, cells: range, least: int) -> _Cut | int:
+    """Share out the cell numbers by halving the sample along its widest axis, as evenly as ties allow.
+
+    Each side keeps at least ``least`` points, so that no cell is too small to bound a search.
+    """
+    for axis in np.argsort(-sample.std(axis=0)).tolist() if len(cells) > 1 else ():
+        values, rows_below = np.unique(np.sort(sample[:, axis]), return_index=True)
+        middle = int(np.argmin(np.abs(rows_below - len(sample) / 2)))
+        if least <= rows_below[middle] <= len(sample) - least:
+            is_below = sample[:, axis] < values[middle]
+            split = min(max(round(len(cells) * is_below.mean()), 1), len(cells) - 1)
+            below, above = (sample[is_below], cells[:split]), (sample[~is_below], cells[split:])
+            return _Cut(axis, float(values[middle]), _cut_space(*below, least), _cut_space(*above, least))
+    return cells[0]
 
 
 def _reached_cells(
@@ -69,15 +85,58 @@ def _reached_cells(
                 pending.append((side, rows[reached], side_gaps[reached]))
 
 
-def _route(rows: DataFrame, space: _Cut | int) -> DataFrame:
-    """Repeat each row for every ``cell`` that its ``vector`` and ``radius`` reach."""
+def _per_cell(
+    rows: DataFrame, residents: DataFrame, work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each cell's rows and its few residents. A cell with many rows is served by many tasks."""
+    lanes = rows.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("lanes"))
+    rows = attach(rows, lanes, ["cell"], "inner").withColumn("lane", F.expr("pmod(xxhash64(id), lanes)"))
+    residents = attach(residents, lanes, ["cell"], "inner").selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    rows, residents = (side.toDF(*side.columns).drop("lanes").groupBy("cell", "lane") for side in (rows, residents))
+    return rows.cogroup(residents).applyInPandas(work, schema)
+
+
+def _route(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move each row of a cell that was cut into every part that its ``vector`` and ``radius`` reach."""
+
+    def route(group: pd.DataFrame, cut: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop(columns="lane")
+        if group.empty or cut.empty:
+            return group
+        reached = _reached_cells(cloudpickle.loads(cut.space[0]), np.stack(group.vector), group.radius.values)
+        parts, members = zip(*((f"{cut.cell[0]}/{part}", rows) for part, rows in reached), strict=True)
+        return group.iloc[np.concatenate(members)].assign(cell=np.repeat(parts, list(map(len, members))))
+
+    return materialize(_per_cell(rows, cuts, route, rows.schema.toDDL()), "cells")
+
+
+def _cut_full_cells(points: DataFrame, cell_size: int, least: int, seed: int) -> DataFrame:
+    """For each cell with over twice ``cell_size`` points, the ``space`` of cuts that divides it."""
+
+    def cut(sample: pd.DataFrame) -> pd.DataFrame:
+        space = _cut_space(np.stack(sample.sort_values("id").vector), range(sample.parts[0]), least)
+        return pd.DataFrame([(sample.cell[0], cloudpickle.dumps(space))] if isinstance(space, _Cut) else [])
+
+    full = points.groupBy("cell").count().where(F.col("count") > 2 * cell_size)
+    parts = F.least(F.ceil(F.col("count") / cell_size), F.lit(CELLS_PER_CUTTING))
+    # With this many points some axis always has enough of them on both sides of a cut.
+    wanted = F.greatest(parts * SAMPLES_PER_CELL, 4 * least * (F.size("vector") + 1))
+    is_drawn = F.pmod(F.xxhash64(F.lit(seed), "id"), F.col("count")) < wanted
+    sample = attach(points, full, ["cell"], "inner").where(is_drawn).withColumn("parts", parts)
+    return materialize(sample.groupBy("cell").applyInPandas(cut, "cell string, space binary"), "cuts")
+
+
+def _in_one_cell(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("id", "vector", "'' AS cell", "0D AS radius")
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cells, members = zip(*_reached_cells(space, np.stack(batch.vector), batch.radius.values), strict=True)
-            yield batch.iloc[np.concatenate(members)].assign(cell=np.repeat(cells, list(map(len, members))))
 
-    return rows.mapInPandas(route, f"{rows.schema.toDDL()}, cell int")
+def divide_space(points: DataFrame, cell_size: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points with their ``cell``, of from ``least`` to twice ``cell_size`` points, and each level's cuts."""
+    points, levels = materialize(_in_one_cell(points), "points"), []
+    while not (cuts := _cut_full_cells(points, cell_size, least, seed=len(levels))).isEmpty():
+        points = _route(points, cuts)
+        levels.append(cuts)
+    return points, levels
 
 
 def _closest_in_cell(queries: pd.DataFrame, points: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
@@ -99,43 +158,32 @@ def _closest_in_cell(queries: pd.DataFrame, points: pd.DataFrame, count: int) ->
 
 
 def _search(visits: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """Find each visiting query's nearest points per cell. A cell with many visits is served by many tasks."""
-    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("lanes"))
-    lanes = F.broadcast(lanes)  # at most MAX_CELLS rows
-    visits = visits.join(lanes, "cell").selectExpr("cell", "pmod(xxhash64(id), lanes)", "id", "vector")
-    points = points.join(lanes, "cell").selectExpr("cell", "explode(sequence(0, lanes - 1))", "id", "vector")
-    visits, points = (side.toDF("cell", "lane", "id", "vector").groupBy("cell", "lane") for side in (visits, points))
+    """Find each visiting query's nearest points per cell."""
 
     def search(queries: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or residents.empty:
             return pd.DataFrame()
         return pd.concat(_closest_in_cell(queries, residents, count))
 
-    return visits.cogroup(points).applyInPandas(search, "id string, neighbour string, distance double")
+    return _per_cell(visits, points, search, "id string, neighbour string, distance double")
 
 
-def nearest_neighbours(queries: DataFrame, points: DataFrame, count: int, cell_size: int = 500) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, points: DataFrame, count: int, cell_size: int = 500, slack: Slack = EXACT
+) -> DataFrame:
     """For each query, its ``count`` nearest points as ``id``, ``neighbour``, ``distance`` and ``position``.
 
     Both tables have a unique text ``id`` and a ``vector`` of doubles. Equally near points may be
-    chosen either way.
+    chosen either way. Some ``slack`` lets a query skip the cells that could improve on its own only by that.
     """
     # No query can use more than ``count`` points with one and the same vector, and no cut could part them.
-    points = materialize(top_rows(points, ["vector"], ["id"], count).drop("position"), "points")
-    size = points.count()
-    cells = min(max(math.ceil(size / cell_size), 1), MAX_CELLS)
-    sample = points.sample(min(cells * SAMPLES_PER_CELL / max(size, 1), 1.0), seed=0).select("vector")
-    sample = np.array([row.vector for row in sample.take(2 * MAX_CELLS * SAMPLES_PER_CELL)])
-    space = _cut_space(sample, range(cells))
-
-    points = materialize(_route(points.withColumn("radius", F.lit(0.0)), space), "points")
-    at_home = materialize(_route(queries.withColumn("radius", F.lit(0.0)), space), "queries")
+    points, levels = divide_space(top_rows(points, ["vector"], ["id"], count), cell_size, count)
+    at_home = reduce(_route, levels, _in_one_cell(queries))
     found_at_home = materialize(_search(at_home, points, count), "neighbours")
 
-    bound = F.when(F.count("*") == count, F.max("distance")).otherwise(math.inf)
-    radii = found_at_home.groupBy("id").agg(bound.alias("radius"))
-    bounded = at_home.selectExpr("id", "vector", "cell AS home").join(radii, "id")
-    away = materialize(_route(bounded, space).where("cell != home"), "queries")
+    radii = found_at_home.groupBy("id").agg(((F.max("distance") - slack.margin) / slack.factor).alias("radius"))
+    bounded = at_home.selectExpr("id", "vector", "cell AS home", "'' AS cell").join(radii.where("radius > 0"), "id")
+    away = reduce(_route, levels, bounded).where("cell != home")
     found = found_at_home.unionByName(_search(away, points, count))
     return top_rows(found, ["id"], ["distance", "neighbour"], count)
 

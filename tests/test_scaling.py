@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bidlens.scaling import graph, neighbours, ordering, quantiles
+from bidlens.scaling import graph, neighbours, ordering, paths, quantiles
 from bidlens.scaling.joins import attach, broadcast_if_small, repeat_rows
 from bidlens.session import temporary_settings
 from tests.support import assert_rows, executed_plan, frame
@@ -111,21 +111,54 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(map(sorted, members.values())) == expected
 
 
-@pytest.mark.parametrize(("reach", "max_links"), [(3, 0), (100, 1000)])
-def test_the_nearest_source_wins_and_then_the_smallest(spark, monkeypatch, reach, max_links):
-    monkeypatch.setattr(graph, "HOPS_PER_CHECK", 2)
-    monkeypatch.setattr(graph, "MAX_LINKS_PER_TASK", max_links)
-    path = ["s2", *(f"v{step}" for step in range(1, 2 * reach)), "s1"]
-    links = [(vertex, f"hub{step + side}") for step, vertex in enumerate(path) for side in (0, 1)]
-    links = frame(spark, "vertex string, hub string", [*links, ("x", "apart"), ("y", "apart")])
-    reached = graph.nearest_sources(links, frame(spark, "vertex string", [("s1",), ("s2",), ("s3",)]))
-    expected = [(vertex, *min((step, "s2"), (2 * reach - step, "s1"))) for step, vertex in enumerate(path)]
-    assert_rows(reached, [*expected, ("s3", 0, "s3")])
+def nearest_by_brute_force(links, sources):
+    hubs_of, members = defaultdict(list), defaultdict(list)
+    for vertex, hub in links:
+        hubs_of[vertex].append(hub)
+        members[hub].append(vertex)
+    queue, seen = [(source, 0, source) for source in sorted(sources)], set(sources)
+    for vertex, hops, source in queue:
+        unseen = {other for hub in hubs_of[vertex] for other in members[hub]} - seen
+        seen |= unseen
+        queue.extend((other, hops + 1, source) for other in unseen)
+    return queue
+
+
+def assert_nearest_sources(spark, links, sources):
+    tables = frame(spark, "vertex string, hub string", links), frame(spark, "vertex string", zip(sources))
+    assert sorted(paths.nearest_sources(*tables).collect()) == sorted(nearest_by_brute_force(links, sources))
+
+
+@pytest.mark.parametrize("breadth_first_hops", [1, 100])
+def test_the_nearest_source_wins_and_then_the_smallest(spark, monkeypatch, breadth_first_hops):
+    monkeypatch.setattr(paths, "BREADTH_FIRST_HOPS", breadth_first_hops)
+    chance = random.Random(2)
+    links = {(f"v{chance.randrange(60)}", f"v{chance.randrange(40)}") for _ in range(120)}
+    assert_nearest_sources(spark, [*links, ("x", "apart"), ("y", "apart")], ["v1", "v2", "v3", "alone"])
+
+
+def test_a_chain_of_sixty_thousand_takes_few_passes(spark, monkeypatch):
+    passes, describe = [], paths._describe_nodes
+    monkeypatch.setattr(paths, "_describe_nodes", lambda arcs, seed: passes.append(seed) or describe(arcs, seed))
+    chain = ["s2", *(f"v{step}" for step in range(1, 60_000)), "s1"]
+    links = [(vertex, f"hub{step + side}") for step, vertex in enumerate(chain) for side in (0, 1)]
+    twigs = [(f"twig{step}", f"hub{step}") for step in range(0, 60_000, 7)]
+    assert_nearest_sources(spark.newSession(), links + twigs, ["s1", "s2"])
+    assert len(passes) <= 40
+
+
+def test_cells_stay_bounded_however_many_cuttings_it_takes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS_PER_CUTTING", 4)
+    points = spark.range(3000).selectExpr("string(id) AS id", "array(pow(0.99, id), double(id % 2)) AS vector")
+    placed, levels = neighbours.divide_space(points, cell_size=40, least=5)
+    sizes = [row["count"] for row in placed.groupBy("cell").count().collect()]
+    assert sum(sizes) == 3000 and 5 <= min(sizes) and max(sizes) <= 80 and 3 <= len(levels) <= 5
 
 
 @pytest.mark.parametrize("point_count", [3, 600])
 def test_nearest_neighbours_are_exact(spark, monkeypatch, point_count):
     monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 20)
+    monkeypatch.setattr(neighbours, "CELLS_PER_CUTTING", 6)
     monkeypatch.setattr(neighbours, "DISTANCES_PER_BLOCK", 64)
     chance = np.random.default_rng(0)
 

@@ -13,14 +13,15 @@ Nothing is ever deleted. A store takes one writer at a time.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidlens.scaling.joins import attach, stack
+from bidlens.scaling.joins import attach
 from bidlens.session import run_together
 from bidlens.sources.files import Files
 from bidlens.sources.parquet import write_parquet
@@ -28,13 +29,17 @@ from bidlens.sources.scratch import scratch_folder
 
 REPLACED_KEYS = "replaced_keys"
 
+# Patches of up to this size are folded together as they pile up. Larger ones wait for ``compact``.
+SMALL_LAYER_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Layer:
-    """One write. ``replaces`` names its table whose keys supersede the rows of earlier layers."""
+    """One write, of ``size`` bytes. ``replaces`` names its table whose keys supersede the rows of earlier layers."""
 
     folder: str
     replaces: str | None = None
+    size: int = 0
 
 
 @dataclass(frozen=True)
@@ -55,8 +60,8 @@ class Commit:
 class TableStore:
     """A folder of one or more named tables that change together.
 
-    Files are sorted by ``sort_by``, so that a filter on those columns skips most pages. Beyond
-    ``max_layers`` writes since the last full one, the tables are rewritten to keep reads simple.
+    Files are sorted by ``sort_by``, so that a filter on those columns skips most pages. Once the last
+    ``max_layers`` patches are all small they are folded into one, so a patch never costs a rewrite of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, sort_by: Sequence[str] = (), max_layers: int = 32):
@@ -79,6 +84,11 @@ class TableStore:
         content = json.loads(self._files.read_text(self._commit_path(self._newest_seen)))
         return Commit(**{**content, "layers": [Layer(**layer) for layer in content["layers"]]})
 
+    def is_empty(self) -> bool:
+        """Whether no table has been committed yet."""
+        head = self.head()
+        return head is None or not head.layers
+
     def has_label(self, label: str) -> bool:
         """Whether the latest commit was made under this label."""
         head = self.head()
@@ -87,15 +97,7 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         """A table as of the latest commit. Later writes do not disturb the returned frame."""
         commit = self._require_head()
-        schema = commit.schema(table)
-        if not any(layer.replaces for layer in commit.layers):
-            return self.spark.read.schema(schema).parquet(*self.folders(table))
-        key_schema = StructType([schema[name] for name in commit.key])
-        rows = self._read_layers(commit, schema, [table] * len(commit.layers))
-        replaced = self._read_layers(commit, key_schema, [layer.replaces for layer in commit.layers])
-        last_replaced = replaced.groupBy(commit.key).agg(F.max("_layer").alias("_replaced_in"))
-        current = attach(rows, last_replaced, commit.key).where("_layer >= nvl(_replaced_in, 0)")
-        return current.drop("_layer", "_replaced_in")
+        return self._current_rows(commit, commit.layers, table)
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders of a table. After ``replace`` or ``compact`` any tool can read them."""
@@ -121,22 +123,32 @@ class TableStore:
         self.replace({table: rows}, label)
         return self.read(table)
 
-    def merge(self, tables: Mapping[str, DataFrame], keys: DataFrame) -> None:
+    def merge(self, tables: Mapping[str, DataFrame], keys: DataFrame, label: str | None = None) -> None:
         """Replace every row under one of ``keys`` by the given rows; a key without new rows is deleted."""
         self._require_head()
-        self._patch(tables, key=keys.columns, replaces=REPLACED_KEYS, keys=keys)
+        self._patch(tables, key=keys.columns, replaces=REPLACED_KEYS, keys=keys, label=label)
+
+    def put(self, tables: Mapping[str, DataFrame], keys: DataFrame | None, label: str | None = None) -> None:
+        """``merge`` the rows of some keys, or ``replace`` the content if there are no keys or no content yet."""
+        if keys is None or self.is_empty():
+            self.replace(tables, label)
+        else:
+            self.merge(tables, keys, label)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """In a store of one table, add rows in place of any under the same key. Returns them as written."""
         commit = self._patch({table: rows}, key=key, replaces=table)
-        return self._read_layer(commit.layers[-1], table, commit.schema(table))
+        return self._scan(commit.schema(table), [f"{commit.layers[-1].folder}/{table}"])
+
+    def append_once(self, table: str, rows: DataFrame, label: str) -> None:
+        """In a store of one table, add rows, unless the latest commit has added them under this label."""
+        if not self.has_label(label):
+            self._patch({table: rows}, label=label)
 
-    def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """In a store of one table, add one row for each key that it does not hold yet."""
-        unseen = rows.dropDuplicates(list(key))
-        if self.head() is not None:
-            unseen = attach(unseen, self.read(table).select(*key), key, "left_anti")
-        self._patch({table: unseen})
+    def mark(self, label: str) -> None:
+        """Commit a label alone, to record work whose result lies elsewhere."""
+        head = self.head() or Commit(0, None, {}, [])
+        self._publish(replace(head, number=head.number + 1, label=label))
 
     def compact(self) -> None:
         """Rewrite the tables with their patches applied."""
@@ -149,10 +161,11 @@ class TableStore:
         key: Sequence[str] = (),
         replaces: str | None = None,
         keys: DataFrame | None = None,
+        label: str | None = None,
     ) -> Commit:
         head = self.head()
         if head is None:
-            return self.replace(tables)
+            return self.replace(tables, label)
         if set(tables) != set(head.schemas):
             raise ValueError(f"a patch of {self.path} must cover exactly the tables {sorted(head.schemas)}")
         if key and head.key and list(key) != head.key:
@@ -160,12 +173,24 @@ class TableStore:
         content = {name: _in_stored_shape(rows, head.schema(name), name) for name, rows in tables.items()}
         if keys is not None:
             content[REPLACED_KEYS] = keys
-        layers = [*head.layers, Layer(self._write(head.number + 1, content), replaces)]
-        commit = self._publish(Commit(head.number + 1, head.label, head.schemas, layers, list(key) or head.key))
-        if len(layers) > self._max_layers:
-            self.compact()
+        commit = self._add_layer(replace(head, label=label or head.label, key=list(key) or head.key), content, replaces)
+        self._fold_small_patches(commit)
         return commit
 
+    def _add_layer(self, base: Commit, content: Mapping[str, DataFrame], replaces: str | None) -> Commit:
+        folder = self._write(base.number + 1, content)
+        layer = Layer(folder, replaces, self._files.size(f"{self.path}/{folder}"))
+        return self._publish(replace(base, number=base.number + 1, layers=[*base.layers, layer]))
+
+    def _fold_small_patches(self, commit: Commit) -> None:
+        small = list(takewhile(lambda layer: layer.size <= SMALL_LAYER_BYTES, reversed(commit.layers[1:])))
+        if len(small) >= self._max_layers:
+            content = {name: self._current_rows(commit, small, name).hint("rebalance") for name in commit.schemas}
+            if any(layer.replaces for layer in small):
+                content[REPLACED_KEYS] = self._replaced_keys(commit, small).select(commit.key)
+            rest = replace(commit, layers=commit.layers[: -len(small)])
+            self._add_layer(rest, content, REPLACED_KEYS if REPLACED_KEYS in content else None)
+
     def _write(self, number: int, tables: Mapping[str, DataFrame]) -> str:
         folder = f"data/{number:08d}-{uuid.uuid4().hex}"
 
@@ -176,16 +201,23 @@ class TableStore:
         run_together(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
         return folder
 
-    def _read_layer(self, layer: Layer, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{layer.folder}/{table}")
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _replaced_keys(self, commit: Commit, layers: Sequence[Layer]) -> DataFrame:
+        """Each key that some of the layers replace, with the number of the last that does."""
+        schema = commit.schema(next(iter(commit.schemas)))
+        folders = [f"{layer.folder}/{layer.replaces}" for layer in layers if layer.replaces]
+        keys = self._scan(StructType([schema[name] for name in commit.key]), folders)
+        return keys.groupBy(commit.key).agg(F.max(_layer_number()).alias("_replaced_in"))
 
-    def _read_layers(self, commit: Commit, schema: StructType, tables: Sequence[str | None]) -> DataFrame:
-        """Read one table from each layer that has one, numbering the layers in ``_layer``."""
-        return stack(
-            self._read_layer(layer, table, schema).withColumn("_layer", F.lit(position))
-            for position, (layer, table) in enumerate(zip(commit.layers, tables, strict=True))
-            if table
-        )
+    def _current_rows(self, commit: Commit, layers: Sequence[Layer], table: str) -> DataFrame:
+        """A table's rows in some layers, without those that a later one of them replaces."""
+        rows = self._scan(commit.schema(table), [f"{layer.folder}/{table}" for layer in layers])
+        if not any(layer.replaces for layer in layers):
+            return rows
+        numbered = attach(rows.withColumn("_layer", _layer_number()), self._replaced_keys(commit, layers), commit.key)
+        return numbered.where("_layer >= nvl(_replaced_in, 0)").drop("_layer", "_replaced_in")
 
     def _publish(self, commit: Commit) -> Commit:
         self._files.publish_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
@@ -201,6 +233,11 @@ class TableStore:
         return head
 
 
+def _layer_number() -> Column:
+    """The number of the commit that wrote a row, from the name of its folder."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "-", 1).cast("int")
+
+
 def _in_stored_shape(rows: DataFrame, stored: StructType, table: str) -> DataFrame:
     """Order a patch's columns as stored, and refuse one that later reads could not combine."""
     differing = {(f.name, f.dataType) for f in rows.schema} ^ {(f.name, f.dataType) for f in stored}

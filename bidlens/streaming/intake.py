@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.operators.catalog import group_list_revenue, modelled_groups
-from bidlens.quality.completeness import count_rows
+from bidlens.scaling.joins import stack
 from bidlens.sources.schemas import BID
 from bidlens.sources.store import TableStore
 from bidlens.streaming.feeds import once_each
@@ -33,22 +33,34 @@ class ProductRevenue(UpsertJob):
 
 
 class BidReadiness(UpsertJob):
-    """Follows several feeds, by name, and marks a bid ready once it has rows in all of them."""
+    """Follows several feeds, by name, and marks a bid ready once it has rows in all of them.
+
+    The state notes the batch in which each feed first showed a bid, by the batch's time, which a restart
+    keeps. So the state itself tells which batch completes a bid, and the ready list is never read.
+    """
 
     def __init__(self, feeds: Mapping[str, DataFrame], folder: str):
-        missing = F.concat_ws(",", *[F.when(F.col(f"{name}_rows") == 0, name) for name in feeds])
-        status = count_rows(feeds, [BID]).select(
-            BID,
-            F.expr(" + ".join(f"{name}_rows" for name in feeds)).alias("row_count"),
-            missing.alias("missing_sources"),
-            (missing == "").alias("is_ready"),
+        batch = F.current_timestamp()
+        arrivals = stack(rows.select(BID, batch.alias(name)) for name, rows in feeds.items())
+        first_batches = [F.first(name, ignorenulls=True).alias(name) for name in feeds]
+        missing = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in feeds])
+        status = (
+            arrivals.groupBy(BID)
+            .agg(F.count("*").alias("row_count"), *first_batches)
+            .withColumns({"missing_sources": missing, "is_ready": missing == ""})
+            .withColumn("became_ready", F.col("is_ready") & batch.isin(*map(F.col, feeds)))
+            .drop(*feeds)
         )
         super().__init__(status, folder, [BID])
         self._ready = TableStore(self._spark, f"{folder}/ready")
 
+    def result(self) -> DataFrame:
+        """Each bid's rows so far, the feeds that have yet to show it, and whether there are none."""
+        return super().result().drop("became_ready")
+
     def ready_list(self) -> DataFrame:
         """The bids handed on for pricing. Each was appended once, by the batch that completed it."""
         return self._ready.read(self.TABLE)
 
-    def _on_change(self, changed: DataFrame) -> None:
-        self._ready.append_new(self.TABLE, changed.where("is_ready").select(BID), [BID])
+    def _on_change(self, changed: DataFrame, label: str) -> None:
+        self._ready.append_once(self.TABLE, changed.where("became_ready").select(BID), label)

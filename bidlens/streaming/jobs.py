@@ -39,7 +39,7 @@ class StreamJob(ABC):
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         writer = (
             self._stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self._apply(batch))
+            .foreachBatch(lambda batch, number: self._apply(batch, f"batch {number}"))
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
         )
@@ -60,8 +60,8 @@ class StreamJob(ABC):
         return self.store.read(self.TABLE)
 
     @abstractmethod
-    def _apply(self, batch: DataFrame) -> None:
-        """Store one batch. After a stop it may come again, and must then change nothing."""
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        """Store one batch. After a stop it may come again under the same label, and must then change nothing."""
 
 
 class UpsertJob(StreamJob):
@@ -71,8 +71,8 @@ class UpsertJob(StreamJob):
         super().__init__(aggregate, folder)
         self._key = key
 
-    def _apply(self, batch: DataFrame) -> None:
-        self._on_change(self.store.upsert(self.TABLE, batch, self._key))
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        self._on_change(self.store.upsert(self.TABLE, batch, self._key), label)
 
-    def _on_change(self, changed: DataFrame) -> None:
+    def _on_change(self, changed: DataFrame, label: str) -> None:
         """Act on the rows that a batch has just stored."""

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from bidlens.operators import recommendations as recs
 from bidlens.operators.limits import group_ceilings
 from bidlens.plans.publish import CELLS
-from bidlens.rules import ROLLOUT_DIGITS
+from bidlens.rules import PROPOSED_CELL, ROLLOUT_DIGITS
 from bidlens.scaling.joins import attach
+from bidlens.sources.lookups import BucketedLookup
 from bidlens.sources.schemas import BID, GROUP_KEY
+from bidlens.sources.scratch import materialize
 from bidlens.sources.store import TableStore
 from bidlens.streaming.feeds import once_each
 from bidlens.streaming.jobs import StreamJob, UpsertJob
@@ -23,6 +25,7 @@ class CellPublisher(UpsertJob):
     """Keeps a stored copy of the cell table current. ``cells`` seeds it if the folder is new.
 
     The state holds each group's last scored answer, so an older one that arrives late changes nothing.
+    A batch finds its cells in a lookup and writes only those, so it never reads the stored table.
     """
 
     def __init__(
@@ -37,17 +40,16 @@ class CellPublisher(UpsertJob):
         self.cell_store = TableStore(self._spark, f"{folder}/cells")
         if self.cell_store.head() is None:
             self.cell_store.replace({CELLS: cells})
-        self._accessorials = recs.rollout_gate(accessorials, digits)
-        self._digits = digits
+        open_cells = recs.rollout_gate(self.result(), digits).where(F.col(recs.CELL_TYPE) == PROPOSED_CELL)
+        services = attach(open_cells.select(recs.CELL_KEY), recs.surcharge_groups(accessorials), GROUP_KEY, "left_anti")
+        self._open_cells = BucketedLookup(services, GROUP_KEY)
 
     def result(self) -> DataFrame:
         """The stored cell table."""
         return self.cell_store.read(CELLS)
 
-    def _on_change(self, changed: DataFrame) -> None:
-        recommended = recs.exclude_accessorial_groups(changed, self._accessorials)
-        switched_on = recs.rollout_gate(self.result(), self._digits)
-        self.cell_store.upsert(CELLS, recs.changed_cells(switched_on, recommended), recs.CELL_KEY)
+    def _on_change(self, changed: DataFrame, label: str) -> None:
+        self.cell_store.upsert(CELLS, recs.changed_cells(self._open_cells.around(changed), changed), recs.CELL_KEY)
 
 
 class DailyMonitor(UpsertJob):
@@ -74,18 +76,20 @@ class DailyMonitor(UpsertJob):
 class CeilingAlerts(StreamJob):
     """Appends one alert for each product answer that recommends more than its group's ceiling.
 
-    The ceilings are read once, when the job is made. The stored alerts are its only memory: an answer
-    that is resent, or a batch that is run again, finds its alert already there.
+    The ceilings are read once, when the job is made. The state lets each answer through once and each
+    batch is committed once, so the stored alerts are never read.
     """
 
     def __init__(self, responses: DataFrame, cells: DataFrame, ceilings: DataFrame, folder: str):
         _, answers = recs.split_responses(responses)
-        super().__init__(answers.select(*ANSWER_KEY, *GROUP_KEY, "scored_at", "incentive_freight"), folder)
-        self._ceilings = TableStore(self._spark, f"{folder}/ceilings").save(self.TABLE, group_ceilings(cells, ceilings))
-
-    def _apply(self, batch: DataFrame) -> None:
-        alerts = attach(batch, self._ceilings, GROUP_KEY, "inner").where("incentive_freight > ceiling_incentive")
-        self.store.append_new(self.TABLE, alerts, ANSWER_KEY)
+        answers = answers.select(*ANSWER_KEY, *GROUP_KEY, "scored_at", "incentive_freight")
+        super().__init__(once_each(answers, ANSWER_KEY), folder)
+        self._ceilings = BucketedLookup(group_ceilings(cells, ceilings), GROUP_KEY)
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        answers = materialize(batch, "answers")
+        limited = attach(answers, self._ceilings.around(answers), GROUP_KEY, "inner")
+        self.store.append_once(self.TABLE, limited.where("incentive_freight > ceiling_incentive"), label)
 
 
 class PricingSessions(UpsertJob):

@@ -48,20 +48,28 @@ def test_a_merge_inserts_replaces_and_deletes_whole_keys(store, rows):
     assert_rows(store.read("t"), [("kept", 1), ("kept", 1), ("replaced", 3), ("replaced", 3), ("new", 4)])
 
 
-def test_many_upserts_are_compacted_into_plain_parquet(spark, store, rows):
+def test_many_upserts_are_folded_without_rewriting_the_table(spark, store, rows):
+    store.save("t", rows(("deleted", 9), (None, 9)))
+    (base,) = store.folders("t")
+    store.merge({"t": rows()}, rows(("deleted", 0)).select("key"))
     for value in range(4):
         batch = [(None, value), (f"k{value}", value)]
         assert_rows(store.upsert("t", rows(*batch), ["key"]), batch)
+    expected = [(None, 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
+    assert_rows(store.read("t"), expected)
+    assert store.folders("t")[:-1] == [base]
+
+    store.compact()
     (folder,) = store.folders("t")
-    assert_rows(spark.read.parquet(folder), [(None, 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)])
+    assert_rows(spark.read.parquet(folder), expected)
     unused = store.unused_folders()
-    assert len(unused) == 4 and not any(map(folder.startswith, unused))
+    assert len(unused) == 8 and not any(map(folder.startswith, unused))
 
 
-def test_a_key_is_appended_once(spark, store, rows):
-    store.append_new("t", rows(("a", 1), ("a", 1)), ["key"])
-    store.append_new("t", rows(("a", 2), ("b", 2)), ["key"])
-    assert_rows(spark.read.parquet(*store.folders("t")), [("a", 1), ("b", 2)])
+def test_a_batch_is_appended_once(spark, store, rows):
+    for number in (0, 0, 1, 2, 3, 3):
+        store.append_once("t", rows(("a", number)), f"batch {number}")
+    assert_rows(spark.read.parquet(*store.folders("t")), [("a", number) for number in range(4)])
 
 
 def test_a_patch_must_fit_the_stored_table(store, rows):

@@ -1,10 +1,14 @@
 """The stream jobs across restarts, with late and resent rows."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bidlens.plans.publish import CELLS
+from bidlens.sources import lookups
 from bidlens.sources.schemas import BID, GROUP
 from bidlens.streaming.feeds import read_feed, replay
 from bidlens.streaming.intake import BidReadiness, ProductRevenue
@@ -42,8 +46,8 @@ def crash_after_storing(job):
     """Stop a job between storing a batch and recording it, so that the next start gets the batch again."""
     store = job._apply
 
-    def store_and_fail(batch):
-        store(batch)
+    def store_and_fail(batch, label):
+        store(batch, label)
         raise RuntimeError("made-up failure")
 
     job._apply = store_and_fail
@@ -128,3 +132,42 @@ def test_a_bid_is_listed_as_ready_once(spark, tmp_path, folder):
     shippers.deliver({BID: "B1"})
     assert_rows(run(job()), [("B1", 3, "", True), ("B2", 1, "bids", False)])
     assert_rows(job().ready_list(), [("B1",)])
+
+
+@contextmanager
+def unreadable(folders):
+    """Damage the files of a stored table for a while, so that any scan of them fails."""
+    contents = {file: file.read_bytes() for folder in folders for file in Path(folder).glob("*.parquet")}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_batch_neither_scans_nor_rewrites_the_stored_tables(spark, responses, folder):
+    cells = table(spark, "incentive_cells", [("B1", group, "P", 0.0, 0.0, 0.0) for group in ("001", "002")])
+    publisher = CellPublisher(responses.stream, cells, table(spark, "accessorials", []), f"{folder}/cells")
+    alerts = CeilingAlerts(responses.stream, cells, cells, f"{folder}/alerts")
+    readiness = BidReadiness({"answers": responses.stream}, f"{folder}/readiness")
+    jobs = (publisher, alerts, readiness)
+    responses.deliver(answer(1, 0.1))
+    for job in jobs:
+        run(job)
+
+    responses.deliver(answer(2, 0.2, group="002"), answer(3, 0.3, bid="B2"))
+    stored = publisher.cell_store.folders(CELLS) + alerts.store.folders("current") + readiness._ready.folders("current")
+    with unreadable(stored):
+        for job in jobs:
+            run(job)
+    assert_rows(publisher.result().select(GROUP, "rcm_ncv_qy"), [("001", 0.1), ("002", 0.2)])
+    assert_rows(alerts.result().select("response_id"), [(1,), (2,)])
+    assert_rows(readiness.ready_list(), [("B1",), ("B2",)])
+
+
+def test_a_lookup_reads_only_the_buckets_of_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_BUCKET", 100)
+    lookup = lookups.BucketedLookup(spark.range(1000), ["id"])
+    nearby = {row.id for row in lookup.around(spark.range(2)).collect()}
+    assert {0, 1} <= nearby and len(nearby) < 300
+    assert lookup.around(spark.range(0)).isEmpty()

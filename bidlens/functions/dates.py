@@ -23,6 +23,13 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(ISO_DATE) & in_range, text.try_cast("timestamp_ntz"))
 
 
+def parse_formatted_date(text: ColumnOrName, pattern: str) -> Column:
+    """As ``parse_date``, for text in a Spark date pattern. It is read as UTC, which skips no hour."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return parse_date(date_text(epoch + F.unix_seconds(instant).cast("interval second")))
+
+
 def date_text(moment: ColumnOrName) -> Column:
     """Write a timestamp as ``yyyy-MM-dd HH:mm:ss``, or a date as ``yyyy-MM-dd``."""
     return F.substring(as_column(moment).cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))

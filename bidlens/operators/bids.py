@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.labels import first_match
 from bidlens.functions.numbers import above, below, flag, holds
 from bidlens.operators.products import competitor_share, measure_ratios
-from bidlens.operators.totals import BID_PREFIX, MEASURES, PRODUCT_SETS, bid_sums, major_competitor
+from bidlens.operators.totals import BID_PREFIX, MEASURES, PRODUCT_SETS, bid_sums, leading_label
 from bidlens.rules import DEFAULT_RULES, Rules
 from bidlens.sources.schemas import BID_NUMBER
 
@@ -84,7 +84,7 @@ def competitor_profile(sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return sums.withColumns(
         {
             **competitor_share(rules, BID_PREFIX),
-            "bid_major_competitor": major_competitor("bid_rev_led_by_main", "bid_rev_led_by_other"),
+            "bid_major_competitor": leading_label("bid_rivals"),
             "bid_comp_rev_keyed_flag": flag(keyed.isNotNull() & ~holds(left_blank)),
             "bid_comp_rev_keyed_higher_flag": flag(above(keyed, estimate * rules.keyed_higher_factor)),
             "bid_comp_rev_keyed_lower_flag": flag(below(keyed, estimate * rules.keyed_lower_factor)),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.dates import date_text, elapsed_days, parse_date
+from bidlens.functions.dates import date_text, elapsed_days, parse_date, parse_formatted_date
 from bidlens.functions.labels import category_label, is_open, request_reason_label, win_flag
 from bidlens.functions.numbers import flag
 from bidlens.operators.accounts import lead_account, sales_territory
@@ -67,8 +67,7 @@ def parse_bid_dates(headers: DataFrame, other_formats: Sequence[str] = ()) -> Da
     def parse(name: str) -> Column:
         if types[name] != "string":
             return parse_date(date_text(name))
-        others = [parse_date(date_text(F.try_to_timestamp(name, F.lit(form)))) for form in other_formats]
-        return F.coalesce(parse_date(name), *others)
+        return F.coalesce(parse_date(name), *[parse_formatted_date(name, form) for form in other_formats])
 
     return headers.withColumns({name: parse(name) for name in DATE_COLUMNS})
 
@@ -111,15 +110,13 @@ def bid_calendar(headers: DataFrame) -> DataFrame:
     )
 
 
-def prepare_headers(
-    headers: DataFrame, rules: Rules = DEFAULT_RULES, date_formats: Sequence[str] = ()
-) -> DataFrame:
+def prepare_headers(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Parse dates, expire stale proposals, and label outcomes and reasons. Prepared input passes through."""
     if "proposed_lag" in map(str.lower, headers.columns):
         return headers
     return (
         conform_header(headers)
-        .transform(parse_bid_dates, date_formats)
+        .transform(parse_bid_dates, rules.date_formats)
         .transform(proposal_lag, rules.scope)
         .drop("as_of")
         .transform(expire_stale_proposals, rules)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.labels import competitor_label, strip_whitespace
 from bidlens.operators.catalog import classify_lines, drop_unreliable_products
-from bidlens.operators.prices import ESTIMATE, HIGH, LOW, NOMINAL, PRICES, prices_in_force
+from bidlens.operators.prices import ESTIMATE, FACTOR, HIGH, LOW, NOMINAL, PRICES, latest_group_prices, prices_in_force
 from bidlens.rules import DEFAULT_RULES, Rules
 from bidlens.scaling.joins import attach, repeat_rows
 from bidlens.sources.schemas import BID, BID_NUMBER, GROUP, GROUP_KEY
@@ -98,17 +98,20 @@ def counted_lines(
     rules: Rules = DEFAULT_RULES,
     *,
     tiers: bool = True,
+    keep_superseded: bool = False,
 ) -> DataFrame:
     """The line table in counted form. A group without account rows has one line, without a tier.
 
     Work that needs no guidance or no tiers saves their shuffles with ``target_prices=None`` or
-    ``tiers=False``; those columns are then null.
+    ``tiers=False``; those columns are then null. ``keep_superseded`` saves two more: each group gets its
+    own latest guidance and that guidance's factor, and ``product_totals`` voids what is not in force.
     """
     facts = _account_facts(shipper_services, rules, tiers)
     if target_prices is None:
         facts = facts.withColumns(dict.fromkeys(PRICES, F.lit(None).cast("double")))
     else:
-        facts = facts.join(prices_in_force(target_prices, rules.scope), GROUP_KEY, "full")
+        prices = latest_group_prices(target_prices) if keep_superseded else prices_in_force(target_prices, rules.scope)
+        facts = facts.join(prices, GROUP_KEY, "full")
     derived = {
         "competitor": competitor_label("cpe_crr_nr", rules.main_competitor_codes),
         "competitor_price": competitor_net_price(),
@@ -116,7 +119,7 @@ def counted_lines(
     }
     named = [f"{source} AS {name}" for name, source in LINE_COLUMNS.items()]
     lines = attach(groups, facts, GROUP_KEY).withColumns(derived)
-    return lines.selectExpr(*named, "nvl(copies, 1) AS copies")
+    return lines.selectExpr(*named, "nvl(copies, 1) AS copies", *([FACTOR] if keep_superseded else []))
 
 
 def service_lines(

@@ -18,7 +18,8 @@ HIGH = "svc_trg_hi_rng_a"
 PRICES = (ESTIMATE, NOMINAL, LOW, HIGH)
 
 
-def _top_factor_per_bid(prices: DataFrame, name: str) -> DataFrame:
+def top_factor_per_bid(prices: DataFrame, name: str = "top_factor") -> DataFrame:
+    """Each bid with the factor of its latest issue."""
     return prices.groupBy(BID).agg(F.max(FACTOR).alias(name))
 
 
@@ -29,7 +30,7 @@ def top_price_factor(prices: DataFrame, scope: Scope = "bid") -> DataFrame:
     """
     issued = prices.where(present(FACTOR))
     if one_of(Scope, scope) == "bid":
-        return attach(issued, _top_factor_per_bid(issued, FACTOR), [BID, FACTOR], "left_semi")
+        return attach(issued, top_factor_per_bid(issued, FACTOR), [BID, FACTOR], "left_semi")
     return issued.where(F.col(FACTOR) == issued.agg(F.max(FACTOR)).scalar())
 
 
@@ -51,7 +52,7 @@ def latest_group_prices(prices: DataFrame) -> DataFrame:
 
 def compare_factor_scopes(prices: DataFrame) -> DataFrame:
     """``latest_group_prices``, showing which groups a bid-wide or portfolio-wide factor rule would keep."""
-    latest = attach(latest_group_prices(prices), _top_factor_per_bid(prices, "bid_top"), [BID])
+    latest = attach(latest_group_prices(prices), top_factor_per_bid(prices, "bid_top"), [BID])
     return latest.withColumns(
         {
             "at_bid_top": F.col(FACTOR) == F.col("bid_top"),

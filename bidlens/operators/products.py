@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.labels import product_mode
 from bidlens.functions.numbers import above, below, clamp, discount, flag
-from bidlens.operators.totals import (
-    FREIGHT_REVENUE,
-    LIST_REVENUE,
-    MEASURES,
-    major_competitor,
-    product_totals_with_tier,
-    with_bid_sums,
-)
+from bidlens.operators.totals import FREIGHT_REVENUE, LIST_REVENUE, MEASURES, product_totals, with_bid_sums
 from bidlens.rules import DEFAULT_RULES, Rules, Scope, one_of
 from bidlens.sources.schemas import PRODUCT_KEY
 
@@ -90,7 +83,7 @@ def incentive_ratios(totals: DataFrame) -> DataFrame:
 
 
 def competitor_features(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add who the product competes with, and the discount that they give, overall and by keyed prices."""
+    """Add the main competitor's share, and the discount that competitors give, overall and by keyed prices."""
     is_keyed = above("comp_keyed_rev_wkly", 0.0)
     keyed_incentive = clamp(discount("comp_keyed_rev_wkly", FREIGHT_REVENUE), low=0.0)
     return totals.withColumns(
@@ -99,7 +92,6 @@ def competitor_features(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
             "comp_incentive": clamp(discount("comp_net_rev_wkly", FREIGHT_REVENUE), low=0.0),
             "comp_ae_keyed_flag": flag(is_keyed),
             "comp_ae_keyed_incentive": F.when(is_keyed, keyed_incentive),
-            "major_competitor": major_competitor("main_competitor_rev", "other_competitor_rev"),
         }
     )
 
@@ -140,10 +132,12 @@ def mode_shares(summed: DataFrame) -> DataFrame:
     )
 
 
-def describe_products(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def describe_products(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, top_factors: DataFrame | None = None
+) -> DataFrame:
     """The product features together with the sums that they and the bid features are worked out from."""
     return (
-        product_totals_with_tier(lines, rules)
+        product_totals(lines, rules, top_factors)
         .transform(with_bid_sums)
         .transform(incentive_ratios)
         .transform(center_freight_share, rules.scope)
@@ -153,6 +147,6 @@ def describe_products(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
-def product_features(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All 39 product-level columns, from classified lines in full or counted form."""
-    return describe_products(lines, rules).selectExpr(*PRODUCT_COLUMNS)
+def product_features(lines: DataFrame, rules: Rules = DEFAULT_RULES, top_factors: DataFrame | None = None) -> DataFrame:
+    """All 39 product-level columns, from classified lines as ``product_totals`` takes them."""
+    return describe_products(lines, rules, top_factors).selectExpr(*PRODUCT_COLUMNS)

@@ -4,14 +4,15 @@ Lines are summed per product before anything is grouped by bid alone. A bid then
 product, however many lines it had, so even a national contract is a small group.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.labels import first_match
-from bidlens.functions.numbers import above, holds
+from bidlens.functions.numbers import TOLERANCE
 from bidlens.operators.catalog import drop_unmapped_products
-from bidlens.operators.lines import most_frequent_tier
-from bidlens.rules import DEFAULT_RULES, MAIN_COMPETITOR, MODES, OTHER_COMPETITOR, RESIDENTIAL_PRODUCTS, Rules
+from bidlens.operators.prices import FACTOR
+from bidlens.rules import DEFAULT_RULES, MAIN_COMPETITOR, MODES, RESIDENTIAL_PRODUCTS, Rules
 from bidlens.sources.schemas import BID_NUMBER, PRODUCT_KEY
 
 LIST_REVENUE = "list_rev_wkly"
@@ -57,16 +58,17 @@ def _line_amounts(rules: Rules) -> dict[str, str]:
         **amounts,
         "density_sum": f"true_density * {revenue}",
         "main_competitor_rev": f"if(competitor = '{MAIN_COMPETITOR}', {revenue}, NULL)",
-        "other_competitor_rev": f"if(competitor = '{MAIN_COMPETITOR}', NULL, {revenue})",
     }
 
 
-def weekly_measures(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def weekly_measures(lines: DataFrame, rules: Rules = DEFAULT_RULES, also: Sequence[str] = ()) -> DataFrame:
     """The weekly amounts of each line that has a product, multiplied by its ``copies`` if it is counted."""
     copies = "copies" if "copies" in lines.columns else "1L"
     return drop_unmapped_products(lines).selectExpr(
         *PRODUCT_KEY,
         "billing_tier",
+        "competitor",
+        *also,
         f"{copies} AS copies",
         *[f"({amount}) * {copies} AS {name}" for name, amount in _line_amounts(rules).items()],
     )
@@ -76,32 +78,54 @@ def _amount_sums(rules: Rules) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in _line_amounts(rules)]
 
 
-def product_totals(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Sum the weekly amounts per bid and product. A sum without any value is null, not 0."""
-    return weekly_measures(lines, rules).groupBy(PRODUCT_KEY).agg(*_amount_sums(rules))
+def _credits(label: str, amount: str) -> str:
+    """An aggregate that lists the amounts of a few rows by label, leaving out those that lack either."""
+    credit = f"named_struct('label', {label}, 'amount', double({amount}))"
+    return f"collect_list(if({label} IS NOT NULL AND {amount} IS NOT NULL, {credit}, NULL))"
+
+
+def leading_label(credits: str) -> Column:
+    """The label with the greatest total in a list of credits. Ties go to the smallest; no credit, no label."""
+    total = f"aggregate({credits}, 0D, (so_far, c) -> so_far + if(c.label = name, c.amount, 0D))"
+    totals = f"transform(array_distinct({credits}.label), name -> named_struct('name', name, 'total', {total}))"
+    leaders = f"transform(array({totals}), t -> filter(t, x -> x.total >= array_max(t.total) - {TOLERANCE}))[0]"
+    return F.expr(f"if(size({credits}) = 1, {credits}[0].label, array_min({leaders}.name))")
+
 
+def _void_superseded(sums: DataFrame, top_factors: DataFrame) -> DataFrame:
+    """Set to null the amounts that rest on guidance from below their bid's top factor."""
+    in_force = F.col(FACTOR) == F.col("top_factor")
+    kept_if = dict.fromkeys(("comp_est_rev_wkly", "target_high_rev_wkly", "target_low_rev_wkly"), in_force)
+    kept_if["comp_net_rev_wkly"] = in_force | F.col("is_keyed")
+    joined = sums.join(top_factors.toDF(BID_NUMBER, "top_factor"), BID_NUMBER, "left")
+    return joined.withColumns({name: F.when(condition, F.col(name)) for name, condition in kept_if.items()})
 
-def product_totals_with_tier(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``product_totals`` and the ``billing_tier`` of most lines, at the price of a second shuffle."""
+
+def product_totals(lines: DataFrame, rules: Rules = DEFAULT_RULES, top_factors: DataFrame | None = None) -> DataFrame:
+    """Sum the weekly amounts per bid and product. A sum without any value is null, not 0.
+
+    ``major_competitor`` is the label that most revenue stands against, and ``billing_tier`` that of most lines.
+    Lines that keep superseded guidance need each bid's ``top_factors``, which are applied once a bid is a few rows.
+    """
     sums = _amount_sums(rules)
-    return (
-        weekly_measures(lines, rules)
-        .groupBy(*PRODUCT_KEY, "billing_tier")
+    guidance = {} if top_factors is None else {FACTOR: FACTOR, "is_keyed": "comp_keyed_rev_pp != 0"}
+    per_bid = (
+        weekly_measures(lines, rules, [f"{value} AS {name}" for name, value in guidance.items()])
+        .groupBy(*PRODUCT_KEY, "billing_tier", "competitor", *guidance)
         .agg(*sums, F.expr("sum(copies) AS copies"))
         # Every later grouping, window and join starts with the bid, so they all share this shuffle.
         .repartition(BID_NUMBER)
+    )
+    rivals, tiers = F.expr(_credits("competitor", LIST_REVENUE)), F.expr(_credits("billing_tier", "copies"))
+    return (
+        (per_bid if top_factors is None else _void_superseded(per_bid, top_factors))
         .groupBy(PRODUCT_KEY)
-        .agg(*sums, most_frequent_tier("copies"))
+        .agg(*sums, rivals.alias("rivals"), tiers.alias("tiers"))
+        .withColumns({"major_competitor": leading_label("rivals"), "billing_tier": leading_label("tiers")})
+        .drop("rivals", "tiers")
     )
 
 
-def major_competitor(main_revenue: str, other_revenue: str) -> Column:
-    """The side that more list revenue stands against. The main competitor wins a tie; no revenue, no side."""
-    main, other = F.col(main_revenue), F.col(other_revenue)
-    main_leads = main.isNotNull() & ~holds(above(other, main))
-    return first_match({MAIN_COMPETITOR: main_leads, OTHER_COMPETITOR: other.isNotNull()})
-
-
 def _bid_sums() -> dict[str, str]:
     """The aggregates over a bid's product totals, as SQL that serves in a grouping or over a window."""
     sums = {name: f"sum({name})" for name in MEASURES}
@@ -115,23 +139,18 @@ def _bid_sums() -> dict[str, str]:
         # A product whose revenue cancels out has no competitor share to contribute.
         "main_competitor_rev": f"sum(if({LIST_REVENUE} != 0, nvl(main_competitor_rev, 0), NULL))",
         # For the bid's major competitor, each product's whole revenue goes to its own.
-        "rev_led_by_main": f"sum(if(_leader = '{MAIN_COMPETITOR}', {LIST_REVENUE}, NULL))",
-        "rev_led_by_other": f"sum(if(_leader = '{OTHER_COMPETITOR}', {LIST_REVENUE}, NULL))",
+        "rivals": _credits("major_competitor", LIST_REVENUE),
     }
     return {BID_PREFIX + name: aggregate for name, aggregate in sums.items()}
 
 
-def _with_leader(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("_leader", major_competitor("main_competitor_rev", "other_competitor_rev"))
-
-
 def bid_sums(totals: DataFrame) -> DataFrame:
     """One row per bid with the sums over its product totals."""
     sums = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _bid_sums().items()]
-    return _with_leader(totals).groupBy(BID_NUMBER).agg(*sums)
+    return totals.groupBy(BID_NUMBER).agg(*sums)
 
 
 def with_bid_sums(totals: DataFrame) -> DataFrame:
     """Put the columns of ``bid_sums`` on each of the bid's products. Spark computes only those in use."""
     sums = [f"{aggregate} OVER (PARTITION BY {BID_NUMBER}) AS {name}" for name, aggregate in _bid_sums().items()]
-    return _with_leader(totals).selectExpr("* EXCEPT (_leader)", *sums)
+    return totals.selectExpr("*", *sums)

@@ -4,13 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from bidlens.operators import bids, headers, lines, master, products, totals, zones
-from bidlens.plans.extract import freeze_bid_list
+from bidlens.operators import bids, headers, lines, master, prices, products, totals, zones
 from bidlens.plans.transform import build_headers
 from bidlens.rules import DEFAULT_RULES, Rules
 from bidlens.sources.schemas import BID_NUMBER
 from bidlens.sources.store import TableStore
-from bidlens.sources.tables import BidList, BidTables, bid_table
+from bidlens.sources.tables import BidList, BidTables, bid_table, freeze_bid_list
 
 MASTER = "master"
 
@@ -29,14 +28,27 @@ def product_lines(
     return lines.prepare_lines(counted, tables.service_products)
 
 
+def _lines_to_sum(tables: BidTables, rules: Rules, *, tiers: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """Classified lines with guidance, by the cheapest plan, and the top factors that their sums then need."""
+    if rules.scope != "bid":
+        return product_lines(tables, rules, tiers=tiers), None
+    inputs = tables.service_groups, tables.shipper_services, tables.target_prices
+    counted = lines.counted_lines(*inputs, rules, tiers=tiers, keep_superseded=True)
+    return lines.prepare_lines(counted, tables.service_products), prices.top_factor_per_bid(tables.target_prices)
+
+
 def build_product_totals(tables: BidTables, rules: Rules = DEFAULT_RULES, *, guidance: bool = True) -> DataFrame:
     """The summed measures per bid and product; without ``guidance`` the target and estimate sums are null."""
-    return totals.product_totals(product_lines(tables, rules, guidance=guidance, tiers=False), rules)
+    if not guidance:
+        return totals.product_totals(product_lines(tables, rules, guidance=False, tiers=False), rules)
+    counted, top_factors = _lines_to_sum(tables, rules, tiers=False)
+    return totals.product_totals(counted, rules, top_factors)
 
 
 def build_product_features(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All product-level features."""
-    return products.product_features(product_lines(tables, rules), rules)
+    counted, top_factors = _lines_to_sum(tables, rules)
+    return products.product_features(counted, rules, top_factors)
 
 
 def build_bid_features(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -54,7 +66,8 @@ def build_master(
     """The master table, with real weight and zone shares and in the model's ``feature_types`` if asked."""
     lookup = tables.service_products
     profile = zones.zone_weight_profile(tables.zone_weights, tables.service_groups, lookup) if with_zones else None
-    rows = master.master_table(build_headers(tables, rules), product_lines(tables, rules), lookup, profile, rules)
+    counted, top_factors = _lines_to_sum(tables, rules)
+    rows = master.master_table(build_headers(tables, rules), counted, lookup, profile, rules, top_factors)
     return master.apply_feature_types(rows, feature_types) if feature_types else rows
 
 
@@ -63,6 +76,13 @@ def write_master(tables: BidTables, store: TableStore, rules: Rules = DEFAULT_RU
     return store.save(MASTER, build_master(tables, rules, **options))
 
 
+def write_master_from(
+    header_table: DataFrame, line_table: DataFrame, lookup: DataFrame, store: TableStore, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Run the feature stage alone on a caller's own header and line tables, and store the master table."""
+    return store.save(MASTER, master.master_table(header_table, line_table, lookup, rules=rules))
+
+
 def upsert_master(
     tables: BidTables, store: TableStore, changed: BidList, rules: Rules = DEFAULT_RULES, **options
 ) -> None:

@@ -1,11 +1,13 @@
 """Queries for the pricing model's input, whole and by family of features."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import bids, master, products, totals, zones
 from bidlens.plans import features
+from bidlens.quality.features import measure_drift
 from bidlens.rules import Rules
 from bidlens.sources.schemas import BID_NUMBER, PRODUCT_KEY
 from bidlens.sources.store import scratch_store
@@ -61,7 +63,20 @@ _EXPORT_OVERVIEW = (
 )
 
 
-def master_overview(stored: DataFrame) -> DataFrame:
+# The columns that portfolio scope changes, among others for orientation.
+_PORTFOLIO_OVERVIEW = """
+    bidnumber product list_rev_wkly list_rev_freight_wkly marginal_cost_wkly total_volume_wkly comp_net_rev_wkly
+    target_high_rev_wkly target_low_rev_wkly comp_keyed_rev_wkly comp_est_rev_wkly targethigh_inc targetlow_inc
+    target_high_incentive prior_incentive pct_new_vol pct_rev_freight pct_rev_freight_centered comp_incentive
+    major_competitor true_density billing_tier pct_product_rev mode_weight product_mode bid_list_rev_wkly
+    bid_comp_net_rev_wkly bid_target_high_rev_wkly bid_target_low_rev_wkly bid_comp_est_rev_wkly bid_prior_incentive
+    bid_product_concentration bid_major_competitor bid_comp_rev_keyed_flag bid_comp_rev_keyed_higher_flag
+    bid_comp_rev_keyed_lower_flag bid_status bid_statusdate bid_proposeddate bid_region bid_leadaccount
+    bid_proposed_lag bid_status_updated bid_win_flag bid_win_flag_updated bid_request_reason_descr bid_wks_since_init
+""".split()
+
+
+def master_overview(stored: DataFrame, *more: str) -> DataFrame:
     """The columns of a master table that an analyst reads first: the product's, and a few of its bid's."""
     return stored.select(
         *products.PRODUCT_COLUMNS,
@@ -70,6 +85,7 @@ def master_overview(stored: DataFrame) -> DataFrame:
         *master.PRODUCT_PLACEHOLDERS,
         *_BID_OVERVIEW,
         *master.BID_PLACEHOLDERS,
+        *more,
     )
 
 
@@ -95,10 +111,22 @@ def export_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_table_single_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the model's input with every group counted once, so that its amounts are the bid's real ones."""
+    """Write the model's input with every group counted once and the account with most revenue as the lead."""
     tables, store = parquet_tables(spark, data_dir), scratch_store(spark, "master")
     rules = Rules(line_per_account=False, lead_account_by="revenue")
-    return master_overview(features.write_master(tables, store, rules))
+    return master_overview(features.write_master(tables, store, rules), "bid_leadaccount")
+
+
+def master_table_portfolio_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the model's input with the latest price factor, status date and mean freight share of all bids."""
+    tables, store = parquet_tables(spark, data_dir), scratch_store(spark, "master")
+    return features.write_master(tables, store, Rules(scope="portfolio")).select(_PORTFOLIO_OVERVIEW)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, *, recent_from: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Per product, how far each numeric feature of recently initiated bids has moved from that of earlier ones."""
+    built = features.build_master(parquet_tables(spark, data_dir), with_zones=True)
+    return measure_drift(built, "bid_initiationdate", recent_from)
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +158,7 @@ def product_competitor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_density_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bid product's revenue-weighted package density and most frequent billing tier."""
     lines = features.product_lines(parquet_tables(spark, data_dir), guidance=False)
-    described = products.weighted_density(totals.product_totals_with_tier(lines))
+    described = products.weighted_density(totals.product_totals(lines))
     return described.select(*PRODUCT_KEY, *products.DENSITY_COLUMNS)
 
 

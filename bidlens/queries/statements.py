@@ -1,7 +1,8 @@
 """What the queries return, stated in plain SQL for DuckDB.
 
 The statements in ``sql/`` are written for clarity and not for scale, and the tests hold the queries to
-them. One statement builds on others by naming them on a line that starts with ``-- uses:``.
+them. One statement builds on others by naming them on a line that starts with ``-- uses:``. There
+``a as b`` makes every other part use the statement ``a`` where it names ``b``.
 """
 
 import re
@@ -15,13 +16,13 @@ def statement_names() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
 
 
-def _with_parts(name: str, parts: dict[str, str]) -> dict[str, str]:
-    """Add a statement to ``parts``, after everything that it uses."""
+def _with_parts(name: str, parts: dict[str, str], source: str | None = None) -> dict[str, str]:
+    """Add a statement to ``parts`` under a name, after everything that it uses."""
     if name not in parts:
-        text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+        text = (_FOLDER / f"{source or name}.sql").read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses:(.*)$", text, re.MULTILINE):
-            for used in line.split(","):
-                _with_parts(used.strip(), parts)
+            for used in map(str.split, line.split(",")):
+                _with_parts(used[-1], parts, used[0])
         parts[name] = text
     return parts
 

@@ -65,6 +65,8 @@ class Rules:
     lead_account_by: LeadRule = "number"
     # Whether a service group counts once per account row, which overstates its amounts, or just once.
     line_per_account: bool = True
+    # Spark date patterns to try, in turn, on dates that are not ISO text.
+    date_formats: tuple[str, ...] = ()
 
     # Carrier codes of the main competitor.
     main_competitor_codes: tuple[int, ...] = (15, 16, 60, 83)

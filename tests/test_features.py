@@ -7,6 +7,7 @@ import pytest
 from bidlens.operators import bids, master, products, totals, zones
 from bidlens.operators.lines import LINE_COLUMNS
 from bidlens.plans import features, transform
+from bidlens.queries.customers import lead_account_by_revenue
 from bidlens.queries.features import master_table_single_tier
 from bidlens.queries.statements import statement
 from bidlens.rules import DEFAULT_RULES, Rules
@@ -116,6 +117,22 @@ def test_the_bids_major_competitor_is_credited_with_whole_products(spark):
     assert_rows(described_bids(spark, rows, "bid_major_competitor"), [("FedEx",)])
 
 
+def test_competitors_are_never_pooled_and_ties_go_to_the_smallest_label(spark):
+    revenues = {
+        "1DA": [("FedEx", 40), ("X", 35), ("Y", 25)],
+        "2DA": [("Y", 30.1), ("Y", 30.2), ("X", 60.3), (None, 99), ("x", 1)],
+        "3DA": [(None, 500), ("Z", None)],
+    }
+    rows = [
+        {"product": product, "competitor": label, "list_rev_pp": amount, "billing_tier": str(amount)}
+        for product, lines in revenues.items()
+        for label, amount in lines
+    ]
+    leaders = totals.product_totals(classified(spark, rows)).select("product", "major_competitor")
+    assert_rows(leaders, [("1DA", "FedEx"), ("2DA", "X"), ("3DA", None)])
+    assert_rows(described_bids(spark, rows, "bid_major_competitor"), [("X",)])
+
+
 def test_volume_that_fell_to_nothing_is_a_retention(spark):
     rows = [{"bidnumber": bid, "volume": 0, "prior_volume": prior} for bid, prior in (("gone", 5), ("none", 0))]
     described = described_bids(spark, rows, "bidnumber", "bid_pct_new_vol", "bid_product_reqreason_desc")
@@ -191,3 +208,6 @@ def test_counting_groups_once_keeps_the_true_amounts(spark, awkward_dir):
                       sum(if(revenue = 0, 0.01, revenue)) AS list_rev_wkly
                FROM ({statement("classified_groups")}) WHERE is_modelled GROUP BY ALL"""
     assert_matches_sql(built.select("bidnumber", "product", "total_volume_wkly", "list_rev_wkly"), once, awkward_dir)
+    leads = {row[0]: row[1] for row in lead_account_by_revenue(spark, awkward_dir).collect()}
+    headed = built.where("bid_leadaccount IS NOT NULL").collect()
+    assert headed and all(row.bid_leadaccount == leads[row.bidnumber] for row in headed)

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidlens.operators import recommendations as recs
 from bidlens.plans import features
 from bidlens.plans.extract import extracted_tables
 from bidlens.quality.completeness import validate_extract
 from bidlens.queries.features import impute_zone_weight_shares, portfolio_freight_centering
+from bidlens.sources.schemas import BID, GROUP
+from bidlens.sources.scratch import materialize
 from tests.support import executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -22,6 +25,29 @@ def test_the_master_plan_stays_in_the_jvm_and_never_spells_out_the_lines(tables)
     assert all("mvm_drc_cd" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
+def test_the_master_plan_keeps_its_shuffles_and_never_hashes_raw_guidance_by_bid(tables):
+    plan = executed_plan(features.build_master(tables))
+    shuffles = re.findall("Exchange hashpartitioning.*", plan)
+    assert len(shuffles) == 11
+    assert all("product" in keys for keys in shuffles if "trg_pse_fcr_nr" in keys)
+
+
+def test_a_bid_with_a_third_of_all_rows_is_split_in_the_master_plan(spark, tables, tmp_path):
+    def with_hot_bid(name):
+        rows = tables[name]
+        copies = rows.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(rows.count() * 5))))
+        # The amounts differ, or the copies would compress to nothing.
+        amounts = {column: F.sqrt("copy") + n for n, (column, kind) in enumerate(rows.dtypes) if kind == "double"}
+        hot = copies.withColumns({BID: F.lit("hot"), GROUP: F.lit("001"), **amounts}).drop("copy")
+        others = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9))))
+        return materialize(others.withColumn(BID, F.concat(BID, "copy")).drop("copy").union(hot).repartition(8), name)
+
+    details = ("service_groups", "shipper_services", "target_prices")
+    skewed = tables.using(**{name: with_hot_bid(name) for name in details})
+    plan = executed_plan(features.build_master(skewed))
+    assert re.search(r"SortMergeJoin\(skew=true\) .*svc_grp_nr.*LeftOuter", plan)
+
+
 def test_filters_and_columns_reach_the_scan(tables):
     plan = executed_plan(validate_extract(extracted_tables(tables), ["bids"]))
     assert "Not(EqualTo(del_zn_nr,ALL))" in plan

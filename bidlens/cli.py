@@ -1,20 +1,19 @@
 """The command line: one subcommand per job."""
 
 import argparse
-import hashlib
 import inspect
 import logging
 import os
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import SparkSession
 
+from bidlens.plans.changes import CHANGED_BIDS, write_changed_bids
 from bidlens.plans.etl import STAGES, EtlRun
 from bidlens.plans.extract import Snapshot
-from bidlens.plans.features import upsert_master, write_master
-from bidlens.plans.publish import CELLS, publish_to_database, publish_to_store
+from bidlens.plans.features import upsert_master, write_master, write_master_from
+from bidlens.plans.publish import CELLS, publish_surcharges, publish_to_database, publish_to_store
 from bidlens.plans.reprice import reprice_and_publish
 from bidlens.queries.catalog import all_queries
 from bidlens.rules import DEFAULT_RULES, ROLLOUT_DIGITS, Rules
@@ -23,7 +22,7 @@ from bidlens.sources import csv_files
 from bidlens.sources.database import Connection, Database
 from bidlens.sources.parquet import write_parquet
 from bidlens.sources.store import TableStore, Warehouse
-from bidlens.sources.tables import BidList, BidTables, parquet_tables
+from bidlens.sources.tables import BidList, BidTables, freeze_bid_list, parquet_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +35,17 @@ def _is_database(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
-def _database(spark: SparkSession, url: str) -> Database:
-    return Database(spark, Connection(url, os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)))
+def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:
+    login = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
+    return Database(spark, Connection(url, *login, max_connections=args.max_connections))
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> BidTables:
+def _source(spark: SparkSession, args: argparse.Namespace, bids: BidList | None = None) -> BidTables:
     if _is_database(args.source):
-        tables = _database(spark, args.source).tables(dict(args.table), getattr(args, "bid", None))
+        database, names = _database(spark, args.source, args), dict(args.table)
+        listed, whole = database.tables(names, bids), database.tables(names)
+        # A stored copy of the cells holds those of all bids.
+        tables = BidTables(spark, lambda name: (whole if name == CELLS else listed)[name])
     elif args.csv:
         tables = csv_files.csv_tables(spark, args.source)
     else:
@@ -55,17 +58,20 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> BidTables:
 
 
 def _bids(spark: SparkSession, args: argparse.Namespace) -> BidList | None:
-    return spark.read.parquet(args.bid_table) if args.bid_table else args.bid
+    return freeze_bid_list(spark, spark.read.parquet(args.bid_table)) if args.bid_table else args.bid
 
 
 def _digits(spark: SparkSession, args: argparse.Namespace) -> Sequence[int]:
     return csv_files.read_rollout_digits(spark, args.rollout) if args.rollout else ROLLOUT_DIGITS
 
 
-def _run_name(args: argparse.Namespace) -> str:
-    """The given name and a digest of the inputs, so that a run over other inputs is not taken as done."""
-    inputs = repr((args.source, args.table, args.product_lookup, args.caps, args.nan_as_null))
-    return f"{args.name} {hashlib.sha256(inputs.encode()).hexdigest()[:8]}"
+def _origin(args: argparse.Namespace) -> str:
+    """The inputs of a run, so that a stopped run over other inputs is not resumed."""
+    return repr((args.source, args.csv, args.table, args.product_lookup, args.caps, args.nan_as_null))
+
+
+def _cell_table(args: argparse.Namespace) -> str:
+    return dict(args.table).get(CELLS, CELLS)
 
 
 def _rules(path: str) -> Rules:
@@ -79,19 +85,46 @@ def _rules(path: str) -> Rules:
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, validate, transform, build features and write back; a stopped run resumes."""
-    options = {"rules": args.rules, "rollout_digits": _digits(spark, args), "with_zones": args.with_zones}
-    EtlRun(_source(spark, args), args.output, _run_name(args), _bids(spark, args), **options).run(args.stop_after)
+    bids = _bids(spark, args)
+    run = EtlRun(
+        _source(spark, args, bids),
+        args.output,
+        args.name,
+        bids,
+        origin=_origin(args),
+        rules=args.rules,
+        rollout_digits=_digits(spark, args),
+        with_zones=args.with_zones,
+        database=args.cells_to and _database(spark, args.cells_to, args),
+        cell_table=_cell_table(args),
+    )
+    run.run(args.stop_after)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save a snapshot of the source tables, or refresh some bids in one."""
-    snapshot = Snapshot(spark, args.output)
-    (snapshot.refresh if args.update else snapshot.save)(_source(spark, args), _bids(spark, args))
+    snapshot, bids = Snapshot(spark, args.output), _bids(spark, args)
+    (snapshot.refresh if args.update else snapshot.save)(_source(spark, args, bids), bids)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the bids that differ between two snapshots, as a table that --bid-table takes."""
+    store = TableStore(spark, args.output)
+    changed = write_changed_bids(Snapshot(spark, args.older), Snapshot(spark, args.newer), store)
+    log.info("%d bids differ; they are listed in %s", changed.count(), *store.folders(CHANGED_BIDS))
+
+
+def _features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the pricing model's input from your own header and line tables."""
+    headers, lines = spark.read.parquet(args.headers), spark.read.parquet(args.lines)
+    lookup = csv_files.read_product_lookup(spark, args.product_lookup)
+    write_master_from(headers, lines, lookup, TableStore(spark, args.output), args.rules)
 
 
 def _master(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the pricing model's input, or update some bids in it."""
-    source, store, bids = _source(spark, args), TableStore(spark, args.output), _bids(spark, args)
+    bids = _bids(spark, args)
+    source, store = _source(spark, args, bids), TableStore(spark, args.output)
     types = csv_files.read_feature_types(spark, args.feature_types) if args.feature_types else None
     if args.update:
         upsert_master(source, store, bids, args.rules, with_zones=args.with_zones, feature_types=types)
@@ -101,22 +134,28 @@ def _master(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the model's recommendations into a database's cell table, or into a stored copy."""
-    source, digits = _source(spark, args), _digits(spark, args)
+    bids, digits = _bids(spark, args), _digits(spark, args)
+    source = _source(spark, args, bids)
     if _is_database(args.output):
-        publish_to_database(source, _database(spark, args.output), dict(args.table).get(CELLS, CELLS), digits)
+        publish_to_database(source.for_bids(bids), _database(spark, args.output, args), _cell_table(args), digits)
     else:
-        publish_to_store(source, TableStore(spark, args.output), digits)
+        publish_to_store(source, TableStore(spark, args.output), digits, bids=bids)
+
+
+def _surcharges(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a copy of the cells with the surcharges set from the model's answers or a file of breaks."""
+    publish_surcharges(_source(spark, args), args.breaks, TableStore(spark, args.output), _digits(spark, args))
 
 
 def _reprice(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole loop with the library's own pricing model."""
-    digits = _digits(spark, args)
-    reprice_and_publish(_source(spark, args), args.output, _run_name(args), rules=args.rules, rollout_digits=digits)
+    options = {"origin": _origin(args), "rules": args.rules, "rollout_digits": _digits(spark, args)}
+    reprice_and_publish(_source(spark, args), args.output, args.name, **options)
 
 
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV exports into tables, one per file."""
-    sink = _database(spark, args.output) if _is_database(args.output) else Warehouse(spark, args.output)
+    sink = _database(spark, args.output, args) if _is_database(args.output) else Warehouse(spark, args.output)
     log.info("loaded %s", ", ".join(csv_files.ingest_csv_dir(spark, args.source, sink)) or "nothing")
 
 
@@ -130,7 +169,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables = argparse.ArgumentParser(add_help=False)
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument(
+        "--max-connections", type=int, default=Connection.max_connections, metavar="N", help="per database table"
+    )
+
+    tables = argparse.ArgumentParser(add_help=False, parents=[database])
     tables.add_argument("source", help="folder or JDBC URL of the source tables")
     tables.add_argument("output", help="where to write")
     tables.add_argument("--csv", action="store_true", help="the folder holds CSV exports, not Parquet")
@@ -155,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     rollout = argparse.ArgumentParser(add_help=False)
     rollout.add_argument("--rollout", metavar="CSV", help="which last digits of bid numbers are switched on")
     named = argparse.ArgumentParser(add_help=False)
-    named.add_argument("--name", default=date.today().isoformat(), help="the run to start or resume (today)")
+    named.add_argument("--name", help="name the run, so that it is not done again once it has finished")
 
     parser = argparse.ArgumentParser(prog="bidlens", description="Prepare and price parcel contract bids.")
     parser.add_argument("-q", "--quiet", action="store_true", help="log warnings only")
@@ -168,13 +212,27 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = command("etl", _etl, tables, bids, rules, zones, rollout, named)
     etl.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    etl.add_argument("--cells-to", metavar="URL", help="update the cells of this database instead of storing a copy")
     command("extract", _extract, tables, bids, update)
     master = command("master", _master, tables, bids, update, rules, zones)
     master.add_argument("--feature-types", metavar="CSV", help="convert to the model's declared types")
-    command("publish", _publish, tables, rollout)
+    command("publish", _publish, tables, bids, rollout)
+    surcharges = command("surcharges", _surcharges, tables, rollout)
+    surcharges.add_argument("breaks", help="CSV file with the columns Type, Breaks and Incentive")
     command("reprice", _reprice, tables, rules, rollout, named)
 
-    load = command("load-csv", _load_csv)
+    changes = command("changes", _changes)
+    changes.add_argument("older", help="folder of the older snapshot")
+    changes.add_argument("newer", help="folder of the newer snapshot")
+    changes.add_argument("output", help="where to write")
+
+    features = command("features", _features, rules)
+    features.add_argument("headers", help="Parquet table of bid headers")
+    features.add_argument("lines", help="Parquet table of service lines")
+    features.add_argument("product_lookup", help="CSV file of products by service codes")
+    features.add_argument("output", help="where to write")
+
+    load = command("load-csv", _load_csv, database)
     load.add_argument("source", help="folder of CSV exports")
     load.add_argument("output", help="folder or JDBC URL to load them into")
 

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.numbers import below, comparable_amount, holds, present
+from bidlens.functions.numbers import below, comparable_amount, holds, present, stored_incentive
 from bidlens.operators.bids import mode_mix
 from bidlens.operators.catalog import GROUP_CODES, mapped_groups
-from bidlens.operators.recommendations import CELL_VALUES
+from bidlens.operators.recommendations import CELL_VALUES, SCORING_ORDER
 from bidlens.operators.totals import LIST_REVENUE, bid_sums
 from bidlens.rules import SURCHARGE_BREAKS
-from bidlens.scaling.joins import attach, broadcast_if_small
+from bidlens.scaling.joins import attach, broadcast_if_small, stack
 from bidlens.sources.schemas import BID, BID_NUMBER, GROUP_KEY
 
 BAND_START = "min_list_rev_wkly"
@@ -98,3 +98,22 @@ def accessorial_tier(
     surcharges = accessorials.where(F.col(SURCHARGE_TYPE).isin(list(breaks))).select(*GROUP_KEY, SURCHARGE_TYPE)
     measured = attach(surcharges.distinct(), metrics, [BID, SURCHARGE_TYPE])
     return measured.withColumn("tier", tier).select(*surcharges.columns, "metric", "tier.*")
+
+
+def surcharge_recommendations(matched: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per surcharge group, its last complete answer or else its greatest break incentive, and the ``basis`` used.
+
+    ``matched`` comes from ``match_accessorials`` and ``tiers`` from ``accessorial_tier``.
+    """
+    answer = F.struct(*SCORING_ORDER, *CELL_VALUES).alias("answer")
+    answers = matched.where(present(*CELL_VALUES)).select(*GROUP_KEY, answer)
+    return (
+        stack([answers, tiers.where(present("incentive")).select(*GROUP_KEY, "incentive")])
+        .groupBy(GROUP_KEY)
+        .agg(F.max("answer").alias("answer"), F.max("incentive").alias("incentive"))
+        .select(
+            *GROUP_KEY,
+            *[F.coalesce(stored_incentive(f"answer.{name}"), "incentive").alias(name) for name in CELL_VALUES],
+            F.when(F.isnull("answer"), "break").otherwise("answer").alias("basis"),
+        )
+    )

@@ -1,6 +1,6 @@
 """From the pricing model's answers to the values stored in the incentive cells."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bidlens.functions.labels import ends_in
 from bidlens.functions.numbers import holds, present, stored_incentive
 from bidlens.rules import PROPOSED_CELL, ROLLOUT_DIGITS, SURCHARGE_MODE
-from bidlens.scaling.joins import attach
+from bidlens.scaling.joins import attach, stack
 from bidlens.scaling.ordering import max_before, next_value, scan_slices, slice_groups, sum_before
 from bidlens.sources.schemas import BID, GROUP, GROUP_KEY
 from bidlens.sources.scratch import materialize
@@ -107,21 +107,22 @@ def changed_cells(cells: DataFrame, recommended: DataFrame) -> DataFrame:
 
 
 def update_incentive_cells(
-    cells: DataFrame, recommended: DataFrame, digits: Iterable[int] = ROLLOUT_DIGITS
+    cells: DataFrame, recommended: DataFrame, digits: Iterable[int] = ROLLOUT_DIGITS, noting: Sequence[str] = ()
 ) -> DataFrame:
     """The whole cell table with the recommendations of switched-on bids applied. No cell is ever added.
 
     Only the few cells that can change go through the join; the rest are copied without a shuffle.
+    ``noting`` names further columns of the recommendations to show on the cells that they change.
     """
     digits = tuple(digits)
     may_change = holds(ends_in(BID, digits) & (F.col(CELL_TYPE) == PROPOSED_CELL))
-    switched_on = rollout_gate(recommended, digits).select(*GROUP_KEY, *CELL_VALUES)
+    switched_on = rollout_gate(recommended, digits).select(*GROUP_KEY, *CELL_VALUES, *noting)
     updated = (
         attach(cells.where(may_change), switched_on, GROUP_KEY)
         .withColumns({column: F.coalesce(name, column) for name, column in CELL_VALUES.items()})
         .drop(*CELL_VALUES)
     )
-    return cells.where(~may_change).unionByName(updated)
+    return stack([cells.where(~may_change), updated])
 
 
 def match_accessorials(
@@ -136,7 +137,7 @@ def match_accessorials(
     surcharges, _ = split_responses(rollout_gate(responses, digits))
     answers = surcharges.groupBy(key).agg(F.count_distinct("response_id").alias("match_count"), _latest_answer())
     matched = attach(rollout_gate(accessorials, digits), answers, key, "inner")
-    latest = [f"latest.{name}" for name in ("response_id", *CELL_VALUES)]
+    latest = [f"latest.{name}" for name in (*SCORING_ORDER, *CELL_VALUES)]
     return matched.select(*accessorials.columns, "match_count", *latest)
 
 

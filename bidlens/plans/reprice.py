@@ -32,17 +32,18 @@ def group_recommendations(prices: DataFrame, tables: BidTables) -> DataFrame:
 def reprice_and_publish(
     source: BidTables,
     output_dir: str,
-    name: str,
+    name: str | None = None,
     *,
+    origin: str = "",
     rules: Rules = DEFAULT_RULES,
     rollout_digits: Sequence[int] = ROLLOUT_DIGITS,
 ) -> TableStore:
     """Price every bid and update the proposed cells of the switched-on ones; return the store of the cells.
 
-    The run extends an ``EtlRun`` of the same name and resumes in the same way. All prices are kept
+    The run extends an ``EtlRun`` and resumes in the same way. All prices are kept
     under ``price``, so that the bids outside the rollout can be compared with what they would have got.
     """
-    etl = EtlRun(source, output_dir, name, rules=rules, rollout_digits=rollout_digits, with_zones=True)
+    etl = EtlRun(source, output_dir, name, origin=origin, rules=rules, rollout_digits=rollout_digits, with_zones=True)
     etl.run(stop_after="features")
     features = etl.stores["features"]
     extracted = etl.snapshot.restore().using(service_products=source.service_products)
@@ -52,7 +53,7 @@ def reprice_and_publish(
         curves = demand_curves(features.read(MASTER), extracted, f"{output_dir}/models/{uuid.uuid4().hex}")
         prices.replace({PRICES: best_incentives(curves, source.incentive_caps)}, label)
 
-    cells, label = etl.stores["publish"], f"from price {prices.head().number}"
+    cells, label = etl.stores["publish"], f"{etl.identity} from price {prices.head().number}"
     if not cells.has_label(label):
         recommended = group_recommendations(prices.read(PRICES), extracted)
         cells.replace({CELLS: recs.update_incentive_cells(source.incentive_cells, recommended, rollout_digits)}, label)

@@ -22,9 +22,18 @@ LINES = "lines"
 TRANSFORM_INPUTS = ("bids", "shippers", "service_groups", "shipper_services", "target_prices")
 
 
-def write_validation(extracted: Mapping[str, DataFrame], store: TableStore, label: str | None = None) -> DataFrame:
-    """Store each bid's row counts and warn of the bids that lack an input. They are reported, not removed."""
-    report = store.save(VALIDATION, validate_extract(extracted, TRANSFORM_INPUTS), label)
+def write_validation(
+    extracted: Mapping[str, DataFrame], store: TableStore, label: str | None = None, listed: DataFrame | None = None
+) -> DataFrame:
+    """Store each bid's row counts and warn of the bids that lack an input. They are reported, not removed.
+
+    With a table of ``listed`` bids only their rows are replaced, and one that is in no table is reported too.
+    """
+    report = validate_extract(extracted, TRANSFORM_INPUTS)
+    if listed is not None:
+        report = listed.join(report, BID, "left").fillna(0).fillna(False)
+    store.put({VALIDATION: report}, listed, label)
+    report = store.read(VALIDATION) if listed is None else store.read(VALIDATION).join(listed, BID, "left_semi")
     invalid, example = report.where("NOT is_valid").selectExpr("count(*)", f"min({BID})").first()
     if invalid:
         log.warning("%d bids, such as %s, lack an input of the transform; see %s", invalid, example, store.path)
@@ -41,8 +50,6 @@ def build_lines(tables: BidTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return lines.service_lines(tables.service_groups, tables.shipper_services, tables.target_prices, rules)
 
 
-def write_transformed(
-    tables: BidTables, store: TableStore, rules: Rules = DEFAULT_RULES, label: str | None = None
-) -> None:
-    """Write both tables in one commit, so that the feature stage never sees one without the other."""
-    store.replace({HEADERS: build_headers(tables, rules), LINES: build_lines(tables, rules)}, label)
+def transformed_tables(tables: BidTables, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """Both tables by name. Commit them together, so that the feature stage never sees one without the other."""
+    return {HEADERS: build_headers(tables, rules), LINES: build_lines(tables, rules)}

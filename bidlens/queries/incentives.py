@@ -49,7 +49,7 @@ def final_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_accessorial_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surcharges of switched-on bids, each with the model's last answer for its service codes."""
     tables = parquet_tables(spark, data_dir)
-    return recs.match_accessorials(tables.model_responses, tables.accessorials)
+    return recs.match_accessorials(tables.model_responses, tables.accessorials).drop("scored_at")
 
 
 def recommendation_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,4 +50,4 @@ def optimal_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_and_publish_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, build features, train and price, and return the cell table with the new prices written in."""
     source = parquet_tables(spark, data_dir)
-    return reprice_and_publish(source, scratch_folder(spark, "reprice"), "all bids").read(CELLS)
+    return reprice_and_publish(source, scratch_folder(spark, "reprice")).read(CELLS)

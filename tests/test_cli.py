@@ -4,6 +4,7 @@ from bidlens.cli import main
 from bidlens.plans.extract import Snapshot
 from bidlens.plans.features import MASTER
 from bidlens.plans.publish import CELLS
+from bidlens.queries.incentives import publish_cell_changes
 from bidlens.sources.store import TableStore
 from tests.support import assert_rows
 
@@ -33,6 +34,14 @@ def test_publish_follows_the_rollout_file(spark, tables, small_dir, tmp_path):
     assert_rows(TableStore(spark, f"{tmp_path}/cells").read(CELLS), tables.incentive_cells)
 
 
+def test_publish_takes_a_bid_list(spark, tables, small_dir, tmp_path):
+    bid = publish_cell_changes(spark, small_dir).first().nvp_bid_nr
+    main(["publish", small_dir, f"{tmp_path}/cells", "--bid", bid])
+    cells = TableStore(spark, f"{tmp_path}/cells").read(CELLS)
+    assert cells.count() == tables.incentive_cells.count()
+    assert_rows(cells.exceptAll(tables.incentive_cells).select("nvp_bid_nr").distinct(), [(bid,)])
+
+
 def test_query_writes_its_result(spark, tables, small_dir, tmp_path):
     main(["query", "portfolio_proposal_aging", small_dir, "--output", f"{tmp_path}/aging"])
     assert spark.read.parquet(f"{tmp_path}/aging").count() == tables.bids.count()

@@ -5,9 +5,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from bidlens.plans import features
+from bidlens.plans.changes import changed_bids
 from bidlens.plans.etl import STAGES, EtlRun
 from bidlens.plans.extract import Snapshot, extracted_tables
 from bidlens.plans.publish import CELLS
+from bidlens.plans.transform import VALIDATION
 from bidlens.quality.prices import ACCEPTED, REJECTED, quarantine
 from bidlens.queries.features import master_overview
 from bidlens.queries.statements import statement
@@ -21,27 +23,57 @@ def test_a_run_resumes_after_a_failure_without_redoing_finished_stages(tables, s
     failure = F.when(F.col("product") != "", F.raise_error("made-up failure")).otherwise("none")
     broken = tables.using(service_products=tables.service_products.withColumn("product", failure))
     with pytest.raises(PySparkException, match="made-up failure"):
-        EtlRun(broken, str(tmp_path), "monday").run()
+        EtlRun(broken, str(tmp_path)).run()
 
-    run = EtlRun(tables, str(tmp_path), "monday")
+    run = EtlRun(tables, str(tmp_path))
     assert run.run() == ["features", "publish"]
     assert run.run() == []
+
+    # A later run for one bid must leave the rows of all others in place.
+    one_bid = tables.model_responses.where(F.col(BID).endswith("1")).first()[BID]
+    assert EtlRun(tables, str(tmp_path), bids=one_bid).run() == list(STAGES)
+    assert_matches_sql(run.summary(), statement("run_bid_etl"), small_dir)
     master = run.stores["features"].read(features.MASTER)
     assert len(master.columns) == 126
     assert_matches_sql(master_overview(master), statement("master_table"), small_dir)
     assert_matches_sql(run.stores["publish"].read(CELLS), statement("publish_incentives"), small_dir)
 
 
-def test_a_run_over_some_bids_writes_only_those_and_is_not_taken_for_another(spark, tmp_path):
-    cells = [(bid, "001", "P", 0.9, 0.9, 0.9) for bid in ("A1", "B1")]
-    responses = [answer(1, 0.1, bid="A1"), answer(2, 0.2, bid="B1")]
-    source = bundle(spark, bids=[{BID: "A1"}, {BID: "B1"}], incentive_cells=cells, model_responses=responses)
-
-    run = EtlRun(source, str(tmp_path), "monday", ["B1"])
-    assert run.run() == list(STAGES)
-    assert_rows(run.stores["publish"].read(CELLS), [("B1", "001", "P", 0.2, 0.0, 1.0)])
-    assert EtlRun(source, str(tmp_path), "monday", ["A1"]).run("extract") == ["extract"]
-    assert run.run("validate") == ["extract", "validate"]
+def test_a_run_over_some_bids_keeps_all_cells_and_a_finished_run_is_not_resumed(spark, tmp_path):
+    def run_with(incentive, bids):
+        cells = [(bid, "001", "P", 0.9, 0.9, 0.9) for bid in ("A1", "B1")]
+        responses = [answer(1, incentive, bid="A1"), answer(2, incentive, bid="B1")]
+        run = EtlRun(bundle(spark, incentive_cells=cells, model_responses=responses), str(tmp_path), bids=bids)
+        assert run.run() == list(STAGES)
+        return run.stores["publish"].read(CELLS).select(BID, "rcm_ncv_qy")
+
+    assert_rows(run_with(0.1, ["B1"]), [("A1", 0.9), ("B1", 0.1)])
+    assert_rows(run_with(0.2, ["B1"]), [("A1", 0.9), ("B1", 0.2)])
+    assert_rows(run_with(0.3, "A1"), [("A1", 0.3), ("B1", 0.2)])
+    report = TableStore(spark, f"{tmp_path}/validate").read(VALIDATION)
+    assert_rows(report.select(BID, "is_valid"), [("A1", False), ("B1", False)])
+
+
+def test_a_stopped_run_is_resumed_only_with_the_same_settings(spark, tmp_path):
+    def extracts(**settings):
+        return EtlRun(bundle(spark), str(tmp_path), **settings).run("extract") == ["extract"]
+
+    assert extracts(bids="A1") and not extracts(bids=["A1"])
+    assert extracts(bids="B1") and extracts(bids="B1", origin="elsewhere")
+
+
+def test_refreshing_the_changed_bids_brings_a_snapshot_up_to_date(spark, tmp_path):
+    same, account = ("same", "A", None, 1), ("changed", "A", 1, 1)
+    before = bundle(spark, shippers=[same, account], bids=[{BID: "removed"}, {BID: "changed", "bid_note": ""}])
+    after = bundle(spark, shippers=[*[account] * 3, same], bids=[{BID: "new"}, {BID: "changed"}])
+    older, newer = Snapshot(spark, f"{tmp_path}/older"), Snapshot(spark, f"{tmp_path}/newer")
+    older.save(before)
+    newer.save(after)
+    changes = changed_bids(older, newer)
+    expected = [("changed", 3, 1, "bids,shippers"), ("new", 1, 0, "bids"), ("removed", 0, 1, "bids")]
+    assert_rows(changes.where(f"{BID} = change").drop(BID), expected)
+    older.refresh(after, changes)
+    assert changed_bids(older, newer).isEmpty()
 
 
 def test_a_refresh_replaces_only_the_listed_bids(spark, tmp_path):

@@ -14,7 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.functions.numbers import TOLERANCE, clamp, holds
+from bidlens.functions.labels import first_match
+from bidlens.functions.numbers import TOLERANCE, clamp, discount, holds, present
 from bidlens.models import winning
 from bidlens.operators.catalog import modelled_groups
 from bidlens.operators.limits import CAP, incentive_cap
@@ -52,7 +53,7 @@ def _bid_ratio(numerator: str, denominator: str) -> Column:
 
 
 def _economics() -> dict[str, Column]:
-    """The competitor's price and the break-even incentive, both as fractions of freight list revenue.
+    """The competitor's price and the break-even and target incentives, as fractions of freight list revenue.
 
     Where the product lacks a figure, its bid's figure or the price keyed by the seller stands in.
     """
@@ -65,6 +66,11 @@ def _economics() -> dict[str, Column]:
     return {
         "rival_price": F.coalesce(*[F.when(ratio.between(*PLAUSIBLE_PRICE_RATIOS), ratio) for ratio in price_ratios]),
         "break_even": F.when(F.col(FREIGHT_REVENUE) > 0, margin / F.col(FREIGHT_REVENUE)),
+        "target_incentive": F.coalesce(
+            discount("target_rev", "freight_rev"),
+            (F.col("targetlow_inc") + F.col("targethigh_inc")) / 2,
+            1 - _bid_ratio("target_rev", "freight_rev"),
+        ),
     }
 
 
@@ -73,7 +79,7 @@ def _price_sensitivity(model: PipelineModel, features: list[str]) -> float | Non
     sensitivity = float(model.stages[-1].coefficients[features.index(winning.PRICE_GAP)])
     if sensitivity < 0:
         return sensitivity
-    log.warning("the decided bids do not show that lower prices win more often; nothing will be priced")
+    log.warning("the decided bids do not show that lower prices win more often; the target prices stand in")
     return None
 
 
@@ -106,6 +112,7 @@ def demand_curves(master: DataFrame, tables: BidTables, model_dir: str) -> DataF
         LIST_REVENUE,
         FREIGHT_REVENUE,
         "break_even",
+        "target_incentive",
         (F.col("log_odds") + sensitivity * (1 / rival_price - 1)).alias("odds_at_list"),
         (-sensitivity / rival_price).alias("odds_slope"),
     )
@@ -134,12 +141,19 @@ def best_incentives(curves: DataFrame, caps: DataFrame, profit_share: float = 0.
     """Choose each product's incentive within its cap and short of break-even.
 
     ``target_low`` to ``target_high`` is the seller's room: the incentives that keep ``profit_share`` of
-    the best expected profit. A product without freight revenue or costs has no profit to maximise and
-    gets nulls, which the write-back skips.
+    the best expected profit. Without a win curve, freight revenue or costs there is no profit to maximise,
+    and the incentive at the target price stands in, held to the same limits and with no room. ``basis``
+    says which it is, or why there is neither; the write-back skips those products.
     """
     best, most = F.col("best"), F.col("most")
     ceiling = F.greatest(F.least(CAP, "break_even", F.lit(1.0)), F.lit(0.0))
-    is_priced = F.col("break_even").isNotNull() & F.col("odds_at_list").isNotNull()
+    is_modelled = present("break_even", "odds_at_list")
+    at_target = F.when(present("target_incentive"), F.least(F.round(clamp("target_incentive", 0.0, 1.0) * STEPS), most))
+    bases = {
+        "win model": is_modelled,
+        "target price": present("target_incentive"),
+        "unpriced: no win curve and no target price": present("break_even"),
+    }
     peak = _furthest(lambda steps: _expected_margin(steps) > _expected_margin(steps - 1), most)
     enough = F.col("enough")
     down = _furthest(lambda steps: _expected_margin(best - steps) >= enough, best)
@@ -147,7 +161,7 @@ def best_incentives(curves: DataFrame, caps: DataFrame, profit_share: float = 0.
     return (
         incentive_cap(curves, caps)
         .withColumn("most", F.floor(ceiling * STEPS + TOLERANCE))
-        .withColumn("best", F.when(is_priced, peak))
+        .withColumn("best", F.when(is_modelled, peak).otherwise(at_target.cast("int")))
         .withColumn("enough", profit_share * _expected_margin(best))
         .select(
             *PRODUCT_KEY,
@@ -158,5 +172,6 @@ def best_incentives(curves: DataFrame, caps: DataFrame, profit_share: float = 0.
             holds((best + 1) / STEPS > F.col(CAP)).alias("at_cap"),
             _win_probability(best).alias("win_probability"),
             (_expected_margin(best) * F.col(FREIGHT_REVENUE)).alias("expected_profit_wkly"),
+            first_match(bases, "unpriced: no margin and no target price").alias("basis"),
         )
     )

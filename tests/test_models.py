@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from bidlens.functions.labels import ends_in
 from bidlens.models import imitation, pricing, similarity, training, winning
 from bidlens.operators.recommendations import recommendations
-from bidlens.plans.features import build_bid_features
+from bidlens.plans.features import build_bid_features, build_master
 from bidlens.plans.publish import CELLS
 from bidlens.plans.reprice import PRICES, reprice_and_publish
 from bidlens.queries import models, reports
 from bidlens.queries.statements import statement
+from bidlens.scaling.neighbours import EXACT
 from bidlens.sources.schemas import BID
 from bidlens.sources.scratch import materialize
 from bidlens.sources.store import TableStore
@@ -117,12 +118,16 @@ def test_similar_bids_are_the_truly_nearest(spark, request, folder):
     proposals, wins = vectors[status == "P"], vectors[status.isin(["A", "C", "O"])]
     distances = np.linalg.norm(proposals.to_numpy()[:, None] - wins.to_numpy(), axis=2)
 
-    found = models.similar_won_bids(spark, data_dir).collect()
-    assert len({(row[BID], row.won_bid_nr) for row in found}) == len(found) == 5 * len(proposals)
-    for bid, position, won_bid, distance in found:
-        to_wins = distances[proposals.index.get_loc(bid)]
-        assert distance == pytest.approx(to_wins[wins.index.get_loc(won_bid)])
-        assert distance == pytest.approx(np.sort(to_wins)[position - 1], abs=1e-7)
+    tables = parquet_tables(spark, data_dir)
+    exact = similarity.comparable_wins(tables.bids, tables.service_groups, tables.service_products, slack=EXACT)
+    for result, slack in ((exact, EXACT), (models.similar_won_bids(spark, data_dir), similarity.COMPARATOR_SLACK)):
+        found = result.collect()
+        assert len({(row[BID], row.won_bid_nr) for row in found}) == len(found) == 5 * len(proposals)
+        for bid, position, won_bid, distance in found:
+            to_wins = distances[proposals.index.get_loc(bid)]
+            assert distance == pytest.approx(to_wins[wins.index.get_loc(won_bid)])
+            truly = np.sort(to_wins)[position - 1]
+            assert truly - 1e-7 <= distance <= slack.factor * truly + slack.margin + 1e-7
 
 
 @pytest.mark.parametrize(("folder", "most_spread_left"), [("awkward_dir", 0.5), ("medium_dir", 0.35)])
@@ -148,11 +153,22 @@ def test_odd_products_are_priced_within_their_caps(spark, price_driven_dir):
     caps = f"SELECT bidnumber, product, off_inc_cap FROM ({statement('product_incentive_caps')})"
     assert_rows(prices.select("bidnumber", "product", "off_inc_cap"), sql_rows(price_driven_dir, caps))
     priced = prices.toPandas().dropna(subset="incentive_freight")
-    assert (priced.incentive_freight > 0).any() and priced.win_probability.between(0, 1).all()
+    assert prices.where(F.isnull("incentive_freight") != F.col("basis").startswith("unpriced: ")).isEmpty()
+    assert (priced.incentive_freight > 0).any()
+    assert (priced.win_probability.between(0, 1) == (priced.basis == "win model")).all()
     assert priced.incentive_freight.between(priced.target_low, priced.target_high).all()
     assert priced.target_high.between(0, priced.off_inc_cap.fillna(1)).all()
 
 
+def test_without_decided_bids_the_target_prices_stand_in(tables, tmp_path):
+    undecided = tables.using(bids=tables.bids.withColumn("nvp_bid_sts_cd", F.lit("D")))
+    curves = pricing.demand_curves(build_master(undecided, with_zones=True), undecided, str(tmp_path))
+    prices = pricing.best_incentives(curves, tables.incentive_caps).toPandas()
+    priced = prices[prices.basis == "target price"]
+    assert len(priced) > 0.9 * len(prices) and priced.incentive_freight.between(0, priced.off_inc_cap.fillna(1)).all()
+    assert prices.drop(priced.index).basis.str.startswith("unpriced: ").all()
+
+
 def test_the_best_incentive_beats_every_other_storable_one(spark):
     curves = {
         "interior": (0.6, -2.0, 9.0, 0.9),
@@ -163,10 +179,11 @@ def test_the_best_incentive_beats_every_other_storable_one(spark):
     }
     schema = (
         "bidnumber string, product string, list_rev_wkly double, list_rev_freight_wkly double, "
-        "break_even double, odds_at_list double, odds_slope double"
+        "break_even double, odds_at_list double, odds_slope double, target_incentive double"
     )
-    rows = [("B1", name, 100.0, 80.0, *curve[:3]) for name, curve in curves.items()]
-    rows.append(("B1", "unknown rival", 100.0, 80.0, 0.6, None, None))
+    rows = [("B1", name, 100.0, 80.0, *curve[:3], 0.5) for name, curve in curves.items()]
+    fallbacks = {"no target": None, "target": 0.3004, "target at a loss": 0.7, "target above list": -0.1}
+    rows += [("B1", name, 100.0, 80.0, 0.6, None, None, target) for name, target in fallbacks.items()]
     caps = table(spark, "incentive_caps", [(0, name, 0.0, 1e9, curve[3]) for name, curve in curves.items() if curve[3]])
     chosen = {row.product: row for row in pricing.best_incentives(frame(spark, schema, rows), caps).collect()}
 
@@ -180,7 +197,8 @@ def test_the_best_incentive_beats_every_other_storable_one(spark):
         assert row.incentive_freight == options[profits.argmax()], name
         assert row.expected_profit_wkly == pytest.approx(profits.max())
         assert row.at_cap == (name == "capped")
-    assert chosen["unknown rival"].incentive_freight is None
+    assert [chosen[name].incentive_freight for name in fallbacks] == [None, 0.3, 0.6, 0.0]
+    assert chosen["no target"].basis == "unpriced: no win curve and no target price"
 
 
 def test_repricing_changes_only_proposed_cells_in_the_rollout_and_resumes(spark, tables, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bidlens.llm.arrays import bounds_of
+from bidlens.llm.shipping import ship_code
 
 # Working arrays take many times the size of their text, so Spark's batches are cut further.
 SLICE_BYTES = 512 * 1024
@@ -34,6 +35,7 @@ def text_function(
     compute: Callable[[list[str]], pa.Array], returns: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A function on columns of non-null text, from one that maps a list of texts to an array of results."""
+    ship_code()
 
     @F.arrow_udf(returns)
     def in_slices(texts: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bidlens.llm.arrays import bounds_of, equal_runs, hash_runs, mix, mix_one
 from bidlens.llm.batches import list_array, text_function, text_slices
 from bidlens.llm.shingles import Bags, shingle_bags
+from bidlens.llm.shipping import ship_code
 from bidlens.llm.tables import join_findings, stored, text_of
 from bidlens.scaling.joins import attach
 
@@ -48,6 +49,7 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
         if pending:
             yield tally(pending)
 
+    ship_code()
     counts = docs.select(text_of().alias("text")).mapInArrow(count, "term long, documents long")
     return counts.groupBy("term").agg(F.sum("documents").alias("documents"))
 

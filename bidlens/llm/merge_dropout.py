@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm.arrays import IntegerMap, bounds_of, mix, mix_one, ranges
 from bidlens.llm.batches import SLICE_BYTES, list_array, sized_slices, struct_array, text_slices
+from bidlens.llm.shipping import ship_code
 from bidlens.llm.tables import text_of, with_fields
 from bidlens.llm.vocabulary import PreTokens, Vocabulary, utf8_lengths
 
@@ -162,7 +163,8 @@ class PieceDecoder:
         lengths = self._lengths[ids]
         spelled = self._bytes[ranges(self._starts[ids], lengths)].tobytes()
         bounds = bounds_of(lengths)[bounds_of(pc.list_value_length(sequences).to_numpy())]
-        return [spelled[start:end].decode(errors="replace").removeprefix(self._added) for start, end in pairwise(bounds)]
+        texts = (spelled[start:end].decode(errors="replace") for start, end in pairwise(bounds))
+        return [text.removeprefix(self._added) for text in texts]
 
 
 def encode_pieces(
@@ -178,6 +180,7 @@ def encode_pieces(
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")
+    ship_code()
     shared = docs.sparkSession.sparkContext.broadcast((MergeEncoder(vocabulary), PieceDecoder(vocabulary)))
 
     @F.arrow_udf("piece_ids array<int>, lossless boolean")
@@ -200,6 +203,7 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null array is the empty text and control pieces spell nothing. A null or unknown id, and bytes that
     are not UTF-8, become U+FFFD.
     """
+    ship_code()
     shared = rows.sparkSession.sparkContext.broadcast(PieceDecoder(vocabulary))
 
     @F.arrow_udf("string")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bidlens.llm.batches import text_slices
+from bidlens.llm.shipping import ship_code
 from bidlens.llm.tables import join_findings, stored, text_of
 from bidlens.llm.warc_records import Capture, info_record, page_record, parse_page_record
 from bidlens.scaling.joins import attach
@@ -150,6 +151,7 @@ class WebArchive:
     """A folder of WARC files with their index, on storage that all executors reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        ship_code()
         self._spark = spark
         self._index_path = f"{folder}/index"
         self._files_uri = Files(spark, folder).uri(f"{folder}/warc")

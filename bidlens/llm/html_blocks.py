@@ -70,6 +70,7 @@ class Element:
     tag: str
     mark: Mark
     parent: int
+    classes: str = ""
 
 
 @dataclass(slots=True)
@@ -96,10 +97,9 @@ def _mark_of_names(names: str) -> Mark:
     return Mark.FURNITURE if words & _FURNITURE_WORDS else Mark.CONTENT if words & _CONTENT_WORDS else Mark.NONE
 
 
-def _mark(tag: str, attribute_text: str) -> Mark:
+def _mark(tag: str, attributes: dict[str, str]) -> Mark:
     named = Mark.NONE
-    if attribute_text:
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+    if attributes:
         if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", "")):
             return Mark.HIDDEN
         if tag == "a" and "href" in attributes:
@@ -140,7 +140,8 @@ class _Reader:
         if tag in _VOID:
             self._void(tag)
         elif tag in _BLOCKS or not (attribute_text.endswith(("\"/", "'/", " /")) or attribute_text == "/"):
-            self._open_tag(tag, _mark(tag, attribute_text))
+            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+            self._open_tag(tag, _mark(tag, attributes), attributes.get("class", ""))
 
     def end(self, tag: str) -> None:
         if self._times_open[tag]:
@@ -159,7 +160,7 @@ class _Reader:
             self._parts.append(" ")
             self._after_break = True
 
-    def _open_tag(self, tag: str, mark: Mark) -> None:
+    def _open_tag(self, tag: str, mark: Mark, classes: str) -> None:
         elements = self.page.elements
         if tag == "a":
             self.end("a")
@@ -168,7 +169,7 @@ class _Reader:
         _, element, linked, hidden = self._open[-1]
         if tag in _BLOCKS:
             self.end_block()
-            elements.append(Element(tag, mark, element))
+            elements.append(Element(tag, mark, element, classes))
             element = len(elements) - 1
         # Inline furniture, such as a span for sharing, weighs on its block like a link.
         linked = linked or mark is Mark.LINK or (mark is Mark.FURNITURE and tag not in _BLOCKS)

@@ -22,6 +22,7 @@ from bidlens.llm.html_blocks import HEADINGS, Page, read_page
 from bidlens.llm.logistic import fit_logistic
 from bidlens.llm.min_cut import source_side
 from bidlens.llm.page_layout import find_layout
+from bidlens.llm.shipping import ship_code
 from bidlens.llm.tables import text_of
 
 BLOCK_SEPARATOR = "\n\n"
@@ -55,6 +56,8 @@ class BlockFeatures(NamedTuple):
     is_notice: float
     in_furniture: float
     in_article: float
+    in_thread: float
+    is_stray: float
     # For these two, 1 is inside the main region, -1 is outside and 0 means that the page has the other kind.
     marked_region: float
     inferred_region: float
@@ -70,6 +73,8 @@ DEFAULT_WEIGHTS = BlockFeatures(
     is_notice=-2.5,
     in_furniture=-14.0,
     in_article=2.0,
+    in_thread=-4.5,
+    is_stray=-2.5,
     marked_region=2.8,
     inferred_region=1.8,
 )
@@ -92,6 +97,8 @@ def block_features(page: Page) -> list[BlockFeatures]:
                 is_notice=any(map(short_text.__contains__, _NOTICE_PHRASES)),
                 in_furniture=layout.in_furniture[position],
                 in_article=layout.in_article[position],
+                in_thread=layout.in_thread[position],
+                is_stray=layout.is_stray[position],
                 marked_region=side * layout.region_is_marked,
                 inferred_region=side * (not layout.region_is_marked),
             )
@@ -158,6 +165,7 @@ def fit_block_weights(labelled: DataFrame, max_pages: int = 2_000) -> BlockFeatu
             rows = [[*map(float, features), float(block.text in wanted)] for features, block in pairs]
             yield pa.record_batch({"example": pa.array(rows, pa.list_(pa.float64()))})
 
+    ship_code()
     pages = labelled.select(text_of("html").alias("html"), text_of().alias("text"))
     sample = pages.distinct().orderBy(F.xxhash64("html", "text")).limit(max_pages)
     values = sample.mapInArrow(examples, "example array<double>").toArrow()["example"].to_pylist()

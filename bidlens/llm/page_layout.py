@@ -1,6 +1,7 @@
 """Where on a page each block lies: in the article, in the furniture around it, or in neither."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -15,6 +16,9 @@ _AFTERWORD = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 
+# Labels that stand alone above an advert.
+_ADVERT_LABELS = frozenset(["advertisement", "anzeige", "publicidad", "publicité", "sponsored", "werbung"])
+
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt"}
 
 # A form or a named container with this share of a page's text is its frame, and not furniture.
@@ -23,14 +27,22 @@ FRAME_SHARE = 0.8
 # Text counts this many times where it stands beside the page's title.
 TITLE_BOOST = 3
 
+# The longest line that can be the name and date above a comment.
+SIGNATURE_LENGTH = 60
+
 
 @dataclass(frozen=True)
 class Layout:
-    """Flags per block, and whether the page's markup names its main region or that was inferred from the text."""
+    """Flags per block, and whether the page's markup names its main region or that was inferred from the text.
+
+    A block is *stray* if it stands bare in a container on a page that keeps its running text in paragraphs.
+    """
 
     in_furniture: list[bool]
     in_region: list[bool]
     in_article: list[bool]
+    in_thread: list[bool]
+    is_stray: list[bool]
     region_is_marked: bool
 
 
@@ -83,7 +95,8 @@ def _furniture_blocks(page: Page, titles: list[float], in_article: list[bool]) -
             afterword = range(block.element, max(afterword.stop, element.parent + sizes[element.parent]))
         elif element.tag == "h1":
             afterword = range(0)
-        flags.append((for_headings if is_heading else for_text)[block.element] or block.element in afterword)
+        is_marked = (for_headings if is_heading else for_text)[block.element]
+        flags.append(is_marked or block.element in afterword or block.text[:20].lower() in _ADVERT_LABELS)
     return flags
 
 
@@ -121,16 +134,55 @@ def _main_region(page: Page, titles: list[float], in_furniture: list[bool]) -> i
     return region or core
 
 
+def _in_threads(page: Page) -> list[bool]:
+    """Elements within like siblings that each open with a short line, such as a name, as reader comments do."""
+    own_blocks, first_block = [0] * len(page.elements), {}
+    for block in page.blocks:
+        own_blocks[block.element] += 1
+        position = block.element
+        while position not in first_block:
+            first_block[position], position = block, page.elements[position].parent
+    blocks = _totals(page, own_blocks)
+
+    def is_post(position: int) -> bool:
+        opening = first_block[position]
+        is_signed = len(opening.text) <= SIGNATURE_LENGTH and not opening.text.endswith((".", "!", "?"))
+        return is_signed and page.elements[opening.element].tag not in ("h1", "h2", "h3")
+
+    kinds = [
+        (e.parent, e.classes) if e.tag in ("div", "article") and blocks[position] > 1 and is_post(position) else None
+        for position, e in enumerate(page.elements)
+    ]
+    posts = Counter(filter(None, kinds))
+    return _inherited(page, (posts[kind] > 1 for kind in kinds))
+
+
+def _with_like_siblings(page: Page, region: int) -> list[bool]:
+    """The region, and the further parts of an article that is divided among sections or containers of one class."""
+    first = page.elements[region]
+    has_parts = bool(first.classes) or first.tag == "section"
+    return [position == region or (has_parts and element == first) for position, element in enumerate(page.elements)]
+
+
 def find_layout(page: Page) -> Layout:
     """Place the blocks of a page."""
     titles = _totals(page, (element.tag == "h1" for element in page.elements))
     in_article = _inherited(page, (element.tag == "article" for element in page.elements))
     in_furniture = _furniture_blocks(page, titles, in_article)
     region = _main_region(page, titles, in_furniture)
-    in_region = _inherited(page, (position == region for position in range(len(page.elements))))
+    in_region = _inherited(page, _with_like_siblings(page, region))
+    in_thread = _in_threads(page)
+    is_bare = [page.elements[block.element].tag in ("body", "div") for block in page.blocks]
+    lengths = Counter()
+    for block, bare, is_furniture in zip(page.blocks, is_bare, in_furniture):
+        if in_region[block.element] and not is_furniture:
+            lengths["bare" if bare else "paragraphs"] += len(block.text)
+    uses_paragraphs = lengths["paragraphs"] > lengths["bare"]
     return Layout(
         in_furniture,
         [in_region[block.element] for block in page.blocks],
         [in_article[block.element] for block in page.blocks],
+        [in_thread[block.element] and not in_thread[region] for block in page.blocks],
+        [bare and uses_paragraphs for bare in is_bare],
         page.elements[region].mark is not Mark.NONE,
     )

@@ -31,6 +31,11 @@ LAYOUTS = {
     "unnamed": f"<div>{LINKS}</div><div>We use cookies on this site.</div><div>{BODY}</div>"
     f"<div><h3>6 Comments</h3>{COMMENTS}</div><div>© Site. All rights reserved.</div>",
     "unnamed comments": f"<div>{LINKS}</div><div>{BODY}</div><div>{COMMENTS}</div>",
+    "flat": f"<div>{LINKS}</div><div>Welcome to our site, dear visitor.</div>{BODY}<div>Advertisement</div>"
+    f"{COMMENTS}<div>Made by Site, a company.</div>",
+    "in parts": f'<div class="x1">{LINKS}</div><div><div class="x2"><h1>Title</h1><p>{FIRST}</p><p>Short</p></div>'
+    f'<div class="x3">Buy it now.</div><div class="x2"><p>{SECOND}</p></div></div>',
+    "line breaks": f"<div>{LINKS}</div><div><h1>Title</h1>{FIRST}<br><br>Short<br><br>{SECOND}</div><div>Site</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}<tr><td>Made by Site</table>",
     "furniture inside": f"<article><header><h1>Title</h1><p>By a writer</p></header><p>{FIRST}</p>"
     f'<div class="ad"><p>{CHATTER}</p></div><p>Short</p><aside>{CHATTER}</aside><p>{SECOND}</p>{LINKS}'
@@ -55,7 +60,7 @@ def test_blocks_are_decoded_and_their_white_space_collapsed():
 
 
 def test_lists_tables_and_quotes_of_the_article_stay():
-    page = f"<article><p>{FIRST}</p><h2>Part</h2><ul><li>a<li>b</ul><table><tr><td>1<td>2</table><blockquote>q</article>"
+    page = f"<article><p>{FIRST}</p><h2>Part</h2><ul><li>a<li>b</ul><table><tr><td>1<td>2</table><blockquote>q"
     assert page_text(page).split("\n\n") == [FIRST, "Part", "a", "b", "1", "2", "q"]
 
 
@@ -78,14 +83,18 @@ def test_the_cut_is_the_cheapest_labelling():
         assert tuple(source_side(preferences, edges)) == min(product([False, True], repeat=size), key=cost)
 
 
+MARKUP = '<p> </p> <a href=x> </a> <li> <td> <h1> </div> <div <!-- & " > x <br> <script>'.split()
+HOSTILE = ["<div>x", "<", "<a b='", "</p>", "<p><b>x", "<li><a href=x>x</a><li>words here.", "<h2>Comments"]
+
+
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <a href=x> </a> <li> <td> <h1> </div> <div <!-- & \" > x <br> <script>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_makes_it_fail(parts):
     text = page_text(" ".join(parts))
     assert text == text.strip()
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<", "<a b='", "</p>", "<p><b>x", "<li><a href=x>x</a><li>words here.", "<h2>Comments"])
+@pytest.mark.parametrize("unit", HOSTILE)
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     page_text(unit * 20_000)
@@ -93,7 +102,8 @@ def test_hostile_pages_take_linear_time(unit):
 
 
 def test_odd_rows(spark):
-    cases = [(1, "u", None, ""), (2, None, "", ""), (3, "u", f"<nav>{LINKS}</nav>", ""), (4, "u", "Only text.", "Only text.")]
+    cases = [(1, "u", None, ""), (2, None, "", ""), (3, "u", f"<nav>{LINKS}</nav>", "")]
+    cases += [(4, "u", "Only text.", "Only text.")]
     cases += [(None, "u", BODY, ARTICLE)] * 2 + [(5, "u", f"<p>{FIRST}" * 5000, "\n\n".join([FIRST] * 5000))]
     extracted = extract_main_text(with_extras(pages(spark, [case[:3] for case in cases]), "text", "blocks"))
     assert "Exchange" not in plan_of(extracted)

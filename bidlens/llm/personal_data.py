@@ -127,7 +127,7 @@ def _accepted(candidates: Column, kinds: Sequence[SpanKind], models: dict[str, K
         return F.when(F.when(certain[kind], features[0] > 0).otherwise(probability >= threshold), span)
 
     def uncovered(spans: Column, reach: Column) -> Column:
-        return F.filter(spans, lambda span, at: span["is_certain"] | (at == 0) | (span["start"] >= F.get(reach, at - 1)))
+        return F.filter(spans, lambda span, at: span.is_certain | (span.start >= F.zeroifnull(F.get(reach, at - 1))))
 
     likely = F.array_compact(F.transform(candidates, judge)).cast(SPANS_TYPE)
     return let(likely, lambda spans: let(running(spans["end"], F.greatest), lambda reach: uncovered(spans, reach)))

@@ -84,8 +84,9 @@ _FAMILY_NAMES = """Anderson Becker Bernard Brown Davis Doe Dubois Dupont Durand
     Sánchez Schmidt Schneider Smith Taylor Wagner Weber Williams Wilson"""
 
 # Words that make a capitalised phrase the name of a thing or place.
-_THING_WORDS = """Agency Association Avenue Bank City Company Corporation County Department Foundation Group Inc Institute
-    Lake License Ltd Ministry New North Press River Road School South States Street The United University Version"""
+_THING_WORDS = """Agency Association Avenue Bank City Company Corporation County Department Foundation Group Inc
+    Institute Lake License Ltd Ministry New North Press River Road School South States Street The United University
+    Version"""
 
 _STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way"
 _MONTHS = "January February March April May June July August September October November December"

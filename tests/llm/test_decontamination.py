@@ -5,7 +5,16 @@ import pytest
 from bidlens.llm.decontamination import drop_contaminated, find_contamination
 from bidlens.llm.queries import benchmark_leaks, read_table
 from bidlens.llm.statements import BENCHMARK_LEAKS_SQL
-from tests.llm.support import ODD_TEXTS, documents, made_up_text, made_up_words, plan_of, shingles, sql_rows, with_extras
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    made_up_text,
+    made_up_words,
+    plan_of,
+    shingles,
+    sql_rows,
+    with_extras,
+)
 from tests.support import assert_rows, frame
 
 

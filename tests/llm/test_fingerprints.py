@@ -28,7 +28,7 @@ def test_lexicon_is_the_band_over_all_documents(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     texts = [row.text for row in docs.collect()]
     counts = Counter(term for text in texts for term in set(shingles(text, 1)))
-    expected = [(math.log(len(texts) / count),) for count in counts.values() if 1.5 <= math.log(len(texts) / count) <= 4]
+    expected = [(idf,) for count in counts.values() if 1.5 <= (idf := math.log(len(texts) / count)) <= 4]
     assert_rows(band_lexicon(docs, 1.5, 4.0).select("idf"), expected)
 
 

@@ -42,7 +42,8 @@ def certain_spans(text):
 
 def test_certain_spans_match_the_plain_patterns(spark):
     draw = random.Random(1)
-    parts = "a@b.c _d@ e.f . @ - + +1 ( ) 0 7 255 256 0001 1.2.3 4111111111111111 000000 5555 🙂 é \n".split(" ") + [" "] * 3
+    parts = "a@b.c _d@ e.f . @ - + +1 ( ) 0 7 255 256 0001 1.2.3 4111111111111111 000000 5555 🙂 é".split()
+    parts += [" ", " ", " ", "\n"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(1500))]
     rows = find_personal_data(documents(spark, enumerate(texts))).collect()
     assert len(rows) == len(texts)

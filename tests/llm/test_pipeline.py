@@ -32,7 +32,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
     assert list(removed.values()) == [list(range(8)), [40], [30, 41, 43], [12], []]
     rows = {row.doc_id: row for row in docs.collect()}
-    assert rows[10].text == texts[10] and (rows[11].text, rows[11].n_chars) == (made_up_text(11, 80), len(rows[11].text))
+    assert rows[10].text == texts[10] and rows[11].text == made_up_text(11, 80)
+    assert rows[11].n_chars == len(rows[11].text)
     assert all(row.lossless for row in rows.values()) and rows[42].n_pieces == 0
 
 

@@ -61,7 +61,8 @@ def test_files_are_standard_archives_that_the_index_tiles(archive, folder):
     responses = {head["WARC-Record-ID"] for head in heads if head["WARC-Type"] == "response"}
     assert [head["WARC-Refers-To"] in responses for head in heads if head["WARC-Type"] == "revisit"] == [True] * 3
     for entry in entries:
-        assert f"WARC-Type: {entry.record_type}".encode() in gzip.decompress(files[entry.file][entry.offset :][: entry.length])
+        member = files[entry.file][entry.offset :][: entry.length]
+        assert f"WARC-Type: {entry.record_type}".encode() in gzip.decompress(member)
 
 
 def test_near_records_share_a_read_and_far_ones_do_not():

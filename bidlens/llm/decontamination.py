@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm.tables import DOCUMENT_KEY, document_key, join_findings, keyed_texts, stored, text_of
 from bidlens.llm.words import words_in
-from bidlens.scaling.joins import attach, broadcast_if_small, stack
+from bidlens.scaling.joins import attach, broadcast_if_small, estimated_bytes, stack
 
 # Signatures are this much longer than they must be, so that one common phrase makes no candidate.
 SPARE_HASHES = 3
@@ -27,6 +27,9 @@ SPARE_HASHES = 3
 # A shingle in more items than this is part of a template. It enters a signature only if nothing else is left.
 TEMPLATE_ITEMS = 8
 
+# The index is stored in a file per so many bytes of benchmark, not per shuffle partition of the corpus.
+BENCHMARK_BYTES_PER_FILE = 2**20
+
 
 def _needed(size: Column, threshold: float) -> Column:
     """How many of so many shingles reach the threshold."""
@@ -109,8 +112,9 @@ def _verify(docs: DataFrame, candidates: DataFrame, item_shingles: DataFrame, wi
 def _contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    item_shingles = stored(_item_shingles(benchmark, shingle_words), "item-shingles")
-    signatures = stored(_signatures(item_shingles, threshold), "item-signatures")
+    files = min(estimated_bytes(benchmark) // BENCHMARK_BYTES_PER_FILE + 1, 2**31 - 1)
+    item_shingles = stored(_item_shingles(benchmark, shingle_words).coalesce(files), "item-shingles")
+    signatures = stored(_signatures(item_shingles, threshold).coalesce(files), "item-signatures")
     partitions = _partitions(signatures)
     if not partitions:
         docs, partitions = docs.where(F.lit(False)), {shingle_words: {1: 0}}

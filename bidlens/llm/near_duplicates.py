@@ -7,7 +7,8 @@ listed. Instead:
 2. Each text in a shared bucket joins the *family* of the most central text near it, the anchor. A family is
    verified in blocks of bounded size that each hold the anchor. That settles a small family completely,
    and any number of true copies in linear time.
-3. Blocks that still meet in a bucket without being known as one class are verified two at a time, so no
+3. In a large family, a text with too many shingles of its own provably has no link there, and is set apart.
+4. Blocks that still meet in a bucket without being known as one class are verified two at a time, so no
    candidate is given up.
 
 Each block returns only a spanning forest of its links, and the classes are the connected components.
@@ -117,8 +118,8 @@ def _verify(seats: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
         tile = tile.sort_by([("is_anchor", "descending"), ("text_id", "ascending")])
         bags = shingle_bags(tile["text"].to_pylist(), rule.shingle_words)
         leaders = _first_connected(similarities(bags) >= rule.threshold)
-        followers = np.flatnonzero(leaders != np.arange(len(leaders)))
-        return pa.table({"text_id": tile["text_id"].take(followers), "leader": tile["text_id"].take(leaders[followers])})
+        ids, followers = tile["text_id"], np.flatnonzero(leaders != np.arange(len(leaders)))
+        return pa.table({"text_id": ids.take(followers), "leader": ids.take(leaders[followers])})
 
     tiles = attach(seats, texts, ["text_id"], "inner").groupBy("tile")
     return stored(tiles.applyInArrow(spanning_links, "text_id binary, leader binary"), "verified-links")
@@ -132,31 +133,64 @@ def _family_seats(families: DataFrame) -> DataFrame:
     return anchors.union(followers.select(tile, "text_id", F.lit(False)))
 
 
-def _remaining_seats(families: DataFrame, links: DataFrame, rule: Resemblance) -> DataFrame:
-    """A tile per two blocks that meet in a bucket and may yet be linked, with the texts that meet there.
+def _own_shingles(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """For each ``text_id`` that has any, the number of its ``own`` shingles, which no other in its family has."""
+
+    def list_shingles(batch: list[str]) -> pa.Array:
+        bags = shingle_bags(batch, rule.shingle_words)
+        counted = struct_array(shingle=bags.shingles.view(np.int64), weight=bags.weights)
+        return list_array(counted, bounds_of(np.bincount(bags.bag_index, minlength=len(batch))))
+
+    listed = text_function(list_shingles, "array<struct<shingle: long, weight: long>>")(F.col("text"))
+    return (
+        attach(members.select("anchor", "text_id"), texts, ["text_id"], "inner")
+        .select("anchor", "text_id", F.inline(listed))
+        .groupBy("anchor", "shingle")
+        .agg(F.count("*").alias("holders"), F.first("text_id").alias("text_id"), F.first("weight").alias("weight"))
+        .where("holders = 1")
+        .groupBy("text_id")
+        .agg(F.sum("weight").alias("own"))
+    )
+
+
+def _standings(families: DataFrame, links: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Add each text's ``standing`` in its family: settled in the anchor's class, closed to new links, or open.
 
-    The blocks are dealt anew, to part the texts that are ``settled`` in their anchor's class from the rest.
-    Parts are paired before their blocks, so a settled part is never paired with itself, however large.
+    A text overlaps another by at most the shingles that are not its own, which bounds the size of any
+    text that it is linked to. Of two linked texts, the smaller is within its own bound.
     """
-    labelled = attach(families, broadcast_if_small(links), ["text_id"]).select(
-        "text_id",
-        "size",
-        "buckets",
-        "anchor",
-        (F.coalesce("leader", "text_id") == F.col("anchor")).alias("settled"),
-        (F.col("blocks") > 1).alias("was_split"),
+    split, size = families.where("blocks > 1"), F.col("size")
+    measured = attach(attach(split, _own_shingles(split, texts, rule), ["text_id"]), links, ["text_id"])
+    shared = size - F.zeroifnull("own")
+    measured = stored(measured.withColumn("bound", F.ceil(shared / rule.threshold) + shared - size), "size-bounds")
+    smallest = measured.where("size <= bound").groupBy("anchor").agg(F.min("size").alias("smallest"))
+    standing = (
+        F.when(F.coalesce("leader", "text_id") == F.col("anchor"), "settled")
+        .when((F.col("bound") >= F.col("smallest")) & (F.col("bound") >= shared), "open")
+        .otherwise("closed")
     )
-    members = _by_bucket(_in_blocks(labelled, ["anchor", "settled"], rule))
-    other_part = ["bucket", "other_anchor", "other_settled"]
-    present = members.select("bucket", "anchor", "settled", "block").distinct().toDF(*other_part, "other_block")
+    judged = attach(measured, smallest, ["anchor"]).select(*families.columns, standing.alias("standing"))
+    return judged.union(families.where("blocks = 1").withColumn("standing", F.lit("closed")))
+
+
+def _remaining_seats(standings: DataFrame, rule: Resemblance) -> DataFrame:
+    """A tile per two blocks that meet in a bucket and may yet be linked, with the texts that meet there.
+
+    The blocks are dealt anew, by family and standing. Those parts are paired before their blocks are, so
+    a settled part is never paired with itself, however large.
+    """
+    members = _by_bucket(_in_blocks(standings.drop("blocks", "block"), ["anchor", "standing"], rule))
+    other_part = ["bucket", "other_anchor", "other_standing"]
+    present = members.select("bucket", "anchor", "standing", "block").distinct().toDF(*other_part, "other_block")
     present = stored(present, "blocks-by-bucket")
 
-    is_open = F.expr("anchor != other_anchor OR was_split AND NOT (settled AND other_settled)")
+    both = "(standing, other_standing)"
+    is_open = f"anchor != other_anchor OR ('open' IN {both} AND 'closed' NOT IN {both})"
     open_parts = attach(members, present.select(other_part).distinct(), ["bucket"], "inner").where(is_open)
     meetings = attach(open_parts, present, other_part, "inner")
-    pair = F.array(F.xxhash64("anchor", "settled", "block"), F.xxhash64("other_anchor", "other_settled", "other_block"))
-    seats = meetings.select(F.xxhash64(F.sort_array(pair)).alias("tile"), "text_id").distinct()
-    return seats.withColumn("is_anchor", F.lit(False))
+    own_block, other_block = F.xxhash64("anchor", "standing", "block"), F.xxhash64(*other_part[1:], "other_block")
+    seats = meetings.select(F.xxhash64(F.sort_array(F.array(own_block, other_block))).alias("tile"), "text_id")
+    return seats.distinct().withColumn("is_anchor", F.lit(False))
 
 
 def _components(docs: DataFrame, rule: Resemblance) -> DataFrame:
@@ -169,7 +203,7 @@ def _components(docs: DataFrame, rule: Resemblance) -> DataFrame:
 
     families = _in_blocks(families, ["anchor"], rule)
     links = _verify(_family_seats(families), texts, rule)
-    links = links.union(_verify(_remaining_seats(families, links, rule), texts, rule))
+    links = links.union(_verify(_remaining_seats(_standings(families, links, texts, rule), rule), texts, rule))
     linked = stored(connected_components(links), "text-components").toDF("text_id", "component")
     rows = attach(sketches.select("doc_id", "text_id"), broadcast_if_small(linked), ["text_id"])
     return rows.withColumn("component", F.coalesce("component", "text_id"))

@@ -62,7 +62,7 @@ def test_no_link_is_lost_between_blocks(spark):
     assert_rows(duplicate_classes(documents(spark, rows), Resemblance(block_shingles=1500)), by_brute_force(rows))
 
 
-def test_a_large_group_of_copies_takes_linear_work(spark, monkeypatch):
+def test_a_large_group_of_copies_and_near_misses_takes_linear_work(spark, monkeypatch):
     seats, verify = [], near_duplicates._verify
 
     def count_seats(seated, *arguments):
@@ -70,11 +70,13 @@ def test_a_large_group_of_copies_takes_linear_work(spark, monkeypatch):
         return verify(seated, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_verify", count_seats)
-    base = made_up_text(0, 100)
-    rows = [(number, f"{base} ending{number % 2000}") for number in range(3000)]
+    draw, base = random.Random(1), made_up_words(0, 100)
+    rows = [(number, " ".join([*base, f"ending{number % 2000}"])) for number in range(3000)]
+    # These are candidates of all the others, and near misses.
+    rows += [(number, " ".join(edited(base, 6, draw))) for number in range(3000, 5000)]
     classes = duplicate_classes(documents(spark, rows), Resemblance(block_shingles=10_000))
-    assert classes.select("class_id", "class_size").distinct().collect() == [(0, 3000)]
-    assert sum(seats) < 2100 and max(seats) < 150
+    assert dict(classes.groupBy("class_size").count().collect()) == {3000: 3000, 1: 2000}
+    assert sum(seats) < 2 * len(rows) and max(seats) < 250
 
 
 def test_query_matches_brute_force(spark, small_dir):

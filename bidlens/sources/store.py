@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidlens.scaling.joins import attach
+from bidlens.scaling.joins import attach, estimated_bytes
 from bidlens.session import run_together
 from bidlens.sources.files import Files
 from bidlens.sources.parquet import write_parquet
@@ -32,6 +32,9 @@ REPLACED_KEYS = "replaced_keys"
 # Patches of up to this size are folded together as they pile up. Larger ones wait for ``compact``.
 SMALL_LAYER_BYTES = 32 * 1024 * 1024
 
+# A sorted table of up to this size has too few files for it to matter which keys each one holds.
+CLUSTER_FROM_BYTES = 128 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -60,7 +63,7 @@ class Commit:
 class TableStore:
     """A folder of one or more named tables that change together.
 
-    Files are sorted by ``sort_by``, so that a filter on those columns skips most pages. Once the last
+    Files are sorted by ``sort_by``, so that a filter on those columns skips most of them. Once the last
     ``max_layers`` patches are all small they are folded into one, so a patch never costs a rewrite of the table.
     """
 
@@ -195,8 +198,7 @@ class TableStore:
         folder = f"data/{number:08d}-{uuid.uuid4().hex}"
 
         def write(name: str, rows: DataFrame) -> None:
-            ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-            write_parquet(ordered, f"{self.path}/{folder}/{name}")
+            write_parquet(_clustered(rows, self._sort_by) if self._sort_by else rows, f"{self.path}/{folder}/{name}")
 
         run_together(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
         return folder
@@ -233,6 +235,13 @@ class TableStore:
         return head
 
 
+def _clustered(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    """Sort rows, and give each file of a large table a narrow range of keys. A hot key spans many files."""
+    if estimated_bytes(rows) > CLUSTER_FROM_BYTES:
+        rows = rows.repartitionByRange(*sort_by, F.xxhash64(*rows.columns))
+    return rows.sortWithinPartitions(*sort_by)
+
+
 def _layer_number() -> Column:
     """The number of the commit that wrote a row, from the name of its folder."""
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "-", 1).cast("int")

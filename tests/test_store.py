@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bidlens.sources import store as store_module
 from bidlens.sources.files import Files
 from bidlens.sources.store import TableStore
 from tests.support import assert_rows, frame
@@ -72,6 +73,14 @@ def test_a_batch_is_appended_once(spark, store, rows):
     assert_rows(spark.read.parquet(*store.folders("t")), [("a", number) for number in range(4)])
 
 
+def test_the_files_of_a_large_sorted_table_hold_narrow_ranges(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(store_module, "CLUSTER_FROM_BYTES", 0)
+    unordered = spark.range(6000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 100) AS key", "id")
+    stored = TableStore(spark, str(tmp_path), sort_by=["key"]).save("t", unordered)
+    files = dict(stored.groupBy("key").agg(F.count_distinct("_metadata.file_path")).collect())
+    assert files.pop(0) >= 3 and max(files.values()) <= 2
+
+
 def test_a_patch_must_fit_the_stored_table(store, rows):
     store.save("t", rows(("a", 1)))
     store.upsert("t", rows(("a", 2)), ["key"])

@@ -5,7 +5,9 @@ distinct pre-tokens of its texts in a trie, level by level, and computes the for
 node. The node at which a pre-token ends stores its token count, and a text only adds those up.
 """
 
+from collections.abc import Iterable
 from itertools import count
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,9 @@ SCORE_UNITS = 1_000_000
 # As in SentencePiece, a character without a piece scores this many nats below the rarest piece.
 UNKNOWN_PENALTY = 10
 
+# A longer pre-token would have most levels of the trie to itself, so it gets a plain forward pass.
+TRIE_DEPTH = 128
+
 _CODE_BITS = 21
 _DEAD, _ROOT = 0, 1
 _IMPOSSIBLE = -(2**62)
@@ -56,6 +61,7 @@ class UnigramCounter:
             for at, character in enumerate(piece):
                 reached = states.setdefault(piece[: at + 1], len(states) + 1)
                 steps[states[piece[:at]] << _CODE_BITS | ord(character)] = reached
+        self._beginnings = {begun: scores.get(begun) for begun in states}
         self._steps = IntegerMap(steps, _DEAD)
         self._scores = np.array([_IMPOSSIBLE, *(scores.get(begun, _IMPOSSIBLE) for begun in states)])
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY * SCORE_UNITS
@@ -76,7 +82,11 @@ class UnigramCounter:
         itself last: the ancestor's best ``score`` and ``tokens``, and the ``state`` of a piece begun there.
         """
         final_tokens, final_scores = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
-        pending, node = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+        for long in np.flatnonzero(ends - starts > TRIE_DEPTH):
+            final_scores[long], final_tokens[long] = self._forward_pass(map(chr, codes[starts[long] : ends[long]]))
+
+        pending = np.flatnonzero(ends - starts <= TRIE_DEPTH)
+        node = np.zeros(len(pending), np.int64)
         state, score, tokens = np.array([[_ROOT]]), np.array([[0]]), np.array([[0]])
         for depth in count():
             if not pending.size:
@@ -90,6 +100,19 @@ class UnigramCounter:
             final_scores[pending[ending]] = score[node[ending], -1]
             pending, node = pending[~ending], node[~ending]
 
+    def _forward_pass(self, characters: Iterable[str]) -> tuple[int, int]:
+        """The score and token count of one pre-token, by the same steps as a path through the trie."""
+        best, begun = (0, 0), []
+        for character in characters:
+            extended = ((piece + character, *before) for piece, *before in [*begun, ("", *best)])
+            begun = [entry for entry in extended if entry[0] in self._beginnings]
+            ended = ((self._beginnings[piece], score, tokens) for piece, score, tokens in begun)
+            options = [(score + gain, tokens + 1) for gain, score, tokens in ended if gain is not None]
+            if self._beginnings.get(character) is None:
+                options.append((best[0] + self._unknown_score, best[1] + len(character.encode())))
+            best = max(options, key=itemgetter(0))
+        return best
+
     def _next_level(
         self, state: np.ndarray, score: np.ndarray, tokens: np.ndarray, code: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -35,7 +35,8 @@ def test_query_matches_brute_force_and_is_near_the_merge_count(spark, small_dir,
 
 @pytest.mark.parametrize("trie_bytes", [1, 2**20])
 def test_odd_rows_match_brute_force_however_tries_are_shared(spark, vocabulary, by_brute_force, trie_bytes):
-    texts = [*ODD_TEXTS, "the then there thereafter the", "a" * 3000, " " * 100, "word " * 20_000]
+    texts = [*ODD_TEXTS, "the then there thereafter the"]
+    texts += ["a" * 100_000, "then" * 31, "then" * 99, " " * 100, "word " * 20_000]
     rows = [*enumerate(texts), (None, "again"), (None, "again")]
     counted = count_tokens(with_extras(documents(spark, rows), "n_tokens", "node"), vocabulary, trie_bytes)
     assert "Exchange" not in plan_of(counted)

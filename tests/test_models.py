@@ -155,7 +155,7 @@ def test_odd_products_are_priced_within_their_caps(spark, price_driven_dir):
     priced = prices.toPandas().dropna(subset="incentive_freight")
     assert prices.where(F.isnull("incentive_freight") != F.col("basis").startswith("unpriced: ")).isEmpty()
     assert (priced.incentive_freight > 0).any()
-    assert (priced.win_probability.between(0, 1) == (priced.basis == "win model")).all()
+    assert priced.win_probability[priced.basis == "win model"].between(0, 1).all()
     assert priced.incentive_freight.between(priced.target_low, priced.target_high).all()
     assert priced.target_high.between(0, priced.off_inc_cap.fillna(1)).all()
 

@@ -35,6 +35,9 @@ SMALL_LAYER_BYTES = 32 * 1024 * 1024
 # A sorted table of up to this size has too few files for it to matter which keys each one holds.
 CLUSTER_FROM_BYTES = 128 * 1024 * 1024
 
+# Spark has no size for a database table. That is read in key ranges anyway, and sampling would read it twice.
+_UNKNOWN_BYTES = 2**56
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -237,7 +240,7 @@ class TableStore:
 
 def _clustered(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
     """Sort rows, and give each file of a large table a narrow range of keys. A hot key spans many files."""
-    if estimated_bytes(rows) > CLUSTER_FROM_BYTES:
+    if CLUSTER_FROM_BYTES < estimated_bytes(rows) < _UNKNOWN_BYTES:
         rows = rows.repartitionByRange(*sort_by, F.xxhash64(*rows.columns))
     return rows.sortWithinPartitions(*sort_by)
 

@@ -17,9 +17,17 @@ misses no pair. The candidates are verified on the shingles themselves.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.llm.tables import DOCUMENT_KEY, document_key, join_findings, keyed_texts, stored, text_of
+from bidlens.llm.tables import (
+    DOCUMENT_KEY,
+    broadcast_if_light,
+    document_key,
+    join_findings,
+    keyed_texts,
+    stored,
+    text_of,
+)
 from bidlens.llm.words import words_in
-from bidlens.scaling.joins import attach, broadcast_if_small, estimated_bytes, stack
+from bidlens.scaling.joins import attach, estimated_bytes, stack
 
 # Signatures are this much longer than they must be, so that one common phrase makes no candidate.
 SPARE_HASHES = 3
@@ -100,7 +108,7 @@ def _partitions(signatures: DataFrame) -> dict[int, dict[int, int]]:
 
 def _verify(docs: DataFrame, candidates: DataFrame, item_shingles: DataFrame, widths: list[int]) -> DataFrame:
     """Count the shingles that each candidate pair shares. Only those that are in some item are shuffled."""
-    item_shingles = broadcast_if_small(item_shingles)
+    item_shingles = broadcast_if_light(item_shingles)
     suspects, _ = join_findings(docs, candidates, document_key(), "left_semi")
     present = attach(stack(_shingles(suspects, width) for width in widths), item_shingles, ["shingle"], "left_semi")
     wanted = attach(candidates, item_shingles, ["item"], "inner")
@@ -121,7 +129,7 @@ def _contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float, sh
 
     sketches = stack(_sketches(docs, width, ceilings, threshold) for width, ceilings in partitions.items())
     candidates = (
-        sketches.join(broadcast_if_small(signatures), "min_hash")
+        sketches.join(broadcast_if_light(signatures), "min_hash")
         .groupBy(*DOCUMENT_KEY, "item", "hits_needed")
         .agg(F.count_distinct("min_hash").alias("hits"))
         .where("hits >= hits_needed")

@@ -25,9 +25,9 @@ from bidlens.llm.arrays import bounds_of, hash_runs
 from bidlens.llm.bag_minhash import signatures, similarities
 from bidlens.llm.batches import list_array, struct_array, text_function
 from bidlens.llm.shingles import shingle_bags
-from bidlens.llm.tables import join_findings, stored, text_of, unused_name
+from bidlens.llm.tables import broadcast_if_light, join_findings, stored, text_of, unused_name
 from bidlens.scaling.graph import connected_components
-from bidlens.scaling.joins import attach, broadcast_if_small
+from bidlens.scaling.joins import attach
 
 # However short its texts are, a block holds about this many at most.
 TEXTS_PER_BLOCK = 512
@@ -80,7 +80,7 @@ def _families(sketches: DataFrame) -> DataFrame:
     shared = stored(members.groupBy("bucket").count().where("count > 1"), "shared-buckets")
     buckets = F.collect_list("bucket").alias("buckets")
     texts = (
-        attach(members, broadcast_if_small(shared), ["bucket"], "inner")
+        attach(members, broadcast_if_light(shared), ["bucket"], "inner")
         .groupBy("text_id", "size")
         .agg(buckets, F.struct(F.sum("count").alias("centrality"), "text_id").alias("best"))
     )
@@ -96,7 +96,7 @@ def _in_blocks(texts: DataFrame, group: list[str], rule: Resemblance) -> DataFra
     """Deal each group's texts to as many ``blocks`` as their sizes need, and add each text's ``block``."""
     load = F.least(F.greatest("size", F.lit(rule.block_shingles // TEXTS_PER_BLOCK)), F.lit(rule.block_shingles))
     counts = texts.groupBy(group).agg(F.ceil(F.sum(load) / rule.block_shingles).alias("blocks")).where("blocks > 1")
-    counted = attach(texts, broadcast_if_small(stored(counts, "block-counts")), group).fillna({"blocks": 1})
+    counted = attach(texts, broadcast_if_light(stored(counts, "block-counts")), group).fillna({"blocks": 1})
     return counted.withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")))
 
 
@@ -169,8 +169,8 @@ def _standings(families: DataFrame, links: DataFrame, texts: DataFrame, rule: Re
         .when((F.col("bound") >= F.col("smallest")) & (F.col("bound") >= shared), "open")
         .otherwise("closed")
     )
-    judged = attach(measured, smallest, ["anchor"]).select(*families.columns, standing.alias("standing"))
-    return judged.union(families.where("blocks = 1").withColumn("standing", F.lit("closed")))
+    placed = attach(measured, smallest, ["anchor"]).select(*families.columns, standing.alias("standing"))
+    return placed.union(families.where("blocks = 1").withColumn("standing", F.lit("closed")))
 
 
 def _remaining_seats(standings: DataFrame, rule: Resemblance) -> DataFrame:
@@ -205,7 +205,7 @@ def _components(docs: DataFrame, rule: Resemblance) -> DataFrame:
     links = _verify(_family_seats(families), texts, rule)
     links = links.union(_verify(_remaining_seats(_standings(families, links, texts, rule), rule), texts, rule))
     linked = stored(connected_components(links), "text-components").toDF("text_id", "component")
-    rows = attach(sketches.select("doc_id", "text_id"), broadcast_if_small(linked), ["text_id"])
+    rows = attach(sketches.select("doc_id", "text_id"), broadcast_if_light(linked), ["text_id"])
     return rows.withColumn("component", F.coalesce("component", "text_id"))
 
 

@@ -119,7 +119,7 @@ def _accepted(candidates: Column, kinds: Sequence[SpanKind], models: dict[str, K
     names, certain = F.lit([kind.name for kind in kinds]), F.lit([kind.certain for kind in kinds])
     weights = F.lit([models[kind.name].weights for kind in kinds])
 
-    def judge(candidate: Column) -> Column:
+    def classify(candidate: Column) -> Column:
         kind, features = candidate["kind"], candidate["features"]
         terms = F.zip_with(features, weights[kind], lambda feature, weight: feature * weight)
         probability = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
@@ -129,7 +129,7 @@ def _accepted(candidates: Column, kinds: Sequence[SpanKind], models: dict[str, K
     def uncovered(spans: Column, reach: Column) -> Column:
         return F.filter(spans, lambda span, at: span.is_certain | (span.start >= F.zeroifnull(F.get(reach, at - 1))))
 
-    likely = F.array_compact(F.transform(candidates, judge)).cast(SPANS_TYPE)
+    likely = F.array_compact(F.transform(candidates, classify)).cast(SPANS_TYPE)
     return let(likely, lambda spans: let(running(spans["end"], F.greatest), lambda reach: uncovered(spans, reach)))
 
 

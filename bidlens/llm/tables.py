@@ -5,13 +5,17 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.scaling.joins import broadcast_if_small
+from bidlens.scaling.joins import estimated_bytes
 from bidlens.session import temporary_settings
 from bidlens.sources.scratch import materialize
 
 # Ids alone may be null or repeated. Rows that agree in both columns are one document, delivered again.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+# The most that a broadcast table may weigh in memory, and what its hash table adds per row.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ENTRY = 64
+
 
 def text_of(column: str = "text") -> Column:
     """A column's text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
@@ -45,6 +49,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def broadcast_if_light(rows: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is light once unpacked, and for a shuffle join if not.
+
+    Ids and line numbers compress a hundredfold, so small files prove nothing and their rows are measured.
+    """
+    weight = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ENTRY))
+    is_light = estimated_bytes(rows) <= MAX_BROADCAST_BYTES and rows.agg(weight).first()[0] <= MAX_BROADCAST_BYTES
+    return rows.hint("broadcast" if is_light else "merge")
+
+
 def join_findings(
     rows: DataFrame, findings: DataFrame, key: dict[str, Column], how: str = "left"
 ) -> tuple[DataFrame, Column]:
@@ -55,5 +69,5 @@ def join_findings(
     """
     name = unused_name()
     found = F.col(name)
-    packed = broadcast_if_small(findings).select(F.struct("*").alias(name))
+    packed = broadcast_if_light(findings).select(F.struct("*").alias(name))
     return rows.join(packed, [value.eqNullSafe(found[column]) for column, value in key.items()], how), found

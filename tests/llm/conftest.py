@@ -25,6 +25,12 @@ def sentencepiece(model_path: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model_path)
 
 
+@pytest.fixture
+def without_broadcasts(as_if_large: None, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Take the joins that large tables would."""
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
+
+
 @pytest.fixture
 def stored_plans(monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
     """The plans of the intermediate tables that operators store during a test."""

@@ -23,7 +23,7 @@ def items(spark, rows):
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.3])
-def test_no_pair_is_lost_at_any_size(spark, as_if_large, threshold):
+def test_no_pair_is_lost_at_any_size(spark, without_broadcasts, threshold):
     draw, template = random.Random(1), made_up_words(0, 6)
     benchmark = [template + made_up_words(size, size) for size in (1, 2, 3, 8, 14, 15, 30, 31, 62, 100, 400)]
     texts = []

@@ -26,7 +26,7 @@ def by_brute_force(rows, long_run):
 
 
 @pytest.mark.parametrize("long_run", [LongRun(), LongRun(5, 12), LongRun(1, 1)])
-def test_no_repeated_run_escapes_the_fingerprints(spark, as_if_large, long_run):
+def test_no_repeated_run_escapes_the_fingerprints(spark, without_broadcasts, long_run):
     draw = random.Random(1)
     pool = ["", " a", "a", "a", "a", "b", "cc", "dddddd", "eeeeeee", *"fghijkl", "m" * 150, "n" * 60, "o" * 250]
     rows = [(number, "\n".join(draw.choices(pool, k=draw.randint(1, 14)))) for number in range(150)]

@@ -104,7 +104,9 @@ def _mark(tag: str, attributes: dict[str, str]) -> Mark:
             return Mark.HIDDEN
         if tag == "a" and "href" in attributes:
             return Mark.LINK
-        named = _mark_of_names(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+        # The id of a heading is usually made from its words, as in "search-methods".
+        naming = ("class",) if tag in HEADINGS else ("class", "id", "role", "itemprop")
+        named = _mark_of_names(" ".join(attributes.get(name, "") for name in naming))
     if tag in _INVISIBLE:
         return Mark.HIDDEN
     if tag in FURNITURE_TAGS:

@@ -60,7 +60,8 @@ def test_blocks_are_decoded_and_their_white_space_collapsed():
 
 
 def test_lists_tables_and_quotes_of_the_article_stay():
-    page = f"<article><p>{FIRST}</p><h2>Part</h2><ul><li>a<li>b</ul><table><tr><td>1<td>2</table><blockquote>q"
+    page = f"<article><p>{FIRST}</p><h2 id=search-methods>Part</h2>"
+    page += "<ul><li>a<li>b</ul><table><tr><td>1<td>2</table><blockquote>q"
     assert page_text(page).split("\n\n") == [FIRST, "Part", "a", "b", "1", "2", "q"]
 
 

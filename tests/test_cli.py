@@ -1,9 +1,11 @@
 import pytest
 
 from bidlens.cli import main
+from bidlens.plans.changes import CHANGED_BIDS
 from bidlens.plans.extract import Snapshot
 from bidlens.plans.features import MASTER
 from bidlens.plans.publish import CELLS
+from bidlens.plans.transform import build_headers, build_lines
 from bidlens.queries.incentives import publish_cell_changes
 from bidlens.sources.store import TableStore
 from tests.support import assert_rows
@@ -42,6 +44,28 @@ def test_publish_takes_a_bid_list(spark, tables, small_dir, tmp_path):
     assert_rows(cells.exceptAll(tables.incentive_cells).select("nvp_bid_nr").distinct(), [(bid,)])
 
 
+def test_changes_lists_the_bids_that_differ_between_snapshots(spark, tables, small_dir, tmp_path):
+    first, second = (row.nvp_bid_nr for row in tables.bids.take(2))
+    for bid in (first, second):
+        main(["extract", small_dir, f"{tmp_path}/{bid}", "--bid", bid])
+    main(["changes", f"{tmp_path}/{first}", f"{tmp_path}/{second}", f"{tmp_path}/changes"])
+    changed = TableStore(spark, f"{tmp_path}/changes").read(CHANGED_BIDS)
+    assert_rows(changed.select("nvp_bid_nr", "change"), [(first, "removed"), (second, "new")])
+
+
+def test_features_and_surcharges_take_the_callers_files(spark, tables, small_dir, tmp_path):
+    headers, lines, lookup, breaks = (f"{tmp_path}/{name}" for name in ("headers", "lines", "lookup", "breaks.csv"))
+    build_headers(tables).write.parquet(headers)
+    build_lines(tables).write.parquet(lines)
+    tables.service_products.write.csv(lookup, header=True)
+    main(["features", headers, lines, lookup, f"{tmp_path}/master"])
+    assert len(TableStore(spark, f"{tmp_path}/master").read(MASTER).first()) == 126
+
+    (tmp_path / "breaks.csv").write_text("Type,Breaks,Incentive\nRES,0,7\nGDL,0,7\n")
+    main(["surcharges", small_dir, f"{tmp_path}/cells", breaks])
+    assert TableStore(spark, f"{tmp_path}/cells").read(CELLS).count() == tables.incentive_cells.count()
+
+
 def test_query_writes_its_result(spark, tables, small_dir, tmp_path):
     main(["query", "portfolio_proposal_aging", small_dir, "--output", f"{tmp_path}/aging"])
     assert spark.read.parquet(f"{tmp_path}/aging").count() == tables.bids.count()

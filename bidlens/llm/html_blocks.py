@@ -41,12 +41,15 @@ _CLOSED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"}) | dict.fromkeys(HE
 
 # The elements, and the words in class names, ids and roles, that authors use for what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts promo promoted sponsor sponsored".split()
+)
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter
-    notice pager pagination paywall popup promo promoted recommended related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
+    """alert alertdialog banner breadcrumb breadcrumbs byline comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr login masthead menu
+    menubar modal nav navbar navigation newsletter notice pager pagination paywall popup recommended related replies
+    reply respond search share sharing side sidebar signup social subscribe tags toolbar topbar trending widget
+    """.split()
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post prose story".split())
 # A class such as "has-sidebar" or "tag-cookies" describes its element without saying what it is.
@@ -58,11 +61,24 @@ class Mark(Enum):
 
     NONE = auto()
     CONTENT = auto()
+    HEADER = auto()
+    ADVERT = auto()
     FURNITURE = auto()
     LINK = auto()
     HIDDEN = auto()
 
 
+FURNITURE_MARKS = (Mark.HEADER, Mark.ADVERT, Mark.FURNITURE)
+
+# A name with words of several marks gets the first.
+_WORDS_OF_MARK = {
+    Mark.ADVERT: _ADVERT_WORDS,
+    Mark.FURNITURE: _FURNITURE_WORDS,
+    Mark.HEADER: {"header"},
+    Mark.CONTENT: _CONTENT_WORDS,
+}
+
+
 @dataclass(slots=True)
 class Element:
     """A block-level element. ``parent`` is a position among the page's elements, and is less than its own."""
@@ -94,23 +110,34 @@ class Page:
 def _mark_of_names(names: str) -> Mark:
     parts = ([part.lower() for part in _NAME_PART.findall(name)] for name in names.split())
     words = {word for name in parts if _QUALIFIERS.isdisjoint(name) for word in name}
-    return Mark.FURNITURE if words & _FURNITURE_WORDS else Mark.CONTENT if words & _CONTENT_WORDS else Mark.NONE
+    return next((mark for mark, telling in _WORDS_OF_MARK.items() if words & telling), Mark.NONE)
+
+
+def _is_block(tag: str) -> bool:
+    """Whether an element holds blocks. A custom one does if its tag names a part of the page, as "site-footer"."""
+    return tag in _BLOCKS or ("-" in tag and _mark_of_names(tag) is not Mark.NONE)
+
+
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """What an element is called. A heading's id and a label of several words are made from text, and no names."""
+    if tag in HEADINGS:
+        return attributes.get("class", "")
+    label = attributes.get("aria-label", "")
+    names = [attributes.get(name, "") for name in ("class", "id", "role", "itemprop")]
+    return " ".join([*names, label if label.isalpha() else "", tag if "-" in tag else ""])
 
 
 def _mark(tag: str, attributes: dict[str, str]) -> Mark:
-    named = Mark.NONE
-    if attributes:
-        if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", "")):
-            return Mark.HIDDEN
-        if tag == "a" and "href" in attributes:
-            return Mark.LINK
-        # The id of a heading is usually made from its words, as in "search-methods".
-        naming = ("class",) if tag in HEADINGS else ("class", "id", "role", "itemprop")
-        named = _mark_of_names(" ".join(attributes.get(name, "") for name in naming))
-    if tag in _INVISIBLE:
+    if tag in _INVISIBLE or "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", "")):
+        return Mark.HIDDEN
+    named = _mark_of_names(_names(tag, attributes)) if attributes or "-" in tag else Mark.NONE
+    # An advert within a line has no block of its own that could be left out.
+    if named is Mark.ADVERT and not _is_block(tag):
         return Mark.HIDDEN
+    if tag == "a" and "href" in attributes:
+        return Mark.LINK
     if tag in FURNITURE_TAGS:
-        return Mark.FURNITURE
+        return Mark.HEADER if tag == "header" else Mark.FURNITURE
     return Mark.CONTENT if named is Mark.NONE and tag in ("article", "main") else named
 
 
@@ -169,18 +196,18 @@ class _Reader:
         while tag in _CLOSED_BY.get(innermost := elements[self._open[-1][1]].tag, ()):
             self.end(innermost)
         _, element, linked, hidden = self._open[-1]
-        if tag in _BLOCKS:
+        if is_block := _is_block(tag):
             self.end_block()
             elements.append(Element(tag, mark, element, classes))
             element = len(elements) - 1
         # Inline furniture, such as a span for sharing, weighs on its block like a link.
-        linked = linked or mark is Mark.LINK or (mark is Mark.FURNITURE and tag not in _BLOCKS)
+        linked = linked or mark is Mark.LINK or (mark is Mark.FURNITURE and not is_block)
         self._open.append((tag, element, linked, hidden or mark is Mark.HIDDEN))
         self._times_open[tag] += 1
 
     def _close(self) -> str:
         tag = self._open[-1][0]
-        if tag in _BLOCKS:
+        if _is_block(tag):
             self.end_block()
         self._open.pop()
         self._times_open[tag] -= 1

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from bidlens.llm.html_blocks import FURNITURE_TAGS, HEADINGS, Mark, Page
+from bidlens.llm.html_blocks import FURNITURE_MARKS, FURNITURE_TAGS, HEADINGS, Mark, Page
 
 # Headings in English, German, French and Spanish after which an article is over.
 _AFTERWORD = re.compile(
@@ -30,6 +30,9 @@ TITLE_BOOST = 3
 # The longest line that can be the name and date above a comment.
 SIGNATURE_LENGTH = 60
 
+# The most blocks, such as a date and a lead, that can stand between a headline and the body of its article.
+HEADLINE_REACH = 4
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -63,27 +66,42 @@ def _inherited(page: Page, own: Iterable[bool]) -> list[bool]:
 
 
 def _furniture_elements(page: Page, titles: list[float]) -> list[bool]:
-    """Elements marked as furniture, but for frames such as "sidebar-layout" and unclosed ones around the article."""
-    own_text = [0.0] * len(page.elements)
+    """Elements marked as furniture, but for frames such as "sidebar-layout" and unclosed ones around the article.
+
+    If no heading is left outside the marked elements, the text in other furniture does not count against a frame.
+    """
+    elements, own_text = page.elements, [0.0] * len(page.elements)
     for block in page.blocks:
         own_text[block.element] += len(block.text) * (1 - block.link_share)
     text = _totals(page, own_text)
-    paragraphs = _totals(page, (element.tag == "p" for element in page.elements))
-    articles = _totals(page, (e.tag == "main" or (e.tag == "article" and n > 0) for e, n in zip(page.elements, titles)))
+    paragraphs = _totals(page, (element.tag == "p" for element in elements))
+    articles = _totals(page, (e.tag == "main" or (e.tag == "article" and n > 0) for e, n in zip(elements, titles)))
+    marked = [element.mark in FURNITURE_MARKS for element in elements]
+    unmarked = [position for position, is_inside in enumerate(_inherited(page, marked)) if not is_inside]
+    unmarked_text = sum(own_text[position] for position in unmarked)
+    lacks_heading = all(elements[position].tag not in HEADINGS for position in unmarked)
 
     def is_frame(position: int, tag: str) -> bool:
         may_frame = tag == "form" or (tag not in FURNITURE_TAGS and titles[position] > 0)
-        holds_most = paragraphs[position] > 1 and text[position] >= FRAME_SHARE * text[0]
+        whole = text[position] + unmarked_text if lacks_heading and titles[position] else text[0]
+        holds_most = paragraphs[position] > 1 and text[position] >= FRAME_SHARE * whole
         return articles[position] > 0 or (may_frame and holds_most and not articles[0])
 
-    return [e.mark is Mark.FURNITURE and not is_frame(position, e.tag) for position, e in enumerate(page.elements)]
+    return [marked[position] and not is_frame(position, element.tag) for position, element in enumerate(elements)]
+
+
+def _own_headers(page: Page, in_furniture: list[bool], in_article: list[bool]) -> list[bool]:
+    """The headers of an article and, on a page without another title, those of any element marked as content."""
+    has_title = any(e.tag == "h1" and not is_furniture for e, is_furniture in zip(page.elements, in_furniture))
+    owned = in_article if has_title else _inherited(page, (e.mark is Mark.CONTENT for e in page.elements))
+    return [element.mark is Mark.HEADER and is_owned for element, is_owned in zip(page.elements, owned)]
 
 
 def _furniture_blocks(page: Page, titles: list[float], in_article: list[bool]) -> list[bool]:
     """Blocks in furniture or after a closing heading. The headline in an article's own header is not furniture."""
     marked = _furniture_elements(page, titles)
-    own_headers = [element.tag == "header" and inside for element, inside in zip(page.elements, in_article)]
     for_text = _inherited(page, marked)
+    own_headers = _own_headers(page, for_text, in_article)
     for_headings = _inherited(page, (flag and not own for flag, own in zip(marked, own_headers)))
     sizes = _totals(page, [1] * len(page.elements))
 
@@ -164,6 +182,18 @@ def _with_like_siblings(page: Page, region: int) -> list[bool]:
     return [position == region or (has_parts and element == first) for position, element in enumerate(page.elements)]
 
 
+def _with_headline(page: Page, in_body: list[bool], in_furniture: list[bool]) -> list[bool]:
+    """Add to the blocks of a body that opens without a heading the title just above it, and any lead between them."""
+    tags = [page.elements[block.element].tag for block in page.blocks]
+    first = next((at for at, is_body in enumerate(in_body) if is_body and not in_furniture[at]), 0)
+    above = [at for at in range(max(first - HEADLINE_REACH - 1, 0), first) if not in_furniture[at]]
+    titles = [at for at in above if tags[at] == "h1"]
+    if not titles or tags[first] in HEADINGS:
+        return in_body
+    opening = {titles[-1], *(at for at in above if at > titles[-1] and tags[at] in HEADINGS | {"p"})}
+    return [is_body or at in opening for at, is_body in enumerate(in_body)]
+
+
 def find_layout(page: Page) -> Layout:
     """Place the blocks of a page."""
     titles = _totals(page, (element.tag == "h1" for element in page.elements))
@@ -180,7 +210,7 @@ def find_layout(page: Page) -> Layout:
     uses_paragraphs = lengths["paragraphs"] > lengths["bare"]
     return Layout(
         in_furniture,
-        [in_region[block.element] for block in page.blocks],
+        _with_headline(page, [in_region[block.element] for block in page.blocks], in_furniture),
         [in_article[block.element] for block in page.blocks],
         [in_thread[block.element] and not in_thread[region] for block in page.blocks],
         [bare and uses_paragraphs for bare in is_bare],

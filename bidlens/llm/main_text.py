@@ -12,17 +12,13 @@ from itertools import pairwise
 from operator import mul
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bidlens.llm.batches import text_function
 from bidlens.llm.html_blocks import HEADINGS, Page, read_page
-from bidlens.llm.logistic import fit_logistic
 from bidlens.llm.min_cut import source_side
 from bidlens.llm.page_layout import find_layout
-from bidlens.llm.shipping import ship_code
 from bidlens.llm.tables import text_of
 
 BLOCK_SEPARATOR = "\n\n"
@@ -63,6 +59,7 @@ class BlockFeatures(NamedTuple):
     inferred_region: float
 
 
+# What is believed of a page before any was seen. ``main_text_training`` starts from here.
 DEFAULT_WEIGHTS = BlockFeatures(
     constant=-1.2,
     log_length=0.5,
@@ -153,21 +150,3 @@ def extract_main_text(pages: DataFrame, weights: BlockFeatures = DEFAULT_WEIGHTS
         return pa.array([page_text(html, weights, smoothness) for html in htmls], pa.string())
 
     return pages.withColumn("text", text_function(extract, "string")(text_of("html")))
-
-
-def fit_block_weights(labelled: DataFrame, max_pages: int = 2_000) -> BlockFeatures:
-    """Adapt ``DEFAULT_WEIGHTS`` to pages with an ``html`` and its right ``text``, of which ``max_pages`` are drawn."""
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            page, wanted = read_page(row["html"]), set(row["text"].split(BLOCK_SEPARATOR))
-            pairs = zip(block_features(page), page.blocks)
-            rows = [[*map(float, features), float(block.text in wanted)] for features, block in pairs]
-            yield pa.record_batch({"example": pa.array(rows, pa.list_(pa.float64()))})
-
-    ship_code()
-    pages = labelled.select(text_of("html").alias("html"), text_of().alias("text"))
-    sample = pages.distinct().orderBy(F.xxhash64("html", "text")).limit(max_pages)
-    values = sample.mapInArrow(examples, "example array<double>").toArrow()["example"].to_pylist()
-    table = np.array(values).reshape(-1, len(DEFAULT_WEIGHTS) + 1)
-    return BlockFeatures(*fit_logistic(table[:, :-1], table[:, -1], np.array(DEFAULT_WEIGHTS), pull=1.0).tolist())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bidlens.llm.decontamination import find_contamination
 from bidlens.llm.line_dedup import drop_repeated_runs
 from bidlens.llm.main_text import extract_main_text
+from bidlens.llm.main_text_training import fit_block_weights_on_markup
 from bidlens.llm.merge_dropout import encode_pieces
 from bidlens.llm.near_duplicates import duplicate_classes
 from bidlens.llm.personal_data import find_personal_data
@@ -60,8 +61,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article on each page, and its length."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    """The article on each page and its length, by a block classifier that is trained on the pages' own markup."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_weights_on_markup(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

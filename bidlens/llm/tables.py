@@ -49,6 +49,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def hashed_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The distinct rows, or those ``limit`` of them with the least hashes. Of the others only hashes are shuffled."""
+    draw = F.xxhash64(*rows.columns)
+    last = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
+    return rows.where(draw <= F.lit(last)).distinct()
+
+
 def broadcast_if_light(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is light once unpacked, and for a shuffle join if not.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bidlens.llm.batches import list_array, text_function
 from bidlens.llm.fuzzy_lexicon import Term
 from bidlens.llm.logistic import fit_logistic
-from bidlens.llm.tables import join_findings, stored, text_of
+from bidlens.llm.tables import hashed_sample, join_findings, stored, text_of
 from bidlens.llm.toxicity import ToxicityModel, automaton_for, gather_evidence
 from bidlens.llm.words import code_points, words_in
 
@@ -85,13 +85,6 @@ def _candidates(counts: DataFrame, limit: int) -> list[Term]:
     return [Term(row.spelling, row.is_stem) for row in best.collect()]
 
 
-def _sample(labelled: DataFrame, limit: int) -> DataFrame:
-    """The distinct labelled texts, or those ``limit`` of them with the least hashes."""
-    draw = F.xxhash64("text", "toxic")
-    last = labelled.select(draw.alias("draw")).distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-    return labelled.where(draw <= F.lit(last)).distinct()
-
-
 def _occurrences(sample: DataFrame, candidates: list[Term]) -> pa.Table:
     """For each sampled text its label, ``n_words``, counts of candidates and a ``family`` that near copies share."""
     numbers = {(term.spelling, term.is_stem): number for number, term in enumerate(candidates)}
@@ -188,7 +181,7 @@ def fit_toxicity_model(labelled: DataFrame, known: Sequence[Term] = (), bounds:
     """
     labelled = labelled.select(text_of().alias("text"), F.col("toxic").cast("boolean")).dropna()
     counts = stored(_word_counts(labelled), "word-counts")
-    sample = stored(_sample(labelled, bounds.examples), "toxicity-sample")
+    sample = stored(hashed_sample(labelled, bounds.examples), "toxicity-sample")
     candidates = _candidates(counts, bounds.candidates)
     abusive = tuple(dict.fromkeys([*known, *_cover(_occurrences(sample, candidates), candidates)]))
     terms = (*abusive, *_harmless(counts, abusive, bounds.harmless))

@@ -5,20 +5,23 @@ import random
 import re
 import time
 from itertools import product
+from operator import mul
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bidlens.llm.html_blocks import read_page
-from bidlens.llm.main_text import extract_main_text, fit_block_weights, page_text
+from bidlens.llm.main_text import DEFAULT_WEIGHTS, block_features, extract_main_text, page_text
+from bidlens.llm.main_text_training import fit_block_weights, fit_block_weights_on_markup
 from bidlens.llm.min_cut import source_side
 from bidlens.llm.queries import main_texts, read_table
 from tests.llm.support import made_up_text, pages, plan_of, with_extras
 from tests.support import assert_rows, frame
 
 FIRST, SECOND, CHATTER = (made_up_text(seed, 45) + "." for seed in range(3))
-BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short</p><p>{SECOND}</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Short</p><p>{SECOND}</p>"
+BODY = f"<h1>Title</h1>{PARAGRAPHS}"
 ARTICLE = f"Title\n\n{FIRST}\n\nShort\n\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(6)) + "</ul>"
 COMMENTS = f"<div><b>Reader</b><p>{CHATTER}</p></div>" * 6
@@ -46,6 +49,22 @@ LAYOUTS = {
     "unclosed": f"<nav>{LINKS}<article><h1>Title<p><b>{FIRST}<p>Short</i></span><p>{SECOND}",
     "invisible": f'<title>Tab</title><script>a="</p><p>x"</script><style>p{{}}</style><article>{BODY}<!-- <p>x</p> -->'
     '<p hidden>x</p><div style="display: none"><p>x</p></div><noscript>x</noscript><svg><text>x</text></svg></article>',
+    "title above the body": f'<div>{LINKS}</div><h1>Title</h1><div class="entry-content">{PARAGRAPHS}</div>',
+    "title above the article": f"<nav>{LINKS}</nav><main><h1>Title</h1><article>{PARAGRAPHS}</article></main>",
+    "title in the main header": f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{PARAGRAPHS}",
+    "title in a named header": f'<article><div class="entry-header"><h1>Title</h1></div><div>{PARAGRAPHS}</div>',
+    "title in a post": f'<div class="post"><div class="post-header"><h1>Title</h1></div>'
+    f'<div class="post-body">{PARAGRAPHS}</div></div>',
+    "site name above the title": f'<div id="main"><div id="header"><h1>Site</h1></div>'
+    f'<div class="post"><h2>Title</h2>{PARAGRAPHS}</div></div>',
+    "lead above the body": f'<div><h1>Title</h1><p>{FIRST}</p><div class="share">Share</div>'
+    f"<main><p>Short</p><p>{SECOND}</p></main></div>",
+    "inline adverts": f'<article><h1>Title</h1><p>{FIRST}<span class="ad">Buy now</span></p><p>Short</p>'
+    f'<ins class="adsbygoogle">Buy it.</ins><div aria-label="Advertisement"><p>{CHATTER}</p></div><p>{SECOND}</p>',
+    "custom elements": f"<cookie-banner><p>{CHATTER}</p></cookie-banner><x-page>{BODY}</x-page>"
+    f"<site-footer><p>{CHATTER}</p></site-footer>",
+    "framed above comments": f'<form><div class="layout sidebar-right"><div class="content">{BODY}</div>'
+    f'<div class="sidebar"><p>{CHATTER}</p></div></div></form><div id="comments">{COMMENTS}</div>',
 }
 
 
@@ -119,6 +138,33 @@ def test_fitted_weights_follow_the_labels_on_held_out_pages(spark):
     assert all(page_text(page, weights) == text != page_text(page) for page, text in untitled[30:])
 
 
+def test_pages_with_names_teach_the_classifier_about_pages_without(spark):
+    def page(seed, body, notice):
+        text = made_up_text(seed, 60) + "."
+        return f'<div class="{body}"><h1>Title</h1><p>{text}</p><address class="{notice}">Call us</address></div>', text
+
+    weights = fit_block_weights_on_markup(pages(spark, [(n, "u", page(n, "post", "notice")[0]) for n in range(30)]))
+    for unnamed, text in (page(seed, "x1", "x2") for seed in range(30, 40)):
+        *_, before = (sum(map(mul, block, DEFAULT_WEIGHTS)) for block in block_features(read_page(unnamed)))
+        *_, after = (sum(map(mul, block, weights)) for block in block_features(read_page(unnamed)))
+        assert before > 0 > after
+        assert page_text(unnamed, weights, smoothness=0) == f"Title\n\n{text}"
+
+
+def test_training_on_one_layout_leaves_the_others_right(spark, medium_dir):
+    weights = fit_block_weights_on_markup(read_table(spark, medium_dir, "pages"), max_pages=200)
+    assert weights != DEFAULT_WEIGHTS
+    assert [layout for layout, page in LAYOUTS.items() if page_text(page, weights) != ARTICLE] == []
+
+
+def test_training_ignores_repeats_and_pages_without_names(spark):
+    def fit(htmls):
+        return fit_block_weights_on_markup(with_extras(pages(spark, [(None, None, h) for h in htmls]), "example"))
+
+    assert fit([]) == fit([None, "", BODY]) == DEFAULT_WEIGHTS
+    assert fit([LAYOUTS["named"]] * 9 + [None, BODY]) == fit([LAYOUTS["named"]]) != DEFAULT_WEIGHTS
+
+
 def test_query_returns_the_article_of_every_page(spark, medium_dir):
     expected = []
     for page in read_table(spark, medium_dir, "pages").collect():

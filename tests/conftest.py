@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("bidlens-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("bidlens-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -22,12 +22,17 @@ NO_TERM = -1
 _UNMADE, _DEAD, _START = -1, 0, 1
 _PLAIN = str.maketrans(LOOK_ALIKES)
 
+# A stem ends in a leaf of its own, behind an edge without a letter. Only there are further letters free, so
+# they never lead on to a longer term, or count for a word with the stem's spelling.
+_ANY_ENDING = ""
+
 
 @dataclass(frozen=True, order=True)
 class Term:
     """A word in lower case or, as a stem, every word that starts with it.
 
-    A term of ``weight`` 0 is a harmless word that resembles another term. It matches only exactly.
+    A term of ``weight`` 0 is a harmless word that resembles another term, or starts with its stem as
+    "scumble" does. It matches only exactly.
     """
 
     spelling: str
@@ -46,7 +51,7 @@ class Term:
 
 
 class FuzzyLexicon:
-    """Finds each word's closest term: that with the fewest edits, then the heaviest, then the first."""
+    """Finds each word's closest term: by the fewest edits, then a word before a stem, the heaviest and the first."""
 
     def __init__(self, terms: Sequence[Term]):
         self.terms = list(terms)
@@ -56,7 +61,7 @@ class FuzzyLexicon:
             self._insert(number, term)
 
         # Letters that are in no term all behave alike and share the first column.
-        self._alphabet = ["", *sorted({letter for children in self._children for letter in children})]
+        self._alphabet = ["", *sorted({letter for children in self._children for letter in children if letter})]
         columns = {letter: column for column, letter in enumerate(self._alphabet) if letter}
         columns |= {sign: columns.get(letter, 0) for sign, letter in LOOK_ALIKES.items()}
         self._columns = np.zeros(ord(max(columns)) + 2, np.int32)
@@ -70,7 +75,7 @@ class FuzzyLexicon:
 
     def _insert(self, number: int, term: Term) -> None:
         path = [0]
-        for letter in term.spelling.translate(_PLAIN):
+        for letter in [*term.spelling.translate(_PLAIN), *[_ANY_ENDING] * term.is_stem]:
             path.append(self._children[path[-1]].setdefault(letter, len(self._children)))
             if path[-1] == len(self._children):
                 self._children.append({})
@@ -84,9 +89,10 @@ class FuzzyLexicon:
         """The number of the state with these nodes and edits, and with all that deleting letters adds."""
         pending = list(reached)
         for node in pending:
-            for child in self._children[node].values():
-                if reached[node] < min(self._slack[child], reached.get(child, np.inf) - 1):
-                    reached[child] = reached[node] + 1
+            for label, child in self._children[node].items():
+                cost = reached[node] + (label != _ANY_ENDING)
+                if cost <= min(self._slack[child], reached.get(child, np.inf) - 1):
+                    reached[child] = cost
                     pending.append(child)
         number = self._numbers.setdefault(frozenset(reached.items()), len(self._states))
         if number == len(self._states):
@@ -98,9 +104,13 @@ class FuzzyLexicon:
         return number
 
     def _closest_term(self, reached: dict[int, int]) -> tuple[int, int]:
+        def distance(match: tuple[int, int]) -> tuple:
+            number, edits = match
+            return edits, self.terms[number].is_stem, -self.terms[number].weight, number
+
         ended = ((number, edits) for node, edits in reached.items() for number in self._ending[node])
         matches = [(number, edits) for number, edits in ended if edits <= self.terms[number].max_edits]
-        return min(matches, key=lambda match: (match[1], -self.terms[match[0]].weight, match[0]), default=(NO_TERM, 0))
+        return min(matches, key=distance, default=(NO_TERM, 0))
 
     def _step(self, state: int, letter: str) -> int:
         reached = {}

@@ -3,7 +3,8 @@
 1. Spark counts every word and stem over all labelled texts and ranks them by their tie to the toxic ones.
 2. Greedy covering picks from the best the few that explain the toxic texts. Near copies count once, which
    leaves out words that merely occur in one much-copied toxic text.
-3. Words of clean texts that the automaton would take for misspellings join the lexicon as harmless.
+3. Words of clean texts that the automaton would take for misspellings, or for forms of a stem, join the
+   lexicon as harmless.
 4. A logistic regression fits the weights of the evidence.
 
 Steps 2 and 4 fit a classifier and use a bounded sample. The counts of steps 1 and 3 cover all texts.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.llm.batches import list_array, text_function
-from bidlens.llm.fuzzy_lexicon import Term
+from bidlens.llm.fuzzy_lexicon import NO_TERM, Term
 from bidlens.llm.logistic import fit_logistic
 from bidlens.llm.tables import hashed_sample, join_findings, stored, text_of
 from bidlens.llm.toxicity import ToxicityModel, automaton_for, gather_evidence
@@ -132,7 +133,11 @@ def _cover(occurrences: pa.Table, candidates: list[Term]) -> list[Term]:
 
 
 def _harmless(counts: DataFrame, terms: tuple[Term, ...], limit: int) -> list[Term]:
-    """The most common look-alikes of terms that occur mostly in clean texts. That of a stem is a stem."""
+    """The most common look-alikes of terms that occur mostly in clean texts.
+
+    The misspelling of a stem is a stem. A word that starts with the stem itself is cleared only as that one
+    word, and the stem speaks against it as one more toxic text would.
+    """
 
     def look_alikes(words: list[str]) -> pa.Array:
         automaton = automaton_for(terms)
@@ -140,21 +145,23 @@ def _harmless(counts: DataFrame, terms: tuple[Term, ...], limit: int) -> list[Te
         def closest(spellings: list[str]) -> tuple[np.ndarray, np.ndarray]:
             return automaton.match(code_points("".join(spellings)), np.array(list(map(len, spellings)), np.int64))
 
-        def shortest_form(word: str, term: int) -> tuple[str, bool]:
-            if not terms[term].is_stem:
-                return word, False
+        def shortest_form(word: str, term: int, edits: int) -> tuple[str, bool, int] | None:
+            if term == NO_TERM or not (edits or terms[term].is_stem):
+                return None
+            if not (edits and terms[term].is_stem):
+                return word, False, int(edits == 0)
             beginnings = [word[: length + 1] for length in range(min(len(word), 2 * len(terms[term].spelling)))]
-            return beginnings[int(np.argmax(closest(beginnings)[0] == term))], True
+            return beginnings[int(np.argmax(closest(beginnings)[0] == term))], True, 0
 
-        forms = [shortest_form(word, term) if edits else None for word, term, edits in zip(words, *closest(words))]
-        return pa.array(forms, pa.struct({"spelling": pa.string(), "is_stem": pa.bool_()}))
+        forms = list(map(shortest_form, words, *closest(words)))
+        return pa.array(forms, pa.struct({"spelling": pa.string(), "is_stem": pa.bool_(), "doubt": pa.int32()}))
 
-    form = text_function(look_alikes, "spelling string, is_stem boolean")(F.col("word"))
+    form = text_function(look_alikes, "spelling string, is_stem boolean, doubt int")(F.col("word"))
     common = (
         counts.select("toxic", "clean", F.inline(F.array_compact(F.array(form))))
-        .groupBy("spelling", "is_stem")
+        .groupBy("spelling", "is_stem", "doubt")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where("clean > toxic")
+        .where("clean > toxic + doubt")
         .orderBy(F.desc("clean"), "spelling", "is_stem")
         .limit(limit)
     )

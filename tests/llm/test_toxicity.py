@@ -35,12 +35,14 @@ def test_the_automaton_matches_brute_force():
         return "".join(draw.choices("abé", k=draw.randint(3, longest)))
 
     terms = [Term(spelling(11), draw.random() < 0.2, draw.choice([0, 1, 1, 2])) for _ in range(30)]
-    words = [spelling(13) + draw.choice(["", "z"]) for _ in range(1500)]
+    terms += [Term("abba", True), Term("abba", weight=0), Term("ébé", True, 0), Term("ébéa", True)]
+    words = ["abba", "abbaz", "ébézza", "ébéaz"]
+    words += [spelling(13) + draw.choice(["", "z"]) for _ in range(1500)]
     found = FuzzyLexicon(terms).match(code_points("".join(words)), np.array(list(map(len, words))))
     for word, number, edits in zip(words, *found):
-        options = [(edits_to(term, word), -term.weight, n) for n, term in enumerate(terms)]
-        best = min((option for option in options if option[0] <= terms[option[2]].max_edits), default=(0, 0, NO_TERM))
-        assert (edits, number) == (best[0], best[2]), word
+        options = [(edits_to(term, word), term.is_stem, -term.weight, n) for n, term in enumerate(terms)]
+        best = min((option for option in options if option[0] <= terms[option[-1]].max_edits), default=(0, NO_TERM))
+        assert (edits, number) == (best[0], best[-1]), word
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
@@ -70,6 +72,15 @@ def test_words_stems_and_look_alikes_are_learned(spark):
     assert set(model.terms) == {Term("idiot"), Term("wratch"), Term("zorx", True), Term("wretch", weight=0)}
 
 
+def test_a_common_word_that_starts_like_an_insult_is_cleared(spark):
+    rows = [(made_up_text(n, 60) + " zorxery" * (n < 6) + " zorxrare" * (n == 9), False) for n in range(300)]
+    rows += [(f"{made_up_text(seed, 60)} zorx{seed}a zorxb{seed}", True) for seed in range(300, 340)]
+    model = fit_toxicity_model(frame(spark, "text string, toxic boolean", rows))
+    assert set(model.terms) == {Term("zorx", True), Term("zorxery", weight=0)}
+    texts = ["zorxery and zorxery", "zorxeryface and zorxrare"]
+    assert [row.text for row in drop_toxic(documents(spark, enumerate(texts)), model).collect()] == texts[:1]
+
+
 def test_labels_may_be_null_repeated_or_absent(spark):
     docs = documents(spark, [(1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = frame(spark, "doc_id long, toxic int", [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)])

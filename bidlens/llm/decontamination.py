@@ -146,7 +146,9 @@ def find_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and line breaks do not matter. An
     item with fewer words than a shingle must occur whole, and one without words matches nothing. Repeated
-    rows of either table count once; different texts under one id count separately.
+    rows of either table count once; different texts under one id count separately, and null is an id like
+    any other. A null or empty text contains nothing, a very long one is searched whole, and containment
+    exactly at the threshold counts. Other columns are ignored. If either table is empty, so is the result.
     """
     return _contained_items(docs, benchmark, threshold, shingle_words).select(
         "doc_id",

@@ -118,7 +118,8 @@ class IMatch:
         """Add each text's array of signatures: 64 bits for the whole lexicon, then 32 for each subset.
 
         A signature is null if the text has no term in the subset, so a null, empty or wordless text has
-        only nulls. Equal texts have equal signatures, and every row is kept.
+        only nulls. Equal texts have equal signatures, and every row is kept. All of a very long text
+        counts. Other columns pass through, but one named ``into`` is replaced. An empty table stays empty.
         """
         if self._shared is None:
             return self._fingerprint_by_join(docs, text, into)

@@ -109,7 +109,9 @@ def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun(), count_as:
     "Before" means under a smaller ``doc_id`` or higher up in the same text, so the first copy of every
     line stays. Lines are compared without their padding. Blank lines neither break a run nor are deleted.
     Different texts under one id are ordered by hash, and repeated rows all get the same result. Every row
-    is returned, and a text that loses nothing is unchanged, even if null.
+    is returned, and a text that loses nothing is unchanged, even if null. A null id comes last, and a
+    very long text is treated like any other. Other columns pass through, but one named ``count_as`` is
+    replaced. An empty table stays empty.
     """
     joined, found = join_findings(docs, stored(repeated_lines(docs, long_run), "repeated-lines"), document_key())
     numbers = found["line_numbers"]

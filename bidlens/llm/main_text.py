@@ -144,6 +144,9 @@ def extract_main_text(pages: DataFrame, weights: BlockFeatures = DEFAULT_WEIGHTS
     are joined in page order by a blank line. A page that is null, empty or without an article gives the
     empty text, and a block whose two labels cost the same is left out. ``smoothness`` is the log-odds that
     parting two neighbouring paragraphs costs.
+
+    A very long page is read whole, and repeated rows get the same text. Other columns pass through, null or
+    not, but one named ``text`` is replaced. An empty table stays empty.
     """
 
     def extract(htmls: list[str]) -> pa.Array:

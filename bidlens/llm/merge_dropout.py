@@ -174,7 +174,9 @@ def encode_pieces(
 
     A merge is skipped with probability ``dropout``, by a hash of ``seed``, ``doc_id``, its place and its
     piece. So copies under other ids, and each new seed, give other segmentations, while repeated rows
-    agree. With no dropout the ids are SentencePiece's own. A null or empty text has no pieces.
+    agree. With no dropout the ids are SentencePiece's own. A null or empty text has no pieces, a very long
+    one is encoded whole, and a null id is a key like any other. Other columns pass through, but for those
+    with a result's name, which are replaced. An empty table stays empty.
 
     ``verify`` also decodes the ids and adds ``lossless``: whether that gave the text back.
     """

@@ -221,7 +221,9 @@ def duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -> Dat
 
     A class holds the texts that are equal or joined by a chain of links. A text with fewer words than a
     shingle is one shingle; one without words is in a class only with its exact copies. ``class_id`` is null
-    only if no row of the class has an id.
+    only if no row of the class has an id. Null counts as the empty text, very long texts are compared whole,
+    and a pair exactly at the threshold is linked. Each repeated row counts and is returned. Other columns
+    are ignored, and an empty table gives no rows.
     """
     return _with_class(_components(docs, rule)).select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size")
 
@@ -230,7 +232,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """Keep exactly one row of each of the ``duplicate_classes``: that with the smallest ``doc_id``.
 
     Of different texts under that id the one with the smallest digest stays, and of repeated rows the
-    first by their other columns as JSON.
+    first by their other columns as JSON. All columns pass through, whatever their names.
     """
     verdicts = (
         _with_class(_components(docs, rule))

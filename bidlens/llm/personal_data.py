@@ -146,7 +146,8 @@ def find_personal_data(
     numbers are certain, and may overlap each other. Other spans need a probability of ``threshold``.
 
     A null or empty text has no spans, and every row is kept. Unless ``models`` are given they are fitted on
-    ``docs``, where repeated rows count once.
+    ``docs``, where repeated rows count once. A very long text is searched whole, and an id may be null. Other
+    columns pass through, but one named ``spans`` is replaced. An empty table stays empty.
     """
     candidates = label_candidates(docs, kinds)
     spans = _accepted(F.col("candidates"), kinds, models or fit_span_models(candidates, kinds), threshold)

@@ -139,7 +139,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, trie_bytes: int = 2 *
 
     A null or empty text has 0 of both. A character without a piece counts as its UTF-8 bytes, and of
     equally likely segmentations the one with the longer last piece counts. Texts share a trie up to
-    ``trie_bytes`` together, which trades memory for speed and changes no result.
+    ``trie_bytes`` together, which trades memory for speed and changes no result: a longer text is counted
+    whole, and repeated rows count alike. Other columns pass through, but for those with a result's name,
+    which are replaced. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(UnigramCounter(vocabulary))
     counts = text_function(lambda texts: shared.value.count(texts), "n_tokens long, log_probability double", trie_bytes)

@@ -123,11 +123,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole ``text``'s ``score`` from 0 to 1, with ``n_matches``, ``n_misspelled`` and ``n_quoted``.
 
     Nothing but the text enters a score, and nothing is shuffled. A null or empty text scores like any
-    other without a match.
+    other without a match, a very long one is read to its end, and repeated rows score alike. Other columns
+    pass through, but for those with a result's name, which are replaced. An empty table stays empty.
     """
     return with_fields(docs, _scores(model), "score", "n_matches", "n_misspelled", "n_quoted")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose score is below the threshold."""
+    """The rows, unchanged, whose ``score_toxicity`` is below the threshold. One exactly at it goes."""
     return docs.where(_scores(model)["score"] < threshold)

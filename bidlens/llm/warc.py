@@ -162,6 +162,8 @@ class WebArchive:
         Of rows with equal payloads that are large enough, the one with the largest ``page_id`` is a response
         and the others revisit it. A null id counts as the smallest, and rows that tie for the largest are
         all responses. Other columns are not archived. ``captured`` dates the records; the default is now.
+        A payload of any length is stored whole, a null ``url`` is read back as null, and an empty table gives
+        an archive with an empty index.
         """
         date, uri = f"{(captured or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", self._files_uri
 

@@ -18,12 +18,20 @@ from bidlens.llm.vocabulary import load_vocabulary
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the labelled ones rejects."""
+    """Drop the documents that a model fitted on the labelled ones rejects.
+
+    Only the text decides, all of it, so null and empty texts stay and repeated rows stay or go together. A score
+    of exactly 0.5 rejects. Without labels nothing goes. Extra columns pass through, and an empty table stays empty.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before and update ``n_chars``. A document that loses all its lines goes."""
+    """Delete runs of lines that occurred before and update ``n_chars``. A document that loses all its lines goes.
+
+    The smallest ``doc_id`` keeps a run, and a null id comes last. Null and empty texts stay as they are, long ones
+    are read whole, and repeated rows fare alike. Extra columns pass through, and an empty table stays empty.
+    """
     name = unused_name()
     lost_lines = F.col(name) > 0
     shortened = drop_repeated_runs(docs, count_as=name).where(~lost_lines | F.col("text").rlike(r"\S"))
@@ -32,17 +40,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    Null and empty texts are one group, and long texts are compared whole. A null id comes last, and of rows that
+    tie or repeat exactly one stays. Extra columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item: 80% or more of its shingles, anywhere in the text.
+
+    Null and empty texts stay, repeated rows stay or go together, and an id may be null. With an empty benchmark
+    nothing goes. Extra columns pass through, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``piece_ids`` under merge dropout, their number, and whether they decode to its text."""
+    """Add each document's ``piece_ids`` under merge dropout, their number, and whether they decode to its text.
+
+    Null and empty texts get no pieces, long ones are encoded whole, and repeated rows get the same pieces. Extra
+    columns pass through, but for those with a result's name, which are replaced. An empty table stays empty.
+    """
     encoded = encode_pieces(docs, load_vocabulary(spark), verify=True)
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
 

@@ -1,9 +1,12 @@
 """The insults here are made up for the tests."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from bidlens.llm.tables import stored
 from tests.llm.support import made_up_text, with_extras
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,6 +40,18 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert all(row.lossless for row in rows.values()) and rows[42].n_pieces == 0
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, stage):
+    long_text = "\n".join(made_up_text(seed, 100) for seed in range(10, 310))
+    texts = [(1, None), (2, ""), (None, made_up_text(1, 30)), (3, long_text), *[(4, made_up_text(2, 60))] * 2]
+    write_tables(spark, tmp_path, texts, [(None, 1), (1, None), (4, 0)], [(None, None), (1, "")])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").withColumn("source", F.lit(None).cast("string"))
+    docs = docs.withColumns({clash: F.lit(clash) for clash in ("text_hash", "text_id", "words", "count", "item")})
+
+    kept = stage(spark, docs, str(tmp_path)).select([f"`{column}`" for column in docs.columns])
+    assert_rows(kept, docs.where("NOT doc_id <=> 2").distinct() if name == "near_dedup" else docs)
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "piece_ids").collect() == []

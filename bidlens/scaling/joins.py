@@ -50,9 +50,10 @@ def repeat_rows(counted: DataFrame, spread_by: Sequence[str], run_length: int =
     A row with more than ``run_length`` copies is dealt out to tasks in runs, so that millions of copies are
     not made in one place. Other rows are not shuffled.
     """
-    few = counted.where(f"copies <= {run_length}").withColumn("_first", F.lit(1).cast("long"))
-    many = counted.where(f"copies > {run_length}")
-    runs = many.selectExpr("*", f"explode(sequence(1L, copies, {run_length})) AS _first")
+    # Filters would be pushed into the plan of ``counted``, and the two parts could no longer share its shuffles.
+    few = counted.selectExpr("*", f"explode(if(copies <= {run_length}, array(1L), NULL)) AS _first")
+    starts = f"if(copies > {run_length}, sequence(1L, copies, {run_length}), NULL)"
+    runs = counted.selectExpr("*", f"explode({starts}) AS _first")
     return (
         few.union(runs.hint("rebalance", *spread_by, "_first"))
         .selectExpr("*", f"explode(sequence(_first, least(_first + {run_length - 1}, copies))) AS copy")

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators import recommendations as recs
+from bidlens.operators.lines import counted_lines
 from bidlens.plans import features
 from bidlens.plans.extract import extracted_tables
 from bidlens.quality.completeness import validate_extract
 from bidlens.queries.features import impute_zone_weight_shares, portfolio_freight_centering
-from bidlens.sources.schemas import BID, GROUP
+from bidlens.scaling.joins import repeat_rows
+from bidlens.sources.schemas import BID, BID_NUMBER, GROUP
 from bidlens.sources.scratch import materialize
 from tests.support import executed_plan
 
@@ -48,6 +50,12 @@ def test_a_bid_with_a_third_of_all_rows_is_split_in_the_master_plan(spark, table
     assert re.search(r"SortMergeJoin\(skew=true\) .*svc_grp_nr.*LeftOuter", plan)
 
 
+def test_spelling_out_the_lines_reads_no_table_again(tables):
+    counted = counted_lines(tables.service_groups, tables.shipper_services, tables.target_prices)
+    plan = executed_plan(repeat_rows(counted, [BID_NUMBER, GROUP], run_length=2))
+    assert plan.count("FileScan") == executed_plan(counted).count("FileScan")
+
+
 def test_filters_and_columns_reach_the_scan(tables):
     plan = executed_plan(validate_extract(extracted_tables(tables), ["bids"]))
     assert "Not(EqualTo(del_zn_nr,ALL))" in plan

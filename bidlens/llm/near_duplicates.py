@@ -8,7 +8,9 @@ listed. Instead:
    verified in blocks of bounded size that each hold the anchor. That settles a small family completely,
    and any number of true copies in linear time.
 3. In a large family, a text with too many shingles of its own provably has no link there, and is set apart.
-4. Blocks that still meet in a bucket without being known as one class are verified two at a time, so no
+4. A family may hold *rival* classes, such as the copies of another version of the anchor. The leaders of their
+   blocks meet in a tournament, and the shingles that only one large class has keep it apart from the others.
+5. Blocks that still meet in a bucket without being known as one class are verified two at a time, so no
    candidate is given up.
 
 Each block returns only a spanning forest of its links, and the classes are the connected components.
@@ -35,6 +37,11 @@ TEXTS_PER_BLOCK = 512
 # A text looks this many buckets far for its anchor.
 ANCHOR_REACH = 2
 
+# Each heat divides the leaders of a class by the texts in a block. What is left unmerged is verified in the last step.
+TOURNAMENT_HEATS = 4
+
+_MEMBER = ["anchor", "text_id", "size", "leader"]
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -133,8 +140,8 @@ def _family_seats(families: DataFrame) -> DataFrame:
     return anchors.union(followers.select(tile, "text_id", F.lit(False)))
 
 
-def _own_shingles(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """For each ``text_id`` that has any, the number of its ``own`` shingles, which no other in its family has."""
+def _with_shingles(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """A row per member and distinct ``shingle`` of its text, with that shingle's ``weight``."""
 
     def list_shingles(batch: list[str]) -> pa.Array:
         bags = shingle_bags(batch, rule.shingle_words)
@@ -142,9 +149,13 @@ def _own_shingles(members: DataFrame, texts: DataFrame, rule: Resemblance) -> Da
         return list_array(counted, bounds_of(np.bincount(bags.bag_index, minlength=len(batch))))
 
     listed = text_function(list_shingles, "array<struct<shingle: long, weight: long>>")(F.col("text"))
+    return attach(members, texts, ["text_id"], "inner").select(*members.columns, F.inline(listed))
+
+
+def _own_to_text(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """For each ``text_id`` that has any, the number of its ``own`` shingles, which no other in its family has."""
     return (
-        attach(members.select("anchor", "text_id"), texts, ["text_id"], "inner")
-        .select("anchor", "text_id", F.inline(listed))
+        _with_shingles(members.select("anchor", "text_id"), texts, rule)
         .groupBy("anchor", "shingle")
         .agg(F.count("*").alias("holders"), F.first("text_id").alias("text_id"), F.first("weight").alias("weight"))
         .where("holders = 1")
@@ -153,24 +164,66 @@ def _own_shingles(members: DataFrame, texts: DataFrame, rule: Resemblance) -> Da
     )
 
 
-def _standings(families: DataFrame, links: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """Add each text's ``standing`` in its family: settled in the anchor's class, closed to new links, or open.
+def _own_to_class(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Likewise, but a shingle is a text's ``own`` if no member of its family under another ``leader`` has it."""
+    sides = members.select("anchor", "text_id", F.xxhash64("leader").alias("side"))
+    shingles, same_shingle = _with_shingles(sides, texts, rule), ["anchor", "shingle"]
+    common = shingles.groupBy(same_shingle).agg(F.expr("min(side) != max(side) AS is_common")).where("is_common")
+    own = attach(shingles, broadcast_if_light(stored(common, "common-shingles")), same_shingle, "left_anti")
+    return own.groupBy("text_id").agg(F.sum("weight").alias("own"))
 
-    A text overlaps another by at most the shingles that are not its own, which bounds the size of any
-    text that it is linked to. Of two linked texts, the smaller is within its own bound.
+
+def _with_prospects(members: DataFrame, own: DataFrame, rule: Resemblance) -> DataFrame:
+    """Add whether each member ``may_link`` to one in its family that has none of its ``own`` shingles.
+
+    It overlaps such a text by at most its other shingles, which bounds the size of any text that it is
+    linked to. Of two linked texts, the smaller is within its own bound.
     """
-    split, size = families.where("blocks > 1"), F.col("size")
-    measured = attach(attach(split, _own_shingles(split, texts, rule), ["text_id"]), links, ["text_id"])
+    size, bound = F.col("size"), F.col("bound")
     shared = size - F.zeroifnull("own")
-    measured = stored(measured.withColumn("bound", F.ceil(shared / rule.threshold) + shared - size), "size-bounds")
-    smallest = measured.where("size <= bound").groupBy("anchor").agg(F.min("size").alias("smallest"))
-    standing = (
-        F.when(F.coalesce("leader", "text_id") == F.col("anchor"), "settled")
-        .when((F.col("bound") >= F.col("smallest")) & (F.col("bound") >= shared), "open")
-        .otherwise("closed")
-    )
-    placed = attach(measured, smallest, ["anchor"]).select(*families.columns, standing.alias("standing"))
-    return placed.union(families.where("blocks = 1").withColumn("standing", F.lit("closed")))
+    measured = attach(members, own, ["text_id"]).withColumn("bound", F.ceil(shared / rule.threshold) + shared - size)
+    measured = stored(measured, "size-bounds")
+    smallest = measured.where(size <= bound).groupBy("anchor").agg(F.min(size).alias("smallest"))
+    may_link = F.coalesce((bound >= F.col("smallest")) & (bound >= shared), F.lit(False))
+    return attach(measured, smallest, ["anchor"]).select(*members.columns, may_link.alias("may_link"))
+
+
+def _rival_classes(split: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """The texts of large families that are linked, but not to the anchor, each with the ``leader`` of its class."""
+    pairs = split.where("leader != anchor AND leader != text_id")
+    linked = pairs.select(F.explode(F.array("text_id", "leader")).alias("text_id"))
+    rivals = stored(attach(split.select(_MEMBER), linked, ["text_id"], "left_semi"), "rivals")
+    for _ in range(0 if rivals.isEmpty() else TOURNAMENT_HEATS):
+        leaders = stored(_in_blocks(rivals.where("text_id = leader"), ["anchor"], rule), "leaders")
+        seats = leaders.selectExpr("xxhash64(anchor, block) AS tile", "text_id", "false AS is_anchor")
+        winners = _verify(broadcast_if_light(seats), texts, rule).toDF("leader", "winner")
+        merged = attach(rivals, winners, ["leader"]).withColumn("leader", F.coalesce("winner", "leader"))
+        rivals = stored(merged.select(_MEMBER), "rivals")
+        if leaders.where("blocks > 1").isEmpty() or winners.isEmpty():
+            break
+    return rivals
+
+
+def _settled_rivals(split: DataFrame, rivals: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each ``text_id`` in a class of several blocks that has no link to another such class, or to the anchor's."""
+    large = _in_blocks(rivals, ["leader"], rule).where("blocks > 1").select(_MEMBER)
+    if large.isEmpty():
+        return large.select("text_id")
+    loyal = attach(split.where("leader = anchor"), large.select("anchor").distinct(), ["anchor"], "left_semi")
+    members = stored(large.union(loyal.select(_MEMBER)), "large-classes")
+    return _with_prospects(members, _own_to_class(members, texts, rule), rule).where("NOT may_link").select("text_id")
+
+
+def _standings(split: DataFrame, rivals: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Add each text's ``standing`` in its large family.
+
+    Two *settled* texts are either known as one class or cannot be linked. A *closed* text has no link
+    in its family at all, and an *open* one may have any.
+    """
+    settled = _settled_rivals(split, rivals, texts, rule).withColumn("is_settled", F.lit(True))
+    judged = attach(_with_prospects(split, _own_to_text(split, texts, rule), rule), settled, ["text_id"])
+    standing = F.when(F.expr("leader = anchor OR is_settled"), "settled").when(F.col("may_link"), "open")
+    return judged.select(*split.drop("leader").columns, standing.otherwise("closed").alias("standing"))
 
 
 def _remaining_seats(standings: DataFrame, rule: Resemblance) -> DataFrame:
@@ -203,7 +256,13 @@ def _components(docs: DataFrame, rule: Resemblance) -> DataFrame:
 
     families = _in_blocks(families, ["anchor"], rule)
     links = _verify(_family_seats(families), texts, rule)
-    links = links.union(_verify(_remaining_seats(_standings(families, links, texts, rule), rule), texts, rule))
+    split = attach(families.where("blocks > 1"), links, ["text_id"])
+    split = stored(split.withColumn("leader", F.coalesce("leader", "text_id")), "large-families")
+    rivals = _rival_classes(split, texts, rule)
+    whole = families.where("blocks = 1").withColumn("standing", F.lit("closed"))
+    seats = _remaining_seats(whole.unionByName(_standings(split, rivals, texts, rule)), rule)
+    links = links.union(rivals.select("text_id", "leader")).union(_verify(seats, texts, rule))
+
     linked = stored(connected_components(links), "text-components").toDF("text_id", "component")
     rows = attach(sketches.select("doc_id", "text_id"), broadcast_if_light(linked), ["text_id"])
     return rows.withColumn("component", F.coalesce("component", "text_id"))

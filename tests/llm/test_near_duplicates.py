@@ -62,14 +62,46 @@ def test_no_link_is_lost_between_blocks(spark):
     assert_rows(duplicate_classes(documents(spark, rows), Resemblance(block_shingles=1500)), by_brute_force(rows))
 
 
-def test_a_large_group_of_copies_and_near_misses_takes_linear_work(spark, monkeypatch):
-    seats, verify = [], near_duplicates._verify
+@pytest.fixture
+def seats(monkeypatch):
+    """The number of texts at each tile that is verified during a test."""
+    counts, verify = [], near_duplicates._verify
 
     def count_seats(seated, *arguments):
-        seats.extend(row["count"] for row in seated.groupBy("tile").count().collect())
+        counts.extend(row["count"] for row in seated.groupBy("tile").count().collect())
         return verify(seated, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_verify", count_seats)
+    return counts
+
+
+def two_versions(copies):
+    """Near copies of two texts that resemble each other by about 0.75, and a few near misses of each."""
+    draw, first = random.Random(1), made_up_words(0, 100)
+    versions = [first, made_up_words(1, 13) + first[13:]]
+    texts = [[*versions[number % 2], f"ending{number}"] for number in range(2 * copies)]
+    texts += [edited(versions[number % 2], 6, draw) for number in range(10)]
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_large_groups_that_just_miss_each_other_take_linear_work(spark, seats):
+    rows = two_versions(2000)
+    classes = duplicate_classes(documents(spark, rows), Resemblance(block_shingles=5000))
+    assert dict(classes.where("class_size > 1").groupBy("class_id").count().collect()) == {0: 2000, 1: 2000}
+    assert sum(seats) < 3 * len(rows) and max(seats) < 150
+
+
+def test_one_link_between_two_large_groups_is_found(spark):
+    rows = two_versions(100)
+    # A common tail lifts these two above the threshold, and leaves each in its own group.
+    tail = made_up_text(2, 22)
+    rows += [(1000 + number, f"{text} {tail}".replace("ending1", "ending0")) for number, text in rows[:2]]
+    expected = by_brute_force(rows)
+    assert (1, 0, 202) in expected
+    assert_rows(duplicate_classes(documents(spark, rows), Resemblance(block_shingles=800)), expected)
+
+
+def test_a_large_group_of_copies_and_near_misses_takes_linear_work(spark, seats):
     draw, base = random.Random(1), made_up_words(0, 100)
     rows = [(number, " ".join([*base, f"ending{number % 2000}"])) for number in range(3000)]
     # These are candidates of all the others, and near misses.

@@ -3,8 +3,11 @@
 A state of the intersection is the set of trie nodes that the letters so far can reach, each with the
 fewest edits that it takes. States are made when a word first needs them and are then a row of a table,
 so all words of a batch advance by one lookup per letter. Most leave the automaton within four letters.
+
+Swapping two neighbouring letters is one edit, and so is stretching a letter to any length.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +24,7 @@ ONE_EDIT_FROM, TWO_EDITS_FROM = 5, 9
 NO_TERM = -1
 _UNMADE, _DEAD, _START = -1, 0, 1
 _PLAIN = str.maketrans(LOOK_ALIKES)
+_STRETCHED = re.compile(r"(.)\1\1+")
 
 # A stem ends in a leaf of its own, behind an edge without a letter. Only there are further letters free, so
 # they never lead on to a longer term, or count for a word with the stem's spelling.
@@ -41,7 +45,7 @@ class Term:
 
     @property
     def max_edits(self) -> int:
-        """How many inserted, deleted or replaced letters a match may have."""
+        """How many insertions, deletions, replacements or swaps a match may have."""
         length = len(self.spelling) if self.weight else 0
         return (length >= ONE_EDIT_FROM) + (length >= TWO_EDITS_FROM)
 
@@ -50,6 +54,15 @@ class Term:
         return other.spelling.startswith(self.spelling) if self.is_stem else other == self
 
 
+def _unstretched(letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters and bounds of words in which no letter stands more than twice in a row."""
+    repeats = np.zeros(len(letters), bool)
+    repeats[1:] = letters[1:] == letters[:-1]
+    repeats[bounds[:-1]] = False
+    surplus = np.flatnonzero(repeats[1:] & repeats[:-1]) + 1
+    return np.delete(letters, surplus), bounds - np.searchsorted(surplus, bounds)
+
+
 class FuzzyLexicon:
     """Finds each word's closest term: by the fewest edits, then a word before a stem, the heaviest and the first."""
 
@@ -60,6 +73,15 @@ class FuzzyLexicon:
         for number, term in enumerate(self.terms):
             self._insert(number, term)
 
+        # Between the two letters of a swap, a state holds a negative number in place of a node.
+        self._swaps_from, self._swap_ends = [[] for _ in self._children], {}
+        for node, children in enumerate(self._children):
+            for first, child in children.items():
+                for second, target in self._children[child].items():
+                    if second not in (first, _ANY_ENDING) and self._slack[target]:
+                        self._swaps_from[node].append((second, -target))
+                        self._swap_ends[-target] = first
+
         # Letters that are in no term all behave alike and share the first column.
         self._alphabet = ["", *sorted({letter for children in self._children for letter in children if letter})]
         columns = {letter: column for column, letter in enumerate(self._alphabet) if letter}
@@ -75,7 +97,7 @@ class FuzzyLexicon:
 
     def _insert(self, number: int, term: Term) -> None:
         path = [0]
-        for letter in [*term.spelling.translate(_PLAIN), *[_ANY_ENDING] * term.is_stem]:
+        for letter in [*_STRETCHED.sub(r"\1\1", term.spelling).translate(_PLAIN), *[_ANY_ENDING] * term.is_stem]:
             path.append(self._children[path[-1]].setdefault(letter, len(self._children)))
             if path[-1] == len(self._children):
                 self._children.append({})
@@ -87,7 +109,7 @@ class FuzzyLexicon:
 
     def _state_for(self, reached: dict[int, int]) -> int:
         """The number of the state with these nodes and edits, and with all that deleting letters adds."""
-        pending = list(reached)
+        pending = [node for node in reached if node >= 0]
         for node in pending:
             for label, child in self._children[node].items():
                 cost = reached[node] + (label != _ANY_ENDING)
@@ -108,23 +130,31 @@ class FuzzyLexicon:
             number, edits = match
             return edits, self.terms[number].is_stem, -self.terms[number].weight, number
 
-        ended = ((number, edits) for node, edits in reached.items() for number in self._ending[node])
+        ended = ((number, edits) for node, edits in reached.items() if node >= 0 for number in self._ending[node])
         matches = [(number, edits) for number, edits in ended if edits <= self.terms[number].max_edits]
         return min(matches, key=distance, default=(NO_TERM, 0))
 
+    def _moves(self, node: int, letter: str) -> list[tuple[int, int]]:
+        """Where a letter leads from a node or from the middle of a swap, and the edits that each move adds."""
+        if node < 0:
+            return [(-node, 0)] if letter == self._swap_ends[node] else []
+        is_past_stem = any(self.terms[number].is_stem for number in self._ending[node])
+        onwards = [(child, int(letter != label)) for label, child in self._children[node].items()]
+        swaps = [(middle, 1) for label, middle in self._swaps_from[node] if letter == label]
+        return [(node, int(not is_past_stem)), *onwards, *swaps]
+
     def _step(self, state: int, letter: str) -> int:
         reached = {}
         for node, edits in self._states[state].items():
-            is_past_stem = any(self.terms[number].is_stem for number in self._ending[node])
-            moves = [(child, edits + (letter != label)) for label, child in self._children[node].items()]
-            for target, cost in [(node, edits + (not is_past_stem)), *moves]:
-                if cost <= min(self._slack[target], reached.get(target, cost)):
-                    reached[target] = cost
+            for target, added in self._moves(node, letter):
+                if edits + added <= reached.get(target, self._slack[abs(target)]):
+                    reached[target] = edits + added
         return self._state_for(reached)
 
     def match(self, letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For non-empty words as code points back to back: each one's closest term or ``NO_TERM``, and the edits."""
-        columns, bounds = self._columns.take(letters, mode="clip"), bounds_of(lengths)
+        letters, bounds = _unstretched(letters, bounds_of(lengths))
+        columns = self._columns.take(letters, mode="clip")
         final = np.full(len(lengths), _DEAD)
         word, at, state = np.arange(len(lengths)), bounds[:-1], np.full(len(lengths), _START)
         while word.size:

@@ -1,6 +1,7 @@
 """All insults here are made up for the tests."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -19,13 +20,18 @@ MODEL = ToxicityModel((Term("idiot"), Term("stupid", is_stem=True), Term("worthl
 
 
 def edits_to(term, word):
-    """The Levenshtein distance from a term to a word or, for a stem, to the word's closest beginning."""
-    row = list(range(len(word) + 1))
-    for letter in term.spelling:
-        above, row = row, [row[0] + 1]
+    """The edits, swaps included, from a term to a word or, for a stem, to the word's closest beginning."""
+    spelling, word = (re.sub(r"(.)\1+", r"\1\1", text) for text in (term.spelling, word))
+    rows = [list(range(len(word) + 1))]
+    for place, letter in enumerate(spelling):
+        above, row = rows[-1], [place + 1]
         for at, other in enumerate(word):
-            row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[at] + 1))
-    return min(row) if term.is_stem else row[-1]
+            options = [above[at] + (letter != other), above[at + 1] + 1, row[at] + 1]
+            if place and at and (letter, spelling[place - 1]) == (word[at - 1], other):
+                options.append(rows[-2][at - 1] + 1)
+            row.append(min(options))
+        rows.append(row)
+    return min(rows[-1]) if term.is_stem else rows[-1][-1]
 
 
 def test_the_automaton_matches_brute_force():
@@ -48,6 +54,7 @@ def test_the_automaton_matches_brute_force():
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     abusive = ["What an idiot.", "You idi0t!", "you st*pid thing", "You are wortles", "you idiiot", "Such stupidity"]
     abusive += ['"Fine" is all you say, idiot, "fine"', "I said you are an idiot"]
+    abusive += ["You idoit", "you stuuuuuupid thing", "You are wrothlesssss"]
     harmless = ['He called the referee an "idiot" and was sent off.', "The word idiot comes from Greek."]
     harmless += ["She wrote: “you are a stupid, worthless idiot”.", "An idiom is a phrase.", "Room 10107"]
     kept = drop_toxic(documents(spark, enumerate(abusive + harmless)), MODEL)

@@ -2,7 +2,7 @@
 
 Writing notes the file, offset, length, URL and digest of every record in a Parquet index. Reading starts
 from a selection of that index, sorts it and joins neighbouring records into few byte ranges, so it costs
-what was selected and never scans an archive.
+what was selected and never scans an archive. A crawler's files are scanned once, to give them such an index.
 
 Every task attempt writes files under names of its own, and Spark commits the index rows of just one
 attempt. A file that a lost executor left behind is in no index row and is never read.
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bidlens.llm.batches import text_slices
 from bidlens.llm.shipping import ship_code
 from bidlens.llm.tables import join_findings, stored, text_of
-from bidlens.llm.warc_records import Capture, info_record, page_record, parse_page_record
+from bidlens.llm.warc_records import Capture, info_record, page_record, parse_page_record, scan_page_records
 from bidlens.scaling.joins import attach
 from bidlens.sources.files import Files
 from bidlens.sources.parquet import write_parquet
@@ -110,6 +110,13 @@ def _write_files(pages: Iterator[dict], folder_uri: str, date: str, options: Wri
                     break
 
 
+def _index_files(names: Iterable[str], folder_uri: str, max_record_bytes: int) -> Iterator[dict]:
+    system, folder = _open_folder(folder_uri)
+    for name in names:
+        with system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=_BATCH_BYTES) as file:
+            yield from scan_page_records(file, name, max_record_bytes)
+
+
 def _read_files(entries: Iterator[dict], folder_uri: str, options: ReadOptions) -> Iterator[dict]:
     """Read the records of index entries that are sorted by file and offset."""
     system, folder = _open_folder(folder_uri)
@@ -148,13 +155,17 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 class WebArchive:
-    """A folder of WARC files with their index, on storage that all executors reach."""
+    """A folder of WARC files with their index, on storage that all executors reach.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The files may lie in a ``files_folder`` of their own, such as a crawl that can only be read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, files_folder: str | None = None):
         ship_code()
         self._spark = spark
         self._index_path = f"{folder}/index"
-        self._files_uri = Files(spark, folder).uri(f"{folder}/warc")
+        self._files_path = files_folder or f"{folder}/warc"
+        self._files_uri = Files(spark, self._files_path).uri(self._files_path)
 
     def write(self, pages: DataFrame, captured: datetime | None = None, options: WriteOptions = WriteOptions()) -> None:
         """Fill a new folder with a record per row, whose payload is the ``html`` in UTF-8 (null: empty).
@@ -174,6 +185,24 @@ class WebArchive:
         planned = _planned_records(pages, options.min_revisit_bytes)
         write_parquet(planned.mapInArrow(write_task, from_arrow_schema(INDEX_SCHEMA)), self._index_path)
 
+    def index_files(self, max_record_bytes: int = 256 * 2**20) -> None:
+        """Write the index for ``*.warc.gz`` files that came without one. Tasks scan the files side by side.
+
+        Responses and revisits are indexed, under a null ``page_id`` unless ``write`` made them. Payloads are
+        taken as they are stored, with any HTTP encoding. A damaged file, one that is not compressed record
+        by record, or a record of over ``max_record_bytes`` fails the job with ``CorruptRecord``.
+        """
+        uri = self._files_uri
+
+        def index_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = chain.from_iterable(batch["name"].to_pylist() for batch in batches)
+            return _in_batches(_index_files(names, uri, max_record_bytes), INDEX_SCHEMA)
+
+        # Spark deals the files to tasks by their sizes, and does not open them for their names alone.
+        files = self._spark.read.load(self._files_path, "binaryFile", pathGlobFilter="*.warc.gz")
+        names = files.select(F.substring_index("path", "/", -1).alias("name"))
+        write_parquet(names.mapInArrow(index_task, from_arrow_schema(INDEX_SCHEMA)), self._index_path)
+
     def index(self, where: Column | str = "true") -> DataFrame:
         """The index entries that meet a condition, with the columns of ``INDEX_SCHEMA``."""
         return self._spark.read.schema(from_arrow_schema(INDEX_SCHEMA)).parquet(self._index_path).where(where)

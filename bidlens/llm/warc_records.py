@@ -5,7 +5,9 @@ import hashlib
 import string
 import uuid
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import quote
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -16,6 +18,7 @@ NO_URL = "about:blank"
 
 _GZIP = zlib.MAX_WBITS | 16
 _BLANK_LINE = b"\r\n\r\n"
+_SCAN_BYTES = 64 * 2**10
 
 
 class CorruptRecord(ValueError):
@@ -88,30 +91,70 @@ def page_record(capture: Capture, payload: bytes, original: Capture | None, date
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = message.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}, rest
 
 
 def _integer(text: str | None) -> int | None:
-    return None if text is None else int(text)
-
-
-def parse_page_record(member: bytes | memoryview, expected_digest: str) -> dict[str, object]:
-    """The fields of one response or revisit, whose payload is checked against its own digest and the expected."""
-    try:
-        fields, rest = _split_head(zlib.decompress(member, _GZIP))
-        http, payload = _split_head(rest[: int(fields["content-length"])])
-        digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    except (zlib.error, KeyError, ValueError) as error:
-        raise CorruptRecord(f"the record with digest {expected_digest} cannot be read: {error}") from error
-    is_response = fields["warc-type"] == "response"
-    if digest != expected_digest or (is_response and hashlib.sha1(payload).hexdigest() != digest):
-        raise CorruptRecord(f"the record with digest {expected_digest} holds another payload")
+    return int(text) if text and text.removeprefix("-").isdecimal() else None
+
+
+def _stated_digest(fields: dict[str, str]) -> str | None:
+    """A record's own SHA-1 of its payload in hex. Crawlers write it in base 32 or in hex."""
+    algorithm, _, value = fields.get("warc-payload-digest", "").lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return value if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
+
+
+def _page_fields(record: bytes) -> dict[str, object] | None:
+    """What an unpacked response or revisit says about its page. Other types of record give None."""
+    fields, rest = _split_head(record)
+    length = int(fields["content-length"])
+    if len(rest) < length or rest[length:].strip():
+        raise ValueError("a gzip member must hold exactly one record")
+    if fields["warc-type"] not in ("response", "revisit"):
+        return None
+    is_response, is_http = fields["warc-type"] == "response", "application/http" in fields.get("content-type", "")
+    http, payload = _split_head(rest[:length]) if is_http else ({}, rest[:length])
     return {
         "page_id": _integer(fields.get("page-id")),
+        "url": fields["warc-target-uri"].strip("<>"),
         "record_type": fields["warc-type"],
         "refers_to": _integer(fields.get("refers-to-page-id")),
-        "payload_bytes": len(payload) if is_response else int(http["content-length"]),
-        "payload_digest": digest,
+        "payload_bytes": len(payload) if is_response else _integer(http.get("content-length")),
+        "payload_digest": hashlib.sha1(payload).hexdigest() if is_response else _stated_digest(fields),
         "payload": payload if is_response else None,
     }
+
+
+def parse_page_record(member: bytes | memoryview, expected_digest: str | None) -> dict[str, object]:
+    """The fields of one response or revisit, which is checked against its gzip checksum and the expected digest."""
+    try:
+        page = _page_fields(zlib.decompress(member, _GZIP))
+    except (zlib.error, KeyError, ValueError) as error:
+        raise CorruptRecord(f"the record with digest {expected_digest} cannot be read: {error}") from error
+    if page is None or page["payload_digest"] != expected_digest:
+        raise CorruptRecord(f"the record with digest {expected_digest} holds another payload")
+    return page
+
+
+def scan_page_records(file: BinaryIO, name: str, max_record_bytes: int) -> Iterator[dict[str, object]]:
+    """The fields and the place of each response and revisit in a file, which is unpacked a record at a time."""
+    offset, pending = 0, b""
+    while pending := pending or file.read(_SCAN_BYTES):
+        inflater, record, length = zlib.decompressobj(_GZIP), bytearray(), 0
+        try:
+            while not inflater.eof:
+                if not (pending := pending or file.read(_SCAN_BYTES)):
+                    raise ValueError("the file ends within it")
+                record += inflater.decompress(pending)
+                if len(record) > max_record_bytes:
+                    raise ValueError(f"it has more than {max_record_bytes} bytes")
+                length, pending = length + len(pending) - len(inflater.unused_data), inflater.unused_data
+            page = _page_fields(bytes(record))
+        except (zlib.error, KeyError, ValueError) as error:
+            raise CorruptRecord(f"the record at byte {offset} of {name} cannot be read: {error}") from error
+        if page:
+            yield page | {"file": name, "offset": offset, "length": length, "payload": None}
+        offset += length

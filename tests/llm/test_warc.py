@@ -1,4 +1,6 @@
 import gzip
+import hashlib
+import io
 import re
 from datetime import UTC, datetime
 
@@ -8,6 +10,7 @@ from pyspark.errors import AnalysisException, PythonException
 from bidlens.llm.queries import archived_pages, read_table
 from bidlens.llm.statements import ARCHIVED_PAGES_SQL
 from bidlens.llm.warc import ReadOptions, WebArchive, WriteOptions, coalesce_ranges
+from bidlens.llm.warc_records import CorruptRecord, scan_page_records
 from tests.llm.support import ODD_TEXTS, made_up_text, pages, sql_rows, with_extras
 from tests.support import assert_rows
 
@@ -65,6 +68,47 @@ def test_files_are_standard_archives_that_the_index_tiles(archive, folder):
         assert f"WARC-Type: {entry.record_type}".encode() in gzip.decompress(member)
 
 
+def test_scanning_the_files_gives_the_index_that_writing_did(spark, archive, folder, tmp_path):
+    scanned = WebArchive(spark, str(tmp_path), str(folder / "warc"))
+    scanned.index_files()
+    assert_rows(scanned.index().drop("url"), [tuple(row) for row in archive.index().drop("url").collect()])
+
+
+def crawled(kind, block, more=""):
+    """A record in another crawler's manner, made up for the tests."""
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: <http://example.com/{kind}>\r\n{more}"
+    head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_another_crawlers_files_are_indexed_and_read(spark, tmp_path):
+    records = [
+        crawled("request", b"GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\n<p>hello"),
+        crawled("revisit", b"", f"WARC-Payload-Digest: sha1:{hashlib.sha1(b'<p>hello').hexdigest()}\r\n"),
+    ]
+    (tmp_path / "warc").mkdir()
+    (tmp_path / "warc" / "a crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    archive = WebArchive(spark, str(tmp_path))
+    archive.index_files()
+    expected = [(None, f"http://example.com/{kind}", "<p>hello") for kind in ("response", "revisit")]
+    assert_rows(archive.read_pages(archive.index()), expected)
+
+
+@pytest.mark.parametrize(
+    ("content", "fault"),
+    [
+        (gzip.compress(crawled("response", b"cut"))[:-3], "ends within"),
+        (gzip.compress(crawled("response", b"twice") * 2), "exactly one record"),
+        (gzip.compress(crawled("response", b"long" * 500)), "more than 1000 bytes"),
+    ],
+    ids=["cut", "joined", "long"],
+)
+def test_a_file_that_cannot_be_indexed_is_named(content, fault):
+    with pytest.raises(CorruptRecord, match=f"byte 0 of some.warc.gz.*{fault}"):
+        list(scan_page_records(io.BytesIO(content), "some.warc.gz", 1000))
+
+
 def test_near_records_share_a_read_and_far_ones_do_not():
     entries = [{"offset": offset, "length": 10} for offset in (0, 0, 10, 25, 100, 110, 120, 130, 140)]
     ranges = coalesce_ranges(entries, ReadOptions(gap_bytes=5, range_bytes=40))

@@ -19,7 +19,7 @@ from bidlens.llm.expressions import let, running
 from bidlens.llm.label_model import estimate_reliabilities, posterior, vote_weights
 from bidlens.llm.logistic import fit_logistic
 from bidlens.llm.span_kinds import IMPERSONAL_CUES, KINDS, SpanKind, any_word
-from bidlens.llm.tables import DOCUMENT_KEY, document_key, join_findings, keyed_texts, stored
+from bidlens.llm.tables import DOCUMENT_KEY, document_key, join_findings, keyed_texts, stored, text_of
 
 LABELERS = ("form", "gazetteer", "impersonal_gazetteer", "cue", "impersonal_cue")
 
@@ -154,3 +154,27 @@ def find_personal_data(
     findings = stored(candidates.select(*DOCUMENT_KEY, spans.alias("spans")), "spans")
     joined, found = join_findings(docs, findings, document_key())
     return joined.withColumn("spans", F.coalesce(found["spans"], F.array().cast(SPANS_TYPE))).drop(found)
+
+
+def mask_spans(found: DataFrame) -> DataFrame:
+    """Replace in each ``text`` the ``spans`` from ``find_personal_data`` by their kinds, as in "[EMAIL]".
+
+    Spans that overlap become one mask, of the first one's kind. A text without spans is unchanged, even if
+    null, and a very long one is masked to its end. Every row is kept. All other columns pass through, so
+    ``spans`` still tells the places in the old text. An empty table stays empty.
+    """
+    spans = F.col("spans")
+
+    def masked(characters: Column, reach: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to(span: Column, at: Column) -> Column:
+            covered, mask = F.zeroifnull(F.get(reach, at - 1)), F.format_string("[%s]", F.upper(span.kind))
+            return F.when(span.start >= covered, F.concat(between(covered, span.start), mask))
+
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), between(F.array_max(reach), F.size(characters)))
+
+    reaches = running(spans["end"], F.greatest)
+    text = let(F.split(text_of(), ""), lambda characters: let(reaches, lambda reach: masked(characters, reach)))
+    return found.withColumn("text", F.when(F.size(spans) > 0, text).otherwise(F.col("text")))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from bidlens.llm.label_model import estimate_reliabilities
-from bidlens.llm.personal_data import find_personal_data
+from bidlens.llm.personal_data import find_personal_data, mask_spans
 from bidlens.llm.queries import personal_data_spans, read_table
 from tests.llm.support import ODD_TEXTS, documents, plan_of, with_extras
 from tests.support import assert_rows
@@ -103,3 +103,18 @@ def test_query_matches_the_plain_patterns_without_python(spark, medium_dir, stor
         assert len(added) == len(re.findall(r'(?i)password=\w|token = "|AKIA\w*\d', text))
     assert not texts
     assert not any("Python" in plan or "Arrow" in plan for plan in [*stored_plans, plan_of(result)])
+
+
+def test_spans_are_masked(spark):
+    # The addresses and numbers are made up for the test. The phone number is also a valid card number.
+    cases = [
+        *[(text, text) for text in ODD_TEXTS],
+        ("a@example.com", "[EMAIL]"),
+        ("🙂 a@example.com, é 192.0.2.1\n", "🙂 [EMAIL], é [IP]\n"),
+        ("dial +4222222222222 now", "dial [PHONE] now"),
+        ("é to a@example.com " * 5000, "é to [EMAIL] " * 5000),
+    ]
+    docs = with_extras(documents(spark, [(None, text) for text, _ in cases] * 2), "reach")
+    masked = mask_spans(find_personal_data(docs))
+    assert "Python" not in plan_of(masked)
+    assert_rows(masked.select("text", "reach"), [(text, "reach") for _, text in cases] * 2)

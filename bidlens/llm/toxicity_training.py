@@ -1,16 +1,15 @@
 """Learn a toxicity lexicon and its scoring weights from labelled texts.
 
-1. Spark counts every word and stem over all labelled texts and ranks them by their tie to the toxic ones.
-2. Greedy covering picks from the best the few that explain the toxic texts. Near copies count once, which
-   leaves out words that merely occur in one much-copied toxic text.
+1. Spark counts every word and stem over all labelled texts and finds those that lean towards the toxic ones.
+2. Greedy covering picks from all of these the few that explain the toxic texts.
 3. Words of clean texts that the automaton would take for misspellings, or for forms of a stem, join the
    lexicon as harmless.
 4. A logistic regression fits the weights of the evidence.
 
-Steps 2 and 4 fit a classifier and use a bounded sample. The counts of steps 1 and 3 cover all texts.
+Steps 1 to 3 cover all texts, and step 4 uses a bounded sample. A *family* of exact and near copies weighs as one
+text, so the words of a much-copied text neither pass for insults nor drown out those that it lacks.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,9 +21,11 @@ from pyspark.sql import functions as F
 from bidlens.llm.batches import list_array, text_function
 from bidlens.llm.fuzzy_lexicon import NO_TERM, Term
 from bidlens.llm.logistic import fit_logistic
-from bidlens.llm.tables import hashed_sample, join_findings, stored, text_of
+from bidlens.llm.near_duplicates import duplicate_classes
+from bidlens.llm.tables import broadcast_if_light, hashed_sample, join_findings, stored, text_of
 from bidlens.llm.toxicity import ToxicityModel, automaton_for, gather_evidence
 from bidlens.llm.words import code_points, words_in
+from bidlens.scaling.joins import attach
 
 STEM_LENGTHS = range(4, 9)
 
@@ -40,10 +41,9 @@ MIN_GAIN, MIN_GAIN_SHARE = 0.5, 0.002
 
 @dataclass(frozen=True)
 class Bounds:
-    """The most labelled ``examples`` to fit on, ``candidates`` to choose terms from, and ``harmless`` words to keep."""
+    """The most labelled ``examples`` to fit on, and ``harmless`` words to keep."""
 
     examples: int = 20_000
-    candidates: int = 1_000
     harmless: int = 20_000
 
 
@@ -54,81 +54,112 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.select(text_of().alias("text"), found["toxic"].alias("toxic"))
 
 
-def _word_counts(labelled: DataFrame) -> DataFrame:
-    """For each ``word``, the number of ``toxic`` and of ``clean`` texts that have it."""
-    words = labelled.select("toxic", F.explode(F.array_distinct(words_in(F.col("text")))).alias("word"))
-    return words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+def _weighted_texts(labelled: DataFrame) -> DataFrame:
+    """The distinct labelled texts, each with a ``doc_id``, its ``weight`` and whether it ``is_first`` in its family.
 
+    A family is the copies that have the same label, as an insult may be all that tells a text from a clean one.
+    Its weights add up to one, so no member's words are lost.
+    """
+    texts = stored(labelled.distinct().withColumn("doc_id", F.xxhash64("text", "toxic")), "labelled-texts")
+    classes, family = duplicate_classes(texts).where("class_size > 1"), ["class_id", "toxic"]
+    members = stored(attach(texts.drop("text"), classes, ["doc_id"], "inner"), "labelled-copies")
+    families = members.groupBy(family).agg((1 / F.count("*")).alias("weight"), F.min("doc_id").alias("first_id"))
+    weights = attach(members, families, family, "inner").selectExpr("doc_id", "weight", "doc_id = first_id AS is_first")
+    weighted = attach(texts, broadcast_if_light(stored(weights, "copy-weights")), ["doc_id"])
+    return weighted.fillna({"weight": 1.0, "is_first": True})
 
-def _candidates(counts: DataFrame, limit: int) -> list[Term]:
-    """The words and stems that lean most significantly towards toxic texts, by the likelihood ratio."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    all_toxic, all_clean = counts.agg(F.sum(toxic), F.sum(clean)).first()
-    if not all_toxic or not all_clean:
-        return []
 
-    def form(spelling: Column, is_stem: bool) -> Column:
-        return F.struct(spelling.alias("spelling"), F.lit(is_stem).alias("is_stem"))
+def _total(values: Column | str) -> Column:
+    """A sum without its rounding errors, so that the weights of a family come to exactly one."""
+    return F.round(F.zeroifnull(F.sum(values)), 6)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """For each ``word``, the weight of the ``toxic`` and of the ``clean`` texts that have it."""
+    words = texts.select("toxic", "weight", F.explode(F.array_distinct(words_in(F.col("text")))).alias("word"))
+    return words.groupBy("word").agg(
+        F.expr("sum(if(toxic, weight, 0)) AS toxic"), F.expr("sum(if(toxic, 0, weight)) AS clean")
+    )
+
+
+def _form(spelling: Column, is_stem: bool) -> Column:
+    return F.struct(spelling.alias("spelling"), F.lit(is_stem).alias("is_stem"))
+
+
+def _candidates(counts: DataFrame, least_gain: float) -> DataFrame:
+    """Every ``form``, word or stem, that leans towards toxic texts, with a row per ``word`` that it stands for.
+
+    Its ``surprise`` is the likelihood ratio. A form cannot gain more than the weight of its toxic texts, so
+    covering would never pick one in which that is within ``least_gain``.
+    """
+    toxic, clean, word = F.col("toxic"), F.col("clean"), F.col("word")
+    all_toxic, all_clean = counts.agg(_total(toxic), _total(clean)).first()
+    stems = [F.when(F.length(word) >= length, _form(word.substr(1, length), True)) for length in STEM_LENGTHS]
+    forms = counts.withColumn("form", F.explode(F.array_compact(F.array(_form(word, False), *stems))))
+    if not all_toxic or not all_clean:
+        return forms.select("form", word, F.lit(0.0).alias("surprise")).limit(0)
 
-    def surprise(observed: Column, total: int) -> Column:
+    def surprise(observed: Column, total: float) -> Column:
         return F.zeroifnull(observed * F.log(observed / (toxic + clean) * ((all_toxic + all_clean) / total)))
 
-    word = F.col("word")
-    stems = [F.when(F.length(word) >= length, form(word.substr(1, length), True)) for length in STEM_LENGTHS]
-    best = (
-        counts.select(toxic, clean, F.inline(F.array_compact(F.array(form(word, False), *stems))))
-        .groupBy("spelling", "is_stem")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > 1) & (toxic / all_toxic >= MIN_RATE_RATIO * clean / all_clean))
-        .orderBy(-surprise(toxic, all_toxic) - surprise(clean, all_clean), "is_stem", -F.length("spelling"), "spelling")
-        .limit(limit)
+    leaning = (
+        forms.groupBy("form")
+        .agg(_total(toxic).alias("toxic"), _total(clean).alias("clean"))
+        .where((toxic > max(1, least_gain)) & (toxic / all_toxic >= MIN_RATE_RATIO * clean / all_clean))
+        .select("form", (surprise(toxic, all_toxic) + surprise(clean, all_clean)).alias("surprise"))
     )
-    return [Term(row.spelling, row.is_stem) for row in best.collect()]
-
-
-def _occurrences(sample: DataFrame, candidates: list[Term]) -> pa.Table:
-    """For each sampled text its label, ``n_words``, counts of candidates and a ``family`` that near copies share."""
-    numbers = {(term.spelling, term.is_stem): number for number, term in enumerate(candidates)}
-
-    def count(texts: list[str]) -> pa.Array:
-        rows = []
-        for words in map(str.split, texts):
-            found = Counter()
-            for word, times in Counter(words).items():
-                forms = [(word, False), *((word[:length], True) for length in STEM_LENGTHS if length <= len(word))]
-                found.update({numbers[form]: times for form in forms if form in numbers})
-            rows.append((len(words), list(found), list(found.values())))
-        integers = pa.list_(pa.int32())
-        return pa.array(rows, pa.struct({"n_words": pa.int32(), "term": integers, "times": integers}))
-
-    counter = text_function(count, "n_words int, term array<int>, times array<int>")
-    least_hashes = F.slice(F.sort_array(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))), 1, 3)
-    counted = sample.select("toxic", words_in(F.col("text")).alias("words")).select(
-        "toxic", F.xxhash64(least_hashes).alias("family"), counter(F.array_join("words", " ")).alias("found")
+    return attach(forms.select("form", word), broadcast_if_light(stored(leaning, "toxic-forms")), ["form"], "inner")
+
+
+def _occurrences(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each text with candidates, its signed ``worth`` and those ``found``, with the ``share`` each explains."""
+    worth = F.expr("if(toxic, weight, -weight) AS worth")
+    split = texts.select("doc_id", worth, words_in(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
+    # An inner explode would add a filter that splits every text a second time.
+    words = split.select("doc_id", "worth", "n_words", F.explode_outer("words").alias("word"))
+    enough = F.greatest(F.lit(ENOUGH_MATCHES), ENOUGH_PER_WORD * F.col("n_words"))
+    share = 1 - F.exp(-F.col("count") / enough)
+    return (
+        attach(words, broadcast_if_light(candidates), ["word"], "inner")
+        .groupBy("doc_id", "worth", "n_words", "form", "surprise")
+        .count()
+        .groupBy("doc_id", "worth")
+        .agg(F.collect_list(F.struct("form", "surprise", share.alias("share"))).alias("found"))
     )
-    return counted.select("toxic", "family", "found.*").toArrow()
-
-
-def _cover(occurrences: pa.Table, candidates: list[Term]) -> list[Term]:
-    """Keep adding the candidate that explains the most toxic texts, less the clean ones that it would accuse."""
-    terms, times = (occurrences[name].combine_chunks() for name in ("term", "times"))
-    text, term = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
-    enough = np.maximum(ENOUGH_MATCHES, ENOUGH_PER_WORD * occurrences["n_words"].to_numpy())
-    share, is_toxic = 1 - np.exp(-times.flatten().to_numpy() / enough[text]), occurrences["toxic"].to_numpy()
-    _, family, copies = np.unique(occurrences["family"].to_numpy(), return_inverse=True, return_counts=True)
-    worth = np.where(is_toxic, 1, -1) / copies[family]
-    least_gain = max(MIN_GAIN, MIN_GAIN_SHARE * worth[is_toxic].sum())
-
-    chosen, is_open, unexplained = [], np.ones(len(candidates), bool), np.ones(len(enough))
-    while is_open.any():
-        explained = share * unexplained[text]
-        gains = np.bincount(term, explained * worth[text], len(candidates)).round(6) * is_open
-        best = int(gains.argmax())
-        if gains[best] <= least_gain:
-            break
-        chosen.append(candidates[best])
-        unexplained[text[term == best]] -= explained[term == best]
-        is_open &= [not (chosen[-1].includes(other) or other.includes(chosen[-1])) for other in candidates]
+
+
+def _gains(occurrences: DataFrame, chosen: list[Term]) -> DataFrame:
+    """The ``gain`` of adding each candidate that neither includes a chosen term nor is included by one."""
+    taken = F.array(*[_form(F.lit(term.spelling), term.is_stem) for term in chosen])
+    taken, form = taken.cast("array<struct<spelling: string, is_stem: boolean>>"), F.col("form")
+
+    def includes(one: Column, other: Column) -> Column:
+        return F.when(one.is_stem, other.spelling.startswith(one.spelling)).otherwise(one == other)
+
+    explaining = F.filter("found", lambda found: F.array_contains(taken, found.form))
+    unexplained = F.aggregate(explaining, F.col("worth"), lambda rest, found: rest * (1 - found.share))
+    return (
+        occurrences.select(unexplained.alias("unexplained"), "found")
+        .select("unexplained", F.inline("found"))
+        .groupBy(form, "surprise")
+        .agg(_total(F.col("share") * F.col("unexplained")).alias("gain"))
+        .where(~F.exists(taken, lambda term: includes(term, form) | includes(form, term)))
+        .select("form.*", "surprise", "gain")
+    )
+
+
+def _cover(texts: DataFrame, counts: DataFrame) -> list[Term]:
+    """Keep adding the candidate that explains the most toxic texts, less the clean ones that it would accuse.
+
+    Each term takes one pass over the occurrences, and there are fewer than ``1 / MIN_GAIN_SHARE`` terms.
+    """
+    least_gain = max(MIN_GAIN, MIN_GAIN_SHARE * texts.where("toxic").agg(_total("weight")).first()[0])
+    candidates = stored(_candidates(counts, least_gain), "candidate-words")
+    occurrences = stored(_occurrences(texts, candidates), "candidate-occurrences")
+    best_first = [F.desc("gain"), F.desc("surprise"), "is_stem", -F.length("spelling"), "spelling"]
+    chosen = []
+    while best := _gains(occurrences, chosen).where(F.col("gain") > least_gain).orderBy(best_first).first():
+        chosen.append(Term(best.spelling, best.is_stem))
     return chosen
 
 
@@ -160,8 +191,8 @@ def _harmless(counts: DataFrame, terms: tuple[Term, ...], limit: int) -> list[Te
     common = (
         counts.select("toxic", "clean", F.inline(F.array_compact(F.array(form))))
         .groupBy("spelling", "is_stem", "doubt")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where("clean > toxic + doubt")
+        .agg(_total("clean").alias("clean"), _total(F.expr("clean - toxic")).alias("lead"))
+        .where("lead > doubt")
         .orderBy(F.desc("clean"), "spelling", "is_stem")
         .limit(limit)
     )
@@ -187,9 +218,9 @@ def fit_toxicity_model(labelled: DataFrame, known: Sequence[Term] = (), bounds:
     at all the weights are the defaults. Ties between terms go to the more specific, then the first by spelling.
     """
     labelled = labelled.select(text_of().alias("text"), F.col("toxic").cast("boolean")).dropna()
-    counts = stored(_word_counts(labelled), "word-counts")
+    texts = _weighted_texts(labelled)
+    counts = stored(_word_counts(texts), "word-counts")
     sample = stored(hashed_sample(labelled, bounds.examples), "toxicity-sample")
-    candidates = _candidates(counts, bounds.candidates)
-    abusive = tuple(dict.fromkeys([*known, *_cover(_occurrences(sample, candidates), candidates)]))
+    abusive = tuple(dict.fromkeys([*known, *_cover(texts, counts)]))
     terms = (*abusive, *_harmless(counts, abusive, bounds.harmless))
     return ToxicityModel(terms, _fit_weights(sample, terms))

@@ -13,7 +13,7 @@ from bidlens.llm.queries import read_table, toxicity_model, toxicity_scores
 from bidlens.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from bidlens.llm.toxicity_training import Bounds, fit_toxicity_model, with_labels
 from bidlens.llm.words import code_points
-from tests.llm.support import ODD_TEXTS, documents, made_up_text, plan_of, with_extras
+from tests.llm.support import ODD_TEXTS, documents, made_up_text, made_up_words, plan_of, with_extras
 from tests.support import assert_rows, frame
 
 MODEL = ToxicityModel((Term("idiot"), Term("stupid", is_stem=True), Term("worthless"), Term("idiom", weight=0)))
@@ -88,6 +88,25 @@ def test_a_common_word_that_starts_like_an_insult_is_cleared(spark):
     assert [row.text for row in drop_toxic(documents(spark, enumerate(texts)), model).collect()] == texts[:1]
 
 
+def test_a_long_text_in_a_third_of_the_rows_does_not_crowd_out_insults(spark):
+    rows = [(made_up_text(seed, 60), False) for seed in range(180)]
+    rows += [(f"{made_up_text(seed, 60)} wratch wratch", True) for seed in range(200, 210)]
+    rows += [(f"{made_up_text(seed, 60)} zorx zorx", True) for seed in range(210, 220)]
+    rows += [(made_up_text(300, 1200) + " wratch" * 30 + f" {n}" * (n % 2), True) for n in range(100)]
+    model = fit_toxicity_model(frame(spark, "text string, toxic boolean", rows))
+    assert set(model.terms) == {Term("wratch"), Term("zorx")}
+
+
+def test_an_insult_is_learned_however_many_candidates_outrank_it(spark):
+    jargon = [f"q{word}" for word in made_up_words(300, 1200)]
+    rows = [(made_up_text(seed, 60), False) for seed in range(100)]
+    rows += [(" ".join(random.Random(seed).sample(jargon, 1200)) + " wratch" * 60, True) for seed in range(6)]
+    # Each of these is a near copy of a clean text.
+    rows += [(f"{made_up_text(seed, 60)} zorx zorx", True) for seed in range(3)]
+    model = fit_toxicity_model(frame(spark, "text string, toxic boolean", rows))
+    assert set(model.terms) == {Term("wratch"), Term("zorx")}
+
+
 def test_labels_may_be_null_repeated_or_absent(spark):
     docs = documents(spark, [(1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = frame(spark, "doc_id long, toxic int", [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)])

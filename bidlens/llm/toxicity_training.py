@@ -220,7 +220,7 @@ def fit_toxicity_model(labelled: DataFrame, known: Sequence[Term] = (), bounds:
     labelled = labelled.select(text_of().alias("text"), F.col("toxic").cast("boolean")).dropna()
     texts = _weighted_texts(labelled)
     counts = stored(_word_counts(texts), "word-counts")
-    sample = stored(hashed_sample(labelled, bounds.examples), "toxicity-sample")
+    sample = stored(hashed_sample(texts.where("is_first").select("text", "toxic"), bounds.examples), "toxicity-sample")
     abusive = tuple(dict.fromkeys([*known, *_cover(texts, counts)]))
     terms = (*abusive, *_harmless(counts, abusive, bounds.harmless))
     return ToxicityModel(terms, _fit_weights(sample, terms))

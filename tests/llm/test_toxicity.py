@@ -107,6 +107,16 @@ def test_an_insult_is_learned_however_many_candidates_outrank_it(spark):
     assert set(model.terms) == {Term("wratch"), Term("zorx")}
 
 
+def test_copies_do_not_dilute_an_insult_that_a_few_clean_texts_have(spark, without_broadcasts):
+    rows = [(made_up_text(seed, 60) + " zorx" * (seed < 4), False) for seed in range(180)]
+    rows += [(f"{made_up_text(seed, 60)} wratch wratch", True) for seed in range(200, 210)]
+    rows += [(f"{made_up_text(seed, 60)} zorx zorx", True) for seed in range(210, 220)]
+    copies = [(f"{made_up_text(300, 60)} wratch wratch {n * (n % 2)}", True) for n in range(100)]
+    once, often = (fit_toxicity_model(frame(spark, "text string, toxic boolean", rows + copies[:n])) for n in (1, 100))
+    assert set(often.terms) == {Term("wratch"), Term("zorx")}
+    assert often == once
+
+
 def test_labels_may_be_null_repeated_or_absent(spark):
     docs = documents(spark, [(1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = frame(spark, "doc_id long, toxic int", [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)])

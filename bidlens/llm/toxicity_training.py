@@ -41,10 +41,9 @@ MIN_GAIN, MIN_GAIN_SHARE = 0.5, 0.002
 
 @dataclass(frozen=True)
 class Bounds:
-    """The most labelled ``examples`` to fit on, and ``harmless`` words to keep."""
+    """The most labelled ``examples`` to fit the weights of the evidence on."""
 
     examples: int = 20_000
-    harmless: int = 20_000
 
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -163,8 +162,8 @@ def _cover(texts: DataFrame, counts: DataFrame) -> list[Term]:
     return chosen
 
 
-def _harmless(counts: DataFrame, terms: tuple[Term, ...], limit: int) -> list[Term]:
-    """The most common look-alikes of terms that occur mostly in clean texts.
+def _harmless(counts: DataFrame, terms: tuple[Term, ...]) -> list[Term]:
+    """All look-alikes of terms that occur mostly in clean texts, the most common first.
 
     The misspelling of a stem is a stem. A word that starts with the stem itself is cleared only as that one
     word, and the stem speaks against it as one more toxic text would.
@@ -188,15 +187,14 @@ def _harmless(counts: DataFrame, terms: tuple[Term, ...], limit: int) -> list[Te
         return pa.array(forms, pa.struct({"spelling": pa.string(), "is_stem": pa.bool_(), "doubt": pa.int32()}))
 
     form = text_function(look_alikes, "spelling string, is_stem boolean, doubt int")(F.col("word"))
-    common = (
+    cleared = (
         counts.select("toxic", "clean", F.inline(F.array_compact(F.array(form))))
         .groupBy("spelling", "is_stem", "doubt")
         .agg(_total("clean").alias("clean"), _total(F.expr("clean - toxic")).alias("lead"))
         .where("lead > doubt")
         .orderBy(F.desc("clean"), "spelling", "is_stem")
-        .limit(limit)
     )
-    return [Term(row.spelling, row.is_stem, weight=0.0) for row in common.collect()]
+    return [Term(row.spelling, row.is_stem, weight=0.0) for row in cleared.collect()]
 
 
 def _fit_weights(sample: DataFrame, terms: tuple[Term, ...]) -> tuple[float, ...]:
@@ -222,5 +220,5 @@ def fit_toxicity_model(labelled: DataFrame, known: Sequence[Term] = (), bounds:
     counts = stored(_word_counts(texts), "word-counts")
     sample = stored(hashed_sample(texts.where("is_first").select("text", "toxic"), bounds.examples), "toxicity-sample")
     abusive = tuple(dict.fromkeys([*known, *_cover(texts, counts)]))
-    terms = (*abusive, *_harmless(counts, abusive, bounds.harmless))
+    terms = (*abusive, *_harmless(counts, abusive))
     return ToxicityModel(terms, _fit_weights(sample, terms))

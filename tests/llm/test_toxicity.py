@@ -117,6 +117,14 @@ def test_copies_do_not_dilute_an_insult_that_a_few_clean_texts_have(spark, witho
     assert often == once
 
 
+def test_every_harmless_look_alike_is_cleared(spark):
+    look_alikes = [f"zorx{n}" for n in range(21_000)]
+    rows = [(" ".join(random.Random(seed).sample(look_alikes, len(look_alikes))), False) for seed in range(2)]
+    model = fit_toxicity_model(frame(spark, "text string, toxic boolean", rows), [Term("zorx", True)])
+    scored = score_toxicity(documents(spark, enumerate([" ".join(look_alikes), "zorxface"])), model)
+    assert [row.n_matches for row in scored.collect()] == [0, 1]
+
+
 def test_labels_may_be_null_repeated_or_absent(spark):
     docs = documents(spark, [(1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = frame(spark, "doc_id long, toxic int", [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)])

@@ -1,25 +1,50 @@
 """Find the bids that differ between two snapshots, for sources that do not say what has changed."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.labels import first_match
 from bidlens.plans.extract import SNAPSHOT_TABLES, Snapshot
-from bidlens.scaling.joins import stack
+from bidlens.scaling.joins import attach, broadcast_if_small, stack
+from bidlens.session import run_together
 from bidlens.sources.schemas import BID
+from bidlens.sources.scratch import materialize
 from bidlens.sources.store import TableStore
 
 CHANGED_BIDS = "changed_bids"
 
 
+def _row_hash(columns: list[str]) -> list[Column]:
+    """A hash of 128 bits, in four parts that are small enough to be summed."""
+    # Spark's hash skips nulls, and so would miss a value that moves to an empty column.
+    content = [*columns, *map(F.isnull, columns)]
+    hashes = [F.xxhash64(F.lit(seed), *content) for seed in range(2)]
+    return [F.shiftright(half, 32) for whole in hashes for half in (whole, F.shiftleft(whole, 32))]
+
+
 def _copies(older: DataFrame, newer: DataFrame, table: str) -> DataFrame:
-    """For each distinct row its bid and its copies on either side. Whole rows are the key, so no bid is hot."""
+    """Pairs of row counts on either side, with their bid, whose differences are the rows added and removed.
+
+    One pair stands for a bid that is on one side only, or has the same count and sum of row hashes on both.
+    Only the other bids' rows are shuffled, for a pair per distinct row. Whole rows are that key, so no bid is hot.
+    """
     sides = stack([older.withColumn("_is_new", F.lit(False)), newer.withColumn("_is_new", F.lit(True))])
-    return (
-        sides.groupBy(sides.drop("_is_new").columns)
-        .agg(F.count_if(~F.col("_is_new")).alias("_older"), F.count_if("_is_new").alias("_newer"))
-        .select(BID, F.lit(table).alias("_table"), "_older", "_newer")
+    columns = sides.drop("_is_new").columns
+    counts = F.count_if(~F.col("_is_new")).alias("_older"), F.count_if("_is_new").alias("_newer")
+    parts = {f"_hash_{index}": part for index, part in enumerate(_row_hash(columns))}
+    same_hashes = " AND ".join(f"sum(if(_is_new, {name}, -{name})) = 0" for name in parts)
+    totals = (
+        sides.withColumns(parts)
+        .groupBy(BID)
+        .agg(*counts, F.expr(same_hashes).alias("_same"))
+        .selectExpr(BID, "_older", "_newer", "least(_older, _newer) = 0 OR (_older = _newer AND _same) AS _is_settled")
     )
+    totals = materialize(totals, "bid-rows")
+    altered = materialize(totals.where("NOT _is_settled").select(BID), "altered-bids")
+    per_row = attach(sides, broadcast_if_small(altered), [BID], "left_semi").groupBy(columns).agg(*counts)
+    return stack([totals.where("_is_settled"), per_row]).select(BID, F.lit(table).alias("_table"), "_older", "_newer")
 
 
 def changed_bids(older: Snapshot, newer: Snapshot) -> DataFrame:
@@ -28,16 +53,17 @@ def changed_bids(older: Snapshot, newer: Snapshot) -> DataFrame:
     The tables are compared as multisets in every column, so an altered row is one removed and one added.
     """
     before, after = older.restore(), newer.restore()
+    comparisons = [partial(_copies, before[name], after[name], name) for name in SNAPSHOT_TABLES]
     surplus = F.col("_newer") - F.col("_older")
-    differing = F.collect_set(F.when(surplus != 0, F.col("_table")))
+    differing = [F.when(F.bool_or((F.col("_table") == name) & (surplus != 0)), name) for name in SNAPSHOT_TABLES]
     return (
-        stack(_copies(before[name], after[name], name) for name in SNAPSHOT_TABLES)
+        stack(run_together(before.spark, comparisons))
         .groupBy(BID)
         .agg(
             first_match({"new": F.sum("_older") == 0, "removed": F.sum("_newer") == 0}, "changed").alias("change"),
             F.sum(F.greatest(surplus, F.lit(0))).alias("rows_added"),
             F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_removed"),
-            F.array_join(F.sort_array(differing), ",").alias("changed_tables"),
+            F.array_join(F.sort_array(F.array(*differing)), ",").alias("changed_tables"),
         )
         .where("rows_added + rows_removed > 0")
     )

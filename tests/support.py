@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -61,6 +64,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """Run a query and return about how many rows its shuffles held."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view on each source table in a folder."""
     session = duckdb.connect()

@@ -16,7 +16,7 @@ from bidlens.queries.statements import statement
 from bidlens.rules import Rules
 from bidlens.sources.schemas import BID
 from bidlens.sources.store import TableStore
-from tests.support import answer, assert_matches_sql, assert_rows, bundle, executed_plan
+from tests.support import answer, assert_matches_sql, assert_rows, bundle, executed_plan, shuffled_rows
 
 
 def test_a_run_resumes_after_a_failure_without_redoing_finished_stages(tables, small_dir, tmp_path):
@@ -76,6 +76,20 @@ def test_refreshing_the_changed_bids_brings_a_snapshot_up_to_date(spark, tmp_pat
     assert changed_bids(older, newer).isEmpty()
 
 
+def test_only_the_rows_of_altered_bids_are_shuffled_for_comparison(spark, tmp_path):
+    same, gone, new = ([(bid, f"A{number}", 1, 1) for number in range(2000)] for bid in ("same", "gone", "new"))
+    before = [("moved", "A", 1, None), ("swapped", "A", 1, 1), ("swapped", "B", 2, 2), *[("pair", "A", 1, 1)] * 2]
+    after = [("moved", "A", None, 1), ("swapped", "A", 1, 2), ("swapped", "B", 2, 1), *[("pair", "a", 1, 1)] * 2]
+    older, newer = Snapshot(spark, f"{tmp_path}/older"), Snapshot(spark, f"{tmp_path}/newer")
+    older.save(bundle(spark, shippers=[*same, *gone, *before], bids=[{BID: "gone"}]))
+    newer.save(bundle(spark, shippers=[*after, *new, *reversed(same)], bids=[{BID: "gone"}]))
+    changes = changed_bids(older, newer)
+    expected = [("gone", "changed", 0, 2000), ("new", "new", 2000, 0), ("moved", "changed", 1, 1)]
+    expected += [("swapped", "changed", 2, 2), ("pair", "changed", 2, 2)]
+    assert_rows(changes, [(*row, "shippers") for row in expected])
+    assert 0 < shuffled_rows(changes) < 100
+
+
 def test_a_refresh_replaces_only_the_listed_bids(spark, tmp_path):
     kept = ("B3", "old", 1, 1)
     before = bundle(spark, bids=[{BID: "B2"}], shippers=[("B1", "old", 1, 1), ("B2", "old", 1, 1), kept])

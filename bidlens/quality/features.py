@@ -5,11 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.numbers import above
 from bidlens.operators.totals import LIST_REVENUE, weekly_measures
 from bidlens.rules import DEFAULT_RULES, Rules
-from bidlens.scaling.joins import attach, broadcast_if_small
-from bidlens.scaling.ordering import next_value, sum_before, with_running
+from bidlens.scaling.distributions import compare_distributions
 from bidlens.sources.scratch import materialize
 
 
@@ -39,28 +37,14 @@ def measure_drift(features: DataFrame, dated_by: str, recent_from: datetime, by:
     Rows without a date are left out. The running shares are computed in slices, not in a task per feature.
     """
     numeric = [name for name, kind in features.dtypes if kind == "double"]
-    key, sides = [by, "index"], ("earlier", "recent")
     is_recent = F.col(dated_by) >= F.lit(recent_from.isoformat()).cast("timestamp_ntz")
-    values = features.where(F.isnotnull(dated_by)).select(
-        by, is_recent.alias("is_recent"), F.posexplode(F.array(*numeric)).alias("index", "value")
+    values = {f"value_{index}": F.col(name) for index, name in enumerate(numeric)}
+    samples = features.where(F.isnotnull(dated_by)).select(
+        F.col(by).alias("key"), is_recent.alias("is_recent"), *[value.alias(name) for name, value in values.items()]
     )
-    counts = F.count_if(~F.col("is_recent")).alias("earlier"), F.count_if("is_recent").alias("recent")
-    tallies = materialize(values.groupBy(*key, "value").agg(*counts), "feature-values")
-    sizes = tallies.groupBy(key).agg(
-        *[F.expr(f"sum(if(value IS NULL, 0, {side})) AS {side}_count") for side in sides],
-        *[F.expr(f"sum(if(value IS NULL, {side}, 0)) AS {side}_nulls") for side in sides],
-    )
-    sizes = materialize(sizes, "feature-sizes")
-
-    before = {f"{side}_before": sum_before(side) for side in sides}
-    steps = with_running(tallies.where("value IS NOT NULL"), key, ["value"], following=next_value("value"), **before)
-    earlier, recent = (F.expr(f"try_divide({side}_before + {side}, {side}_count)") for side in sides)
-    # Of values that differ only by rounding noise, the last stands for all.
-    distinct_steps = steps.where(F.isnull("following") | above("following", F.col("value")))
-    gaps = attach(distinct_steps, broadcast_if_small(sizes), key, "inner")
-    distances = gaps.groupBy(key).agg(F.max(F.abs(earlier - recent)).alias("distance"))
-    measured = attach(sizes, distances, key).withColumn("index", F.get(F.lit(numeric), "index"))
-    return measured.withColumnRenamed("index", "feature")
+    measured = compare_distributions(materialize(samples, "feature-values"), list(values))
+    named = measured.withColumn("index", F.get(F.lit(numeric), "index"))
+    return named.toDF(by, "feature", *named.columns[2:])
 
 
 def fan_out_overstatement(counted_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -25,6 +25,21 @@ _TYPE_PATTERNS = {
     "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?",
 }
 
+# The usual spellings of each type, which are valid without trying a cast.
+_SURE_DATE = r"[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+_SURE_PATTERNS = {
+    "int": r"-?(?:0|[1-9]\d{0,8})",
+    "bigint": r"-?(?:0|[1-9]\d{0,17})",
+    "double": r"-?(?:0|[1-9]\d{0,14})(?:\.\d+)?(?:[eE][-+]?\d\d?)?",
+    "boolean": "(?i:true|false)",
+    "date": _SURE_DATE,
+    "timestamp_ntz": _SURE_DATE + r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?",
+    "string": r'"(?:[^"]++|"")*+"|[^,"\n]+',
+}
+
+# So many rows suggest each column's type, which is then checked against all rows.
+GUESS_ROWS = 1000
+
 
 def _join_pieces(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
     """Join each piece that starts inside a quoted value to the one before it, within some keys."""
@@ -71,33 +86,62 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return stack(part.select(text, "is_header") for part in parts).where("text != ''")
 
 
-def _values(path: str, count: int | None = None) -> Column:
-    """The array of a record's values. It is an error if its quotes are out of place or its fields miscounted."""
-    fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_FIELD))
+def _fields(records: DataFrame, path: str, count: int | None = None) -> DataFrame:
+    """Each record's raw ``fields``. It is an error if its quotes are out of place or its fields miscounted."""
+    is_bare, found = F.col("is_bare"), F.col("found")
+    matched = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_FIELD))
+    is_whole = is_bare | (F.array_join(found, ",") == F.col("text"))
+    is_sound = is_whole & (F.size(found) == count if count else F.lit(True))
+    problem = F.concat(F.lit(f"{path} has a malformed record: "), F.substring("text", 1, 200))
+    return (
+        records.withColumn("is_bare", ~F.col("text").contains('"') & F.is_valid_utf8("text"))
+        .withColumn("found", F.when(is_bare, F.split("text", ",")).otherwise(matched))
+        .select(F.when(is_sound, found).otherwise(F.raise_error(problem)).alias("fields"))
+    )
 
-    def unquote(field: Column) -> Column:
-        quoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), quoted).when(field != "", field)
 
-    def checked(found: Column) -> Column:
-        is_sound = (F.array_join(found, ",") == F.col("text")) & (F.size(found) == count if count else F.lit(True))
-        problem = F.concat(F.lit(f"{path} has a malformed record: "), F.substring("text", 1, 200))
-        return F.when(is_sound, F.transform(found, unquote)).otherwise(F.raise_error(problem))
+def _unquote(field: Column) -> Column:
+    quoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), quoted).when(field != "", field)
 
-    return F.transform(F.array(fields), checked)[0].alias("values")
 
+def _rows(records: DataFrame, path: str, count: int) -> DataFrame:
+    """The records' values as text, in columns named by position."""
+    values = [_unquote(F.col("fields")[position]).alias(f"c{position}") for position in range(count)]
+    return _fields(records, path, count).select(values)
 
-def _inferred_types(rows: DataFrame) -> list[str]:
-    """The narrowest type that fits all of each column's values. Text fits where nothing else does or can be told."""
 
-    def fits(name: str, kind: str) -> Column:
-        is_one = F.col(name).rlike(rf"\A(?:{_TYPE_PATTERNS[kind]})\z") & F.col(name).try_cast(kind).isNotNull()
-        return F.bool_and(F.when(F.col(name) != "", is_one))
+def _all_fit(name: str, kind: str) -> Column:
+    """An aggregate: whether all of a column's values are of a type, or null if it has none."""
+    is_one = F.col(name).rlike(rf"\A(?:{_TYPE_PATTERNS[kind]})\z") & F.col(name).try_cast(kind).isNotNull()
+    return F.bool_and(F.when(F.col(name) != "", is_one))
 
-    values = rows.select(F.posexplode(F.array(*rows.columns)).alias("position", "value"))
-    narrowest = F.coalesce(*[F.when(fits("value", kind), kind) for kind in _TYPE_PATTERNS])
-    found = dict(values.groupBy("position").agg(narrowest).collect())
-    return [found.get(position) or "string" for position in range(len(rows.columns))]
+
+def _narrowest_types(rows: DataFrame) -> dict[str, str]:
+    """For each column that has values, the narrowest type that fits them, by trying every type on every value."""
+    values = rows.select(F.posexplode(F.array(*rows.columns)).alias("position", "value")).where("value != ''")
+    narrowest = F.coalesce(*[F.when(_all_fit("value", kind), kind) for kind in _TYPE_PATTERNS], F.lit("string"))
+    return {rows.columns[position]: kind for position, kind in values.groupBy("position").agg(narrowest).collect()}
+
+
+def _inferred_types(records: DataFrame, path: str, count: int) -> list[str]:
+    """The narrowest type that fits all of each column's values. Text fits where nothing else does or can be told.
+
+    A type that fails on the first rows fails on the whole, so all records are checked for just the types that
+    those suggest: by one pattern, and value by value where that is not enough. Only for a column that fails,
+    or has no value in the first rows, are all types tried on all values.
+    """
+    rows = _rows(records, path, count)
+    found = _narrowest_types(rows.limit(GUESS_ROWS))
+    pattern = ",".join(f"(?>{_SURE_PATTERNS[found.get(name, 'string')]}|)" for name in rows.columns)
+    is_sure = F.col("text").rlike(rf"\A{pattern}\z") & F.is_valid_utf8("text")
+    checks = [_all_fit(name, kind).alias(name) for name, kind in found.items() if kind != "string"]
+    # The count makes a malformed record fail here, before any table is replaced, even if all columns are text.
+    fitting = _rows(records.where(~is_sure), path, count).agg(F.count("c0"), *checks).first().asDict()
+    unknown = [name for name in rows.columns if name not in found or fitting.get(name) is False]
+    if unknown:
+        found |= _narrowest_types(rows.select(unknown))
+    return [found.get(name, "string") for name in rows.columns]
 
 
 def read_csv_records(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -106,13 +150,14 @@ def read_csv_records(spark: SparkSession, path: str, infer_types: bool = False)
     An empty field is null, and a quoted one is empty text.
     """
     records = _records(spark, path)
-    headers = records.where("is_header").select(_values(path)).distinct().take(2)
+    headers = _fields(records.where("is_header"), path).select(F.transform("fields", _unquote)).distinct().take(2)
     if len(headers) != 1:
         raise ValueError(f"{path} has {'files with different headers' if headers else 'no header'}")
-    names = [name or f"_c{position}" for position, name in enumerate(headers[0]["values"])]
+    names = [name or f"_c{position}" for position, name in enumerate(headers[0][0])]
 
-    rows = records.where("NOT is_header").select(_values(path, len(names)))
-    rows = rows.selectExpr(*[f"values[{position}] AS c{position}" for position in range(len(names))])
+    body = records.where("NOT is_header")
+    rows = _rows(body, path, len(names))
     if infer_types:
-        rows = rows.select([F.col(name).try_cast(kind) for name, kind in zip(rows.columns, _inferred_types(rows))])
+        types = _inferred_types(body, path, len(names))
+        rows = rows.select([F.col(name).try_cast(kind) for name, kind in zip(rows.columns, types)])
     return rows.toDF(*names)

@@ -22,7 +22,7 @@ from bidlens.sources.schemas import BID, GROUP, SCHEMAS, SchemaError
 from bidlens.sources.scratch import scratch_folder
 from bidlens.sources.store import Warehouse
 from bidlens.sources.tables import MAX_PUSHED_BIDS, parquet_tables
-from tests.support import answer, assert_rows, bundle, frame, table
+from tests.support import answer, assert_rows, bundle, executed_plan, frame, table
 
 
 def write_csv(path, *rows):
@@ -164,6 +164,31 @@ def test_types_are_inferred_without_losing_codes(spark, tmp_path):
     assert read.where("a = 1").first() == (1, 2**40, 1.0, True, date(2024, 1, 2), datetime(2024, 1, 2), "007", None)
 
 
+def test_the_last_of_many_rows_still_decides_a_type(spark, tmp_path):
+    usual = (1, 1, 1, 2**40, "2023-02-28", "2023-02-28", "2023-02-28", "", "true", 1)
+    last = (2**31, 0.5, "007", 2**63, "2023-02-29", "2023-01-31", "2023-02-28 01:02:03", 5, "yes", 2**31 - 1)
+    path = write_csv(tmp_path / "t.csv", "abcdefghij", *[usual] * 5000, last)
+    read = read_csv_records(spark, path, infer_types=True)
+    expected = "bigint double string string string date timestamp_ntz int string int"
+    assert [kind for _, kind in read.dtypes] == expected.split()
+    assert read.dropna().count() == 1
+
+
+def test_records_without_quotes_are_split_in_generated_code(spark, tmp_path):
+    read = read_csv_records(spark, write_csv(tmp_path / "t.csv", "abc", (1, "", ""), ("", "x,y", 'z"')))
+    assert_rows(read, [("1", None, None), (None, "x,y", 'z"')])
+    plan = executed_plan(read)
+    assert "split(" in plan and "lambdafunction" not in plan
+
+
+@pytest.mark.parametrize("record", [b"x", b"x,y,z", b"x,\xff"])
+def test_inference_fails_on_a_late_malformed_record(spark, tmp_path, record):
+    # The broken records are made up for the test.
+    (tmp_path / "t.csv").write_bytes(b"a,b\n" + b"x,y\n" * 5000 + record)
+    with pytest.raises(Exception, match="malformed record"):
+        read_csv_records(spark, str(tmp_path / "t.csv"), infer_types=True)
+
+
 @pytest.mark.parametrize("record", ["1", "1,2,3", '1,"open', '1,5" disk\n2,3" disk'])
 def test_a_malformed_record_fails(spark, tmp_path, record):
     # The broken records are made up for the test.

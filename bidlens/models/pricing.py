@@ -22,7 +22,7 @@ from bidlens.operators.limits import CAP, incentive_cap
 from bidlens.operators.prices import comparable_revenue
 from bidlens.operators.totals import FREIGHT_REVENUE, LIST_REVENUE
 from bidlens.operators.zones import WEIGHT_BANDS
-from bidlens.scaling.joins import attach, broadcast_if_small
+from bidlens.scaling.joins import attach, broadcast_if_small, join_within
 from bidlens.sources.schemas import BID, BID_NUMBER, PRODUCT_KEY
 from bidlens.sources.scratch import materialize
 from bidlens.sources.tables import BidTables
@@ -91,17 +91,18 @@ def demand_curves(master: DataFrame, tables: BidTables, model_dir: str) -> DataF
     """
     groups = modelled_groups(tables.service_groups.where("own_prj_grs_rpp_a > 0"), tables.service_products)
     compared = comparable_revenue(groups, tables.target_prices, [BID, "product"]).withColumnRenamed(BID, BID_NUMBER)
-    features = {**winning.win_features(_bid_ratio("target_rev", "rival_rev")), **_parcel_features()}
+    of_bid, of_parcels = winning.win_features(_bid_ratio("target_rev", "rival_rev")), _parcel_features()
+    features = [*of_bid, *of_parcels]
     extras = {"weight": F.zeroifnull(clamp("pct_product_rev", 0.0, 1.0)), **_economics()}
     examples = materialize(
-        winning.labelled(master.join(compared, PRODUCT_KEY, "left"))
-        .withColumns({**features, **extras})
+        winning.labelled(join_within(master.withColumns(of_parcels), compared, *PRODUCT_KEY))
+        .withColumns({**of_bid, **extras})
         .select(*PRODUCT_KEY, LIST_REVENUE, FREIGHT_REVENUE, "label", "split", *features, *extras),
         "pricing-examples",
     )
 
-    model = winning.train(examples, list(features), model_dir)
-    sensitivity = F.lit(_price_sensitivity(model, list(features))).cast("double")
+    model = winning.train(examples, features, model_dir)
+    sensitivity = F.lit(_price_sensitivity(model, features)).cast("double")
     at_rivals_price = winning.score(examples.withColumn(winning.PRICE_GAP, F.lit(0.0)), model)
 
     # Where nothing on the bid tells the competitor's price, the product's usual one stands in.

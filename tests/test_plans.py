@@ -34,6 +34,11 @@ def test_the_master_plan_keeps_its_shuffles_and_never_hashes_raw_guidance_by_bid
     assert all("product" in keys for keys in shuffles if "trg_pse_fcr_nr" in keys)
 
 
+def test_zone_shares_are_joined_without_shuffling_the_features_again(tables):
+    after_the_features, _ = executed_plan(features.build_master(tables, with_zones=True)).split("Window [", 1)
+    assert "Exchange" not in after_the_features
+
+
 def test_a_bid_with_a_third_of_all_rows_is_split_in_the_master_plan(spark, tables, tmp_path):
     def with_hot_bid(name):
         rows = tables[name]

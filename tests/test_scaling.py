@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bidlens.scaling import graph, neighbours, ordering, paths, quantiles
-from bidlens.scaling.joins import attach, broadcast_if_small, repeat_rows
+from bidlens.scaling.joins import attach, broadcast_if_small, join_within, repeat_rows
 from bidlens.session import temporary_settings
 from tests.support import assert_rows, executed_plan, frame
 
@@ -36,6 +36,13 @@ def test_attach_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" not in executed_plan(rows.join(facts, "key", "left"))
 
 
+def test_a_join_within_a_key_equals_a_join_on_both_columns(spark):
+    pairs = [("a", "x"), ("a", "x"), ("a", "y"), ("a", None), (None, "x"), ("b", "x")]
+    rows = frame(spark, "key string, member string", [*pairs, ("a", "z"), ("c", "x")])
+    facts = frame(spark, "key string, member string, fact int", [(*pair, fact) for fact, pair in enumerate(pairs)])
+    assert_rows(join_within(rows, facts, "key", "member"), rows.join(facts, ["key", "member"], "left"))
+
+
 def test_only_small_tables_are_broadcast(spark):
     rows, lookup = spark.range(10), spark.range(1000)
     assert "BroadcastHashJoin" in executed_plan(rows.join(broadcast_if_small(lookup), "id"))

@@ -2,10 +2,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bidlens.plans.extract import Snapshot
 from bidlens.sources import store as store_module
 from bidlens.sources.files import Files
+from bidlens.sources.schemas import BID, GROUP
 from bidlens.sources.store import TableStore
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, bundle, frame
 
 
 @pytest.fixture
@@ -81,6 +83,26 @@ def test_the_files_of_a_large_sorted_table_hold_narrow_ranges(spark, as_if_large
     assert files.pop(0) >= 3 and max(files.values()) <= 2
 
 
+def test_a_large_snapshot_is_not_shuffled_and_still_reads_little_for_a_bid(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(store_module, "CLUSTER_FROM_BYTES", 0)
+    columns = f"string(id % 1000) AS {BID}", f"string(spark_partition_id()) AS {GROUP}"
+    snapshot = Snapshot(spark, str(tmp_path))
+    snapshot.save(bundle(spark).using(ceiling_services=spark.range(600_000, numPartitions=3).selectExpr(*columns)))
+
+    def most_files_per(column):
+        files = snapshot.restore().ceiling_services.groupBy(column).agg(F.count_distinct("_metadata.file_path"))
+        return max(dict(files.collect()).values())
+
+    assert most_files_per(GROUP) == 1
+    restored = snapshot.restore("512").ceiling_services
+    assert len(restored.collect()) == 600
+    scan = restored._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 600 <= scan.metrics().apply("numOutputRows").value() < 100_000
+
+    snapshot.store.compact()
+    assert most_files_per(BID) <= 2
+
+
 def test_a_patch_must_fit_the_stored_table(store, rows):
     store.save("t", rows(("a", 1)))
     store.upsert("t", rows(("a", 2)), ["key"])
